@@ -18,16 +18,20 @@ def payload_text(value: ColumnOrName) -> Column:
     return F.make_valid_utf8(column(value).cast("string"))
 
 
-def json_object(text: ColumnOrName, shape: T.DataType = _TEXT_BY_KEY) -> Column:
-    """The JSON object in ``text``, or null unless the text is exactly one well-formed object.
+def parse_json(text: ColumnOrName, shape: T.DataType = _TEXT_BY_KEY) -> Column:
+    """The costly half of reading a JSON object. Keep it in a column and apply ``json_object``.
 
     With a struct as ``shape``, unknown keys are ignored and a mistyped field nulls only itself.
     Spark's parser stops at the first closing brace and gives a struct of nulls for broken text,
     so the text is parsed as the first field of a wrapper whose last field proves it was whole.
     """
     wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"whole":true}'))
-    parsed = F.from_json(wrapped, schema(body=shape, whole=BOOLEAN), {"allowSingleQuotes": "false"})
-    return F.get(F.array(parsed["body"]), F.when(parsed["whole"], 0))
+    return F.from_json(wrapped, schema(body=shape, whole=BOOLEAN), {"allowSingleQuotes": "false"})
+
+
+def json_object(parsed: str) -> Column:
+    """The object in a column from ``parse_json``; null unless the text was exactly one object."""
+    return F.when(F.col(f"{parsed}.whole"), F.col(f"{parsed}.body"))
 
 
 def mark_strings(text: ColumnOrName) -> Column:

@@ -29,14 +29,34 @@ DEFAULT_LIMITS = Limits()
 JUMP_RULES = ("temperature_jump", "pressure_jump")
 
 
+def temperature_jump(limits: Limits) -> Column:
+    """Celsius moved too far since the previous reading."""
+    return F.abs("temp_change_rate") > limits.temp_jump
+
+
+def pressure_jump(limits: Limits) -> Column:
+    """Pressure moved too far since the previous reading."""
+    return F.abs("pressure_change_rate") > limits.pressure_jump
+
+
+def temperature_band(limits: Limits) -> Column:
+    """Celsius is outside its normal band."""
+    return ~F.col("temp_c").between(limits.temp_min, limits.temp_max)
+
+
+def pressure_band(limits: Limits) -> Column:
+    """Pressure is outside its normal band."""
+    return ~F.col("pressure").between(limits.pressure_min, limits.pressure_max)
+
+
 def anomaly_rules(limits: Limits = DEFAULT_LIMITS) -> dict[str, Column]:
     """The seven standard rules over the detector's features, in which missing values are 0."""
     temp_c, pressure = F.col("temp_c"), F.col("pressure")
     return {
-        "temperature_jump": F.abs("temp_change_rate") > limits.temp_jump,
-        "pressure_jump": F.abs("pressure_change_rate") > limits.pressure_jump,
-        "temperature_band": ~temp_c.between(limits.temp_min, limits.temp_max),
-        "pressure_band": ~pressure.between(limits.pressure_min, limits.pressure_max),
+        "temperature_jump": temperature_jump(limits),
+        "pressure_jump": pressure_jump(limits),
+        "temperature_band": temperature_band(limits),
+        "pressure_band": pressure_band(limits),
         "impossible_value": ~is_possible(temp_c, pressure),
         "zero_value": (temp_c == 0) | (pressure == 0),
         "negative_value": F.least(temp_c, pressure) < 0,

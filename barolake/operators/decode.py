@@ -6,11 +6,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barolake import schemas
 from barolake.functions.clock import instant
 from barolake.functions.columns import computed_once
 from barolake.functions.measures import celsius, fahrenheit, is_finite, is_missing
-from barolake.functions.messages import epoch_nanos, json_object, payload_text, temperature_pair
+from barolake.functions.messages import (
+    epoch_nanos,
+    json_object,
+    parse_json,
+    payload_text,
+    temperature_pair,
+)
+from barolake.schemas import BRONZE, ENVELOPE, PLACE, PLACE_COLUMNS, READING, SILVER
 
 RECORD_KEY = ("kafka_partition", "kafka_offset")
 
@@ -23,15 +29,13 @@ def to_bronze(records: DataFrame, topic: str, now: datetime | None = None) -> Da
         "mqtt_enqueued_timestamp": F.col("kafka_timestamp"),
         "ingress_timestamp": F.current_timestamp() if now is None else instant(now),
     }
-    return records.withColumns(stamps).select(*schemas.BRONZE.names)
+    return records.withColumns(stamps).select(*BRONZE.names)
 
 
 def with_event_time(messages: DataFrame) -> DataFrame:
     """Add ``envelope`` and ``event_timestamp``, which take only the outermost parse."""
-    envelope = computed_once(json_object("payload", schemas.ENVELOPE))
-    return messages.withColumn("envelope", envelope).withColumn(
-        "event_timestamp", epoch_nanos("envelope.timestamp")
-    )
+    envelopes = _with_level(messages, "envelope", computed_once(parse_json("payload", ENVELOPE)))
+    return envelopes.withColumn("event_timestamp", epoch_nanos("envelope.timestamp"))
 
 
 def with_levels(messages: DataFrame) -> DataFrame:
@@ -40,11 +44,9 @@ def with_levels(messages: DataFrame) -> DataFrame:
     A level that is not a JSON object is null, and so are those below it. Each level is parsed
     once, and the location not at all unless it is used.
     """
-    return (
-        with_event_time(messages)
-        .withColumn("reading", computed_once(json_object("envelope.reading", schemas.READING)))
-        .withColumn("location", json_object("reading.location", schemas.PLACE))
-    )
+    reading = computed_once(parse_json("envelope.reading", READING))
+    readings = _with_level(with_event_time(messages), "reading", reading)
+    return _with_level(readings, "location", parse_json("reading.location", PLACE))
 
 
 def decode(messages: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
@@ -53,7 +55,7 @@ def decode(messages: DataFrame, keep: Sequence[str] = (), strict: bool = False)
     Unreadable fields are null, so no message stops a job. With ``strict``, a time that is not an
     integer or a temperature list shorter than two fails it instead.
     """
-    return _with_silver_columns(messages, strict).select(*schemas.SILVER.names, *keep)
+    return _with_silver_columns(messages, strict).select(*SILVER.names, *keep)
 
 
 def validate(messages: DataFrame, strict: bool = False) -> DataFrame:
@@ -71,10 +73,14 @@ def validate(messages: DataFrame, strict: bool = False) -> DataFrame:
         .when(is_missing("pressure"), "bad_pressure")
     )
     return _with_silver_columns(messages, strict).select(
-        *messages.columns, *schemas.SILVER.names, reason.alias("reason")
+        *messages.columns, *SILVER.names, reason.alias("reason")
     )
 
 
+def _with_level(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    return rows.withColumn(name, parsed).withColumn(name, json_object(name))
+
+
 def _with_silver_columns(messages: DataFrame, strict: bool) -> DataFrame:
     levels = with_levels(messages)
     if strict:
@@ -85,7 +91,7 @@ def _with_silver_columns(messages: DataFrame, strict: bool) -> DataFrame:
             "altitude": _number("altitude"),
             "pressure": _number("pressure"),
             "temperature": temperature_pair("reading.temperature"),
-            **{name: F.col(f"location.{name}") for name in schemas.PLACE_COLUMNS},
+            **{name: F.col(f"location.{name}") for name in PLACE_COLUMNS},
         }
     )
 

@@ -18,7 +18,7 @@ from barolake.functions.clock import (
     shifted,
 )
 from barolake.functions.columns import any_of, as_rows, computed_once
-from barolake.functions.messages import json_object, json_type, mark_strings
+from barolake.functions.messages import json_object, json_type, mark_strings, parse_json
 from barolake.operators.decode import decode, with_event_time
 from barolake.operators.quantiles import exact_percentiles
 from barolake.operators.readings import CHIP, identified
@@ -197,13 +197,14 @@ def _message_shapes(bronze: DataFrame) -> DataFrame:
     parsed, shapes = bronze, []
     text, marked = F.col("payload"), mark_strings("payload")
     for level, inner in zip_longest(MESSAGE_LEVELS, list(MESSAGE_LEVELS)[1:]):
-        both = F.struct(json_object(text).alias("plain"), json_object(marked).alias("marked"))
+        both = F.struct(parse_json(text).alias("plain"), parse_json(marked).alias("marked"))
         parsed = parsed.withColumn(level, computed_once(both))
-        keys, values = F.map_keys(f"{level}.plain"), F.map_values(f"{level}.marked")
+        fields = json_object(f"{level}.plain")
+        keys, values = F.map_keys(fields), F.map_values(json_object(f"{level}.marked"))
         marks = F.transform(values, lambda value: F.substring(value, 1, 1))
         shapes.append({"level": F.lit(level), "keys": keys, "marks": marks})
 
-        text = _last_value(keys, F.map_values(f"{level}.plain"), F.lit(inner))
+        text = _last_value(keys, F.map_values(fields), F.lit(inner))
         marked = _last_value(keys, values, F.lit(inner))
         # A nested object is marked already, but the quotes in a string may have been escapes.
         marked = F.when(marked.startswith(" "), mark_strings(marked)).otherwise(marked)

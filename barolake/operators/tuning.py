@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from barolake.functions.clock import HOUR, event_hour, floor_time
 from barolake.functions.columns import any_of, as_rows, named
-from barolake.functions.rules import DEFAULT_LIMITS, Limits, anomaly_rules
+from barolake.functions.rules import (
+    DEFAULT_LIMITS,
+    Limits,
+    anomaly_rules,
+    pressure_band,
+    pressure_jump,
+    temperature_band,
+    temperature_jump,
+)
 from barolake.operators.as_of import join_as_of
 from barolake.operators.detector import judge, only_anomalies, with_features, with_previous_reading
 from barolake.operators.readings import CHIP, READING_ORDER
@@ -51,10 +59,14 @@ def limit_sweep(
     """
 
     def fires(jump: int, margin: int) -> Column:
-        low, high = base.temp_min - margin, base.temp_max + margin
-        rules = anomaly_rules(replace(base, temp_jump=jump, temp_min=low, temp_max=high))
-        return any_of(rules[name] for name in MAIN_RULES)
+        return jumps[jump] | bands[margin] | by_pressure
 
+    def widened(margin: int) -> Limits:
+        return replace(base, temp_min=base.temp_min - margin, temp_max=base.temp_max + margin)
+
+    jumps = {jump: temperature_jump(replace(base, temp_jump=jump)) for jump in temp_jumps}
+    bands = {margin: temperature_band(widened(margin)) for margin in band_margins}
+    by_pressure = pressure_jump(base) | pressure_band(base)
     trials = {f"trial_{n}": trial for n, trial in enumerate(product(temp_jumps, band_margins))}
     per_chip = (
         with_features(with_previous_reading(readings))

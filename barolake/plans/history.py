@@ -42,7 +42,7 @@ QUALIFY recency <= 1000
 def history_union(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Recent readings and the decoded bronze rows in one table, tagged as history or new."""
     history = recent(SENSOR_READINGS.read(spark, data_dir), as_of)
-    return flatten_temperature(with_history(decode(BRONZE_MESSAGES.read(spark, data_dir)), history))
+    return flatten_temperature(with_history(decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir)), history))
 
 
 HISTORY_UNION_SQL = f"""
@@ -77,6 +77,6 @@ GROUP BY chip_id
 
 def _judged_together(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     needed = ("chip_id", "event_timestamp", "temperature", "pressure")
-    batch = materialize(decode(BRONZE_MESSAGES.read(spark, data_dir)).select(*needed))
+    batch = materialize(decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir)).select(*needed))
     history = recent(SENSOR_READINGS.read(spark, data_dir), as_of).select(*needed)
     return detector.detect_anomalies(with_history(batch, history), tie_break=())

@@ -56,7 +56,7 @@ def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def nested_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of its three JSON levels each message gets through, and one field from each."""
     depth = sum(F.isnotnull(level).cast("int") for level in ("envelope", "reading", "location"))
-    return with_levels(BRONZE_MESSAGES.read(spark, data_dir)).select(
+    return with_levels(BRONZE_MESSAGES.read_to_parse(spark, data_dir)).select(
         *RECORD_KEY,
         depth.alias("levels"),
         "event_timestamp",
@@ -76,7 +76,7 @@ FROM {sql.BRONZE_READINGS}
 
 def epoch_nanos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's event time, from its epoch nanoseconds."""
-    return with_event_time(BRONZE_MESSAGES.read(spark, data_dir)).select(*RECORD_KEY, "event_timestamp")
+    return with_event_time(BRONZE_MESSAGES.read_to_parse(spark, data_dir)).select(*RECORD_KEY, "event_timestamp")
 
 
 EPOCH_NANOS_SQL = f"SELECT kafka_partition, kafka_offset, event_timestamp FROM {sql.BRONZE_READINGS}"
@@ -84,7 +84,7 @@ EPOCH_NANOS_SQL = f"SELECT kafka_partition, kafka_offset, event_timestamp FROM {
 
 def temperature_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's Celsius and Fahrenheit, however many elements the device sent."""
-    readings = decode(BRONZE_MESSAGES.read(spark, data_dir), keep=RECORD_KEY)
+    readings = decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir), keep=RECORD_KEY)
     return flatten_temperature(readings.select(*RECORD_KEY, "temperature"))
 
 
@@ -93,7 +93,7 @@ TEMPERATURE_PAIR_SQL = f"SELECT kafka_partition, kafka_offset, temp_c, temp_f FR
 
 def location_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's location as nine columns."""
-    readings = decode(BRONZE_MESSAGES.read(spark, data_dir), keep=RECORD_KEY)
+    readings = decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir), keep=RECORD_KEY)
     return readings.select(*RECORD_KEY, *schemas.PLACE_COLUMNS)
 
 
@@ -102,13 +102,13 @@ LOCATION_FLATTEN_SQL = f"SELECT kafka_partition, kafka_offset, {sql.PLACE} FROM
 
 def silver_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed reading for each bronze row, in batch."""
-    return flatten_temperature(decode(BRONZE_MESSAGES.read(spark, data_dir)))
+    return flatten_temperature(decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir)))
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into the table of typed readings, and return that table."""
     lake = Lake.scratch(spark, "stream_silver")
-    finish(start_silver(BRONZE_MESSAGES.read_stream(spark, data_dir), lake, AVAILABLE_NOW))
+    finish(start_silver(BRONZE_MESSAGES.stream_to_parse(spark, data_dir), lake, AVAILABLE_NOW))
     return flatten_temperature(lake.silver.read())
 
 
@@ -119,7 +119,7 @@ STREAM_SILVER_SQL = SILVER_DECODE_SQL
 def silver_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Split bronze into usable readings and quarantined messages, and return the latter."""
     lake = Lake.scratch(spark, "silver_quarantine")
-    load_validated(BRONZE_MESSAGES.read(spark, data_dir), lake, strict)
+    load_validated(BRONZE_MESSAGES.read_to_parse(spark, data_dir), lake, strict)
     return quarantine_table(lake).read()
 
 

@@ -9,7 +9,7 @@ from barolake.sources.snapshot import BRONZE_MESSAGES, TOPIC_MESSAGES
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys and types that devices send, to show what the fixed schemas drop."""
-    return ingest_health.payload_schema_drift(BRONZE_MESSAGES.read(spark, data_dir))
+    return ingest_health.payload_schema_drift(BRONZE_MESSAGES.read_to_parse(spark, data_dir))
 
 
 PAYLOAD_SCHEMA_DRIFT_SQL = " UNION ALL ".join(
@@ -72,7 +72,7 @@ GROUP BY ALL
 
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly percentiles of the time from device to broker and from broker to bronze."""
-    return ingest_health.ingest_latency(BRONZE_MESSAGES.read(spark, data_dir))
+    return ingest_health.ingest_latency(BRONZE_MESSAGES.read_to_parse(spark, data_dir))
 
 
 INGEST_LATENCY_SQL = f"""
@@ -91,7 +91,7 @@ GROUP BY hour_start
 
 def late_arrival_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of six watermark delays, from a minute to a day, would lose."""
-    return ingest_health.late_arrival_loss(BRONZE_MESSAGES.read(spark, data_dir))
+    return ingest_health.late_arrival_loss(BRONZE_MESSAGES.read_to_parse(spark, data_dir))
 
 
 LATE_ARRIVAL_LOSS_SQL = f"""
@@ -112,7 +112,7 @@ FROM (SELECT *, newest > event_timestamp + INTERVAL {minutes} MINUTES AS is_late
 
 def chip_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each chip's clock is from the broker's, and how often it reports out of order."""
-    return ingest_health.chip_clock_skew(BRONZE_MESSAGES.read(spark, data_dir))
+    return ingest_health.chip_clock_skew(BRONZE_MESSAGES.read_to_parse(spark, data_dir))
 
 
 CHIP_CLOCK_SKEW_SQL = f"""

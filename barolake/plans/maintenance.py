@@ -22,7 +22,7 @@ from barolake.sources.tables import Lake, by_date, by_offset
 def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill silver, gold and anomalies from the raw text, and return the anomalies."""
     lake = Lake.scratch(spark, "rebuild_from_bronze")
-    rebuild(BRONZE_MESSAGES.read(spark, data_dir), lake)
+    rebuild(BRONZE_MESSAGES.read_to_parse(spark, data_dir), lake)
     return lake.anomalies.read().select(*EVIDENCE)
 
 
@@ -45,7 +45,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the decoded bronze rows into silver, and return it with what happened to each row."""
     silver = Lake.scratch(spark, "silver_upsert").silver.partitioned(by_date())
     silver.replace(SENSOR_READINGS.read(spark, data_dir))
-    changes = upsert_readings(silver, BRONZE_MESSAGES.read(spark, data_dir))
+    changes = upsert_readings(silver, BRONZE_MESSAGES.read_to_parse(spark, data_dir))
     merged = silver.read().join(changes, READING_KEY, "left").fillna({"action": "kept"})
     return flatten_temperature(merged.select(*silver.schema.names, "action"))
 
@@ -72,7 +72,7 @@ def gold_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store gold for silver, fold the decoded bronze rows in, and say what happened to each window."""
     gold = incremental_gold(Lake.scratch(spark, "gold_incremental_upsert"))
     add_to_gold(gold, SENSOR_READINGS.read(spark, data_dir), delivery=0)
-    add_to_gold(gold, decode(BRONZE_MESSAGES.read(spark, data_dir)), delivery=1)
+    add_to_gold(gold, decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir)), delivery=1)
     action = (
         F.when(F.col("last_delivery") == 0, "kept")
         .when(F.col("first_delivery") == 1, "inserted")
@@ -96,7 +96,7 @@ def anomaly_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     anomalies = Lake.scratch(spark, "anomaly_late_repair").anomalies.partitioned(by_date())
     earlier = SENSOR_READINGS.read(spark, data_dir)
     anomalies.replace(only_anomalies(detect_anomalies(earlier)))
-    changes = repair_anomalies(anomalies, earlier, decode(BRONZE_MESSAGES.read(spark, data_dir)))
+    changes = repair_anomalies(anomalies, earlier, decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir)))
     return changes.where(F.col("anomalies_before") != F.col("anomalies_after"))
 
 

@@ -49,7 +49,7 @@ def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = daily_cycle.chip_hours(SENSOR_READINGS.read(spark, data_dir))
     model = forecasts.model_table(lake)
     model.replace(daily_cycle.fit_cycles(hours))
-    messages = to_bronze(TOPIC_MESSAGES.read_stream(spark, data_dir), TOPIC_NAME)
+    messages = to_bronze(TOPIC_MESSAGES.stream_to_parse(spark, data_dir), TOPIC_NAME)
     finish(forecasts.start_scoring(messages, model, lake, AVAILABLE_NOW))
     return forecasts.scored_table(lake).read()
 

@@ -164,7 +164,7 @@ WHERE {sql.IS_OUT_OF_BAND}
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the topic stream and store each reading once, although some are sent twice."""
     lake = Lake.scratch(spark, "stream_dedup_readings")
-    messages = to_bronze(TOPIC_MESSAGES.read_stream(spark, data_dir), TOPIC_NAME)
+    messages = to_bronze(TOPIC_MESSAGES.stream_to_parse(spark, data_dir), TOPIC_NAME)
     finish(chips.start_deduplication(messages, lake, AVAILABLE_NOW))
     return chips.distinct_readings_table(lake).read()
 
@@ -179,7 +179,7 @@ WHERE {sql.IS_IDENTIFIED}
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each chip's current reading from the topic stream, and return it."""
     lake = Lake.scratch(spark, "stream_latest_state")
-    messages = to_bronze(TOPIC_MESSAGES.read_stream(spark, data_dir), TOPIC_NAME)
+    messages = to_bronze(TOPIC_MESSAGES.stream_to_parse(spark, data_dir), TOPIC_NAME)
     finish(chips.start_latest_state(messages, lake, AVAILABLE_NOW))
     return chips.latest_state_table(lake).read()
 

@@ -41,6 +41,11 @@ class Folder:
                 return False
         return True
 
+    def size(self) -> int:
+        """The bytes in all files here."""
+        file_system, path = self.resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         file_system, path = self.resolve()

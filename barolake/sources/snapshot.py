@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from barolake import schemas
+from barolake.sources.folders import Folder
+
+# Up to this many compressed bytes per core, a table may have fewer row groups than there are cores.
+SMALL_TABLE_BYTES_PER_CORE = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -17,19 +21,43 @@ class Export:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as a batch."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return spark.read.schema(self.schema).parquet(self._path(data_dir))
 
     def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as a stream, straight from its files."""
+        if not Folder(spark, self._path(data_dir)).exists():
+            raise FileNotFoundError(self._path(data_dir))
         return spark.readStream.schema(self.schema).parquet(self.pattern(data_dir))
 
     def pattern(self, data_dir: str) -> str:
         """A glob for the table. A file stream accepts that where it refuses a single file."""
         return f"{data_dir}/{{{self.name}.parquet}}"
 
+    def _path(self, data_dir: str) -> str:
+        return f"{data_dir}/{self.name}.parquet"
+
+
+class MessageExport(Export):
+    """A table of messages, which cost far more to parse than to read."""
+
+    def read_to_parse(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Like ``read``, but a table too small to be scanned in parallel is spread over the cores."""
+        return self._spread(self.read(spark, data_dir), data_dir)
+
+    def stream_to_parse(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The same for ``read_stream``."""
+        return self._spread(self.read_stream(spark, data_dir), data_dir)
+
+    def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        if Folder(spark, self._path(data_dir)).size() > cores * SMALL_TABLE_BYTES_PER_CORE:
+            return rows
+        return rows.repartition(cores, "kafka_offset")
+
 
-TOPIC_MESSAGES = Export("topic_messages", schemas.TOPIC)
-BRONZE_MESSAGES = Export("bronze_messages", schemas.BRONZE)
+TOPIC_MESSAGES = MessageExport("topic_messages", schemas.TOPIC)
+BRONZE_MESSAGES = MessageExport("bronze_messages", schemas.BRONZE)
 SENSOR_READINGS = Export("sensor_readings", schemas.SILVER)
 CHIP_LIMITS = Export("chip_limits", schemas.CHIP_LIMITS)
 FAULT_REVIEWS = Export("fault_reviews", schemas.FAULT_REVIEWS)
