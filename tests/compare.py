@@ -4,9 +4,12 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 TABLES = ("topic_messages", "bronze_messages", "sensor_readings", "chip_limits", "fault_reviews")
+TOLERANCE = 1e-9
 
 
 def duck(data_dir):
@@ -32,7 +35,7 @@ def assert_same_rows(actual, expected):
         sorted(rows if isinstance(rows, list) else tuples(rows), key=_sort_key)
         for rows in (actual, expected)
     )
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{actual[:20]} is not {expected[:20]}"
     unmatched = [(a, e) for a, e in zip(actual, expected, strict=True) if not _close(a, e)]
     # Nearly equal numbers can sort apart, so the few rows left over are matched by search.
     assert len(unmatched) <= 200, f"{len(unmatched)} rows differ, first: {unmatched[0]}"
@@ -47,8 +50,21 @@ def assert_matches_statement(result, connection, statement):
     """A DataFrame has the columns, types and rows that a DuckDB statement gives."""
     actual, expected = result.toArrow(), connection.sql(statement).to_arrow_table()
     assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(_times_as_numbers(actual), _times_as_numbers(expected))
+    assert actual.schema.types == expected.schema.types, f"{actual.schema}\n{expected.schema}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
+
+    order = [(name, "ascending") for name in actual.column_names]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    differs = pa.array(~np.all(list(map(_agree, actual.columns, expected.columns)), axis=0))
+    assert_same_rows(*(_times_as_numbers(rows.filter(differs)) for rows in (actual, expected)))
+
+
+def _agree(actual, expected):
+    if pa.types.is_floating(actual.type):
+        same = np.isclose(actual.to_numpy(), expected.to_numpy(), TOLERANCE, 0, equal_nan=True)
+        return same & pc.equal(actual.is_null(), expected.is_null()).to_numpy()
+    both_null = pc.and_(actual.is_null(), expected.is_null())
+    return pc.coalesce(pc.equal(actual, expected), both_null).to_numpy()
 
 
 def _times_as_numbers(table):
@@ -66,5 +82,5 @@ def _close(actual, expected):
         return len(actual) == len(expected) and all(map(_close, actual, expected))
     if isinstance(actual, float) and isinstance(expected, float):
         both_nan = math.isnan(actual) and math.isnan(expected)
-        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
+        return both_nan or math.isclose(actual, expected, rel_tol=TOLERANCE, abs_tol=TOLERANCE)
     return actual == expected
