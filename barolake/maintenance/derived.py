@@ -1,21 +1,15 @@
 """Bring gold and the anomaly table up to date with a delivery that may hold late readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barolake.functions.clock import FIVE_MINUTES
+from barolake.functions.clock import FIVE_MINUTES, event_hour
 from barolake.functions.measures import averaged_measures
-from barolake.maintenance.silver import READING_KEY
 from barolake.maintenance.stored_means import StoredMeans
-from barolake.operators.detector import (
-    OTHER_MEASURES,
-    Rules,
-    judge,
-    only_anomalies,
-    with_previous_reading,
-)
-from barolake.operators.joins import join_null_safe
-from barolake.operators.readings import CHIP
+from barolake.operators.detector import Rules, detect_anomalies, only_anomalies
+from barolake.operators.history import IS_NEW, with_history
+from barolake.operators.joins import join_null_safe, join_skewed
+from barolake.operators.readings import READING_KEY
 from barolake.operators.totals import window_totals
 from barolake.schemas import MEANS
 from barolake.sources.scratch import materialize
@@ -38,17 +32,16 @@ def repair_anomalies(
     """Make ``anomalies``, which is laid out ``by_date``, what detection over both inputs gives.
 
     A late reading changes its successor's jump, so verdicts can appear, change and go. Only the
-    delivery's chips are judged again, and only the chips and times whose rows differ are written.
-    Those are returned, with ``anomalies_before`` and ``anomalies_after``.
+    hours around a chip's delivered readings are judged again, and only the chips and times whose
+    rows differ are written. Those are returned, with ``anomalies_before`` and ``anomalies_after``.
     """
     anomalies.finish_rewrite()
-    delivery = materialize(delivery)
-    chips = materialize(delivery.select(*CHIP).distinct())
-    readings = earlier.unionByName(delivery)
-    affected = join_null_safe(readings, chips, CHIP, "left_semi")
-    paired = with_previous_reading(affected, OTHER_MEASURES, like=readings)
-    fresh = materialize(only_anomalies(judge(paired, rules)))
-    stored = join_null_safe(anomalies.read(), chips, CHIP, "left_semi")
+    readings = with_history(materialize(delivery), earlier)
+    hours = materialize(_hours_to_judge(readings))
+    judged = detect_anomalies(_within(readings.drop(IS_NEW), hours), rules)
+    columns = anomalies.schema.names
+    fresh = materialize(only_anomalies(judged).where("may_change").select(*columns))
+    stored = _within(anomalies.read(), hours.where("may_change")).select(*columns)
 
     changes = materialize(_differences(stored, fresh))
     corrected = join_null_safe(fresh, changes, READING_KEY, "left_semi")
@@ -56,6 +49,26 @@ def repair_anomalies(
     return changes
 
 
+def _hours_to_judge(readings: DataFrame) -> DataFrame:
+    """Of a chip's hours with readings, those whose verdicts ``may_change`` and each one before.
+
+    A new reading can change its own hour and the next. The hour before supplies the predecessor.
+    """
+    in_time = Window.partitionBy("chip_id").orderBy("hour_start")
+    return (
+        readings.groupBy("chip_id", event_hour())
+        .agg(F.bool_or(IS_NEW).alias("has_news"))
+        .withColumn("may_change", F.bool_or("has_news").over(in_time.rowsBetween(-1, 0)))
+        .withColumn("is_needed", F.bool_or("has_news").over(in_time.rowsBetween(-1, 1)))
+        .where("is_needed")
+        .select("chip_id", "hour_start", "may_change")
+    )
+
+
+def _within(rows: DataFrame, hours: DataFrame) -> DataFrame:
+    return join_skewed(rows.select("*", event_hour()), hours, ["chip_id", "hour_start"])
+
+
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """Row counts on both sides for each chip and time whose rows are not the same."""
     is_after = F.col("is_after")

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from barolake.functions.clock import event_date, event_hour, instant
 from barolake.functions.measures import celsius, finite, is_identified
 from barolake.operators.decode import RECORD_KEY, decode, validate
+from barolake.operators.readings import READING_KEY
 from barolake.operators.totals import added_up, means_of, totals_of, totals_schema
 from barolake.schemas import DOUBLE, INT, LONG, SILVER, STRING, TIMESTAMP, schema
 from barolake.sources.scratch import materialize
 from barolake.sources.tables import Lake, Table, by_date
 
-READING_KEY = ["chip_id", "event_timestamp"]
-
 _SUMMARY_MEANS = ["avg_c", "avg_pressure"]
 
 
@@ -39,7 +38,8 @@ def load_validated(bronze: DataFrame, lake: Lake, strict: bool = False) -> None:
 
 def reject_table(lake: Lake) -> Table:
     """Decoded readings of the latest upsert that lack a chip or a time, and their records."""
-    return lake.table("sensor_readings_rejects", schema(SILVER, kafka_partition=INT, kafka_offset=LONG))
+    columns = schema(SILVER, kafka_partition=INT, kafka_offset=LONG)
+    return lake.table("sensor_readings_rejects", columns)
 
 
 def upsert_readings(silver: Table, bronze: DataFrame) -> DataFrame:
@@ -53,11 +53,11 @@ def upsert_readings(silver: Table, bronze: DataFrame) -> DataFrame:
     reject_table(silver.lake).replace(incoming.where(~is_identified()))
 
     keyed = incoming.where(is_identified())
-    existing = silver.read_touched(keyed).groupBy(*READING_KEY).agg(F.lit("updated").alias("action"))
+    existing = silver.read_touched(keyed).select(*READING_KEY).distinct()
     winners = materialize(
         keyed.groupBy(*READING_KEY)
         .agg(F.max_by(F.struct(*SILVER.names), F.struct(*arrival)).alias("row"))
-        .join(existing, READING_KEY, "left")
+        .join(existing.withColumn("action", F.lit("updated")), list(READING_KEY), "left")
         .select("row.*", F.coalesce("action", F.lit("inserted")).alias("action"))
     )
     silver.upsert(winners, READING_KEY)
@@ -122,11 +122,12 @@ def hourly_history(silver: Table) -> DataFrame:
     """Hourly figures per chip over all time; ``tier`` tells summaries from raw readings."""
     summarised = summary_table(silver.lake).read().withColumn("tier", F.lit("summary"))
     raw = _hourly_totals(silver.read()).withColumn("tier", F.lit("raw"))
+    extremes = F.min("min_c").alias("min_c"), F.max("max_c").alias("max_c")
     avg_c, avg_pressure = means_of(_SUMMARY_MEANS)
     return (
         summarised.unionByName(raw)
         .groupBy("chip_id", "hour_start", "tier")
-        .agg(*added_up(_SUMMARY_MEANS), F.min("min_c").alias("min_c"), F.max("max_c").alias("max_c"))
+        .agg(*added_up(_SUMMARY_MEANS), *extremes)
         .select("chip_id", "hour_start", "tier", "readings", avg_c, "min_c", "max_c", avg_pressure)
     )
 

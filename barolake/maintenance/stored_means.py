@@ -34,9 +34,8 @@ class StoredMeans:
 
     def read(self) -> DataFrame:
         """The current means."""
-        stamps = ("first_delivery", "last_delivery")
-        means = means_of(self.means)
-        return self.table.read().select(*self.keys.names, "window_start", "readings", *means, *stamps)
+        window, stamps = (*self.keys.names, "window_start"), ("first_delivery", "last_delivery")
+        return self.table.read().select(*window, "readings", *means_of(self.means), *stamps)
 
     def add(self, totals: DataFrame, delivery: int) -> None:
         """Add a delivery's totals to the dates that it touches.

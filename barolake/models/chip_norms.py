@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barolake.functions.clock import DAY, instant, micros, micros_between
 from barolake.functions.rules import DEFAULT_LIMITS, Limits, is_out_of_band
+from barolake.operators.joins import join_skewed
 from barolake.operators.quantiles import exact_percentiles
 from barolake.operators.readings import CHIP, plausible
 
@@ -20,7 +21,7 @@ BAND_PERCENTILES = {
 
 
 def chip_trends(readings: DataFrame, as_of: datetime, period: timedelta = 30 * DAY) -> DataFrame:
-    """Least-squares slopes per day over the ``period`` before ``as_of``, and Celsius fitted then."""
+    """Least-squares slopes per day in the ``period`` before ``as_of``, and Celsius fitted then."""
     time = F.col("event_timestamp")
     days = micros_between(instant(as_of), time) / micros(DAY)
 
@@ -63,8 +64,7 @@ def compare_bands(
     fallback = {name: getattr(defaults, name) for name in BAND_PERCENTILES}
     learned = Limits(**{name: F.coalesce(name, F.lit(value)) for name, value in fallback.items()})
     alerts = (
-        plausible(readings)
-        .join(bands, "chip_id", "left")
+        join_skewed(plausible(readings), bands, CHIP, "left")
         .groupBy("chip_id")
         .agg(
             F.count("*").alias("test_rows"),

@@ -4,15 +4,17 @@ The model is a table with one row per chip. ``cycle`` holds, for each UTC hour o
 median of the chip's hourly means, so a faulty day leaves no trace. ``mean_c`` is its plain mean.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barolake.functions.clock import DAY, HOUR, event_hour, hour_of_day, instant, micros, shifted
 from barolake.functions.columns import ColumnOrName
-from barolake.operators.readings import plausible
+from barolake.operators.joins import join_skewed
+from barolake.operators.readings import CHIP, plausible
 from barolake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
 
 CHIP_HOUR = schema(chip_id=STRING, hour_start=TIMESTAMP, readings=LONG, sum_c=DOUBLE)
@@ -71,27 +73,38 @@ def expected_at(time: ColumnOrName) -> Column:
     return (1 - progress) * F.get("cycle", hour) + progress * F.get("cycle", (hour + 1) % 24)
 
 
-def fleet_mean(cycles: DataFrame) -> float | None:
-    """The mean of all training readings, which stands in for chips that the model has not seen."""
-    total = F.sum(F.col("mean_c") * F.col("readings"))
-    return cycles.agg(F.try_divide(total, F.sum("readings"))).first()[0]
+def training_summary(cycles: DataFrame) -> Row:
+    """The number of hourly means behind the model, ``hours``, and the fleet's ``mean_c``."""
+    mean_c = F.try_divide(F.sum(F.col("mean_c") * F.col("readings")), F.sum("readings"))
+    hours = F.coalesce(F.sum("hours"), F.lit(0))
+    return cycles.agg(hours.alias("hours"), mean_c.alias("mean_c")).first()
 
 
-def with_expectation(readings: DataFrame, cycles: DataFrame) -> DataFrame:
-    """Add the chip's mean ``baseline_c`` and the model's ``expected_c``, to a batch or a stream."""
-    unseen = F.lit(fleet_mean(cycles)).cast("double")
-    return readings.join(cycles.select("chip_id", "mean_c", "cycle"), "chip_id", "left").select(
+def with_expectation(readings: DataFrame, cycles: DataFrame, unseen_c: float | None) -> DataFrame:
+    """Add the chip's mean ``baseline_c`` and the model's ``expected_c``, to a batch or a stream.
+
+    Both are ``unseen_c`` for a chip that the model does not know.
+    """
+    unseen = F.lit(unseen_c).cast("double")
+    known = cycles.select("chip_id", "mean_c", "cycle")
+    return join_skewed(readings, known, CHIP, "left").select(
         *readings.columns,
         F.coalesce("mean_c", unseen).alias("baseline_c"),
         F.coalesce(expected_at("event_timestamp"), unseen).alias("expected_c"),
     )
 
 
-def mean_absolute_error(cycles: DataFrame, hours: DataFrame) -> float | None:
-    """How far the model is from the hourly means, on average; None without a model or hours."""
+def held_out_errors(
+    models: Mapping[str, DataFrame], hours: DataFrame, unseen_c: float | None
+) -> Row:
+    """``test_hours``, and under each model's name its mean absolute error on those hourly means."""
     middle = shifted("hour_start", HOUR / 2).alias("event_timestamp")
-    scored = with_expectation(hours.select("chip_id", middle, _hourly_mean().alias("actual_c")), cycles)
-    return scored.agg(F.avg(F.abs(F.col("actual_c") - F.col("expected_c")))).first()[0]
+    scored = hours.select("chip_id", middle, _hourly_mean().alias("actual_c"))
+    for name, cycles in models.items():
+        error = F.abs(F.col("actual_c") - F.col("expected_c")).alias(name)
+        scored = with_expectation(scored, cycles, unseen_c).select(*scored.columns, error)
+    errors = [F.avg(name).alias(name) for name in models]
+    return scored.agg(F.count("*").alias("test_hours"), *errors).first()
 
 
 def day_ahead_forecast(

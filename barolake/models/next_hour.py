@@ -34,6 +34,7 @@ def forecast_examples(readings: DataFrame) -> DataFrame:
     """
     hour = period_number("hour_start", HOUR)
     in_time = Window.partitionBy("chip_id").orderBy("hour_start")
+    before = F.lag(F.struct("hour", "actual_c", "last_c", "usual_c")).over(in_time)
     same_hour_before = (
         Window.partitionBy("chip_id", hour_of_day("hour_start"))
         .orderBy(hour)
@@ -49,7 +50,7 @@ def forecast_examples(readings: DataFrame) -> DataFrame:
         .repartition("chip_id")
         .withColumn("usual_c", F.percentile("actual_c", 0.5).over(same_hour_before))
         .withColumn("hour", hour)
-        .withColumn("before", F.lag(F.struct("hour", "actual_c", "last_c", "usual_c")).over(in_time))
+        .withColumn("before", before)
         .where(F.col("before.hour") == F.col("hour") - 1)
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from operator import mul, sub
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -72,9 +73,9 @@ class JointSpread:
         """The rows whose squared distance, ``score``, exceeds the threshold; none if singular."""
         if self.is_singular:
             return features.withColumn("score", F.lit(None).cast("double")).limit(0)
-        centred = [F.col(name) - mean for name, mean in zip(FEATURES, self.mean.tolist(), strict=True)]
+        centred = list(map(sub, map(F.col, FEATURES), self.mean.tolist()))
         whitening = np.linalg.inv(np.linalg.cholesky(self.covariance)).tolist()
-        whitened = [sum(w * value for w, value in zip(row, centred, strict=True)) for row in whitening]
+        whitened = [sum(map(mul, weights, centred)) for weights in whitening]
         scored = features.withColumn("score", sum(value * value for value in whitened))
         return scored.where(F.col("score") > threshold)
 

@@ -45,7 +45,7 @@ def window_averages(
 def clean_window_averages(
     readings: DataFrame, width: timedelta = FIVE_MINUTES, rules: Rules | None = None
 ) -> DataFrame:
-    """Fleet means of the finite values of unflagged readings, beside each window's anomaly count."""
+    """Fleet means of unflagged readings' finite values, beside each window's anomaly count."""
     # The measures are set aside before the detector turns the missing ones into 0.
     unfilled = dict(zip(MEANS.names, ("temp_c", "temp_f", "altitude", "pressure"), strict=True))
     paired = with_previous_reading(readings, OTHER_MEASURES).select("*", *named(unfilled))

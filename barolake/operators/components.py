@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barolake.functions.columns import as_rows
+from barolake.functions.columns import as_rows, named
 from barolake.sources.scratch import materialize
 
 
@@ -37,7 +37,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"]
+    ends = [F.struct(*named({"hash": F.xxhash64(F.lit(seed), end), "id": end})) for end in "ab"]
     return (
         edges.select(F.least(*ends).alias("lowest"), as_rows({"node": "a"}, {"node": "b"}))
         .groupBy("node")

@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barolake.functions.clock import shifted
+from barolake.functions.clock import period_number, shifted
 from barolake.functions.columns import as_rows
 from barolake.functions.measures import ROOM_CELSIUS, celsius, finite, is_plausible, is_possible
+from barolake.operators.joins import join_skewed
 from barolake.operators.readings import CHIP, identified
 from barolake.operators.series import Series, running_sum
 from barolake.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, schema
@@ -30,7 +31,15 @@ def observations(readings: DataFrame) -> DataFrame:
     )
 
 
-def incident_context(incidents: DataFrame, context: DataFrame, span: timedelta) -> DataFrame:
+def near_incidents(observed: DataFrame, span: timedelta) -> DataFrame:
+    """The incidents, and their chips' context in the same and the adjacent periods of ``span``."""
+    rows = observed.withColumn("period", period_number("event_timestamp", span))
+    around = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
+    wanted = rows.where("is_incident").select("chip_id", around).distinct()
+    return join_skewed(rows, wanted, wanted.columns, "left_semi").select(*OBSERVATION.names)
+
+
+def incident_context(observed: DataFrame, span: timedelta) -> DataFrame:
     """Count and average the context up to ``span`` before and after each distinct incident.
 
     A range join would pair every incident of a busy chip with all its readings nearby. Instead the
@@ -43,12 +52,12 @@ def incident_context(incidents: DataFrame, context: DataFrame, span: timedelta)
         _AFTER_OPENS: time,
         _AFTER_CLOSES: shifted(time, span),
     }
-    probes = incidents.select(
+    probes = observed.where("is_incident").select(
         "chip_id",
         time.alias("incident"),
         as_rows(*[{"at": at, "mark": F.lit(mark)} for mark, at in marks.items()]),
     )
-    values = context.select(
+    values = observed.where(~F.col("is_incident")).select(
         "chip_id",
         time.alias("at"),
         F.lit(_CONTEXT).alias("mark"),

@@ -37,24 +37,16 @@ _PREVIOUS = {
 
 
 def with_previous_reading(
-    readings: DataFrame,
-    tie_break: Sequence[str] = (),
-    max_gap: timedelta | None = None,
-    like: DataFrame | None = None,
+    readings: DataFrame, tie_break: Sequence[str] = (), max_gap: timedelta | None = None
 ) -> DataFrame:
     """Split the temperature and add ``prev_temp_c``, ``prev_pressure`` and ``prev_timestamp``.
 
     Readings without a chip form one series. Ties put history before a new batch, if the rows are
     tagged, and then follow ``tie_break``. With ``max_gap``, only a reading strictly nearer than
-    that counts as previous. ``like`` is a cheaper table with the same readings for these chips.
+    that counts as previous.
     """
     tag = [IS_NEW] if IS_NEW in readings.columns else []
-    series = Series.of_rows(
-        split_temperature(readings),
-        CHIP,
-        [*READING_ORDER, *tag, *tie_break],
-        like=None if like is None else split_temperature(like),
-    )
+    series = Series.of_rows(split_temperature(readings), CHIP, [*READING_ORDER, *tag, *tie_break])
     paired = series.with_previous(**_PREVIOUS).rows
     if max_gap is None:
         return paired

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from barolake.functions.clock import instant, shifted
 from barolake.functions.measures import celsius
+from barolake.operators.joins import join_skewed
 from barolake.operators.readings import CHIP, READING_ORDER
-from barolake.operators.series import last_rows
+from barolake.operators.series import first_rows, last_slices
 
 # How much history a chip is judged against.
 LOOKBACK = timedelta(hours=6)
@@ -25,9 +26,26 @@ def recent(
     return readings.where(F.col("event_timestamp") > shifted(end, -lookback))
 
 
+def near_latest(readings: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
+    """The readings strictly later than ``lookback`` before their own chip's latest one."""
+    horizon = shifted(F.max("event_timestamp"), -lookback).alias("horizon")
+    dated = join_skewed(readings, readings.groupBy(*CHIP).agg(horizon), CHIP)
+    return dated.where(F.col("event_timestamp") > F.col("horizon")).drop("horizon")
+
+
+def newest_in_batch(readings: DataFrame, rows: int = HISTORY_ROWS) -> DataFrame:
+    """Each chip's last ``rows`` readings, with ``temp_c`` and a ``recency`` of 1 for the newest.
+
+    Every task passes on at most ``rows`` of a chip, which is bound enough for a micro-batch.
+    """
+    backwards = [F.desc(name) for name in READING_ORDER]
+    return first_rows(readings.withColumn("temp_c", celsius()), CHIP, backwards, rows, "recency")
+
+
 def newest_per_chip(readings: DataFrame, rows: int = HISTORY_ROWS) -> DataFrame:
-    """Each chip's last ``rows`` readings, with ``temp_c`` and a ``recency`` of 1 for the newest."""
-    return last_rows(readings.withColumn("temp_c", celsius()), CHIP, READING_ORDER, rows, "recency")
+    """The same for a table of any size: a busy chip's older rows never reach the shuffle."""
+    shortened = last_slices(readings.withColumn("temp_c", celsius()), CHIP, READING_ORDER, rows)
+    return newest_in_batch(shortened, rows)
 
 
 def tag_batch(readings: DataFrame, is_new: bool) -> DataFrame:

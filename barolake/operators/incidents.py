@@ -1,6 +1,6 @@
 """From flagged readings to things that people act on: episodes, repair lists and shared causes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barolake.functions.clock import event_date, event_hour
@@ -15,7 +15,7 @@ from barolake.functions.rules import (
 )
 from barolake.operators.detector import judge
 from barolake.operators.readings import BY_TIME, CHIP, CITY, READING_ORDER, identified
-from barolake.operators.series import Series, running_sum
+from barolake.operators.series import Series, first_rows, running_sum
 from barolake.sources.scratch import materialize
 
 
@@ -25,7 +25,7 @@ def anomaly_episodes(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Da
     Only a normal reading ends a run, so the number of normal readings before a row names its run.
     """
     rows = identified(readings).withColumn("temp_c", celsius())
-    points = Series.of_points(rows, CHIP, READING_ORDER, copies=F.count("*"))
+    points = Series.of_counted_rows(rows, CHIP, READING_ORDER)
     judged = points.with_previous(prev_temp_c="temp_c", prev_pressure="pressure").transform(
         lambda paired: _with_anomalous_copies(paired, limits)
     )
@@ -49,7 +49,7 @@ def anomaly_episodes(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Da
 
 
 def spike_or_shift(readings: DataFrame, jump: float = DEFAULT_LIMITS.temp_jump) -> DataFrame:
-    """Each temperature jump as a ``spike``, its ``recovery``, a lasting ``shift`` or still ``open``.
+    """Class each temperature jump: ``spike``, ``recovery``, lasting ``shift`` or still ``open``.
 
     Spikes and recoveries are pairs of adjacent jumps, so only the jumps are joined to each other.
     """
@@ -84,16 +84,14 @@ def spike_or_shift(readings: DataFrame, jump: float = DEFAULT_LIMITS.temp_jump)
 
 def top_anomalous_chips(judged: DataFrame, top: int = 10) -> DataFrame:
     """Each day's chips with the most anomalies. Every task passes on only its own best ``top``."""
-    ranking = Window.partitionBy("event_date").orderBy(F.desc("anomalies"), "chip_id")
-    return (
+    days = (
         judged.groupBy("chip_id", event_date())
         .agg(F.count("*").alias("readings"), F.count_if("is_anomaly").alias("anomalies"))
         .where(F.col("anomalies") > 0)
-        .withColumn("position", F.row_number().over(ranking))
-        .where(F.col("position") <= top)
-        .withColumn("anomaly_rate", F.col("anomalies") / F.col("readings"))
-        .select("event_date", "position", "chip_id", "readings", "anomalies", "anomaly_rate")
     )
+    worst = first_rows(days, ["event_date"], [F.desc("anomalies"), "chip_id"], top, "position")
+    rate = (F.col("anomalies") / F.col("readings")).alias("anomaly_rate")
+    return worst.select("event_date", "position", "chip_id", "readings", "anomalies", rate)
 
 
 def city_wide_events(

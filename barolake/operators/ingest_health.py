@@ -138,19 +138,18 @@ def late_arrival_loss(
         .select(F.lit("all").alias("fleet"), "kafka_timestamp", "event_timestamp")
     )
     # Rows that arrive together are ordered by event time, so they never make each other late.
-    in_order = Series.of_points(
-        materialize(arrivals), ["fleet"], ["kafka_timestamp", "event_timestamp"], rows=F.count("*")
-    )
+    order = ["kafka_timestamp", "event_timestamp"]
+    in_order = Series.of_counted_rows(materialize(arrivals), ["fleet"], order)
     lateness = micros_between("event_timestamp", "newest")
     trials = {f"late_{minutes}": minutes for minutes in delay_minutes}
     late = [
-        F.sum(F.when(lateness > micros(minutes * MINUTE), F.col("rows"))).alias(name)
+        F.sum(F.when(lateness > micros(minutes * MINUTE), F.col("copies"))).alias(name)
         for name, minutes in trials.items()
     ]
     overall = (
         in_order.with_running(newest=running_max("event_timestamp"))
         .rows.groupBy(floor_time("event_timestamp", FIVE_MINUTES))
-        .agg(F.sum("rows").alias("readings"), *late)
+        .agg(F.sum("copies").alias("readings"), *late)
         .agg(
             *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("readings", *trials)],
             *[F.count(name).alias(f"{name}_windows") for name in trials],
@@ -169,7 +168,7 @@ def late_arrival_loss(
 
 
 def chip_clock_skew(bronze: DataFrame) -> DataFrame:
-    """Per chip: the median lead of its clock over the broker's, and readings that were overtaken."""
+    """Per chip: its clock's median lead over the broker's, and its overtaken readings."""
     arrivals = materialize(
         identified(decode(bronze, keep=["kafka_timestamp"]))
         .groupBy("chip_id", "event_timestamp")

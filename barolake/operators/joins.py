@@ -1,4 +1,4 @@
-"""Joins for keys in which null is a value like any other, as in a group-by."""
+"""Joins for keys that may be null, and for keys that may hold a large share of all rows."""
 
 from collections.abc import Sequence
 
@@ -15,3 +15,15 @@ def join_null_safe(
     twins = {key: f"_right_{key}" for key in keys}
     same = all_of(F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
+
+
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, in which a key may be very busy, to a ``lookup`` with one row per key.
+
+    Spark broadcasts the lookup if it turns out small, and otherwise splits the busy key over many
+    tasks. But it will not split a shuffle that an aggregation before or after the join shares.
+    Null-safe keys are hashed differently, so the join always gets shuffles of its own.
+    """
+    return join_null_safe(rows, lookup, keys, how)

@@ -10,11 +10,13 @@ compared with a bounded number of others. The finest level reaches about a metre
 import math
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barolake.functions.columns import named
 from barolake.functions.geo import cartesian_m, great_circle_m
+from barolake.operators.joins import join_skewed
+from barolake.operators.series import first_rows
 from barolake.sources.scratch import materialize
 
 _AXES = ("x", "y", "z")
@@ -30,7 +32,7 @@ def nearest_chips(positions: DataFrame, count: int = 3, radius_m: int = 50_000)
     """
     chips = materialize(positions.select("chip_id", F.col("position").alias("site")))
     enough = count + 1
-    offered = _first(chips, ["site"], ["chip_id"], enough)
+    offered = first_rows(chips, ["site"], ["chip_id"], enough, "rank")
     sites = materialize(offered.groupBy("site").agg(F.collect_list("chip_id").alias("ids")))
 
     candidates = (
@@ -39,20 +41,21 @@ def nearest_chips(positions: DataFrame, count: int = 3, radius_m: int = 50_000)
         .select("site", "distance_m", F.explode("ids").alias("neighbour_id"))
     )
     shortlists = (
-        _first(candidates, ["site"], ["distance_m", "neighbour_id"], enough)
+        first_rows(candidates, ["site"], ["distance_m", "neighbour_id"], enough, "rank")
         .groupBy("site")
         .agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id"))).alias("nearest"))
     )
     others = F.filter("nearest", lambda entry: entry["neighbour_id"] != F.col("chip_id"))
     return (
-        chips.join(shortlists, "site")
-        .select("chip_id", F.posexplode(F.slice(others, 1, count)))
-        .select("chip_id", (F.col("pos") + 1).alias("position"), "col.neighbour_id", "col.distance_m")
+        join_skewed(chips, shortlists, ["site"])
+        .select("chip_id", F.posexplode(F.slice(others, 1, count)).alias("index", "entry"))
+        .withColumn("position", F.col("index") + 1)
+        .select("chip_id", "position", "entry.neighbour_id", "entry.distance_m")
     )
 
 
 def _nearby_sites(sites: DataFrame, enough: int, radius_m: int) -> DataFrame:
-    """Pair each ``site`` with the ``ids`` of all sites, itself included, that can be in its answer."""
+    """Pair each ``site`` with the ``ids`` of the sites, its own too, that can be in its answer."""
     finest = max(0, math.ceil(math.log2(radius_m)))
     at_all_levels = sites.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(finest))))
     diagonal = radius_m / F.pow(2.0, "level")
@@ -87,9 +90,3 @@ def _nearby_sites(sites: DataFrame, enough: int, radius_m: int) -> DataFrame:
 
 def _cell(side: Column) -> list[Column]:
     return named({axis: F.floor(at / side) for axis, at in cartesian_m(F.col("site")).items()})
-
-
-def _first(rows: DataFrame, keys: list[str], order: list[str], count: int) -> DataFrame:
-    """The first rows of each group. Spark applies the limit in every task before it shuffles."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barolake.functions.clock import event_hour
+from barolake.operators.joins import join_skewed
 from barolake.operators.quantiles import exact_median
 from barolake.operators.readings import CITY, plausible
 from barolake.sources.scratch import materialize
@@ -31,7 +32,7 @@ def city_peer_deviation(
         .where(F.col("chips") >= min_chips)
     )
     return (
-        observations.join(cities, "cell")
+        join_skewed(observations, cities, ["cell"])
         .withColumn("deviation", F.col("avg_pressure") - F.col("city_median"))
         .where(F.abs("deviation") > threshold)
         .select("chip_id", "cell.*", "chips", "avg_pressure", "city_median", "deviation")
@@ -47,7 +48,7 @@ def peer_calibration(readings: DataFrame, iterations: int = 10) -> DataFrame:
     """
     everything = materialize(city_hour_pressures(readings))
     shared = everything.groupBy("cell").count().where(F.col("count") >= 2)
-    observations = materialize(everything.join(shared, "cell", "left_semi"))
+    observations = materialize(join_skewed(everything, shared, ["cell"], "left_semi"))
 
     pressure = F.col("avg_pressure")
     offsets = observations.groupBy("chip_id").agg(
@@ -60,7 +61,7 @@ def peer_calibration(readings: DataFrame, iterations: int = 10) -> DataFrame:
             .agg(F.avg(pressure - F.col("offset_hpa")).alias("level"))
         )
         offsets = (
-            observations.join(levels, "cell")
+            join_skewed(observations, levels, ["cell"])
             .groupBy("chip_id")
             .agg(F.count("*").alias("cells"), F.avg(pressure - F.col("level")).alias("offset_hpa"))
         )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barolake.functions.columns import as_rows
 from barolake.functions.geo import parse_position
 from barolake.operators.components import connected_components
+from barolake.operators.joins import join_skewed
 from barolake.operators.readings import BY_TIME, CHIP, CITY, identified
 from barolake.operators.series import Series, running_sum
 from barolake.sources.scratch import materialize
@@ -58,8 +59,9 @@ def shared_address_sites(readings: DataFrame) -> DataFrame:
         .select("chip_id", F.nullif("ip", F.lit("")).alias("ip"))
         .distinct()
     )
-    hubs = uses.groupBy("ip").agg(F.min("chip_id").alias("b"))
-    links = uses.join(hubs, "ip").select(F.col("chip_id").alias("a"), "b")
+    addressed = uses.where(F.isnotnull("ip"))
+    hubs = addressed.groupBy("ip").agg(F.min("chip_id").alias("b"))
+    links = join_skewed(addressed, hubs, ["ip"]).select(F.col("chip_id").alias("a"), "b")
     labels = connected_components(links).withColumnRenamed("node", "chip_id")
     members = materialize(
         uses.select("chip_id")
@@ -70,4 +72,4 @@ def shared_address_sites(readings: DataFrame) -> DataFrame:
     sites = members.groupBy("component").agg(
         F.min("chip_id").alias("site_id"), F.count("*").alias("site_chips")
     )
-    return members.join(sites, "component").drop("component")
+    return join_skewed(members, sites, ["component"]).drop("component")

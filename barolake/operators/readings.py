@@ -8,6 +8,7 @@ from barolake.functions.measures import celsius, fahrenheit, is_identified, is_p
 
 CHIP = ("chip_id",)
 BY_TIME = ("event_timestamp",)
+READING_KEY = (*CHIP, *BY_TIME)
 
 # Measures settle the order of readings that share a time, so that results are repeatable.
 READING_ORDER = ("event_timestamp", "temp_c", "pressure")
@@ -28,6 +29,11 @@ def flatten_temperature(readings: DataFrame) -> DataFrame:
     return split_temperature(readings).select(*names[:at], "temp_c", "temp_f", *names[at + 1 :])
 
 
+def climate_only(readings: DataFrame) -> DataFrame:
+    """Just chip, time, temperature and pressure, for steps that Spark cannot prune by itself."""
+    return readings.select("chip_id", "event_timestamp", "temperature", "pressure")
+
+
 def identified(readings: DataFrame) -> DataFrame:
     """The readings that have a chip and a time."""
     return readings.where(is_identified())

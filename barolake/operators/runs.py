@@ -49,7 +49,10 @@ def merge_sessions(stretches: DataFrame, gap: timedelta = HOUR) -> DataFrame:
 
 
 def out_of_band_runs(
-    readings: DataFrame, open_runs: DataFrame, gap: timedelta = HOUR, limits: Limits = DEFAULT_LIMITS
+    readings: DataFrame,
+    open_runs: DataFrame,
+    gap: timedelta = HOUR,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Follow each chip's runs of bad times through ``readings``, going on from ``open_runs``.
 

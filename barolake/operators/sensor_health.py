@@ -116,9 +116,7 @@ def rolling_zscores(
         ),
     )
     weight, offset = sign * F.col("copies"), temp_c - ROOM_CELSIUS
-    sums = Series.of_points(
-        events, CHIP, ["event_timestamp", "sign", "temp_c"], copies=F.count("*")
-    ).with_running(
+    sums = Series.of_counted_rows(events, CHIP, ["event_timestamp", "sign", "temp_c"]).with_running(
         history_rows=running_sum(weight),
         total=running_sum(weight * offset),
         squares=running_sum(weight * offset * offset),

@@ -68,8 +68,8 @@ def series_sum(value: ColumnOrName) -> Running:
 class Series:
     """Rows in ascending ``order`` within ``keys``: nulls first, NaN last, null keys together.
 
-    Build one with ``of_rows`` or ``of_points``, chain the steps and take ``rows``. Building runs
-    a count and a sample, so the input should be cheap to read: a table rather than a long plan.
+    Build one with an ``of_`` method, chain the steps and take ``rows``. Building samples the
+    input, which should therefore be cheap to read: a table rather than a long plan.
     """
 
     frame: DataFrame
@@ -86,8 +86,8 @@ class Series:
     ) -> Series:
         """Series that keep every row, repeats included.
 
-        ``like`` is sampled in place of ``rows`` if those are costly to compute. For every key in
-        ``rows`` it must hold the same values of ``order``.
+        ``like`` is sampled in place of ``rows`` if those are costly to compute. ``with_previous``
+        needs every value of ``order`` in it to occur in ``rows`` as well; the other steps do not.
         """
         cuts = plan_cuts(rows if like is None else like, keys, order)
         if cuts is None:
@@ -97,6 +97,19 @@ class Series:
             sliced = _divert_floods(sliced, keys)
         return cls(_echo_cuts(sliced), keys, order)
 
+    @classmethod
+    def of_counted_rows(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+        """Series of the key and order columns, in which a row stands for ``copies`` equal ones.
+
+        Repeats are folded only if there is a flood of them. Otherwise it would not pay.
+        """
+        cuts = plan_cuts(rows, keys, order)
+        if cuts is not None and cuts.has_floods:
+            counted = rows.groupBy(*keys, *order).agg(F.count("*").alias("copies"))
+        else:
+            counted = rows.select(*keys, *order, F.lit(1).cast("long").alias("copies"))
+        return cls(counted if cuts is None else _echo_cuts(cuts.assign(counted)), keys, order)
+
     @classmethod
     def of_points(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: Column
@@ -171,27 +184,28 @@ class Series:
         return self.frame.where(~F.col(_ECHO)).drop(_ECHO) if self._present(_ECHO) else self.frame
 
 
-def last_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str
+def first_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
 ) -> DataFrame:
-    """The last ``count`` rows of each series; the new column ``rank`` numbers them from the end."""
-    backwards = [F.desc(name) for name in order]
+    """The first ``count`` rows of each group, which the new column ``rank`` numbers from 1.
+
+    Up to a count of 1,000 Spark applies the limit in every task before it shuffles.
+    """
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, number).where(F.col(rank) <= count)
 
-    def last_of(frame: DataFrame, *parts: str) -> DataFrame:
-        number = F.row_number().over(Window.partitionBy(*parts).orderBy(*backwards))
-        return frame.withColumn(rank, number).where(F.col(rank) <= count)
 
+def last_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int
+) -> DataFrame:
+    """Shorten each long series to the slices that hold its last ``count`` rows."""
     cuts = plan_cuts(rows, keys, order)
     if cuts is None:
-        return last_of(rows, *keys)
-    sliced = cuts.assign(rows).drop(ON_CUT, FLOODED)
+        return rows
+    sliced = cuts.assign(rows)
     later = _carry(sliced, keys, F.desc(SLICE), {"_later": running_sum(F.lit(1))})
-    overall = F.col(rank) + F.coalesce("_later", F.lit(0))
-    return (
-        join_null_safe(last_of(sliced, *keys, SLICE), F.broadcast(later), [*keys, SLICE], "left")
-        .where(overall <= count)
-        .select(*rows.columns, overall.cast("int").alias(rank))
-    )
+    too_early = F.broadcast(later.where(F.col("_later") >= count))
+    return join_null_safe(sliced, too_early, [*keys, SLICE], "left_anti").select(*rows.columns)
 
 
 def _carry(
@@ -204,7 +218,8 @@ def _carry(
         .agg(*[run.aggregate(run.value).alias(name) for name, run in aggregates.items()])
     )
     window = Window.partitionBy(*groups).orderBy(direction)
-    return totals.withColumns({name: run.over(name, window, -1) for name, run in aggregates.items()})
+    earlier = {name: run.over(name, window, -1) for name, run in aggregates.items()}
+    return totals.withColumns(earlier)
 
 
 def _echo_cuts(sliced: DataFrame) -> DataFrame:

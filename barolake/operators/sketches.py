@@ -51,7 +51,7 @@ def hourly_activity_sketches(readings: DataFrame, precision: int = 14) -> DataFr
 
 
 def active_chips(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct chips and addresses per hour and per day, from the hourly sketches alone."""
+    """Estimated distinct chips and addresses per hour and day, from the hourly sketches alone."""
     buckets = as_rows(
         {"grain": F.lit("hour"), "bucket_start": "hour_start"},
         {"grain": F.lit("day"), "bucket_start": floor_time("hour_start", DAY)},

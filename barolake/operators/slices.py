@@ -10,7 +10,6 @@ The sample only decides how the work is divided. Results never depend on it.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,16 +19,18 @@ from pyspark.sql import functions as F
 
 from barolake.functions.columns import as_rows
 from barolake.operators.joins import join_null_safe
+from barolake.sources.scratch import cached
 
 # A series shorter than this is quicker to sort in one task than to cut.
 MIN_SLICE_ROWS_SETTING = "spark.barolake.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 
-# Together these bound the sample and the broadcast table of cuts, whatever the input's size.
+# Together these bound the sorted sample and the broadcast table of cuts, whatever the input's size.
 MAX_SLICES = 100_000
 SAMPLED_ROWS_PER_SLICE = 32
 
-# Several slices for each shuffle partition even out the luck of hashing.
+# Several slices for each shuffle partition even out the luck of hashing. An input of no more
+# slices than this fits in one partition as it is.
 SLICES_PER_PARTITION = 8
 
 SLICE = "_slice"
@@ -73,30 +74,23 @@ class Cuts:
 
 
 def plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Count and sample ``rows`` to choose cuts. None means that every series fits in a task."""
+    """Choose cuts in one pass over ``rows``. None means that every series fits in a task."""
     spark = rows.sparkSession
-    total = rows.count()
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(
-        int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
-        math.ceil(total / min(SLICES_PER_PARTITION * partitions, MAX_SLICES)),
-    )
-    if total <= slice_rows:
-        return None
+    wanted_slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    step = min(SAMPLED_ROWS_PER_SLICE, min_rows)
+
+    points = rows.select(*keys, F.struct(*order).alias("point"))
+    with cached(points.sample(step / min_rows, seed=0)) as sample:
+        possible_slices = sample.count() / step
+        if possible_slices <= SLICES_PER_PARTITION:
+            return None
+        thinned = sample.sample(min(1.0, wanted_slices / possible_slices), seed=1)
+        cuts = _cut_after_every(step, thinned, keys)
+        # Fetching the cuts pins them: every use and every retried task sees the same ones.
+        pinned = cuts.toArrow()
 
-    step = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
-    cuts = (
-        rows.select(*keys, F.struct(*order).alias("point"))
-        .sample(step / slice_rows, seed=0)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("point")))
-        .where(F.col("_rank") % step == 0)
-        .groupBy(*keys, "point")
-        .agg((F.count("*") > 1).alias("flooded"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("point", "flooded"))).alias("_cuts"))
-    )
-    # Fetching the cuts pins them: every use and every retried task sees the same ones.
-    pinned = cuts.toArrow()
     if not pinned.num_rows:
         return None
     lists = pinned["_cuts"]
@@ -107,3 +101,14 @@ def plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         longest=pc.max(pc.list_value_length(lists)).as_py(),
         has_floods=pc.any(pc.struct_field(pc.list_flatten(lists), "flooded")).as_py(),
     )
+
+
+def _cut_after_every(step: int, sample: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return (
+        sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("point")))
+        .where(F.col("_rank") % step == 0)
+        .groupBy(*keys, "point")
+        .agg((F.count("*") > 1).alias("flooded"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("point", "flooded"))).alias("_cuts"))
+    )

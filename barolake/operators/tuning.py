@@ -106,7 +106,7 @@ def hourly_verdicts(reviews: DataFrame) -> DataFrame:
 def rule_precision_recall(
     readings: DataFrame, reviews: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """How well each main rule, and ``any`` of them, predicts the verdict on an hour with readings."""
+    """How well each main rule, and ``any`` of them, predicts the verdict on a reported hour."""
     standard = anomaly_rules(limits)
     rules = {name: standard[name] for name in MAIN_RULES}
     rules["any"] = any_of(rules.values())

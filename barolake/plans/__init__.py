@@ -1,6 +1,8 @@
 """Ready-made jobs. Each takes a session and the folder of a snapshot, and returns a DataFrame.
 
-A job that stores tables writes them to a new lake in the cluster's shared folder, and a streaming
-job runs until the snapshot is used up. Beside most jobs stands a ``*_SQL`` constant: the same
-result stated as plainly as possible for DuckDB, which the tests hold the job to.
+A job that stores tables writes them under ``base``, or else to a new lake in the cluster's shared
+folder, as replays always do. A streaming job runs until the snapshot is used up.
+
+Beside most jobs stands a ``*_SQL`` constant: the same result stated as plainly as possible for
+DuckDB, which the tests hold the job to.
 """

@@ -18,10 +18,10 @@ from barolake.streaming.app import TelemetryApp, wait_until_idle
 from barolake.streaming.sinks import every
 
 
-def telemetry_app(spark: SparkSession, data_dir: str) -> DataFrame:
+def telemetry_app(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Run the four streams side by side, and summarise their tables by five-minute window."""
-    lake = Lake.scratch(spark, "telemetry_app")
-    source = FolderTopic(TOPIC_NAME, TOPIC_MESSAGES.pattern(data_dir))
+    lake = Lake.at(spark, base)
+    source = FolderTopic(TOPIC_NAME, TOPIC_MESSAGES.stream_path(spark, data_dir))
     with TelemetryApp(source, lake, lake.checkpoints.uri).running(every(0.1)) as streams:
         wait_until_idle(streams)
 
@@ -44,7 +44,7 @@ def telemetry_app(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the four streams halfway and restart them twice; return each table's rows per hour."""
-    lake = Lake.scratch(spark, "checkpoint_resume")
+    lake = Lake.scratch(spark)
     records = TOPIC_MESSAGES.read(spark, data_dir)
     with staged(records, halfway(records, "kafka_timestamp")) as deliveries:
         app = TelemetryApp(FolderTopic(TOPIC_NAME, deliveries.pattern), lake)
@@ -58,9 +58,10 @@ def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         "gold": lake.gold.read().select("window_start"),
         "anomalies": lake.anomalies.read().where(is_out_of_band()).select("event_timestamp"),
     }
-    labelled = [rows.toDF("time").withColumn("table_name", F.lit(name)) for name, rows in timed.items()]
+    labelled = [rows.select(F.lit(name), "*") for name, rows in timed.items()]
     return (
-        reduce(DataFrame.unionByName, labelled)
+        reduce(DataFrame.union, labelled)
+        .toDF("table_name", "time")
         .groupBy("table_name", floor_time("time", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("row_count"))
     )

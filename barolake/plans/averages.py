@@ -43,7 +43,8 @@ def clean_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLEAN_WINDOW_AVERAGES_SQL = f"""
-SELECT {sql.WINDOW} AS window_start, count(*) AS readings, {sql.count_if("is_anomaly")} AS anomalies,
+SELECT {sql.WINDOW} AS window_start, count(*) AS readings,
+    {sql.count_if("is_anomaly")} AS anomalies,
     avg(temp_c) FILTER (NOT is_anomaly) AS avg_c,
     avg({sql.finite("temp_f")}) FILTER (NOT is_anomaly) AS avg_f,
     avg({sql.finite("altitude")}) FILTER (NOT is_anomaly) AS avg_altitude,
@@ -57,11 +58,12 @@ GROUP BY ALL
 """
 
 
-def time_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each chip's five-minute, hourly and daily summaries by grain, for charts at any zoom."""
+def time_rollups(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Store each chip's five-minute, hourly and daily summaries, for charts at any zoom."""
     summaries = averages.time_rollups(SENSOR_READINGS.read(spark, data_dir))
-    lake = Lake.scratch(spark, "time_rollups")
-    return lake.save("time_rollups", summaries, by_column("grain", STRING)).read()
+    table = Lake.at(spark, base).table("time_rollups", summaries.schema, by_column("grain", STRING))
+    table.replace(summaries, regroup=False)
+    return table.read()
 
 
 TIME_ROLLUPS_SQL = " UNION ALL ".join(

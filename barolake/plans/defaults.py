@@ -1,4 +1,4 @@
-"""Default settings of the jobs. They are fixed so that a job's result never depends on the clock."""
+"""Default settings of the jobs. They are fixed so that no result depends on the clock."""
 
 from datetime import UTC, datetime
 

@@ -17,9 +17,9 @@ VERDICT = ("chip_id", "event_timestamp", *detector.FEATURES, "is_anomaly")
 
 def temperature_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's Celsius and Fahrenheit, beside the length of the list they come from."""
-    return split_temperature(SENSOR_READINGS.read(spark, data_dir)).select(
-        "chip_id", "event_timestamp", "temp_c", "temp_f", F.array_size("temperature").alias("elements")
-    )
+    readings = split_temperature(SENSOR_READINGS.read(spark, data_dir))
+    elements = F.array_size("temperature").alias("elements")
+    return readings.select("chip_id", "event_timestamp", "temp_c", "temp_f", elements)
 
 
 TEMPERATURE_SPLIT_SQL = """

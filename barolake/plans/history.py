@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barolake.operators import detector
 from barolake.operators.decode import decode
 from barolake.operators.history import IS_NEW, newest_per_chip, recent, with_history
-from barolake.operators.readings import READING_ORDER, flatten_temperature
+from barolake.operators.readings import READING_ORDER, climate_only, flatten_temperature
 from barolake.plans import sql
 from barolake.plans.defaults import AS_OF
 from barolake.plans.detection import EVIDENCE
@@ -42,7 +42,8 @@ QUALIFY recency <= 1000
 def history_union(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Recent readings and the decoded bronze rows in one table, tagged as history or new."""
     history = recent(SENSOR_READINGS.read(spark, data_dir), as_of)
-    return flatten_temperature(with_history(decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir)), history))
+    batch = decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir))
+    return flatten_temperature(with_history(batch, history))
 
 
 HISTORY_UNION_SQL = f"""
@@ -58,7 +59,9 @@ def new_row_tag(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     return _judged_together(spark, data_dir, as_of).where(IS_NEW).select(*EVIDENCE, "is_anomaly")
 
 
-NEW_ROW_TAG_SQL = f"SELECT {', '.join(EVIDENCE)}, is_anomaly FROM {_JUDGED_TOGETHER} WHERE is_new_batch"
+NEW_ROW_TAG_SQL = f"""
+SELECT {", ".join(EVIDENCE)}, is_anomaly FROM {_JUDGED_TOGETHER} WHERE is_new_batch
+"""
 
 
 def anomaly_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -76,7 +79,6 @@ GROUP BY chip_id
 
 
 def _judged_together(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    needed = ("chip_id", "event_timestamp", "temperature", "pressure")
-    batch = materialize(decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir)).select(*needed))
-    history = recent(SENSOR_READINGS.read(spark, data_dir), as_of).select(*needed)
+    batch = materialize(climate_only(decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir))))
+    history = climate_only(recent(SENSOR_READINGS.read(spark, data_dir), as_of))
     return detector.detect_anomalies(with_history(batch, history), tie_break=())

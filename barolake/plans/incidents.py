@@ -14,7 +14,7 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.anomaly_episodes(SENSOR_READINGS.read(spark, data_dir))
 
 
-_WITH_KNOWN_C = f"(SELECT *, CASE WHEN NOT isnan(temp_c) THEN temp_c END AS c FROM {sql.IDENTIFIED})"
+_WITH_KNOWN_C = f"(SELECT *, if(isnan(temp_c), NULL, temp_c) AS c FROM {sql.IDENTIFIED})"
 ANOMALY_EPISODES_SQL = f"""
 WITH numbered AS (
     SELECT *, count(*) FILTER (NOT is_anomaly) OVER (

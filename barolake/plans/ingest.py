@@ -19,10 +19,10 @@ from barolake.streaming.layers import start_bronze, start_silver
 from barolake.streaming.sinks import AVAILABLE_NOW, append_stream, finish
 
 
-def message_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_source(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Subscribe to the topic and return every record that the stream delivers, bytes as hex."""
-    topic = FolderTopic(TOPIC_NAME, TOPIC_MESSAGES.pattern(data_dir))
-    archive = Lake.scratch(spark, "message_source").table("records", schemas.TOPIC)
+    topic = FolderTopic(TOPIC_NAME, TOPIC_MESSAGES.stream_path(spark, data_dir))
+    archive = Lake.at(spark, base).table("records", schemas.TOPIC)
     finish(append_stream(topic.read_stream(spark), archive, AVAILABLE_NOW))
     return archive.read().withColumns({name: F.hex(name) for name in ("kafka_key", "kafka_value")})
 
@@ -45,10 +45,10 @@ def bronze_enrich(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     return to_bronze(TOPIC_MESSAGES.read(spark, data_dir), TOPIC_NAME, now)
 
 
-def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Stream the topic into the raw table, and return that table."""
-    lake = Lake.scratch(spark, "stream_bronze")
-    topic = FolderTopic(TOPIC_NAME, TOPIC_MESSAGES.pattern(data_dir))
+    lake = Lake.at(spark, base)
+    topic = FolderTopic(TOPIC_NAME, TOPIC_MESSAGES.stream_path(spark, data_dir))
     finish(start_bronze(topic, lake, AVAILABLE_NOW))
     return lake.bronze.read()
 
@@ -76,10 +76,11 @@ FROM {sql.BRONZE_READINGS}
 
 def epoch_nanos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's event time, from its epoch nanoseconds."""
-    return with_event_time(BRONZE_MESSAGES.read_to_parse(spark, data_dir)).select(*RECORD_KEY, "event_timestamp")
+    timed = with_event_time(BRONZE_MESSAGES.read_to_parse(spark, data_dir))
+    return timed.select(*RECORD_KEY, "event_timestamp")
 
 
-EPOCH_NANOS_SQL = f"SELECT kafka_partition, kafka_offset, event_timestamp FROM {sql.BRONZE_READINGS}"
+EPOCH_NANOS_SQL = f"SELECT {sql.RECORD}, event_timestamp FROM {sql.BRONZE_READINGS}"
 
 
 def temperature_pair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def temperature_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_temperature(readings.select(*RECORD_KEY, "temperature"))
 
 
-TEMPERATURE_PAIR_SQL = f"SELECT kafka_partition, kafka_offset, temp_c, temp_f FROM {sql.BRONZE_READINGS}"
+TEMPERATURE_PAIR_SQL = f"SELECT {sql.RECORD}, temp_c, temp_f FROM {sql.BRONZE_READINGS}"
 
 
 def location_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def location_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.select(*RECORD_KEY, *schemas.PLACE_COLUMNS)
 
 
-LOCATION_FLATTEN_SQL = f"SELECT kafka_partition, kafka_offset, {sql.PLACE} FROM {sql.BRONZE_READINGS}"
+LOCATION_FLATTEN_SQL = f"SELECT {sql.RECORD}, {sql.PLACE} FROM {sql.BRONZE_READINGS}"
 
 
 def silver_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +106,9 @@ def silver_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_temperature(decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir)))
 
 
-def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Stream bronze into the table of typed readings, and return that table."""
-    lake = Lake.scratch(spark, "stream_silver")
+    lake = Lake.at(spark, base)
     finish(start_silver(BRONZE_MESSAGES.stream_to_parse(spark, data_dir), lake, AVAILABLE_NOW))
     return flatten_temperature(lake.silver.read())
 
@@ -116,9 +117,11 @@ SILVER_DECODE_SQL = f"SELECT {sql.FLAT_SILVER} FROM {sql.BRONZE_READINGS}"
 STREAM_SILVER_SQL = SILVER_DECODE_SQL
 
 
-def silver_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def silver_quarantine(
+    spark: SparkSession, data_dir: str, base: str | None = None, strict: bool = False
+) -> DataFrame:
     """Split bronze into usable readings and quarantined messages, and return the latter."""
-    lake = Lake.scratch(spark, "silver_quarantine")
+    lake = Lake.at(spark, base)
     load_validated(BRONZE_MESSAGES.read_to_parse(spark, data_dir), lake, strict)
     return quarantine_table(lake).read()
 

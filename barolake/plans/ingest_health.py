@@ -77,8 +77,10 @@ def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_LATENCY_SQL = f"""
 SELECT hour_start, count(*) AS messages,
-    {sql.percentile("device", 50)} AS device_p50_us, {sql.percentile("device", 95)} AS device_p95_us,
-    {sql.percentile("ingest", 50)} AS ingest_p50_us, {sql.percentile("ingest", 95)} AS ingest_p95_us,
+    {sql.percentile("device", 50)} AS device_p50_us,
+    {sql.percentile("device", 95)} AS device_p95_us,
+    {sql.percentile("ingest", 50)} AS ingest_p50_us,
+    {sql.percentile("ingest", 95)} AS ingest_p95_us,
     max(ingest) AS ingest_max_us
 FROM (
     SELECT time_bucket(INTERVAL 1 HOUR, mqtt_enqueued_timestamp) AS hour_start,

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from barolake.functions.clock import DAY, instant
 from barolake.maintenance.bronze import catch_up, rebuild
 from barolake.maintenance.derived import add_to_gold, incremental_gold, repair_anomalies
-from barolake.maintenance.silver import READING_KEY, age_out, compact, hourly_history, upsert_readings
+from barolake.maintenance.silver import age_out, compact, hourly_history, upsert_readings
 from barolake.operators.decode import RECORD_KEY, decode
 from barolake.operators.detector import detect_anomalies, only_anomalies
-from barolake.operators.readings import flatten_temperature
+from barolake.operators.joins import join_skewed
+from barolake.operators.readings import READING_KEY, flatten_temperature
 from barolake.plans import sql
 from barolake.plans.defaults import AS_OF, TOPIC_NAME
 from barolake.plans.detection import EVIDENCE
@@ -19,9 +20,9 @@ from barolake.sources.snapshot import BRONZE_MESSAGES, SENSOR_READINGS, TOPIC_ME
 from barolake.sources.tables import Lake, by_date, by_offset
 
 
-def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_from_bronze(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Backfill silver, gold and anomalies from the raw text, and return the anomalies."""
-    lake = Lake.scratch(spark, "rebuild_from_bronze")
+    lake = Lake.at(spark, base)
     rebuild(BRONZE_MESSAGES.read_to_parse(spark, data_dir), lake)
     return lake.anomalies.read().select(*EVIDENCE)
 
@@ -31,22 +32,22 @@ SELECT {", ".join(EVIDENCE)} FROM {sql.judged(sql.paired(sql.BRONZE_READINGS))}
 """
 
 
-def bronze_catchup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_catchup_merge(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Merge the topic into bronze after a lost checkpoint, and return each record's origin."""
-    bronze = Lake.scratch(spark, "bronze_catchup_merge").bronze.partitioned(by_offset())
-    bronze.replace(BRONZE_MESSAGES.read(spark, data_dir))
+    bronze = Lake.at(spark, base).bronze.partitioned(by_offset())
+    bronze.replace(BRONZE_MESSAGES.read(spark, data_dir), regroup=False)
     now = datetime.now(UTC)
     catch_up(bronze, TOPIC_MESSAGES.read(spark, data_dir), TOPIC_NAME, now)
     origin = F.when(F.col("ingress_timestamp") == instant(now), "topic").otherwise("bronze")
     return bronze.read().select(*RECORD_KEY, "kafka_timestamp", "payload", origin.alias("origin"))
 
 
-def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_upsert(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Merge the decoded bronze rows into silver, and return it with what happened to each row."""
-    silver = Lake.scratch(spark, "silver_upsert").silver.partitioned(by_date())
-    silver.replace(SENSOR_READINGS.read(spark, data_dir))
+    silver = Lake.at(spark, base).silver.partitioned(by_date())
+    silver.replace(SENSOR_READINGS.read(spark, data_dir), regroup=False)
     changes = upsert_readings(silver, BRONZE_MESSAGES.read_to_parse(spark, data_dir))
-    merged = silver.read().join(changes, READING_KEY, "left").fillna({"action": "kept"})
+    merged = join_skewed(silver.read(), changes, READING_KEY, "left").fillna({"action": "kept"})
     return flatten_temperature(merged.select(*silver.schema.names, "action"))
 
 
@@ -55,7 +56,8 @@ WITH winners AS MATERIALIZED (
     SELECT DISTINCT ON (chip_id, event_timestamp) {sql.FLAT_SILVER}
     FROM {sql.BRONZE_READINGS} WHERE {sql.IS_IDENTIFIED}
     ORDER BY kafka_timestamp DESC, kafka_partition DESC, kafka_offset DESC, ingress_timestamp DESC)
-SELECT r.*, 'kept' AS action FROM {sql.READINGS} r ANTI JOIN winners USING (chip_id, event_timestamp)
+SELECT r.*, 'kept' AS action
+FROM {sql.READINGS} r ANTI JOIN winners USING (chip_id, event_timestamp)
 UNION ALL
 SELECT w.*, 'updated' FROM winners w SEMI JOIN sensor_readings USING (chip_id, event_timestamp)
 UNION ALL
@@ -68,9 +70,11 @@ _BOTH_INPUTS = f"""(
     SELECT {sql.FLAT_SILVER}, true FROM {sql.BRONZE_READINGS})"""
 
 
-def gold_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store gold for silver, fold the decoded bronze rows in, and say what happened to each window."""
-    gold = incremental_gold(Lake.scratch(spark, "gold_incremental_upsert"))
+def gold_incremental_upsert(
+    spark: SparkSession, data_dir: str, base: str | None = None
+) -> DataFrame:
+    """Store gold for silver, fold the decoded bronze rows in, and mark the changed windows."""
+    gold = incremental_gold(Lake.at(spark, base))
     add_to_gold(gold, SENSOR_READINGS.read(spark, data_dir), delivery=0)
     add_to_gold(gold, decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir)), delivery=1)
     action = (
@@ -91,18 +95,20 @@ GROUP BY 1
 """
 
 
-def anomaly_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_late_repair(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Store silver's anomalies, repair them for the decoded bronze rows, and return what moved."""
-    anomalies = Lake.scratch(spark, "anomaly_late_repair").anomalies.partitioned(by_date())
+    anomalies = Lake.at(spark, base).anomalies.partitioned(by_date())
     earlier = SENSOR_READINGS.read(spark, data_dir)
     anomalies.replace(only_anomalies(detect_anomalies(earlier)))
-    changes = repair_anomalies(anomalies, earlier, decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir)))
+    delivery = decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir))
+    changes = repair_anomalies(anomalies, earlier, delivery)
     return changes.where(F.col("anomalies_before") != F.col("anomalies_after"))
 
 
 ANOMALY_LATE_REPAIR_SQL = f"""
 SELECT chip_id, event_timestamp,
-    count(*) FILTER (NOT is_after) AS anomalies_before, count(*) FILTER (is_after) AS anomalies_after
+    count(*) FILTER (NOT is_after) AS anomalies_before,
+    count(*) FILTER (is_after) AS anomalies_after
 FROM (
     SELECT chip_id, event_timestamp, false AS is_after FROM {sql.JUDGED} WHERE is_anomaly
     UNION ALL
@@ -113,9 +119,9 @@ HAVING anomalies_before <> anomalies_after
 """
 
 
-def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_compaction(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Rewrite silver by date without exact repeats, and return the row counts of each date."""
-    return compact(SENSOR_READINGS.read(spark, data_dir), Lake.scratch(spark, "silver_compaction"))
+    return compact(SENSOR_READINGS.read(spark, data_dir), Lake.at(spark, base))
 
 
 SILVER_COMPACTION_SQL = f"""
@@ -126,9 +132,11 @@ GROUP BY 1
 """
 
 
-def silver_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Replace readings over two days old by hourly summaries, and return all hours of both tiers."""
-    silver = Lake.scratch(spark, "silver_retention").silver
+def silver_retention(
+    spark: SparkSession, data_dir: str, base: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Replace readings over two days old by hourly summaries, and return both tiers by hour."""
+    silver = Lake.at(spark, base).silver
     silver.replace(SENSOR_READINGS.read(spark, data_dir))
     age_out(silver, as_of - 2 * DAY)
     return hourly_history(silver)

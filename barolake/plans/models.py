@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barolake.functions.clock import DAY, instant
 from barolake.models import chip_norms, daily_cycle, faults, next_hour, outliers, profiles
 from barolake.operators.decode import to_bronze
+from barolake.operators.readings import climate_only
 from barolake.operators.tuning import hourly_verdicts
 from barolake.plans import sql
 from barolake.plans.defaults import AS_OF, TEST_FROM, TOPIC_NAME
@@ -21,10 +22,10 @@ from barolake.streaming.sinks import AVAILABLE_NOW, finish
 
 
 def temperature_forecast(
-    spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
+    spark: SparkSession, data_dir: str, base: str | None = None, test_from: datetime = TEST_FROM
 ) -> DataFrame:
-    """Learn to predict a chip's next hourly mean, and return the forecasts from ``test_from`` on."""
-    lake = Lake.scratch(spark, "temperature_forecast")
+    """Learn to predict a chip's next hourly mean, and return forecasts from ``test_from`` on."""
+    lake = Lake.at(spark, base)
     examples = materialize(next_hour.forecast_examples(SENSOR_READINGS.read(spark, data_dir)))
     train, test = _split(examples, "hour_start", test_from)
     model = next_hour.NextHourModel.fit(train)
@@ -35,17 +36,19 @@ def temperature_forecast(
 
 
 def day_ahead_forecast(
-    spark: SparkSession, data_dir: str, day_start: datetime = TEST_FROM
+    spark: SparkSession, data_dir: str, base: str | None = None, day_start: datetime = TEST_FROM
 ) -> DataFrame:
     """Store and return each chip's hourly forecast for a whole day, with an 80% range."""
     hours = materialize(daily_cycle.chip_hours(SENSOR_READINGS.read(spark, data_dir)))
     forecast = daily_cycle.day_ahead_forecast(hours, day_start)
-    return Lake.scratch(spark, "day_ahead_forecast").save("day_ahead_forecast", forecast).read()
+    return Lake.at(spark, base).save("day_ahead_forecast", forecast).read()
 
 
-def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast_scoring(
+    spark: SparkSession, data_dir: str, base: str | None = None
+) -> DataFrame:
     """Learn the chips' daily cycles from silver, and give each live reading its expected value."""
-    lake = Lake.scratch(spark, "stream_forecast_scoring")
+    lake = Lake.at(spark, base)
     hours = daily_cycle.chip_hours(SENSOR_READINGS.read(spark, data_dir))
     model = forecasts.model_table(lake)
     model.replace(daily_cycle.fit_cycles(hours))
@@ -56,9 +59,9 @@ def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Replay silver with a batch for each of its last three days, and return the model registry."""
-    lake = Lake.scratch(spark, "stream_model_refresh")
+    lake = Lake.scratch(spark)
     days = [as_of - back * DAY for back in (3, 2, 1)]
-    for readings in replay(SENSOR_READINGS.read(spark, data_dir), cut_at(days)):
+    for readings in replay(climate_only(SENSOR_READINGS.read(spark, data_dir)), cut_at(days)):
         finish(forecasts.start_model_refresh(readings, lake, AVAILABLE_NOW))
     return forecasts.registry_table(lake).read()
 
@@ -79,11 +82,11 @@ HAVING count(DISTINCT event_timestamp) >= 2
 
 
 def learned_chip_limits(
-    spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
+    spark: SparkSession, data_dir: str, base: str | None = None, test_from: datetime = TEST_FROM
 ) -> DataFrame:
     """Learn and store each chip's own bands, and compare their alerts with the fixed bands'."""
     train, test = _split(SENSOR_READINGS.read(spark, data_dir), "event_timestamp", test_from)
-    lake = Lake.scratch(spark, "learned_chip_limits")
+    lake = Lake.at(spark, base)
     bands = lake.save("learned_bands", chip_norms.learn_bands(train))
     return chip_norms.compare_bands(bands.read(), test)
 
@@ -109,35 +112,40 @@ GROUP BY ALL
 """
 
 
-def multivariate_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def multivariate_outlier_scores(
+    spark: SparkSession, data_dir: str, base: str | None = None
+) -> DataFrame:
     """Fit and store the joint spread of four features, and return the readings far outside it."""
     features = materialize(outliers.outlier_features(SENSOR_READINGS.read(spark, data_dir)))
     model = outliers.JointSpread.fit(features)
-    model.save(Lake.scratch(spark, "multivariate_outlier_scores"))
+    model.save(Lake.at(spark, base))
     return model.outliers(features).select(*READING, "score")
 
 
-def daily_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_profile_clusters(
+    spark: SparkSession, data_dir: str, base: str | None = None
+) -> DataFrame:
     """Cluster the chips by their daily temperature cycle, and store each cluster's mean profile."""
     members = profiles.assign_clusters(
         materialize(profiles.daily_profiles(SENSOR_READINGS.read(spark, data_dir)))
     )
-    lake = Lake.scratch(spark, "daily_profile_clusters")
+    lake = Lake.at(spark, base)
     centres = lake.save("cluster_profiles", profiles.cluster_profiles(members))
     return profiles.describe_members(members, centres.read())
 
 
 def fault_classifier(
-    spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
+    spark: SparkSession, data_dir: str, base: str | None = None, test_from: datetime = TEST_FROM
 ) -> DataFrame:
-    """Learn from verdicts before ``test_from``, and give later reviewed hours a fault probability."""
-    lake = Lake.scratch(spark, "fault_classifier")
+    """Learn from verdicts before ``test_from``, and score the reviewed hours from then on."""
+    lake = Lake.at(spark, base)
     symptoms = faults.hourly_symptoms(SENSOR_READINGS.read(spark, data_dir))
     verdicts = hourly_verdicts(FAULT_REVIEWS.read(spark, data_dir))
     labelled = materialize(symptoms.join(verdicts, list(faults.HOUR_KEY)))
     train, test = _split(labelled, "hour_start", test_from)
-    faults.FaultClassifier.fit(train).save(lake)
-    predictions = faults.FaultClassifier.load(lake).predict(test)
+    model = faults.FaultClassifier.fit(train)
+    model.save(lake)
+    predictions = model.predict(test)
     lake.save("fault_classifier_quality", faults.classifier_quality(predictions))
     return predictions.select(*faults.HOUR_KEY, "readings", "is_fault", "fault_probability")
 

@@ -8,10 +8,10 @@ from barolake.sources.snapshot import SENSOR_READINGS
 from barolake.sources.tables import Lake
 
 
-def location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_history(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Store and return the history of where each chip was, and from when to when."""
     history = places.location_history(SENSOR_READINGS.read(spark, data_dir))
-    return Lake.scratch(spark, "location_history").save("location_history", history).read()
+    return Lake.at(spark, base).save("location_history", history).read()
 
 
 LOCATION_HISTORY_SQL = f"""

@@ -12,10 +12,10 @@ def approx_measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.measure_percentiles(SENSOR_READINGS.read(spark, data_dir))
 
 
-def approx_active_chips(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_chips(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Store hourly sketches, and estimate active chips and addresses per hour and day from them."""
     hourly = sketches.hourly_activity_sketches(SENSOR_READINGS.read(spark, data_dir))
-    stored = Lake.scratch(spark, "approx_active_chips").save("hourly_activity", hourly)
+    stored = Lake.at(spark, base).save("hourly_activity", hourly)
     return sketches.active_chips(stored.read())
 
 

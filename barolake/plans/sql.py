@@ -5,6 +5,7 @@ from barolake.schemas import PLACE_COLUMNS
 AS_OF = "TIMESTAMPTZ '2025-03-31 00:00:00+00'"
 TEST_FROM = "TIMESTAMPTZ '2025-03-30 00:00:00+00'"
 
+RECORD = "kafka_partition, kafka_offset"
 PLACE = ", ".join(PLACE_COLUMNS)
 FLAT_SILVER = f"event_timestamp, chip_id, altitude, pressure, temp_c, temp_f, {PLACE}"
 
@@ -81,7 +82,7 @@ def levels(messages: str) -> str:
 def decoded(messages: str) -> str:
     """The messages with their levels and their flat silver columns."""
     nanos = "json_extract_string(envelope, '$.timestamp')"
-    place = ", ".join(f"json_extract_string(location, '$.{name}') AS {name}" for name in PLACE_COLUMNS)
+    place = (f"json_extract_string(location, '$.{name}') AS {name}" for name in PLACE_COLUMNS)
     return f"""(
     SELECT *,
         CASE WHEN regexp_full_match({nanos}, '-?[0-9]+')
@@ -89,7 +90,7 @@ def decoded(messages: str) -> str:
         json_extract_string(reading, '$.chip_id') AS chip_id,
         {number("$.altitude")} AS altitude, {number("$.pressure")} AS pressure,
         {number("$.temperature[0]")} AS temp_c, {number("$.temperature[1]")} AS temp_f,
-        {place}
+        {", ".join(place)}
     FROM {levels(messages)})"""
 
 

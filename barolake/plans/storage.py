@@ -1,5 +1,7 @@
 """Copy readings through each kind of table reader and writer."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from barolake.sources.tables import Lake, by_date
 from barolake.streaming.layers import audit_table, start_audit
 from barolake.streaming.sinks import (
     AVAILABLE_NOW,
+    append_if_any,
     append_stream,
     finish,
     for_each_batch,
@@ -26,16 +29,16 @@ def table_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_temperature(SENSOR_READINGS.read(spark, data_dir))
 
 
-def table_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_location(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Place the readings in a table under a base location, and find it again by name."""
-    lake = Lake.scratch(spark, "table_location")
+    lake = Lake.at(spark, base)
     lake.silver.replace(SENSOR_READINGS.read(spark, data_dir))
     return flatten_temperature(Lake(spark, lake.base).silver.read())
 
 
 def table_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a table while it is loaded in two parts, and return all that the stream saw."""
-    lake = Lake.scratch(spark, "table_stream_scan")
+    lake = Lake.scratch(spark)
     mirror = lake.table("mirror", lake.silver.schema)
     readings = SENSOR_READINGS.read(spark, data_dir)
     for part in (0, 1):
@@ -44,9 +47,9 @@ def table_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_temperature(mirror.read())
 
 
-def append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_sink(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Append the stream of readings to a table laid out by date, and return that table."""
-    table = Lake.scratch(spark, "append_sink").silver.partitioned(by_date())
+    table = Lake.at(spark, base).silver.partitioned(by_date())
     finish(append_stream(SENSOR_READINGS.read_stream(spark, data_dir), table, AVAILABLE_NOW))
     return flatten_temperature(table.read())
 
@@ -57,11 +60,11 @@ TABLE_STREAM_SCAN_SQL = TABLE_SNAPSHOT_SCAN_SQL
 APPEND_SINK_SQL = TABLE_SNAPSHOT_SCAN_SQL
 
 
-def complete_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_sink(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Keep a table of readings per date and country, replacing it whole after each batch."""
     readings = SENSOR_READINGS.read_stream(spark, data_dir)
     counts = readings.groupBy(event_date(), "country").agg(F.count("*").alias("readings"))
-    table = Lake.scratch(spark, "complete_sink").table("daily_counts", counts.schema)
+    table = Lake.at(spark, base).table("daily_counts", counts.schema)
     finish(replace_stream(counts, table, AVAILABLE_NOW))
     return table.read()
 
@@ -71,11 +74,11 @@ SELECT {sql.DATE} AS event_date, country, count(*) AS readings FROM sensor_readi
 """
 
 
-def nonempty_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def nonempty_batch_sink(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Append each batch's out-of-band readings, if it has any, and return the table."""
-    table = Lake.scratch(spark, "nonempty_batch_sink").table("out_of_band", SENSOR_READINGS.schema)
+    table = Lake.at(spark, base).table("out_of_band", SENSOR_READINGS.schema)
     readings = SENSOR_READINGS.read_stream(spark, data_dir).where(is_out_of_band())
-    finish(for_each_batch(readings, table, table.append_batch, AVAILABLE_NOW))
+    finish(for_each_batch(readings, table, partial(append_if_any, table), AVAILABLE_NOW))
     return flatten_temperature(table.read())
 
 
@@ -84,8 +87,9 @@ NONEMPTY_BATCH_SINK_SQL = f"SELECT * FROM {sql.READINGS} WHERE {sql.IS_OUT_OF_BA
 
 def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the readings in three batches, and return the id and row count recorded for each."""
-    lake = Lake.scratch(spark, "batch_audit")
-    for readings in replay(SENSOR_READINGS.read(spark, data_dir), cut_at(BATCH_CUTS)):
+    lake = Lake.scratch(spark)
+    times = SENSOR_READINGS.read(spark, data_dir).select("event_timestamp")
+    for readings in replay(times, cut_at(BATCH_CUTS)):
         finish(start_audit(readings, lake, AVAILABLE_NOW))
     return audit_table(lake).read()
 

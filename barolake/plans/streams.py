@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barolake.functions.clock import HOUR, period_number
+from barolake.functions.clock import period_number
 from barolake.operators.decode import decode, to_bronze
+from barolake.operators.readings import climate_only
 from barolake.operators.runs import STRETCH
 from barolake.plans import sql
 from barolake.plans.averages import WINDOW_AVERAGES_SQL
 from barolake.plans.defaults import BATCH_CUTS, TOPIC_NAME
 from barolake.plans.detection import EVIDENCE, READING
-from barolake.sources.replay import cut_at, replay
+from barolake.sources.replay import cut_at, halfway, replay
 from barolake.sources.snapshot import SENSOR_READINGS, TOPIC_MESSAGES
 from barolake.sources.tables import Lake
 from barolake.sources.topics import FolderTopic
@@ -18,9 +19,9 @@ from barolake.streaming.layers import start_gold
 from barolake.streaming.sinks import AVAILABLE_NOW, finish
 
 
-def stream_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_averages(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Stream the readings into the table of fleet-wide five-minute means, and return it."""
-    lake = Lake.scratch(spark, "stream_averages")
+    lake = Lake.at(spark, base)
     finish(start_gold(SENSOR_READINGS.read_stream(spark, data_dir), lake, AVAILABLE_NOW))
     return lake.gold.read()
 
@@ -30,7 +31,7 @@ STREAM_AVERAGES_SQL = WINDOW_AVERAGES_SQL
 
 def stream_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the readings in three batches, judge each alone, and return the stored anomalies."""
-    lake = Lake.scratch(spark, "stream_anomalies")
+    lake = Lake.scratch(spark)
     for readings in replay(SENSOR_READINGS.read(spark, data_dir), cut_at(BATCH_CUTS)):
         finish(anomalies.start_anomalies(readings, lake, AVAILABLE_NOW))
     return lake.anomalies.read().select(*EVIDENCE, "is_anomaly")
@@ -45,7 +46,7 @@ WHERE is_anomaly
 
 def stream_anomalies_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the readings in time order, and judge each batch with six hours of history."""
-    lake = Lake.scratch(spark, "stream_anomalies_lookback")
+    lake = Lake.scratch(spark)
     for readings in replay(SENSOR_READINGS.read(spark, data_dir), cut_at(BATCH_CUTS)):
         finish(anomalies.start_anomalies_with_lookback(readings, lake, AVAILABLE_NOW))
     return lake.anomalies.read().select(*EVIDENCE)
@@ -65,12 +66,11 @@ SELECT {", ".join(EVIDENCE)} FROM {sql.judged(_PAIRED_WITHIN_SIX_HOURS)} WHERE i
 
 def stream_anomalies_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic in four-hour batches as it arrived, and judge each with retained history."""
-    lake = Lake.scratch(spark, "stream_anomalies_late_arrivals")
-    period = 4 * HOUR
-    topic = TOPIC_MESSAGES.read(spark, data_dir)
-    for records in replay(topic, period_number("kafka_timestamp", period)):
+    lake = Lake.scratch(spark)
+    topic = TOPIC_MESSAGES.read_to_parse(spark, data_dir)
+    for records in replay(topic, period_number("kafka_timestamp", anomalies.ARRIVAL_PERIOD)):
         readings = decode(to_bronze(records, TOPIC_NAME), keep=["kafka_timestamp"])
-        finish(anomalies.start_anomalies_in_arrival_order(readings, lake, AVAILABLE_NOW, period=period))
+        finish(anomalies.start_anomalies_in_arrival_order(readings, lake, AVAILABLE_NOW))
     return lake.anomalies.read().select(*READING)
 
 
@@ -93,9 +93,11 @@ WHERE is_new AND is_anomaly
 """
 
 
-def stream_anomaly_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_anomaly_context(
+    spark: SparkSession, data_dir: str, base: str | None = None
+) -> DataFrame:
     """Each impossible reading with what its chip reported in the 15 minutes before and after."""
-    lake = Lake.scratch(spark, "stream_anomaly_context")
+    lake = Lake.at(spark, base)
     readings = SENSOR_READINGS.read_stream(spark, data_dir)
     finish(incidents.start_incident_context(readings, lake, AVAILABLE_NOW))
     return incidents.incident_table(lake).read()
@@ -120,8 +122,8 @@ GROUP BY 1, 2
 
 def stream_sustained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the readings in time order, and alert once for each half hour spent out of band."""
-    lake = Lake.scratch(spark, "stream_sustained_alerts")
-    for readings in replay(SENSOR_READINGS.read(spark, data_dir), cut_at(BATCH_CUTS)):
+    lake = Lake.scratch(spark)
+    for readings in replay(climate_only(SENSOR_READINGS.read(spark, data_dir)), cut_at(BATCH_CUTS)):
         finish(alerts.start_sustained_alerts(readings, lake, AVAILABLE_NOW))
     return alerts.sustained_alerts_table(lake).read()
 
@@ -144,9 +146,9 @@ HAVING alerted_at IS NOT NULL
 """
 
 
-def stream_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_messages(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Publish the out-of-band readings as keyed JSON, and return what a consumer reads back."""
-    lake = Lake.scratch(spark, "stream_alert_messages")
+    lake = Lake.at(spark, base)
     outbox = FolderTopic("anomalies", (lake.folder / "anomalies_topic").uri)
     readings = SENSOR_READINGS.read_stream(spark, data_dir)
     finish(alerts.start_alert_messages(readings, outbox, lake, AVAILABLE_NOW))
@@ -161,9 +163,9 @@ WHERE {sql.IS_OUT_OF_BAND}
 """
 
 
-def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_readings(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Decode the topic stream and store each reading once, although some are sent twice."""
-    lake = Lake.scratch(spark, "stream_dedup_readings")
+    lake = Lake.at(spark, base)
     messages = to_bronze(TOPIC_MESSAGES.stream_to_parse(spark, data_dir), TOPIC_NAME)
     finish(chips.start_deduplication(messages, lake, AVAILABLE_NOW))
     return chips.distinct_readings_table(lake).read()
@@ -176,9 +178,9 @@ WHERE {sql.IS_IDENTIFIED}
 """
 
 
-def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_state(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Keep a table of each chip's current reading from the topic stream, and return it."""
-    lake = Lake.scratch(spark, "stream_latest_state")
+    lake = Lake.at(spark, base)
     messages = to_bronze(TOPIC_MESSAGES.stream_to_parse(spark, data_dir), TOPIC_NAME)
     finish(chips.start_latest_state(messages, lake, AVAILABLE_NOW))
     return chips.latest_state_table(lake).read()
@@ -193,9 +195,9 @@ ORDER BY event_timestamp DESC, kafka_timestamp DESC, kafka_partition DESC, kafka
 """
 
 
-def stream_chip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_chip_sessions(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Track each chip's periods of reporting without a pause of over an hour."""
-    lake = Lake.scratch(spark, "stream_chip_sessions")
+    lake = Lake.at(spark, base)
     finish(chips.start_sessions(SENSOR_READINGS.read_stream(spark, data_dir), lake, AVAILABLE_NOW))
     return chips.sessions_table(lake).read().select(*STRETCH.names)
 
@@ -213,9 +215,9 @@ GROUP BY chip_id, n
 
 def stream_ontime_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic in arrival order, and keep five-minute means of the on-time messages."""
-    lake = Lake.scratch(spark, "stream_ontime_averages")
-    topic = TOPIC_MESSAGES.read(spark, data_dir)
-    for records in replay(topic, period_number("kafka_timestamp", 8 * HOUR)):
+    lake = Lake.scratch(spark)
+    halves = halfway(TOPIC_MESSAGES.read(spark, data_dir), "kafka_timestamp")
+    for records in replay(TOPIC_MESSAGES.read_to_parse(spark, data_dir), halves):
         finish(*windows.start_ontime_averages(to_bronze(records, TOPIC_NAME), lake, AVAILABLE_NOW))
     return windows.ontime_table(lake).read()
 
@@ -228,9 +230,11 @@ GROUP BY 1
 """
 
 
-def stream_sliding_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_averages(
+    spark: SparkSession, data_dir: str, base: str | None = None
+) -> DataFrame:
     """Keep each chip's one-hour means, advancing every 15 minutes, and return them."""
-    lake = Lake.scratch(spark, "stream_sliding_averages")
+    lake = Lake.at(spark, base)
     readings = SENSOR_READINGS.read_stream(spark, data_dir)
     finish(windows.start_sliding_averages(readings, lake, AVAILABLE_NOW))
     return windows.read_sliding_averages(lake)

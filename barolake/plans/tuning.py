@@ -67,7 +67,8 @@ labelled AS MATERIALIZED (SELECT * FROM hours JOIN {sql.VERDICTS} USING (chip_id
 """ + " UNION ALL ".join(
     f"""
 SELECT '{rule}' AS rule,
-    count(*) FILTER ("{rule}" AND is_fault) AS tp, count(*) FILTER ("{rule}" AND NOT is_fault) AS fp,
+    count(*) FILTER ("{rule}" AND is_fault) AS tp,
+    count(*) FILTER ("{rule}" AND NOT is_fault) AS fp,
     count(*) FILTER (is_fault) - tp AS fn, count(*) FILTER (NOT is_fault) - fp AS tn,
     tp / nullif(tp + fp, 0) AS rule_precision, tp / nullif(tp + fn, 0) AS rule_recall
 FROM labelled

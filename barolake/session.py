@@ -8,8 +8,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike Spark's default, this type has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a busy key's join partition even where an aggregation on that key follows.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, a cached micro-batch is written as one small file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Recording the Python call site of every expression slows down the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -22,6 +22,11 @@ class Folder:
         file_system, path = self.resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether this is a single file. It fails if there is nothing here."""
+        file_system, path = self.resolve()
+        return file_system.getFileStatus(path).isFile()
+
     def names(self) -> list[str]:
         """The entries directly inside, without those that Spark treats as hidden."""
         file_system, path = self.resolve()

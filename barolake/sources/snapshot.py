@@ -1,4 +1,7 @@
-"""An export of the fleet's tables: a folder with one ``<table>.parquet`` file or folder each."""
+"""The input of the ready-made jobs: a folder with one ``<table>.parquet`` file or folder each.
+
+The base location of a Parquet lake will do as well, for the tables that it has.
+"""
 
 from dataclasses import dataclass
 
@@ -7,6 +10,7 @@ from pyspark.sql import types as T
 
 from barolake import schemas
 from barolake.sources.folders import Folder
+from barolake.sources.tables import BRONZE_NAME, SILVER_NAME
 
 # Up to this many compressed bytes per core, a table may have fewer row groups than there are cores.
 SMALL_TABLE_BYTES_PER_CORE = 4 * 2**20
@@ -14,34 +18,38 @@ SMALL_TABLE_BYTES_PER_CORE = 4 * 2**20
 
 @dataclass(frozen=True)
 class Export:
-    """One table of a snapshot. Reading it fails if it is missing."""
+    """One table of a snapshot, and its name in a lake. Reading it fails if it is missing."""
 
     name: str
     schema: T.StructType
+    name_in_lake: str | None = None
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as a batch."""
-        return spark.read.schema(self.schema).parquet(self._path(data_dir))
+        return spark.read.schema(self.schema).parquet(self._location(spark, data_dir).uri)
 
     def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as a stream, straight from its files."""
-        if not Folder(spark, self._path(data_dir)).exists():
-            raise FileNotFoundError(self._path(data_dir))
-        return spark.readStream.schema(self.schema).parquet(self.pattern(data_dir))
+        return spark.readStream.schema(self.schema).parquet(self.stream_path(spark, data_dir))
 
-    def pattern(self, data_dir: str) -> str:
-        """A glob for the table. A file stream accepts that where it refuses a single file."""
-        return f"{data_dir}/{{{self.name}.parquet}}"
+    def stream_path(self, spark: SparkSession, data_dir: str) -> str:
+        """The path for a file stream, which refuses a single file unless it is given as a glob."""
+        location = self._location(spark, data_dir)
+        parent, name = location.uri.rsplit("/", 1)
+        return f"{parent}/{{{name}}}" if location.is_file() else location.uri
 
-    def _path(self, data_dir: str) -> str:
-        return f"{data_dir}/{self.name}.parquet"
+    def _location(self, spark: SparkSession, data_dir: str) -> Folder:
+        for name in filter(None, (f"{self.name}.parquet", self.name_in_lake)):
+            if (location := Folder(spark, data_dir) / name).exists():
+                return location
+        raise FileNotFoundError(f"there is no table {self.name} in {data_dir}")
 
 
 class MessageExport(Export):
     """A table of messages, which cost far more to parse than to read."""
 
     def read_to_parse(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Like ``read``, but a table too small to be scanned in parallel is spread over the cores."""
+        """Like ``read``, but a table too small for a parallel scan is spread over the cores."""
         return self._spread(self.read(spark, data_dir), data_dir)
 
     def stream_to_parse(self, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +59,13 @@ class MessageExport(Export):
     def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
         spark = rows.sparkSession
         cores = spark.sparkContext.defaultParallelism
-        if Folder(spark, self._path(data_dir)).size() > cores * SMALL_TABLE_BYTES_PER_CORE:
+        if self._location(spark, data_dir).size() > cores * SMALL_TABLE_BYTES_PER_CORE:
             return rows
         return rows.repartition(cores, "kafka_offset")
 
 
 TOPIC_MESSAGES = MessageExport("topic_messages", schemas.TOPIC)
-BRONZE_MESSAGES = MessageExport("bronze_messages", schemas.BRONZE)
-SENSOR_READINGS = Export("sensor_readings", schemas.SILVER)
+BRONZE_MESSAGES = MessageExport("bronze_messages", schemas.BRONZE, BRONZE_NAME)
+SENSOR_READINGS = Export("sensor_readings", schemas.SILVER, SILVER_NAME)
 CHIP_LIMITS = Export("chip_limits", schemas.CHIP_LIMITS)
 FAULT_REVIEWS = Export("fault_reviews", schemas.FAULT_REVIEWS)

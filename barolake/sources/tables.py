@@ -22,6 +22,11 @@ from barolake.sources.scratch import cached, new_folder, shared_folder, temporar
 PARQUET = "parquet"
 DELTA = "delta"
 
+BRONZE_NAME = "sensor_readings_raw"
+SILVER_NAME = "sensor_readings_silver"
+GOLD_NAME = "sensor_readings_aggregates"
+ANOMALIES_NAME = "sensor_readings_anomalies"
+
 CHIP_BUCKETS = 8
 
 
@@ -74,9 +79,14 @@ class Lake:
     format: str = PARQUET
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> Lake:
+    def at(cls, spark: SparkSession, base: str | None) -> Lake:
+        """The lake at ``base``, or a scratch one if no location is given."""
+        return cls.scratch(spark) if base is None else cls(spark, base)
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Lake:
         """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, new_folder(shared_folder(spark), label).uri)
+        return cls(spark, new_folder(shared_folder(spark), "lake").uri)
 
     @property
     def folder(self) -> Folder:
@@ -91,30 +101,30 @@ class Lake:
     @property
     def bronze(self) -> Table:
         """Every broker record, with its message as text."""
-        return self.table("sensor_readings_raw", schemas.BRONZE)
+        return self.table(BRONZE_NAME, schemas.BRONZE)
 
     @property
     def silver(self) -> Table:
         """One typed reading for each bronze row."""
-        return self.table("sensor_readings_silver", schemas.SILVER)
+        return self.table(SILVER_NAME, schemas.SILVER)
 
     @property
     def gold(self) -> Table:
         """Fleet-wide five-minute means."""
-        return self.table("sensor_readings_aggregates", schemas.GOLD)
+        return self.table(GOLD_NAME, schemas.GOLD)
 
     @property
     def anomalies(self) -> Table:
         """The flagged readings with their features."""
-        return self.table("sensor_readings_anomalies", schemas.ANOMALIES)
+        return self.table(ANOMALIES_NAME, schemas.ANOMALIES)
 
     def table(self, name: str, schema: T.StructType, layout: Layout | None = None) -> Table:
         """The table of that name, which need not exist yet."""
         return Table(self, name, schema, layout)
 
-    def save(self, name: str, rows: DataFrame, layout: Layout | None = None) -> Table:
+    def save(self, name: str, rows: DataFrame) -> Table:
         """Make ``rows`` the whole content of the table of that name."""
-        table = self.table(name, rows.schema, layout)
+        table = self.table(name, rows.schema)
         table.replace(rows)
         return table
 
@@ -183,28 +193,28 @@ class Table:
         self._writer(rows).mode("append").save(self.folder.uri)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a numbered batch once, however often it is retried. An empty one writes nothing."""
-        with cached(rows):
-            if rows.isEmpty():
-                return
-            writer = self._writer(rows)
-            if self.is_transactional:
-                writer = writer.options(txnAppId=self.name, txnVersion=batch_id)
-                writer.mode("append").save(self.folder.uri)
-            else:
-                writer.mode("overwrite").save((self.folder / f"batch_id={batch_id}").uri)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be read from this table, its whole content."""
-        self._overwrite(rows, "static")
-
-    def replace_partitions(self, rows: DataFrame) -> None:
+        """Add a numbered batch once, however often it is retried."""
+        writer = self._writer(rows, regroup=False)
+        if self.is_transactional:
+            writer = writer.options(txnAppId=self.name, txnVersion=batch_id)
+            writer.mode("append").save(self.folder.uri)
+        else:
+            writer.mode("overwrite").save((self.folder / f"batch_id={batch_id}").uri)
+
+    def replace(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Make ``rows``, which must not be read from this table, its whole content.
+
+        Rows are regrouped by partition so as not to leave many small files. That shuffle can be
+        spared where they lie together already, as readings in arrival order do by date.
+        """
+        self._overwrite(self._writer(rows, regroup), "static")
+
+    def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
         """Make ``rows`` the content of the partitions they lie in, and leave the others alone.
 
         The rows may be read from this table: Spark swaps the files in only when all are written.
         """
-        self._check_not_a_file_sink()
-        self._overwrite(rows, "dynamic")
+        self._overwrite(self._writer(rows, regroup), "dynamic")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in the place of all stored rows with their keys.
@@ -274,17 +284,18 @@ class Table:
         kept = join_null_safe(stored, stale.select(*keys), keys, "left_anti")
         return kept.unionByName(added.select(*self.schema.names))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
         rows = self.conform(rows)
         if self.layout is None:
             return rows.write.format(self.lake.format)
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = rows.hint("rebalance", self.layout.name)
-        return balanced.write.format(self.lake.format).partitionBy(self.layout.name)
+        if regroup:
+            # This gives a small partition one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", self.layout.name)
+        return rows.write.format(self.lake.format).partitionBy(self.layout.name)
 
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", scope)
-        writer.mode("overwrite").save(self.folder.uri)
+    def _overwrite(self, writer: DataFrameWriter, scope: str) -> None:
+        self._check_not_a_file_sink()
+        writer.option("partitionOverwriteMode", scope).mode("overwrite").save(self.folder.uri)
 
     def _check_not_a_file_sink(self) -> None:
         if (self.folder / "_spark_metadata").exists():

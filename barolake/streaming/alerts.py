@@ -9,13 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from barolake.functions.clock import HOUR
 from barolake.functions.measures import celsius, finite
 from barolake.functions.rules import DEFAULT_LIMITS, Limits, is_out_of_band
+from barolake.operators.readings import climate_only
 from barolake.operators.runs import STRETCH, out_of_band_runs, still_open, sustained_alerts
 from barolake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
 from barolake.sources.scratch import cached
 from barolake.sources.tables import Lake, Table
 from barolake.sources.topics import Topic
 from barolake.streaming.carryover import Carryover
-from barolake.streaming.sinks import DEFAULT_TRIGGER, Trigger, for_each_batch, publish_stream
+from barolake.streaming.sinks import (
+    DEFAULT_TRIGGER,
+    Trigger,
+    append_if_any,
+    for_each_batch,
+    publish_stream,
+)
 
 ALERT_MESSAGE = schema(
     chip_id=STRING, event_timestamp=TIMESTAMP, temp_c=DOUBLE, pressure=DOUBLE, city=STRING
@@ -28,16 +35,16 @@ _MESSAGE_FORMAT = {
 
 
 def to_alert_messages(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """A JSON message, keyed by chip, for each out-of-band reading. JSON has no NaN, so it is null."""
+    """A JSON message, keyed by chip, for each out-of-band reading. NaN is sent as null."""
     alerts = readings.where(is_out_of_band(limits)).withColumns(
         {"temp_c": finite(celsius()), "pressure": finite("pressure")}
     )
     body = F.to_json(F.struct(*ALERT_MESSAGE.names), _MESSAGE_FORMAT)
-    return alerts.select(F.col("chip_id").cast("binary").alias("key"), body.cast("binary").alias("value"))
+    return alerts.select(F.col("chip_id").cast("binary"), body.cast("binary")).toDF("key", "value")
 
 
 def from_alert_messages(messages: DataFrame) -> DataFrame:
-    """What a consumer reads from ``to_alert_messages``: ``message_key`` and the message's fields."""
+    """What a consumer reads from ``to_alert_messages``: ``message_key`` and the fields."""
     body = F.from_json(F.col("value").cast("string"), ALERT_MESSAGE, _MESSAGE_FORMAT)
     keyed = messages.select(F.col("key").cast("string").alias("message_key"), body.alias("body"))
     return keyed.select("message_key", "body.*")
@@ -78,8 +85,7 @@ def start_sustained_alerts(
 
     def follow(batch: DataFrame, batch_id: int) -> None:
         with cached(out_of_band_runs(batch, open_runs.load(batch_id), gap, limits)) as runs:
-            table.append_batch(sustained_alerts(runs, length), batch_id)
+            append_if_any(table, sustained_alerts(runs, length), batch_id)
             open_runs.save(still_open(runs), batch_id)
 
-    needed = readings.select("chip_id", "event_timestamp", "temperature", "pressure")
-    return for_each_batch(needed, table, follow, trigger)
+    return for_each_batch(climate_only(readings), table, follow, trigger)

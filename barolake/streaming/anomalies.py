@@ -7,21 +7,29 @@ so a lake runs one of them.
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barolake import schemas
-from barolake.functions.clock import HOUR, floor_time, micros, micros_between
+from barolake.functions.clock import HOUR, floor_time, micros
 from barolake.operators.detector import Rules, detect_anomalies, only_anomalies
-from barolake.operators.history import HISTORY_ROWS, IS_NEW, LOOKBACK, newest_per_chip, with_history
+from barolake.operators.history import (
+    HISTORY_ROWS,
+    IS_NEW,
+    LOOKBACK,
+    near_latest,
+    newest_in_batch,
+    with_history,
+)
 from barolake.sources.folders import Folder
 from barolake.sources.scratch import cached
 from barolake.sources.tables import Lake
 from barolake.streaming.carryover import Carryover
-from barolake.streaming.sinks import Trigger, every, for_each_batch
+from barolake.streaming.sinks import Trigger, append_if_any, every, for_each_batch
 
 ANOMALY_TRIGGER = every(10)
+ARRIVAL_PERIOD = 4 * HOUR
 
 _HISTORY = schemas.schema(
     schemas.schema(event_timestamp=schemas.TIMESTAMP, chip_id=schemas.STRING), schemas.MEASURES
@@ -38,7 +46,7 @@ def start_anomalies(
     """Judge each micro-batch alone. This needs no state, but misses jumps between batches."""
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        lake.anomalies.append_batch(only_anomalies(detect_anomalies(batch, rules)), batch_id)
+        append_if_any(lake.anomalies, only_anomalies(detect_anomalies(batch, rules)), batch_id)
 
     checkpoint = _checkpoint(lake, checkpoint_location)
     return for_each_batch(readings, lake.anomalies, judge, trigger, checkpoint)
@@ -62,10 +70,11 @@ def start_anomalies_with_lookback(
     history = Carryover(checkpoint, _HISTORY)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        rows = with_history(batch, history.load(batch_id))
-        judged = detect_anomalies(rows, rules, max_gap=lookback)
-        lake.anomalies.append_batch(only_anomalies(judged).where(IS_NEW), batch_id)
-        history.save(_near_latest(newest_per_chip(rows, history_rows), lookback), batch_id)
+        with cached(batch):
+            rows = with_history(batch, history.load(batch_id))
+            judged = detect_anomalies(rows, rules, max_gap=lookback)
+            append_if_any(lake.anomalies, only_anomalies(judged).where(IS_NEW), batch_id)
+            history.save(newest_in_batch(near_latest(rows, lookback), history_rows), batch_id)
 
     return for_each_batch(readings, lake.anomalies, judge, trigger, checkpoint)
 
@@ -76,7 +85,7 @@ def start_anomalies_in_arrival_order(
     trigger: Trigger = ANOMALY_TRIGGER,
     checkpoint_location: str | None = None,
     rules: Rules | None = None,
-    period: timedelta = 4 * HOUR,
+    period: timedelta = ARRIVAL_PERIOD,
     lookback: timedelta = LOOKBACK,
     history_rows: int = HISTORY_ROWS,
 ) -> StreamingQuery:
@@ -93,8 +102,8 @@ def start_anomalies_in_arrival_order(
             current = _since_period_start(batch, period, lookback)
             rows = with_history(batch, current(history.load(batch_id)))
             judged = detect_anomalies(rows, rules)
-            lake.anomalies.append_batch(only_anomalies(judged).where(IS_NEW), batch_id)
-            history.save(newest_per_chip(current(rows), history_rows), batch_id)
+            append_if_any(lake.anomalies, only_anomalies(judged).where(IS_NEW), batch_id)
+            history.save(newest_in_batch(current(rows), history_rows), batch_id)
 
     return for_each_batch(readings, lake.anomalies, judge, trigger, checkpoint)
 
@@ -103,13 +112,6 @@ def _checkpoint(lake: Lake, location: str | None) -> Folder:
     return (lake.checkpoints if location is None else Folder(lake.spark, location)) / "anomalies"
 
 
-def _near_latest(newest: DataFrame, lookback: timedelta) -> DataFrame:
-    """Of a bounded number of rows per chip, those within ``lookback`` of the chip's latest."""
-    latest = F.max("event_timestamp").over(Window.partitionBy("chip_id"))
-    aged = newest.withColumn("age", micros_between("event_timestamp", latest))
-    return aged.where(F.col("age") < micros(lookback))
-
-
 def _since_period_start(
     batch: DataFrame, period: timedelta, lookback: timedelta
 ) -> Callable[[DataFrame], DataFrame]:

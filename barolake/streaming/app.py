@@ -55,7 +55,7 @@ class TelemetryApp:
 
     @contextmanager
     def running(self, trigger: Trigger | None = None) -> Iterator[list[StreamingQuery]]:
-        """Run all four streams, which are given in order of dependency, for the length of a block."""
+        """Run all four streams for the length of a block. They are given in dependency order."""
         self._create_inputs()
         with _stopping() as streams:
             streams.append(start_bronze(self.source, self.lake, trigger or DEFAULT_TRIGGER))

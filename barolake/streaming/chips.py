@@ -38,7 +38,8 @@ def start_deduplication(
 
     def add_unseen(batch: DataFrame, _: int) -> None:
         with cached(batch.distinct()) as readings:
-            table.append(join_null_safe(readings, table.read_touched(readings), columns, "left_anti"))
+            stored = table.read_touched(readings)
+            table.append(join_null_safe(readings, stored, columns, "left_anti"))
 
     readings = split_temperature(identified(decode(messages))).select(*columns)
     return for_each_batch(readings, table, add_unseen, trigger)
@@ -97,6 +98,6 @@ def start_sessions(
             done = stored.where(F.col("written_by") == batch_id)
             pending = fragments.join(done, "chip_id", "left_anti")
             sessions = merge_sessions(stored.drop("written_by").unionByName(pending), gap)
-            table.replace_partitions(sessions.withColumn("written_by", F.lit(batch_id).cast("long")))
+            table.replace_partitions(sessions.withColumn("written_by", F.lit(batch_id).cast(LONG)))
 
     return for_each_batch(readings.select(*_READING_KEY.names), table, merge, trigger)

@@ -1,5 +1,7 @@
 """The daily-cycle model on streams: score live readings, and retrain as history grows."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,11 +11,12 @@ from barolake.models.daily_cycle import (
     CYCLE,
     chip_hours,
     fit_cycles,
-    mean_absolute_error,
+    held_out_errors,
+    training_summary,
     with_expectation,
 )
 from barolake.operators.decode import RECORD_KEY, decode
-from barolake.operators.readings import plausible
+from barolake.operators.readings import climate_only, plausible
 from barolake.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, schema
 from barolake.sources.tables import Lake, Table, by_column, single_row
 from barolake.streaming.sinks import DEFAULT_TRIGGER, Trigger, append_stream, for_each_batch
@@ -36,6 +39,7 @@ REGISTRY = schema(
     champion_mae=DOUBLE,
     promoted=BOOLEAN,
 )
+_HISTORY = schema(CHIP_HOUR, batch=LONG)
 
 
 def model_table(lake: Lake, version: int = 0) -> Table:
@@ -52,8 +56,9 @@ def start_scoring(
     messages: DataFrame, model: Table, lake: Lake, trigger: Trigger = DEFAULT_TRIGGER
 ) -> StreamingQuery:
     """Append each plausible reading with what the saved ``model`` expects of its chip and time."""
-    readings = plausible(decode(messages, keep=RECORD_KEY))
-    return append_stream(with_expectation(readings, model.read()), scored_table(lake), trigger)
+    readings, cycles = plausible(decode(messages, keep=RECORD_KEY)), model.read()
+    scored = with_expectation(readings, cycles, training_summary(cycles).mean_c)
+    return append_stream(scored, scored_table(lake), trigger)
 
 
 def registry_table(lake: Lake) -> Table:
@@ -76,39 +81,39 @@ def start_model_refresh(readings: DataFrame, lake: Lake, trigger: Trigger) -> St
     kept as hourly sums, so retraining never goes back to the readings. Choose a slow ``trigger``.
     """
     registry = registry_table(lake)
-    history = lake.table("daily_cycle_history", schema(CHIP_HOUR, batch=LONG), by_column("batch", LONG))
+    history = lake.table("daily_cycle_history", _HISTORY, by_column("batch", LONG))
 
     def refresh(batch: DataFrame, version: int) -> None:
-        history.replace_partitions(chip_hours(batch).withColumn("batch", F.lit(version)))
+        hours = chip_hours(batch).withColumn("batch", F.lit(version).cast(LONG))
+        history.replace_partitions(hours, regroup=False)
+        if version == 0:
+            return
         stored = history.read()
         train = (
             stored.where(F.col("batch") < version)
             .groupBy("chip_id", "hour_start")
             .agg(F.sum("readings").alias("readings"), F.sum("sum_c").alias("sum_c"))
         )
-        if version > 0:
-            outcome = _challenge(lake, version, train, stored.where(F.col("batch") == version))
-            registry.replace_partitions(single_row(lake.spark, REGISTRY, **outcome))
+        outcome = _challenge(lake, version, train, stored.where(F.col("batch") == version))
+        registry.replace_partitions(single_row(lake.spark, REGISTRY, **outcome), regroup=False)
 
-    needed = readings.select("chip_id", "event_timestamp", "temperature", "pressure")
-    return for_each_batch(needed, history, refresh, trigger)
+    return for_each_batch(climate_only(readings), history, refresh, trigger)
 
 
 def _challenge(lake: Lake, version: int, train: DataFrame, test: DataFrame) -> dict[str, object]:
     """Save a candidate fitted to ``train``, and return its row for the registry."""
-    candidate = model_table(lake, version)
-    candidate.replace(fit_cycles(train))
-    candidate_mae = mean_absolute_error(candidate.read(), test)
+    model_table(lake, version).replace(fit_cycles(train))
+    models = {"candidate_mae": model_table(lake, version).read()}
     champion = champion_version(lake, before=version)
-    champion_mae = None
     if champion is not None:
-        champion_mae = mean_absolute_error(model_table(lake, champion).read(), test)
-    return {
+        models["champion_mae"] = model_table(lake, champion).read()
+
+    trained = training_summary(models["candidate_mae"])
+    errors = held_out_errors(models, test, trained.mean_c).asDict()
+    error, to_beat = errors["candidate_mae"], errors.get("champion_mae", math.inf)
+    return errors | {
         "version": version,
-        "train_hours": candidate.read().agg(F.sum("hours")).first()[0] or 0,
-        "test_hours": test.count(),
-        "candidate_mae": candidate_mae,
+        "train_hours": trained.hours,
         "champion_version": champion,
-        "champion_mae": champion_mae,
-        "promoted": candidate_mae is not None and (champion is None or candidate_mae < champion_mae),
+        "promoted": error is not None and error < to_beat,
     }

@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barolake.functions.clock import micros, period_number
-from barolake.operators.context import INCIDENT, OBSERVATION, incident_context, observations
+from barolake.functions.clock import DAY, micros, period_number, shifted
+from barolake.operators.context import (
+    INCIDENT,
+    OBSERVATION,
+    incident_context,
+    near_incidents,
+    observations,
+)
+from barolake.operators.joins import join_skewed
+from barolake.operators.readings import READING_KEY
 from barolake.sources.scratch import cached
 from barolake.sources.tables import Lake, Table, by_date
 from barolake.streaming.sinks import DEFAULT_TRIGGER, Trigger, for_each_batch
@@ -29,22 +37,19 @@ def start_incident_context(
     A join of two streams would need a watermark, which loses late rows, or hold everything in its
     state. A narrow table by date holds the past instead, and only the dates needed are read.
     """
+    if span > DAY:
+        raise ValueError("context can reach at most a day from an incident")
     table = incident_table(lake)
     seen = lake.table("incident_observations", OBSERVATION, by_date())
 
     def update(batch: DataFrame, batch_id: int) -> None:
         seen.append_batch(batch, batch_id)
-        with cached(_periods_around(batch, span)) as periods:
-            starts = F.timestamp_micros(F.col("period") * micros(span)).alias("event_timestamp")
-            nearby = (
-                seen.read_touched(periods.select(starts))
-                .withColumn("period", period_number("event_timestamp", span))
-                .join(periods, "period")
-            )
-            incidents = nearby.where(F.col("is_incident") & F.col("may_change"))
-            context = nearby.where(~F.col("is_incident"))
-            with cached(incident_context(incidents, context, span)) as redone:
-                table.upsert(redone, ["chip_id", "event_timestamp"])
+        with (
+            cached(_periods_around(batch, span)) as periods,
+            cached(near_incidents(_observed_in(periods, seen, span), span)) as nearby,
+            cached(incident_context(nearby, span)) as redone,
+        ):
+            table.upsert(redone, READING_KEY)
 
     return for_each_batch(observations(readings), table, update, trigger)
 
@@ -58,3 +63,13 @@ def _periods_around(batch: DataFrame, span: timedelta) -> DataFrame:
         .groupBy((F.col("own") + F.col("step")).alias("period"))
         .agg(F.bool_or(F.abs("step") <= 1).alias("may_change"))
     )
+
+
+def _observed_in(periods: DataFrame, seen: Table, span: timedelta) -> DataFrame:
+    """The stored context in all these periods, and the incidents that may change."""
+    start = F.timestamp_micros(F.col("period") * micros(span))
+    ends = F.explode(F.array(start, shifted(start, span))).alias("event_timestamp")
+    stored = seen.read_touched(periods.select(ends))
+    numbered = stored.withColumn("period", period_number("event_timestamp", span))
+    wanted = F.col("may_change") | ~F.col("is_incident")
+    return join_skewed(numbered, periods, ["period"]).where(wanted)

@@ -1,16 +1,15 @@
-"""The streams that fill the bronze, silver and gold tables, and an audit of any stream's batches."""
+"""The streams that fill the bronze, silver and gold tables, and an audit of micro-batches."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barolake.functions.clock import FIVE_MINUTES
 from barolake.operators.averages import window_averages
 from barolake.operators.decode import decode, to_bronze
 from barolake.schemas import LONG, schema
-from barolake.sources.tables import Lake, Table, by_column
+from barolake.sources.tables import Lake, Table, by_column, single_row
 from barolake.sources.topics import Topic
 from barolake.streaming.sinks import (
     DEFAULT_TRIGGER,
@@ -48,7 +47,8 @@ def start_gold(
 
 def audit_table(lake: Lake) -> Table:
     """One row for each micro-batch of the audited stream."""
-    return lake.table("batch_audit", schema(batch_id=LONG, row_count=LONG), by_column("batch_id", LONG))
+    columns = schema(batch_id=LONG, row_count=LONG)
+    return lake.table("batch_audit", columns, by_column("batch_id", LONG))
 
 
 def start_audit(rows: DataFrame, lake: Lake, trigger: Trigger = DEFAULT_TRIGGER) -> StreamingQuery:
@@ -56,7 +56,7 @@ def start_audit(rows: DataFrame, lake: Lake, trigger: Trigger = DEFAULT_TRIGGER)
     table = audit_table(lake)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.agg(F.count("*").alias("row_count"))
-        table.replace_partitions(counted.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        entry = single_row(lake.spark, table.schema, batch_id=batch_id, row_count=batch.count())
+        table.replace_partitions(entry, regroup=False)
 
-    return for_each_batch(rows, table, record, trigger)
+    return for_each_batch(rows.select(), table, record, trigger)

@@ -50,7 +50,9 @@ def upsert_stream(
 
     def upsert(changes: DataFrame, _: int) -> None:
         with cached(changes):
-            table.upsert(changes, keys)
+            # Counting runs every partition, which the state store needs in order to commit.
+            if changes.count():
+                table.upsert(changes, keys)
 
     return for_each_batch(rows, table, upsert, trigger, mode="update")
 
@@ -81,6 +83,13 @@ def for_each_batch(
     return writer.foreachBatch(handle).start()
 
 
+def append_if_any(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch once. An empty one writes nothing, so a table begins with its first row."""
+    with cached(rows):
+        if not rows.isEmpty():
+            table.append_batch(rows, batch_id)
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait for ``AVAILABLE_NOW`` queries. If one fails, stop the others and raise its error."""
     try:

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barolake import schemas
 from barolake.functions.clock import FIVE_MINUTES, HOUR, duration, micros, micros_between, shifted
 from barolake.maintenance.stored_means import StoredMeans
 from barolake.operators.averages import window_averages
 from barolake.operators.decode import decode, with_event_time
-from barolake.operators.readings import plausible
+from barolake.operators.readings import CHIP, READING_ORDER, plausible
 from barolake.operators.totals import sliding_totals
+from barolake.schemas import BRONZE, LONG, MEANS, STRING, TIMESTAMP, schema
 from barolake.sources.tables import Lake, Table, by_date
 from barolake.streaming.sinks import (
     DEFAULT_TRIGGER,
@@ -28,14 +28,13 @@ SLIDE = timedelta(minutes=15)
 
 def ontime_table(lake: Lake) -> Table:
     """Fleet-wide window means of the messages that came on time."""
-    columns = schemas.schema(window_start=schemas.TIMESTAMP, readings=schemas.LONG)
-    return lake.table("ontime_averages", schemas.schema(columns, schemas.MEANS), by_date("window_start"))
+    columns = schema(schema(window_start=TIMESTAMP, readings=LONG), MEANS)
+    return lake.table("ontime_averages", columns, by_date("window_start"))
 
 
 def untimely_table(lake: Lake) -> Table:
     """The messages that ``ontime_table`` leaves out, whole, so that they can be folded in later."""
-    columns = schemas.schema(schemas.BRONZE, event_timestamp=schemas.TIMESTAMP)
-    return lake.table("untimely_messages", columns)
+    return lake.table("untimely_messages", schema(BRONZE, event_timestamp=TIMESTAMP))
 
 
 def start_ontime_averages(
@@ -54,17 +53,17 @@ def start_ontime_averages(
     """
     on_time = decode(messages, keep=["kafka_timestamp"]).where(_is_on_time(tolerance))
     bounded = on_time.withWatermark("event_timestamp", duration(2 * tolerance + broker_disorder))
+    means = window_averages(bounded, width)
     untimely = with_event_time(messages).where(~_is_on_time(tolerance))
     return [
-        upsert_stream(window_averages(bounded, width), ontime_table(lake), ["window_start"], trigger),
+        upsert_stream(means, ontime_table(lake), ["window_start"], trigger),
         append_stream(untimely, untimely_table(lake), trigger),
     ]
 
 
 def sliding_means(lake: Lake) -> StoredMeans:
     """Each chip's moving means."""
-    chip = schemas.schema(chip_id=schemas.STRING)
-    return StoredMeans(lake, "sliding_averages", ["avg_c", "avg_pressure"], chip)
+    return StoredMeans(lake, "sliding_averages", ["avg_c", "avg_pressure"], schema(chip_id=STRING))
 
 
 def read_sliding_averages(lake: Lake, width: timedelta = SLIDING_WIDTH) -> DataFrame:
@@ -90,9 +89,10 @@ def start_sliding_averages(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         measures = {"avg_c": F.col("temp_c"), "avg_pressure": F.col("pressure")}
-        stored.add(sliding_totals(plausible(batch), width, slide, measures, ["chip_id"]), batch_id)
+        stored.add(sliding_totals(batch, width, slide, measures, CHIP), batch_id)
 
-    return for_each_batch(readings, stored.table, add, trigger)
+    needed = plausible(readings).select(*CHIP, *READING_ORDER)
+    return for_each_batch(needed, stored.table, add, trigger)
 
 
 def _is_on_time(tolerance: timedelta) -> Column:
