@@ -32,7 +32,7 @@ def assign_clusters(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> Da
     """Add each profile's k-means ``cluster``. ``profiles`` is read several times."""
     count = profiles.count()
     if count == 0:
-        return profiles.withColumn("cluster", F.lit(0))
+        return profiles.withColumn("cluster", F.lit(0)).limit(0)
     vectors = profiles.withColumn("features", feature_vector(F.col("profile")))
     trainer = KMeans(k=clusters, seed=seed, predictionCol="cluster")
     return trainer.fit(in_fixed_order(vectors, CHIP, count)).transform(vectors).drop("features")

@@ -2,12 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barolake.functions.clock import instant, shifted
 from barolake.functions.measures import celsius
-from barolake.operators.joins import join_skewed
 from barolake.operators.readings import CHIP, READING_ORDER
 from barolake.operators.series import first_rows, last_slices
 
@@ -26,13 +25,6 @@ def recent(
     return readings.where(F.col("event_timestamp") > shifted(end, -lookback))
 
 
-def near_latest(readings: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """The readings strictly later than ``lookback`` before their own chip's latest one."""
-    horizon = shifted(F.max("event_timestamp"), -lookback).alias("horizon")
-    dated = join_skewed(readings, readings.groupBy(*CHIP).agg(horizon), CHIP)
-    return dated.where(F.col("event_timestamp") > F.col("horizon")).drop("horizon")
-
-
 def newest_in_batch(readings: DataFrame, rows: int = HISTORY_ROWS) -> DataFrame:
     """Each chip's last ``rows`` readings, with ``temp_c`` and a ``recency`` of 1 for the newest.
 
@@ -56,3 +48,23 @@ def tag_batch(readings: DataFrame, is_new: bool) -> DataFrame:
 def with_history(batch: DataFrame, history: DataFrame) -> DataFrame:
     """Both inputs as one tagged table, repeats kept. Columns that history lacks are null there."""
     return tag_batch(batch, True).unionByName(tag_batch(history, False), allowMissingColumns=True)
+
+
+def next_history(
+    tagged: DataFrame, lookback: timedelta = LOOKBACK, rows: int = HISTORY_ROWS
+) -> DataFrame:
+    """What to keep of ``with_history``: up to ``rows`` within ``lookback`` of each chip's latest.
+
+    History that lies ``lookback`` or more ahead of all that the chip has just sent is let go.
+    Otherwise a single reading from a wrong clock would push out the chip's real history for good.
+    """
+    time, chip = F.col("event_timestamp"), Window.partitionBy(*CHIP)
+    too_new = shifted(F.max(F.when(F.col(IS_NEW), time)).over(chip), lookback)
+    return (
+        newest_in_batch(tagged.where(time.isNotNull()), rows)
+        .withColumn("_too_new", too_new)
+        .where(F.isnull("_too_new") | (time < F.col("_too_new")))
+        .withColumn("_too_old", shifted(F.max(time).over(chip), -lookback))
+        .where(time > F.col("_too_old"))
+        .select(*tagged.columns)
+    )

@@ -27,9 +27,9 @@ def anomaly_episodes(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Da
     rows = identified(readings).withColumn("temp_c", celsius())
     points = Series.of_counted_rows(rows, CHIP, READING_ORDER)
     judged = points.with_previous(prev_temp_c="temp_c", prev_pressure="pressure").transform(
-        lambda paired: _with_anomalous_copies(paired, limits)
+        lambda paired: _with_anomalous_copies(paired, limits), order=["unfilled", "normal"]
     )
-    normal = F.col("copies") - F.col("anomalous")
+    normal, known_c = F.col("normal"), F.nanvl("unfilled.temp_c", F.lit(None))
     episodes = (
         judged.with_running(normal_so_far=running_sum(normal))
         .rows.where(F.col("anomalous") > 0)
@@ -38,8 +38,8 @@ def anomaly_episodes(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Da
             F.min("event_timestamp").alias("started_at"),
             F.max("event_timestamp").alias("ended_at"),
             F.sum("anomalous").alias("readings"),
-            F.min("known_c").alias("min_c"),
-            F.max("known_c").alias("max_c"),
+            F.min(known_c).alias("min_c"),
+            F.max(known_c).alias("max_c"),
         )
     )
     numbered = Series.of_rows(materialize(episodes), CHIP, ["run"])
@@ -115,5 +115,8 @@ def _with_anomalous_copies(paired: DataFrame, limits: Limits) -> DataFrame:
     rules = anomaly_rules(limits)
     by_value = any_of(rule for name, rule in rules.items() if name not in JUMP_RULES)
     anomalous = F.when(by_value, F.col("copies")).otherwise(F.col("is_anomaly").cast("long"))
-    unfilled = paired.withColumn("known_c", F.nanvl("temp_c", F.lit(None)))
-    return judge(unfilled, rules).withColumn("anomalous", anomalous)
+    return (
+        judge(paired.withColumn("unfilled", F.struct(*READING_ORDER)), rules)
+        .withColumn("anomalous", anomalous)
+        .withColumn("normal", F.col("copies") - F.col("anomalous"))
+    )

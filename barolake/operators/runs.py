@@ -51,14 +51,15 @@ def merge_sessions(stretches: DataFrame, gap: timedelta = HOUR) -> DataFrame:
 def out_of_band_runs(
     readings: DataFrame,
     open_runs: DataFrame,
+    length: timedelta,
     gap: timedelta = HOUR,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Follow each chip's runs of bad times through ``readings``, going on from ``open_runs``.
 
     A time is bad if all its readings are out of band, and a run breaks at a good time or a pause
-    over ``gap``. The result has a row per chip and time, with ``is_bad``; a bad row describes its
-    run so far as a stretch, and ``prev_timestamp`` is the run's time before it.
+    over ``gap``. The result has a stretch for each run, with ``alerted_at`` if it is in these
+    readings that it first lasts ``length``. A chip's good times form one stretch without a start.
     """
     fresh = identified(readings).select(*CHIP, *BY_TIME, is_out_of_band(limits).alias("is_bad"))
     resumed = open_runs.withColumnRenamed("ended_at", "event_timestamp").withColumn(
@@ -70,37 +71,36 @@ def out_of_band_runs(
         BY_TIME,
         is_bad=F.bool_and("is_bad"),
         since=F.min(F.coalesce("started_at", "event_timestamp")),
-        weight=F.coalesce(F.max("readings"), F.lit(1)),
+        carried=F.max("readings"),
     )
     near = micros_between("prev_timestamp", "event_timestamp") <= micros(gap)
     goes_on = F.coalesce(F.col("was_bad") & near, F.lit(False))
-    opening = F.struct("since", (F.col("seen") - F.col("weight")).alias("seen_before"))
+    is_long = micros_between("run", "event_timestamp") >= micros(length)
+    first_long = F.min(F.when(F.col("is_bad") & is_long, F.col("event_timestamp")))
+    was_alerted = F.bool_or(is_long & F.isnotnull("carried"))
+    weight = F.coalesce("carried", F.lit(1))
     return (
         times.with_previous(prev_timestamp="event_timestamp", was_bad="is_bad")
-        .with_running(seen=running_sum("weight"))
-        .with_running(run=running_max(F.when(~goes_on, opening)))
-        .rows.select(
-            "chip_id",
-            F.col("run.since").alias("started_at"),
-            F.col("event_timestamp").alias("ended_at"),
-            (F.col("seen") - F.col("run.seen_before")).alias("readings"),
-            "is_bad",
-            F.when(goes_on, F.col("prev_timestamp")).alias("prev_timestamp"),
+        .with_running(run=running_max(F.when(~goes_on, F.col("since"))))
+        .rows.groupBy("chip_id", F.when(F.col("is_bad"), F.col("run")).alias("started_at"))
+        .agg(
+            F.max("event_timestamp").alias("ended_at"),
+            F.sum(weight).alias("readings"),
+            F.when(~was_alerted, first_long).alias("alerted_at"),
+            (F.sum(F.when(is_long, 0).otherwise(weight)) + 1).alias("readings_to_alert"),
         )
     )
 
 
-def sustained_alerts(runs: DataFrame, length: timedelta) -> DataFrame:
-    """The one row of ``out_of_band_runs`` at which a run first lasts ``length``."""
-    was_shorter = micros_between("started_at", "prev_timestamp") < micros(length)
-    is_long = micros_between("started_at", "ended_at") >= micros(length)
-    return runs.where(F.col("is_bad") & was_shorter & is_long).select(
-        "chip_id", "started_at", F.col("ended_at").alias("alerted_at"), "readings"
+def sustained_alerts(runs: DataFrame) -> DataFrame:
+    """The new alerts among ``out_of_band_runs``, with the number of times that led to each."""
+    return runs.where(F.isnotnull("alerted_at")).select(
+        "chip_id", "started_at", "alerted_at", F.col("readings_to_alert").alias("readings")
     )
 
 
 def still_open(runs: DataFrame) -> DataFrame:
-    """The stretches of ``out_of_band_runs`` that reach their chip's latest time."""
-    latest = F.max(F.struct("ended_at", "started_at", "readings", "is_bad"))
+    """Those of ``out_of_band_runs`` that reach their chip's latest time."""
+    latest = F.max(F.struct("ended_at", "started_at", "readings"))
     ends = runs.groupBy("chip_id").agg(latest.alias("latest")).select("chip_id", "latest.*")
-    return ends.where("is_bad").select(*STRETCH.names)
+    return ends.where(F.isnotnull("started_at")).select(*STRETCH.names)

@@ -131,9 +131,14 @@ class Series:
         """The rows with the columns added so far."""
         return self._without_echoes().drop(SLICE, _LANE)
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Series:
-        """Apply a row-by-row step that keeps all columns, without leaving the slices."""
-        return replace(self, frame=step(self._without_echoes()))
+    def transform(
+        self, step: Callable[[DataFrame], DataFrame], order: Sequence[str] | None = None
+    ) -> Series:
+        """Apply a row-by-row step that keeps all columns, without leaving the slices.
+
+        If the step changes the order columns, ``order`` names others that sort the rows alike.
+        """
+        return replace(self, frame=step(self._without_echoes()), order=order or self.order)
 
     def with_previous(self, **columns: str) -> Series:
         """Add the preceding row's values under new names; they are null in a series' first row."""
@@ -232,9 +237,11 @@ def _echo_cuts(sliced: DataFrame) -> DataFrame:
 def _divert_floods(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Leave one row of a flood per input partition in its slice and give the rest a side lane.
 
-    A row in a lane follows a row that it ties with, so it is its own predecessor.
+    A row in a lane follows a row that it ties with, so it is its own predecessor. The row that
+    stays is chosen by its content, so a task that is run again chooses the same one.
     """
     flood = sliced.where(FLOODED).withColumn(_LANE, F.spark_partition_id())
-    first = F.row_number().over(Window.partitionBy(*keys, SLICE, _LANE).orderBy(_LANE)) == 1
+    by_content = Window.partitionBy(*keys, SLICE, _LANE).orderBy(F.xxhash64(*sliced.columns))
+    first = F.row_number().over(by_content) == 1
     flood = flood.withColumn(ON_CUT, first).withColumn(_LANE, F.when(~F.col(ON_CUT), F.col(_LANE)))
     return sliced.where(~F.col(FLOODED)).unionByName(flood, allowMissingColumns=True)

@@ -84,8 +84,8 @@ def start_sustained_alerts(
     open_runs = Carryover(table.checkpoint, STRETCH)
 
     def follow(batch: DataFrame, batch_id: int) -> None:
-        with cached(out_of_band_runs(batch, open_runs.load(batch_id), gap, limits)) as runs:
-            append_if_any(table, sustained_alerts(runs, length), batch_id)
+        with cached(out_of_band_runs(batch, open_runs.load(batch_id), length, gap, limits)) as runs:
+            append_if_any(table, sustained_alerts(runs), batch_id)
             open_runs.save(still_open(runs), batch_id)
 
     return for_each_batch(climate_only(readings), table, follow, trigger)

@@ -18,8 +18,8 @@ from barolake.operators.history import (
     HISTORY_ROWS,
     IS_NEW,
     LOOKBACK,
-    near_latest,
     newest_in_batch,
+    next_history,
     with_history,
 )
 from barolake.sources.folders import Folder
@@ -70,11 +70,10 @@ def start_anomalies_with_lookback(
     history = Carryover(checkpoint, _HISTORY)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            rows = with_history(batch, history.load(batch_id))
-            judged = detect_anomalies(rows, rules, max_gap=lookback)
-            append_if_any(lake.anomalies, only_anomalies(judged).where(IS_NEW), batch_id)
-            history.save(newest_in_batch(near_latest(rows, lookback), history_rows), batch_id)
+        rows = with_history(batch, history.load(batch_id))
+        judged = detect_anomalies(rows, rules, max_gap=lookback)
+        append_if_any(lake.anomalies, only_anomalies(judged).where(IS_NEW), batch_id)
+        history.save(next_history(rows, lookback, history_rows), batch_id)
 
     return for_each_batch(readings, lake.anomalies, judge, trigger, checkpoint)
 
