@@ -1,16 +1,24 @@
-"""The command line: run the streaming application, or one of the ready-made jobs."""
+"""Room-climate telemetry on Spark. An argument @FILE stands for that file's lines, one each."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import asdict, replace
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from barolake.plans.catalog import JOBS
+from barolake.functions.rules import DEFAULT_LIMITS, Limits
+from barolake.plans.catalog import JOBS, settings_of
 from barolake.session import DELTA_SETTINGS, get_session, s3_settings
 from barolake.sources.tables import DELTA, PARQUET, Lake
 from barolake.sources.topics import FolderTopic, KafkaTopic, Topic
+from barolake.streaming.alerts import start_alert_messages
 from barolake.streaming.app import TelemetryApp
+from barolake.streaming.followers import FOLLOWERS, follow
+from barolake.streaming.sinks import AVAILABLE_NOW, DEFAULT_TRIGGER, Trigger, every
+
+_JOB_SETTINGS = ("base", "as_of", "test_from", "strict")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -20,37 +28,73 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="barolake", description=__doc__)
+    parser = argparse.ArgumentParser("barolake", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True)
 
-    session = argparse.ArgumentParser(add_help=False)
-    _add_pairs(session, "--conf", "a Spark setting")
-    session.add_argument("--s3-endpoint", help="the S3-compatible store behind s3a:// locations")
-
-    app = commands.add_parser("app", parents=[session], help="stream a topic into the four tables")
-    app.add_argument("--topic", required=True)
-    source = app.add_mutually_exclusive_group(required=True)
-    source.add_argument("--servers", help="Kafka bootstrap servers")
-    source.add_argument("--folder", help="Parquet files of records, in place of Kafka")
-    app.add_argument("--sasl-mechanism", default=KafkaTopic.sasl_mechanism)
-    _add_pairs(app, "--source-option", "an option for the source")
-    app.add_argument("--base", required=True, help="where the tables are")
-    app.add_argument("--format", choices=(PARQUET, DELTA), default=PARQUET)
+    app = commands.add_parser("app", help="stream a topic into the four core tables")
+    _add_stream_arguments(app)
+    _add_topic_arguments(app)
+    _add_limit_arguments(app)
     app.add_argument("--checkpoint-location", help="for the detector; BASE/_checkpoint by default")
     app.add_argument("--lookback", action="store_true", help="catch jumps between batches")
-    app.add_argument("--once", action="store_true", help="process what has arrived, then end")
     app.set_defaults(action=_run_app)
 
-    job = commands.add_parser("job", parents=[session], help="run one job on a snapshot")
+    followers = commands.add_parser("follow", help="run further streams on those tables")
+    followers.add_argument("names", nargs="+", choices=FOLLOWERS, metavar="NAME")
+    _add_stream_arguments(followers)
+    followers.set_defaults(action=_run_followers)
+
+    alerts = commands.add_parser("alerts", help="publish silver's out-of-band readings to a topic")
+    _add_stream_arguments(alerts)
+    _add_topic_arguments(alerts)
+    _add_limit_arguments(alerts)
+    alerts.set_defaults(action=_run_alerts)
+
+    job = commands.add_parser("job", help="run one ready-made job")
     job.add_argument("name", choices=JOBS, metavar="NAME")
-    job.add_argument("--data", required=True, help="the folder of the snapshot")
+    job.add_argument("--data", required=True, help="a snapshot's folder or a lake's base location")
     job.add_argument("--output", help="a new Parquet folder; without it, the first rows are shown")
+    job.add_argument("--base", help="where the job stores its tables and models")
+    job.add_argument("--as-of", type=datetime.fromisoformat, help="the job's present, with a zone")
+    job.add_argument("--test-from", type=datetime.fromisoformat, help="where training data ends")
+    job.add_argument("--strict", action="store_true", help="fail on a malformed message")
+    _add_session_arguments(job)
     job.set_defaults(action=_run_job)
 
-    commands.add_parser("list", help="describe the jobs").set_defaults(action=_list_jobs)
+    commands.add_parser("list", help="describe the jobs and streams").set_defaults(action=_list)
     return parser
 
 
+def _add_session_arguments(parser: argparse.ArgumentParser) -> None:
+    _add_pairs(parser, "--conf", "a Spark setting")
+    parser.add_argument("--s3-endpoint", help="the S3-compatible store behind s3a:// locations")
+
+
+def _add_stream_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--base", required=True, help="where the tables are")
+    parser.add_argument("--format", choices=(PARQUET, DELTA), default=PARQUET)
+    _add_pairs(parser, "--table-option", "an option for reading bronze and silver as streams")
+    pace = parser.add_mutually_exclusive_group()
+    pace.add_argument("--once", action="store_true", help="process what has arrived, then end")
+    pace.add_argument("--every", type=float, metavar="SECONDS", help="time between micro-batches")
+    _add_session_arguments(parser)
+
+
+def _add_topic_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--topic", required=True)
+    place = parser.add_mutually_exclusive_group(required=True)
+    place.add_argument("--servers", help="Kafka bootstrap servers")
+    place.add_argument("--folder", help="Parquet files of records, in place of Kafka")
+    parser.add_argument("--sasl-mechanism", default=KafkaTopic.sasl_mechanism)
+    _add_pairs(parser, "--topic-option", "an option for the topic's connector")
+
+
+def _add_limit_arguments(parser: argparse.ArgumentParser) -> None:
+    limits = parser.add_argument_group("what is normal, in Celsius and hPa")
+    for name, default in asdict(DEFAULT_LIMITS).items():
+        limits.add_argument(f"--{name.replace('_', '-')}", type=float, default=default)
+
+
 def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
     def pair(text: str) -> tuple[str, str]:
         key, value = text.split("=", 1)
@@ -68,30 +112,68 @@ def _session(arguments: argparse.Namespace, table_format: str = PARQUET) -> Spar
     return get_session(settings=settings | dict(arguments.conf))
 
 
-def _source(arguments: argparse.Namespace) -> Topic:
-    options = dict(arguments.source_option)
+def _lake(arguments: argparse.Namespace) -> Lake:
+    return Lake(_session(arguments, arguments.format), arguments.base, arguments.format)
+
+
+def _topic(arguments: argparse.Namespace) -> Topic:
+    options = dict(arguments.topic_option)
     if arguments.folder:
         return FolderTopic(arguments.topic, arguments.folder, options)
     return KafkaTopic(arguments.topic, arguments.servers, arguments.sasl_mechanism, options)
 
 
+def _limits(arguments: argparse.Namespace) -> Limits:
+    given = {name: getattr(arguments, name) for name in asdict(DEFAULT_LIMITS)}
+    return replace(DEFAULT_LIMITS, **given)
+
+
+def _trigger(arguments: argparse.Namespace) -> Trigger | None:
+    if arguments.once:
+        return AVAILABLE_NOW
+    return None if arguments.every is None else every(arguments.every)
+
+
 def _run_app(arguments: argparse.Namespace) -> None:
-    lake = Lake(_session(arguments, arguments.format), arguments.base, arguments.format)
-    app = TelemetryApp(_source(arguments), lake, arguments.checkpoint_location, arguments.lookback)
+    app = TelemetryApp(
+        _topic(arguments),
+        _lake(arguments),
+        arguments.checkpoint_location,
+        arguments.lookback,
+        _limits(arguments),
+        dict(arguments.table_option),
+    )
     if arguments.once:
         app.catch_up()
     else:
-        app.run()
+        app.run(_trigger(arguments))
+
+
+def _run_followers(arguments: argparse.Namespace) -> None:
+    trigger = _trigger(arguments) or DEFAULT_TRIGGER
+    follow(_lake(arguments), arguments.names, trigger, dict(arguments.table_option))
+
+
+def _run_alerts(arguments: argparse.Namespace) -> None:
+    lake, trigger = _lake(arguments), _trigger(arguments) or DEFAULT_TRIGGER
+    lake.silver.create()
+    readings = lake.silver.read_stream(**dict(arguments.table_option))
+    stream = start_alert_messages(readings, _topic(arguments), lake, trigger, _limits(arguments))
+    stream.awaitTermination()
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    result = JOBS[arguments.name](_session(arguments), arguments.data)
+    given = {name: value for name in _JOB_SETTINGS if (value := getattr(arguments, name))}
+    if unknown := given.keys() - settings_of(arguments.name):
+        raise SystemExit(f"{arguments.name} has no setting {', '.join(sorted(unknown))}")
+    result = JOBS[arguments.name](_session(arguments), arguments.data, **given)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show()
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+def _list(_: argparse.Namespace) -> None:
+    for command, members in (("job", JOBS), ("follow", FOLLOWERS)):
+        for name, member in members.items():
+            print(f"{command:8}{name:32}{inspect.getdoc(member).splitlines()[0]}")

@@ -14,8 +14,9 @@ from barolake.sources.replay import halfway, staged
 from barolake.sources.snapshot import TOPIC_MESSAGES
 from barolake.sources.tables import Lake
 from barolake.sources.topics import FolderTopic
-from barolake.streaming.app import TelemetryApp, wait_until_idle
+from barolake.streaming.app import TelemetryApp
 from barolake.streaming.sinks import every
+from barolake.streaming.supervision import wait_until_idle
 
 
 def telemetry_app(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:

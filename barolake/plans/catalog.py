@@ -56,3 +56,8 @@ JOBS: dict[str, Job] = {
 def statement(name: str) -> str | None:
     """The DuckDB statement of a job's result, if it can be stated exactly."""
     return getattr(inspect.getmodule(JOBS[name]), f"{name.upper()}_SQL", None)
+
+
+def settings_of(name: str) -> list[str]:
+    """The keyword arguments that a job takes after the session and the snapshot's folder."""
+    return list(inspect.signature(JOBS[name]).parameters)[2:]

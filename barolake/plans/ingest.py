@@ -16,7 +16,8 @@ from barolake.sources.snapshot import BRONZE_MESSAGES, TOPIC_MESSAGES
 from barolake.sources.tables import Lake
 from barolake.sources.topics import FolderTopic
 from barolake.streaming.layers import start_bronze, start_silver
-from barolake.streaming.sinks import AVAILABLE_NOW, append_stream, finish
+from barolake.streaming.sinks import AVAILABLE_NOW, append_stream
+from barolake.streaming.supervision import finish
 
 
 def message_source(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:

@@ -35,7 +35,7 @@ SELECT {", ".join(EVIDENCE)} FROM {sql.judged(sql.paired(sql.BRONZE_READINGS))}
 def bronze_catchup_merge(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Merge the topic into bronze after a lost checkpoint, and return each record's origin."""
     bronze = Lake.at(spark, base).bronze.partitioned(by_offset())
-    bronze.replace(BRONZE_MESSAGES.read(spark, data_dir), regroup=False)
+    BRONZE_MESSAGES.copy_to(bronze, data_dir)
     now = datetime.now(UTC)
     catch_up(bronze, TOPIC_MESSAGES.read(spark, data_dir), TOPIC_NAME, now)
     origin = F.when(F.col("ingress_timestamp") == instant(now), "topic").otherwise("bronze")
@@ -45,7 +45,7 @@ def bronze_catchup_merge(spark: SparkSession, data_dir: str, base: str | None =
 def silver_upsert(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Merge the decoded bronze rows into silver, and return it with what happened to each row."""
     silver = Lake.at(spark, base).silver.partitioned(by_date())
-    silver.replace(SENSOR_READINGS.read(spark, data_dir), regroup=False)
+    SENSOR_READINGS.copy_to(silver, data_dir)
     changes = upsert_readings(silver, BRONZE_MESSAGES.read_to_parse(spark, data_dir))
     merged = join_skewed(silver.read(), changes, READING_KEY, "left").fillna({"action": "kept"})
     return flatten_temperature(merged.select(*silver.schema.names, "action"))
@@ -137,7 +137,7 @@ def silver_retention(
 ) -> DataFrame:
     """Replace readings over two days old by hourly summaries, and return both tiers by hour."""
     silver = Lake.at(spark, base).silver
-    silver.replace(SENSOR_READINGS.read(spark, data_dir))
+    SENSOR_READINGS.copy_to(silver, data_dir)
     age_out(silver, as_of - 2 * DAY)
     return hourly_history(silver)
 

@@ -18,7 +18,8 @@ from barolake.sources.scratch import materialize
 from barolake.sources.snapshot import FAULT_REVIEWS, SENSOR_READINGS, TOPIC_MESSAGES
 from barolake.sources.tables import Lake
 from barolake.streaming import forecasts
-from barolake.streaming.sinks import AVAILABLE_NOW, finish
+from barolake.streaming.sinks import AVAILABLE_NOW
+from barolake.streaming.supervision import finish
 
 
 def temperature_forecast(
@@ -50,10 +51,9 @@ def stream_forecast_scoring(
     """Learn the chips' daily cycles from silver, and give each live reading its expected value."""
     lake = Lake.at(spark, base)
     hours = daily_cycle.chip_hours(SENSOR_READINGS.read(spark, data_dir))
-    model = forecasts.model_table(lake)
-    model.replace(daily_cycle.fit_cycles(hours))
+    forecasts.model_table(lake).replace(daily_cycle.fit_cycles(hours))
     messages = to_bronze(TOPIC_MESSAGES.stream_to_parse(spark, data_dir), TOPIC_NAME)
-    finish(forecasts.start_scoring(messages, model, lake, AVAILABLE_NOW))
+    finish(forecasts.start_scoring(messages, lake, AVAILABLE_NOW))
     return forecasts.scored_table(lake).read()
 
 

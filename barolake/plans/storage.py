@@ -18,10 +18,10 @@ from barolake.streaming.sinks import (
     AVAILABLE_NOW,
     append_if_any,
     append_stream,
-    finish,
     for_each_batch,
     replace_stream,
 )
+from barolake.streaming.supervision import finish
 
 
 def table_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def table_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_location(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Place the readings in a table under a base location, and find it again by name."""
     lake = Lake.at(spark, base)
-    lake.silver.replace(SENSOR_READINGS.read(spark, data_dir))
+    SENSOR_READINGS.copy_to(lake.silver, data_dir)
     return flatten_temperature(Lake(spark, lake.base).silver.read())
 
 

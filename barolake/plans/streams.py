@@ -16,7 +16,8 @@ from barolake.sources.tables import Lake
 from barolake.sources.topics import FolderTopic
 from barolake.streaming import alerts, anomalies, chips, incidents, windows
 from barolake.streaming.layers import start_gold
-from barolake.streaming.sinks import AVAILABLE_NOW, finish
+from barolake.streaming.sinks import AVAILABLE_NOW
+from barolake.streaming.supervision import finish
 
 
 def stream_averages(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -218,7 +219,11 @@ def stream_ontime_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     halves = halfway(TOPIC_MESSAGES.read(spark, data_dir), "kafka_timestamp")
     for records in replay(TOPIC_MESSAGES.read_to_parse(spark, data_dir), halves):
-        finish(*windows.start_ontime_averages(to_bronze(records, TOPIC_NAME), lake, AVAILABLE_NOW))
+        messages = to_bronze(records, TOPIC_NAME)
+        finish(
+            windows.start_ontime_averages(messages, lake, AVAILABLE_NOW),
+            windows.start_untimely_messages(messages, lake, AVAILABLE_NOW),
+        )
     return windows.ontime_table(lake).read()
 
 

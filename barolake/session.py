@@ -10,7 +10,7 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Without this, a cached micro-batch is written as one small file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Recording the Python call site of every expression slows down the planning of each micro-batch.
+    # Recording the Python call site of every expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -27,6 +27,10 @@ class Folder:
         file_system, path = self.resolve()
         return file_system.getFileStatus(path).isFile()
 
+    def is_same_as(self, other: Folder) -> bool:
+        """Whether both name the same place, however they are spelled."""
+        return self._qualified() == other._qualified()
+
     def names(self) -> list[str]:
         """The entries directly inside, without those that Spark treats as hidden."""
         file_system, path = self.resolve()
@@ -67,3 +71,7 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return path.getFileSystem(settings), path
+
+    def _qualified(self) -> str:
+        file_system, path = self.resolve()
+        return file_system.makeQualified(path).toString()

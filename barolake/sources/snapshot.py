@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from barolake import schemas
 from barolake.sources.folders import Folder
-from barolake.sources.tables import BRONZE_NAME, SILVER_NAME
+from barolake.sources.tables import BRONZE_NAME, SILVER_NAME, Table
 
 # Up to this many compressed bytes per core, a table may have fewer row groups than there are cores.
 SMALL_TABLE_BYTES_PER_CORE = 4 * 2**20
@@ -38,6 +38,13 @@ class Export:
         parent, name = location.uri.rsplit("/", 1)
         return f"{parent}/{{{name}}}" if location.is_file() else location.uri
 
+    def copy_to(self, table: Table, data_dir: str) -> None:
+        """Make the table's rows the whole content of a lake's table, which must lie elsewhere."""
+        spark = table.lake.spark
+        if self._location(spark, data_dir).is_same_as(table.folder):
+            raise ValueError(f"cannot copy {table.folder.uri} onto itself; choose another base")
+        table.replace(self.read(spark, data_dir), regroup=False)
+
     def _location(self, spark: SparkSession, data_dir: str) -> Folder:
         for name in filter(None, (f"{self.name}.parquet", self.name_in_lake)):
             if (location := Folder(spark, data_dir) / name).exists():

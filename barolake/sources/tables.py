@@ -17,7 +17,7 @@ from barolake import schemas
 from barolake.functions.clock import utc_date
 from barolake.operators.joins import join_null_safe
 from barolake.sources.folders import Folder
-from barolake.sources.scratch import cached, new_folder, shared_folder, temporary_folder
+from barolake.sources.scratch import new_folder, shared_folder, temporary_folder
 
 PARQUET = "parquet"
 DELTA = "delta"

@@ -6,14 +6,15 @@
 Each arrow is a stream with a checkpoint of its own, and they share nothing but the tables.
 """
 
-import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barolake.sources.tables import Lake
+from barolake.functions.rules import DEFAULT_LIMITS, Limits, anomaly_rules
+from barolake.sources.tables import Lake, Table
 from barolake.sources.topics import Topic
 from barolake.streaming.anomalies import (
     ANOMALY_TRIGGER,
@@ -21,7 +22,8 @@ from barolake.streaming.anomalies import (
     start_anomalies_with_lookback,
 )
 from barolake.streaming.layers import start_bronze, start_gold, start_silver
-from barolake.streaming.sinks import AVAILABLE_NOW, DEFAULT_TRIGGER, Trigger, finish
+from barolake.streaming.sinks import AVAILABLE_NOW, DEFAULT_TRIGGER, Trigger
+from barolake.streaming.supervision import finish, supervised, wait_for_first_stop
 
 
 @dataclass(frozen=True)
@@ -30,25 +32,28 @@ class TelemetryApp:
 
     ``checkpoint_location`` is where the detector keeps its checkpoint; the other streams, and by
     default the detector too, keep theirs in the lake. ``lookback`` lets it see across batches.
+    ``table_options`` go to the readers of bronze and silver: ``maxBytesPerTrigger``, for one,
+    works off a long backlog in bounded batches.
     """
 
     source: Topic
     lake: Lake
     checkpoint_location: str | None = None
     lookback: bool = False
+    limits: Limits = DEFAULT_LIMITS
+    table_options: Mapping[str, str] = field(default_factory=dict)
 
     def run(self, trigger: Trigger | None = None) -> None:
         """Run until any stream stops. Then stop the others, and raise its failure if it failed."""
         with self.running(trigger) as streams:
-            while all(stream.isActive for stream in streams):
-                time.sleep(0.5)
+            wait_for_first_stop(streams)
 
     def catch_up(self) -> None:
         """Process what has arrived, stage by stage, and return. This suits a scheduled job."""
         self._create_inputs()
         finish(start_bronze(self.source, self.lake, AVAILABLE_NOW))
         finish(self._start_silver(AVAILABLE_NOW))
-        with _stopping() as streams:
+        with supervised() as streams:
             streams.append(self._start_gold(AVAILABLE_NOW))
             streams.append(self._start_anomalies(AVAILABLE_NOW))
             finish(*streams)
@@ -57,7 +62,7 @@ class TelemetryApp:
     def running(self, trigger: Trigger | None = None) -> Iterator[list[StreamingQuery]]:
         """Run all four streams for the length of a block. They are given in dependency order."""
         self._create_inputs()
-        with _stopping() as streams:
+        with supervised() as streams:
             streams.append(start_bronze(self.source, self.lake, trigger or DEFAULT_TRIGGER))
             streams.append(self._start_silver(trigger or DEFAULT_TRIGGER))
             streams.append(self._start_gold(trigger or DEFAULT_TRIGGER))
@@ -68,35 +73,16 @@ class TelemetryApp:
         self.lake.bronze.create()
         self.lake.silver.create()
 
+    def _follow(self, table: Table) -> DataFrame:
+        return table.read_stream(**self.table_options)
+
     def _start_silver(self, trigger: Trigger) -> StreamingQuery:
-        return start_silver(self.lake.bronze.read_stream(), self.lake, trigger)
+        return start_silver(self._follow(self.lake.bronze), self.lake, trigger)
 
     def _start_gold(self, trigger: Trigger) -> StreamingQuery:
-        return start_gold(self.lake.silver.read_stream(), self.lake, trigger)
+        return start_gold(self._follow(self.lake.silver), self.lake, trigger)
 
     def _start_anomalies(self, trigger: Trigger) -> StreamingQuery:
         start = start_anomalies_with_lookback if self.lookback else start_anomalies
-        return start(self.lake.silver.read_stream(), self.lake, trigger, self.checkpoint_location)
-
-
-def wait_until_idle(streams: list[StreamingQuery]) -> None:
-    """Block until running streams, given in order of dependency, have passed on all their input."""
-    for stream in streams:
-        # The first wait can be ended by a trigger that looked just before its source committed.
-        stream.processAllAvailable()
-        stream.processAllAvailable()
-
-
-@contextmanager
-def _stopping() -> Iterator[list[StreamingQuery]]:
-    """A list of streams that are all stopped after the block; the first failure is raised."""
-    streams: list[StreamingQuery] = []
-    try:
-        yield streams
-    finally:
-        failures = [stream.exception() for stream in streams]
-        for stream in streams:
-            stream.stop()
-    for failure in failures:
-        if failure is not None:
-            raise failure
+        readings, rules = self._follow(self.lake.silver), anomaly_rules(self.limits)
+        return start(readings, self.lake, trigger, self.checkpoint_location, rules)

@@ -53,10 +53,14 @@ def scored_table(lake: Lake) -> Table:
 
 
 def start_scoring(
-    messages: DataFrame, model: Table, lake: Lake, trigger: Trigger = DEFAULT_TRIGGER
+    messages: DataFrame, lake: Lake, trigger: Trigger = DEFAULT_TRIGGER
 ) -> StreamingQuery:
-    """Append each plausible reading with what the saved ``model`` expects of its chip and time."""
-    readings, cycles = plausible(decode(messages, keep=RECORD_KEY)), model.read()
+    """Append each plausible reading with what the saved model expects of its chip and time.
+
+    The model is the lake's champion at the time of the start, or else version 0.
+    """
+    cycles = model_table(lake, champion_version(lake) or 0).read()
+    readings = plausible(decode(messages, keep=RECORD_KEY))
     scored = with_expectation(readings, cycles, training_summary(cycles).mean_c)
     return append_stream(scored, scored_table(lake), trigger)
 

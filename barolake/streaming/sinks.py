@@ -90,16 +90,6 @@ def append_if_any(table: Table, rows: DataFrame, batch_id: int) -> None:
             table.append_batch(rows, batch_id)
 
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for ``AVAILABLE_NOW`` queries. If one fails, stop the others and raise its error."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def require_stream(rows: DataFrame) -> None:
     """Refuse a batch DataFrame."""
     if not rows.isStreaming:

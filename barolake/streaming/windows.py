@@ -22,6 +22,7 @@ from barolake.streaming.sinks import (
     upsert_stream,
 )
 
+ON_TIME_TOLERANCE = HOUR
 SLIDING_WIDTH = HOUR
 SLIDE = timedelta(minutes=15)
 
@@ -41,24 +42,31 @@ def start_ontime_averages(
     messages: DataFrame,
     lake: Lake,
     trigger: Trigger = DEFAULT_TRIGGER,
-    tolerance: timedelta = HOUR,
+    tolerance: timedelta = ON_TIME_TOLERANCE,
     broker_disorder: timedelta = HOUR,
     width: timedelta = FIVE_MINUTES,
-) -> list[StreamingQuery]:
-    """Average the messages timed within ``tolerance`` of their arrival, and divert all others.
+) -> StreamingQuery:
+    """Average the messages that are timed within ``tolerance`` of their arrival.
 
-    Wrong clocks are diverted before the watermark sees them. An on-time reading can then trail the
+    Wrong clocks are left out before the watermark sees them. An on-time reading can then trail the
     newest by twice the tolerance, plus ``broker_disorder``: how far the stream may stray from
     ``kafka_timestamp`` order. Older windows cannot change, and their state is released.
     """
     on_time = decode(messages, keep=["kafka_timestamp"]).where(_is_on_time(tolerance))
     bounded = on_time.withWatermark("event_timestamp", duration(2 * tolerance + broker_disorder))
     means = window_averages(bounded, width)
+    return upsert_stream(means, ontime_table(lake), ["window_start"], trigger)
+
+
+def start_untimely_messages(
+    messages: DataFrame,
+    lake: Lake,
+    trigger: Trigger = DEFAULT_TRIGGER,
+    tolerance: timedelta = ON_TIME_TOLERANCE,
+) -> StreamingQuery:
+    """Set aside every message that the on-time averages leave out."""
     untimely = with_event_time(messages).where(~_is_on_time(tolerance))
-    return [
-        upsert_stream(means, ontime_table(lake), ["window_start"], trigger),
-        append_stream(untimely, untimely_table(lake), trigger),
-    ]
+    return append_stream(untimely, untimely_table(lake), trigger)
 
 
 def sliding_means(lake: Lake) -> StoredMeans:
