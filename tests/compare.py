@@ -25,8 +25,17 @@ def duck(data_dir):
 
 def tuples(table):
     """The rows of an Arrow table or a DataFrame. Timestamps are zone-aware."""
-    table = table if isinstance(table, pa.Table) else table.toArrow()
-    return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
+    return list(zip(*[column.to_pylist() for column in _arrow(table).columns], strict=True))
+
+
+def dicts(table):
+    """The same rows by column name."""
+    return _arrow(table).to_pylist()
+
+
+def physical_plan(result):
+    """The text of a DataFrame's physical plan."""
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_same_rows(actual, expected):
@@ -47,8 +56,8 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_statement(result, connection, statement):
-    """A DataFrame has the columns, types and rows that a DuckDB statement gives."""
-    actual, expected = result.toArrow(), connection.sql(statement).to_arrow_table()
+    """A result has the columns, types and rows that a DuckDB statement gives."""
+    actual, expected = _arrow(result), connection.sql(statement).to_arrow_table()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types, f"{actual.schema}\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
@@ -59,6 +68,10 @@ def assert_matches_statement(result, connection, statement):
     assert_same_rows(*(_times_as_numbers(rows.filter(differs)) for rows in (actual, expected)))
 
 
+def _arrow(table):
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def _agree(actual, expected):
     if pa.types.is_floating(actual.type):
         same = np.isclose(actual.to_numpy(), expected.to_numpy(), TOLERANCE, 0, equal_nan=True)
