@@ -33,6 +33,11 @@ def dicts(table):
     return _arrow(table).to_pylist()
 
 
+def data_files(folder):
+    """The Parquet files anywhere under a folder. Every write gives its files new names."""
+    return sorted(Path(folder.uri).rglob("*.parquet"))
+
+
 def physical_plan(result):
     """The text of a DataFrame's physical plan."""
     return result._jdf.queryExecution().executedPlan().toString()
