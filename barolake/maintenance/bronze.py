@@ -29,7 +29,7 @@ def catch_up(bronze: Table, records: DataFrame, topic: str, now: datetime | None
         .select("row.*")
     )
     missing = to_bronze(records, topic, now).join(bronze.read_touched(records), key, "left_anti")
-    bronze.upsert(materialize(originals.unionByName(missing)), key)
+    bronze.upsert(materialize(originals.unionByName(missing)), key, regroup=False)
 
 
 def rebuild(bronze: DataFrame, lake: Lake, rules: Rules | None = None) -> None:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from barolake.functions.clock import instant, shifted
 from barolake.functions.measures import celsius
 from barolake.operators.readings import CHIP, READING_ORDER
-from barolake.operators.series import first_rows, last_slices
+from barolake.operators.series import MAX_EARLY_LIMIT, first_rows, last_slices
+from barolake.operators.slices import max_task_rows
 
 # How much history a chip is judged against.
 LOOKBACK = timedelta(hours=6)
@@ -35,9 +36,15 @@ def newest_in_batch(readings: DataFrame, rows: int = HISTORY_ROWS) -> DataFrame:
 
 
 def newest_per_chip(readings: DataFrame, rows: int = HISTORY_ROWS) -> DataFrame:
-    """The same for a table of any size: a busy chip's older rows never reach the shuffle."""
-    shortened = last_slices(readings.withColumn("temp_c", celsius()), CHIP, READING_ORDER, rows)
-    return newest_in_batch(shortened, rows)
+    """The same for a table of any size.
+
+    Where so many tasks read it that their rows of one chip would together swamp a task, a busy
+    chip's older rows are dropped beforehand.
+    """
+    from_all_tasks = readings.rdd.getNumPartitions() * rows
+    if rows > MAX_EARLY_LIMIT or from_all_tasks > max_task_rows(readings.sparkSession):
+        readings = last_slices(readings.withColumn("temp_c", celsius()), CHIP, READING_ORDER, rows)
+    return newest_in_batch(readings, rows)
 
 
 def tag_batch(readings: DataFrame, is_new: bool) -> DataFrame:

@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from barolake.functions.columns import ColumnOrName, column, named
 from barolake.operators.joins import join_null_safe
-from barolake.operators.slices import FLOODED, ON_CUT, SLICE, plan_cuts
+from barolake.operators.slices import ECHO, FLOODED, ON_CUT, SLICE, echo_cuts, plan_cuts
+
+# Up to this many first rows of a group, Spark applies the limit in every task before it shuffles.
+MAX_EARLY_LIMIT = 1000
 
-_ECHO = "_echo"
 _LANE = "_lane"
 
 
@@ -92,10 +94,9 @@ class Series:
         cuts = plan_cuts(rows if like is None else like, keys, order)
         if cuts is None:
             return cls(rows, keys, order)
-        sliced = cuts.assign(rows)
         if cuts.has_floods:
-            sliced = _divert_floods(sliced, keys)
-        return cls(_echo_cuts(sliced), keys, order)
+            return cls(echo_cuts(_divert_floods(cuts.assign(rows), keys)), keys, order)
+        return cls(cuts.assign_with_echoes(rows), keys, order)
 
     @classmethod
     def of_counted_rows(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
@@ -108,7 +109,7 @@ class Series:
             counted = rows.groupBy(*keys, *order).agg(F.count("*").alias("copies"))
         else:
             counted = rows.select(*keys, *order, F.lit(1).cast("long").alias("copies"))
-        return cls(counted if cuts is None else _echo_cuts(cuts.assign(counted)), keys, order)
+        return cls(counted if cuts is None else cuts.assign_with_echoes(counted), keys, order)
 
     @classmethod
     def of_points(
@@ -118,12 +119,12 @@ class Series:
         cuts = plan_cuts(rows, keys, order)
         if cuts is not None and cuts.has_floods:
             points = rows.groupBy(*keys, *order).agg(*named(aggregates))
-            return cls(_echo_cuts(cuts.assign(points)), keys, order)
+            return cls(cuts.assign_with_echoes(points), keys, order)
 
         # Without floods there is little to combine early, so the windows' shuffle serves for both.
-        series = cls(rows if cuts is None else _echo_cuts(cuts.assign(rows)), keys, order)
+        series = cls(rows if cuts is None else cuts.assign_with_echoes(rows), keys, order)
         parts = series._parts()
-        grouped = series.frame.repartition(*parts).groupBy(*parts, *order, *series._present(_ECHO))
+        grouped = series.frame.repartition(*parts).groupBy(*parts, *order, *series._present(ECHO))
         return replace(series, frame=grouped.agg(*named(aggregates)))
 
     @property
@@ -142,9 +143,9 @@ class Series:
 
     def with_previous(self, **columns: str) -> Series:
         """Add the preceding row's values under new names; they are null in a series' first row."""
-        if self._present(SLICE) and not self._present(_ECHO):
+        if self._present(SLICE) and not self._present(ECHO):
             raise ValueError("with_previous must be the first step on a series")
-        echoes_first = [F.desc(name) for name in self._present(_ECHO)]
+        echoes_first = [F.desc(name) for name in self._present(ECHO)]
         window = Window.partitionBy(*self._parts(), *self._present(_LANE))
         window = window.orderBy(*self.order, *echoes_first)
 
@@ -186,16 +187,13 @@ class Series:
         return [*self.keys, *self._present(SLICE)]
 
     def _without_echoes(self) -> DataFrame:
-        return self.frame.where(~F.col(_ECHO)).drop(_ECHO) if self._present(_ECHO) else self.frame
+        return self.frame.where(~F.col(ECHO)).drop(ECHO) if self._present(ECHO) else self.frame
 
 
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
 ) -> DataFrame:
-    """The first ``count`` rows of each group, which the new column ``rank`` numbers from 1.
-
-    Up to a count of 1,000 Spark applies the limit in every task before it shuffles.
-    """
+    """The first ``count`` rows of each group, which the new column ``rank`` numbers from 1."""
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
 
@@ -227,13 +225,6 @@ def _carry(
     return totals.withColumns(earlier)
 
 
-def _echo_cuts(sliced: DataFrame) -> DataFrame:
-    """Repeat the rows that end a slice at the start of the next one."""
-    copies = F.when(F.col(ON_CUT), F.lit([False, True])).otherwise(F.lit([False]))
-    echoed = sliced.withColumn(_ECHO, F.explode(copies))
-    return echoed.withColumn(SLICE, F.col(SLICE) + F.col(_ECHO).cast("int")).drop(ON_CUT, FLOODED)
-
-
 def _divert_floods(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Leave one row of a flood per input partition in its slice and give the rest a side lane.
 

@@ -10,14 +10,14 @@ The sample only decides how the work is divided. Results never depend on it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barolake.functions.columns import as_rows
+from barolake.functions.columns import as_rows, named
 from barolake.operators.joins import join_null_safe
 from barolake.sources.scratch import cached
 
@@ -36,47 +36,81 @@ SLICES_PER_PARTITION = 8
 SLICE = "_slice"
 ON_CUT = "_on_cut"
 FLOODED = "_flooded"
+ECHO = "_echo"
 
 
 @dataclass(frozen=True)
 class Cuts:
     """Where the long series are cut.
 
-    ``table`` has one row for each long series, with its cuts in order; ``longest`` is the most
-    cuts that any has. A cut is flooded if more than a slice's worth of rows tie on it, and
-    ``has_floods`` says whether there is such a cut.
+    ``table`` has one row for each long series, with its cuts in order and the first order value of
+    each, its lead. ``most_cuts`` is the most that any series has, and ``most_ties`` the most that
+    share a lead. A cut is flooded if more than a slice's worth of rows tie on it.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     table: DataFrame
-    longest: int
+    most_cuts: int
+    most_ties: int
     has_floods: bool
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice, and whether it lies on the cut that ends it and in a flood.
 
-        The slice is the number of cuts below the row, found by a binary search that is unrolled
-        to stay in generated code. It is null in a series without cuts.
+        The slice is the number of cuts below the row, and null in a series without cuts.
         """
-        point, below = F.struct(*self.order), F.col("_below")
-        searched = join_null_safe(rows, F.broadcast(self.table), self.keys, "left")
-        searched = searched.withColumn("_below", F.when(F.isnotnull("_cuts"), 0))
-        for bit in reversed(range(self.longest.bit_length())):
-            ahead = below + 2**bit
-            passed = F.get("_cuts", ahead - 1)["point"] < point
-            searched = searched.withColumn("_below", F.when(passed, ahead).otherwise(below))
+        found = as_rows({name: name for name in (SLICE, ON_CUT, FLOODED)})
+        return self._search(rows).select(*rows.columns, found)
+
+    def assign_with_echoes(self, rows: DataFrame) -> DataFrame:
+        """``assign`` and ``echo_cuts`` in one step."""
+        return echo_cuts(self._search(rows))
+
+    def _search(self, rows: DataFrame) -> DataFrame:
+        """Compare leads first, which nearly always settles it, and whole sort keys only on a tie.
+
+        The result must go through a generator, or Catalyst copies the search into later filters.
+        """
+        lead, point, below = F.col(self.order[0]), F.struct(*self.order), F.col(SLICE)
+        start = F.when(F.isnull(lead) & F.isnotnull("_cuts"), 0).otherwise(F.col("_null_leads"))
+        found = join_null_safe(rows, F.broadcast(self.table), self.keys, "left")
+        found = found.withColumn(SLICE, start)
+        found = _skip_cuts(found, self.most_cuts, lambda at: F.get("_leads", at) < lead)
+
+        tied = F.isnotnull(below) & F.get("_leads", below).eqNullSafe(lead)
+        found = _skip_cuts(
+            found, self.most_ties, lambda at: tied & (F.get("_cuts", at)["point"] < point)
+        )
         end = F.get("_cuts", below)
-        on_cut = end["point"].eqNullSafe(point)
-        # Behind a generator, the search is not copied into the filters that later use its result.
-        found = as_rows({SLICE: below, ON_CUT: on_cut, FLOODED: on_cut & end["flooded"]})
-        return searched.select(*rows.columns, found)
+        on_cut = tied & end["point"].eqNullSafe(point)
+        flags = {ON_CUT: on_cut, FLOODED: on_cut & end["flooded"]}
+        return found.select(*rows.columns, SLICE, *named(flags))
+
+
+def echo_cuts(sliced: DataFrame) -> DataFrame:
+    """Repeat the rows that end a slice at the start of the next one, marked as echoes."""
+    own = F.col(SLICE)
+    slices = F.when(F.col(ON_CUT), F.array(own, own + 1)).otherwise(F.array(own))
+    others = sliced.drop(SLICE, ON_CUT, FLOODED).columns
+    echoed = sliced.select(*others, F.posexplode(slices).alias(ECHO, SLICE))
+    return echoed.withColumn(ECHO, F.col(ECHO) == 1)
+
+
+def min_slice_rows(spark: SparkSession) -> int:
+    """The length below which the session leaves a series in one task."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
+def max_task_rows(spark: SparkSession) -> int:
+    """How many rows may meet in one task without any cutting."""
+    return SLICES_PER_PARTITION * min_slice_rows(spark)
 
 
 def plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Choose cuts in one pass over ``rows``. None means that every series fits in a task."""
     spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    min_rows = min_slice_rows(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted_slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
     step = min(SAMPLED_ROWS_PER_SLICE, min_rows)
@@ -87,28 +121,45 @@ def plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         if possible_slices <= SLICES_PER_PARTITION:
             return None
         thinned = sample.sample(min(1.0, wanted_slices / possible_slices), seed=1)
-        cuts = _cut_after_every(step, thinned, keys)
+        cuts = _cut_after_every(step, thinned, keys, lead=order[0])
         # Fetching the cuts pins them: every use and every retried task sees the same ones.
         pinned = cuts.toArrow()
 
     if not pinned.num_rows:
         return None
-    lists = pinned["_cuts"]
     return Cuts(
         keys,
         order,
         table=spark.createDataFrame(pinned, cuts.schema),
-        longest=pc.max(pc.list_value_length(lists)).as_py(),
-        has_floods=pc.any(pc.struct_field(pc.list_flatten(lists), "flooded")).as_py(),
+        most_cuts=pc.max(pc.list_value_length(pinned["_cuts"])).as_py(),
+        most_ties=pc.max(pinned["_most_ties"]).as_py(),
+        has_floods=pc.any(pinned["_has_floods"]).as_py(),
     )
 
 
-def _cut_after_every(step: int, sample: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _cut_after_every(step: int, sample: DataFrame, keys: Sequence[str], lead: str) -> DataFrame:
+    same_lead = Window.partitionBy(*keys, F.col("point")[lead])
+    cuts = F.sort_array(F.collect_list(F.struct("point", "flooded")))
     return (
         sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("point")))
         .where(F.col("_rank") % step == 0)
         .groupBy(*keys, "point")
         .agg((F.count("*") > 1).alias("flooded"))
+        .withColumn("_ties", F.count("*").over(same_lead))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("point", "flooded"))).alias("_cuts"))
+        .agg(
+            cuts.alias("_cuts"),
+            cuts["point"][lead].alias("_leads"),
+            F.count_if(F.col("point")[lead].isNull()).cast("int").alias("_null_leads"),
+            F.max("_ties").alias("_most_ties"),
+            F.bool_or("flooded").alias("_has_floods"),
+        )
     )
+
+
+def _skip_cuts(rows: DataFrame, most: int, is_below: Callable[[Column], Column]) -> DataFrame:
+    """Move the slice past up to ``most`` cuts, by a binary search unrolled into generated code."""
+    for bit in reversed(range(most.bit_length())):
+        ahead = F.col(SLICE) + 2**bit
+        rows = rows.withColumn(SLICE, F.when(is_below(ahead - 1), ahead).otherwise(F.col(SLICE)))
+    return rows
