@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
@@ -24,6 +25,8 @@ _JOB_SETTINGS = ("base", "as_of", "test_from", "strict")
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out the command in ``argv``, or in the process's arguments."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig()
+    logging.getLogger("barolake").setLevel(logging.INFO)
     arguments.action(arguments)
 
 

@@ -29,11 +29,10 @@ def load_validated(bronze: DataFrame, lake: Lake, strict: bool = False) -> None:
     Messages are parsed once, and only the rejected ones carry their text any further.
     """
     rejected = F.isnotnull("reason")
-    checked = validate(bronze, strict).withColumn("payload", F.when(rejected, F.col("payload")))
-    quarantine = quarantine_table(lake)
-    checked = materialize(checked.select(*SILVER.names, *quarantine.schema.names))
+    checked = validate(bronze, [*RECORD_KEY, "payload"], strict)
+    checked = materialize(checked.withColumn("payload", F.when(rejected, F.col("payload"))))
     lake.silver.replace(checked.where(~rejected))
-    quarantine.replace(checked.where(rejected))
+    quarantine_table(lake).replace(checked.where(rejected))
 
 
 def reject_table(lake: Lake) -> Table:
@@ -52,16 +51,17 @@ def upsert_readings(silver: Table, bronze: DataFrame) -> DataFrame:
     incoming = materialize(decode(bronze, keep=arrival))
     reject_table(silver.lake).replace(incoming.where(~is_identified()))
 
-    keyed = incoming.where(is_identified())
-    existing = silver.read_touched(keyed).select(*READING_KEY).distinct()
     winners = materialize(
-        keyed.groupBy(*READING_KEY)
+        incoming.where(is_identified())
+        .groupBy(*READING_KEY)
         .agg(F.max_by(F.struct(*SILVER.names), F.struct(*arrival)).alias("row"))
-        .join(existing.withColumn("action", F.lit("updated")), list(READING_KEY), "left")
-        .select("row.*", F.coalesce("action", F.lit("inserted")).alias("action"))
+        .select("row.*")
     )
-    silver.upsert(winners, READING_KEY)
-    return winners.select(*READING_KEY, "action")
+    key, keys = list(READING_KEY), winners.select(*READING_KEY)
+    replaced = silver.read_touched(keys).select(*key).join(keys, key, "left_semi").distinct()
+    actions = materialize(keys.join(replaced.withColumn("action", F.lit("updated")), key, "left"))
+    silver.upsert(winners, key, regroup=False)
+    return actions.fillna({"action": "inserted"})
 
 
 def compacted_table(lake: Lake) -> Table:

@@ -50,7 +50,7 @@ def with_levels(messages: DataFrame) -> DataFrame:
 
 
 def decode(messages: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
-    """One silver row for each ``payload``, followed by the input columns named in ``keep``.
+    """One silver row for each ``payload``, and the input columns or levels named in ``keep``.
 
     Unreadable fields are null, so no message stops a job. With ``strict``, a time that is not an
     integer or a temperature list shorter than two fails it instead.
@@ -58,8 +58,8 @@ def decode(messages: DataFrame, keep: Sequence[str] = (), strict: bool = False)
     return _with_silver_columns(messages, strict).select(*SILVER.names, *keep)
 
 
-def validate(messages: DataFrame, strict: bool = False) -> DataFrame:
-    """Each message with its silver columns and the first ``reason`` to reject it, if there is one.
+def validate(messages: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
+    """Like ``decode``, with the first ``reason`` to reject each message, if there is one.
 
     Only what makes a reading unusable counts. Odd values are the detector's business.
     """
@@ -72,9 +72,8 @@ def validate(messages: DataFrame, strict: bool = False) -> DataFrame:
         .when(is_missing(celsius()) | is_missing(fahrenheit()), "bad_temperature")
         .when(is_missing("pressure"), "bad_pressure")
     )
-    return _with_silver_columns(messages, strict).select(
-        *messages.columns, *SILVER.names, reason.alias("reason")
-    )
+    readings = _with_silver_columns(messages, strict)
+    return readings.select(*SILVER.names, *keep, reason.alias("reason"))
 
 
 def _with_level(rows: DataFrame, name: str, parsed: Column) -> DataFrame:

@@ -1,9 +1,11 @@
 """From flagged readings to things that people act on: episodes, repair lists and shared causes."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barolake.functions.clock import event_date, event_hour
+from barolake.functions.clock import HOUR, event_date, event_hour, instant, shifted
 from barolake.functions.columns import any_of
 from barolake.functions.measures import celsius, is_finite
 from barolake.functions.rules import (
@@ -110,6 +112,30 @@ def city_wide_events(
     )
 
 
+def carrier_outages(readings: DataFrame, as_of: datetime, min_silent: int = 3) -> DataFrame:
+    """Whole hours up to ``as_of`` in which chips of a carrier fell silent.
+
+    ``chips`` reported through that carrier in the hour before. If most of them are gone at once,
+    ``is_shared`` points to the network rather than the boards.
+    """
+    following = shifted("hour_start", HOUR)
+    next_heard = F.lead("hour_start").over(Window.partitionBy("chip_id").orderBy("hour_start"))
+    silent = F.col("silent_chips")
+    return (
+        identified(readings)
+        .select("chip_id", event_hour(), "org")
+        .distinct()
+        .groupBy("chip_id", "hour_start")
+        .agg(F.max("org").alias("org"))
+        .withColumn("falls_silent", ~next_heard.eqNullSafe(following))
+        .where((F.col("org") != "") & (following <= instant(as_of - HOUR)))
+        .groupBy("org", following.alias("hour_start"))
+        .agg(F.count("*").alias("chips"), F.count_if("falls_silent").alias("silent_chips"))
+        .where(silent > 0)
+        .withColumn("is_shared", (silent >= min_silent) & (2 * silent > F.col("chips")))
+    )
+
+
 def _with_anomalous_copies(paired: DataFrame, limits: Limits) -> DataFrame:
     """Count a point's anomalous copies. Only the first can be a jump, as the others follow it."""
     rules = anomaly_rules(limits)

@@ -21,6 +21,7 @@ from barolake.plans import (
     sketches,
     storage,
     streams,
+    traffic,
     tuning,
 )
 
@@ -36,6 +37,7 @@ _MODULES = (
     streams,
     maintenance,
     ingest_health,
+    traffic,
     sensor_health,
     incidents,
     tuning,

@@ -128,15 +128,7 @@ def silver_quarantine(
 
 
 SILVER_QUARANTINE_SQL = f"""
-SELECT kafka_partition, kafka_offset,
-    CASE WHEN coalesce(trim(payload, ' '), '') = '' THEN 'empty'
-         WHEN envelope IS NULL THEN 'bad_envelope'
-         WHEN reading IS NULL THEN 'bad_reading'
-         WHEN event_timestamp IS NULL THEN 'bad_timestamp'
-         WHEN coalesce(chip_id, '') = '' THEN 'no_chip'
-         WHEN coalesce(isnan(temp_c) OR isnan(temp_f), true) THEN 'bad_temperature'
-         WHEN coalesce(isnan(pressure), true) THEN 'bad_pressure' END AS reason,
-    payload
+SELECT kafka_partition, kafka_offset, {sql.REJECTION} AS reason, payload
 FROM {sql.BRONZE_READINGS}
 WHERE reason IS NOT NULL
 """

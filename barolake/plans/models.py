@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake.functions.clock import DAY, instant
-from barolake.models import chip_norms, daily_cycle, faults, next_hour, outliers, profiles
+from barolake.models import chip_norms, daily_cycle, drift, faults, next_hour, outliers, profiles
 from barolake.operators.decode import to_bronze
 from barolake.operators.readings import climate_only
 from barolake.operators.tuning import hourly_verdicts
@@ -150,5 +150,27 @@ def fault_classifier(
     return predictions.select(*faults.HOUR_KEY, "readings", "is_fault", "fault_probability")
 
 
+def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each country's temperatures moved from the day before, as a cue to retrain."""
+    return drift.distribution_drift(SENSOR_READINGS.read(spark, data_dir))
+
+
+DISTRIBUTION_DRIFT_SQL = f"""
+WITH days AS MATERIALIZED (
+    SELECT country, {sql.DATE} AS event_date, list(floor(temp_c * 4)) AS bins
+    FROM {sql.PLAUSIBLE} GROUP BY ALL),
+steps AS (
+    SELECT now.country, now.event_date, now.bins AS own, past.bins AS previous,
+        unnest(list_distinct(now.bins || past.bins)) AS step
+    FROM days now JOIN days past
+        ON now.country IS NOT DISTINCT FROM past.country AND now.event_date = past.event_date + 1)
+SELECT country, event_date, len(own) AS readings, len(previous) AS previous_readings,
+    max(abs(len([b FOR b IN own IF b <= step]) / len(own)
+        - len([b FOR b IN previous IF b <= step]) / len(previous))) AS ks_distance
+FROM steps
+GROUP BY 1, 2, 3, 4
+"""
+
+
 def _split(rows: DataFrame, time: str, moment: datetime) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col(time) < instant(moment)), rows.where(F.col(time) >= instant(moment))

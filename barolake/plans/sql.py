@@ -96,6 +96,14 @@ def decoded(messages: str) -> str:
 
 BRONZE_READINGS = decoded("bronze_messages")
 TOPIC_READINGS = decoded(TOPIC_TEXT)
+REJECTION = """
+    CASE WHEN coalesce(trim(payload, ' '), '') = '' THEN 'empty'
+         WHEN envelope IS NULL THEN 'bad_envelope'
+         WHEN reading IS NULL THEN 'bad_reading'
+         WHEN event_timestamp IS NULL THEN 'bad_timestamp'
+         WHEN coalesce(chip_id, '') = '' THEN 'no_chip'
+         WHEN coalesce(isnan(temp_c) OR isnan(temp_f), true) THEN 'bad_temperature'
+         WHEN coalesce(isnan(pressure), true) THEN 'bad_pressure' END"""
 
 
 def paired(readings: str, series: str = "chip_id", ties: str = "temp_f NULLS FIRST") -> str:

@@ -1,5 +1,7 @@
 """The streaming analyses, each run over a snapshot until it is used up."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barolake.functions.clock import period_number
@@ -147,6 +149,31 @@ HAVING alerted_at IS NOT NULL
 """
 
 
+def stream_silent_chips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the topic in arrival order, and alert once whenever a chip is silent for an hour."""
+    lake = Lake.scratch(spark)
+    for messages in _topic_in_two_batches(spark, data_dir):
+        finish(alerts.start_silence_alerts(messages, lake, AVAILABLE_NOW))
+    return alerts.silence_alerts_table(lake).read()
+
+
+def _sessions_sql(times: str) -> str:
+    return f"""
+WITH marked AS (
+    SELECT *, t > lag(t) OVER (PARTITION BY chip_id ORDER BY t) + INTERVAL 1 HOUR AS breaks
+    FROM {times})
+SELECT chip_id, min(t) AS started_at, max(t) AS ended_at, count(*) AS readings
+FROM (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY chip_id ORDER BY t) AS n FROM marked)
+GROUP BY chip_id, n
+"""
+
+
+_HEARD = f"(SELECT chip_id, kafka_timestamp AS t FROM {sql.TOPIC_READINGS} WHERE chip_id NOT NULL)"
+STREAM_SILENT_CHIPS_SQL = f"""
+{_sessions_sql(_HEARD)} HAVING ended_at < (SELECT max(t) FROM marked) - INTERVAL 1 HOUR
+"""
+
+
 def stream_alert_messages(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Publish the out-of-band readings as keyed JSON, and return what a consumer reads back."""
     lake = Lake.at(spark, base)
@@ -203,23 +230,15 @@ def stream_chip_sessions(spark: SparkSession, data_dir: str, base: str | None =
     return chips.sessions_table(lake).read().select(*STRETCH.names)
 
 
-STREAM_CHIP_SESSIONS_SQL = f"""
-WITH marked AS (
-    SELECT chip_id, event_timestamp AS t,
-        t > lag(t) OVER (PARTITION BY chip_id ORDER BY t) + INTERVAL 1 HOUR AS breaks
-    FROM {sql.IDENTIFIED})
-SELECT chip_id, min(t) AS started_at, max(t) AS ended_at, count(*) AS readings
-FROM (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY chip_id ORDER BY t) AS n FROM marked)
-GROUP BY chip_id, n
-"""
+STREAM_CHIP_SESSIONS_SQL = _sessions_sql(
+    f"(SELECT chip_id, event_timestamp AS t FROM {sql.IDENTIFIED})"
+)
 
 
 def stream_ontime_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic in arrival order, and keep five-minute means of the on-time messages."""
     lake = Lake.scratch(spark)
-    halves = halfway(TOPIC_MESSAGES.read(spark, data_dir), "kafka_timestamp")
-    for records in replay(TOPIC_MESSAGES.read_to_parse(spark, data_dir), halves):
-        messages = to_bronze(records, TOPIC_NAME)
+    for messages in _topic_in_two_batches(spark, data_dir):
         finish(
             windows.start_ontime_averages(messages, lake, AVAILABLE_NOW),
             windows.start_untimely_messages(messages, lake, AVAILABLE_NOW),
@@ -254,3 +273,9 @@ FROM (
     FROM {sql.PLAUSIBLE})
 GROUP BY ALL
 """
+
+
+def _topic_in_two_batches(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    halves = halfway(TOPIC_MESSAGES.read(spark, data_dir), "kafka_timestamp")
+    for records in replay(TOPIC_MESSAGES.read_to_parse(spark, data_dir), halves):
+        yield to_bronze(records, TOPIC_NAME)

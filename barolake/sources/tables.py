@@ -6,6 +6,7 @@ connector is installed. All changes go through Spark's own writers and are safe
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ ANOMALIES_NAME = "sensor_readings_anomalies"
 
 CHIP_BUCKETS = 8
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -85,8 +88,10 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
-        """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, new_folder(shared_folder(spark), "lake").uri)
+        """A new, empty lake in the cluster's shared folder. It stays there after the run."""
+        base = new_folder(shared_folder(spark), "lake").uri
+        _log.info("storing tables under %s", base)
+        return cls(spark, base)
 
     @property
     def folder(self) -> Folder:
@@ -216,12 +221,13 @@ class Table:
         """
         self._overwrite(self._writer(rows, regroup), "dynamic")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], regroup: bool = True) -> None:
         """Put ``rows`` in the place of all stored rows with their keys.
 
-        The partition must follow from the keys. ``rows`` is read more than once.
+        The partition must follow from the keys. ``rows`` is read more than once. Without
+        ``regroup``, a change that is small enough to broadcast shuffles none of the stored rows.
         """
-        self.replace_partitions(self._without(self.read_touched(rows), rows, keys, rows))
+        self.replace_partitions(self._without(self.read_touched(rows), rows, keys, rows), regroup)
 
     def substitute(self, stale: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:
         """Drop all rows with the keys in ``stale`` and add ``rows``, which have only such keys."""

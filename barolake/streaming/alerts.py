@@ -1,4 +1,4 @@
-"""Streams that tell people something is wrong: messages for a topic and one alert per bad run."""
+"""Streams that tell people something is wrong: odd readings, long bad runs and silent chips."""
 
 from datetime import timedelta
 
@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barolake.functions.clock import HOUR
+from barolake.functions.clock import HOUR, micros
 from barolake.functions.measures import celsius, finite
 from barolake.functions.rules import DEFAULT_LIMITS, Limits, is_out_of_band
+from barolake.operators.decode import decode
 from barolake.operators.readings import climate_only
-from barolake.operators.runs import STRETCH, out_of_band_runs, still_open, sustained_alerts
+from barolake.operators.runs import (
+    STRETCH,
+    merge_sessions,
+    out_of_band_runs,
+    session_fragments,
+    still_open,
+    sustained_alerts,
+)
 from barolake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
 from barolake.sources.scratch import cached
 from barolake.sources.tables import Lake, Table
@@ -89,3 +97,33 @@ def start_sustained_alerts(
             open_runs.save(still_open(runs), batch_id)
 
     return for_each_batch(climate_only(readings), table, follow, trigger)
+
+
+def silence_alerts_table(lake: Lake) -> Table:
+    """One row for each time that a chip fell silent, with the stretch of activity that ended."""
+    return lake.table("silence_alerts", STRETCH)
+
+
+def start_silence_alerts(
+    messages: DataFrame, lake: Lake, trigger: Trigger = DEFAULT_TRIGGER, silence: timedelta = HOUR
+) -> StreamingQuery:
+    """Alert once when a chip has sent nothing for over ``silence`` while the others went on.
+
+    Messages come in order of arrival, and all times are the broker's, so neither a wrong clock nor
+    a stalled stream raises an alert. One row for each active chip is carried between batches.
+    """
+    table = silence_alerts_table(lake)
+    active = Carryover(table.checkpoint, STRETCH)
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        fragments = session_fragments(batch, silence).unionByName(active.load(batch_id))
+        with cached(merge_sessions(fragments, silence)) as stretches:
+            last_heard = F.unix_micros("ended_at")
+            now = stretches.agg(F.max(last_heard)).first()[0]
+            is_silent = F.lit(now) - last_heard > micros(silence)
+            append_if_any(table, stretches.where(is_silent), batch_id)
+            active.save(stretches.where(~is_silent), batch_id)
+
+    arrival = F.col("kafka_timestamp").alias("event_timestamp")
+    heard = decode(messages, keep=["kafka_timestamp"]).select("chip_id", arrival)
+    return for_each_batch(heard, table, watch, trigger)

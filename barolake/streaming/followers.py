@@ -17,6 +17,7 @@ OF_BRONZE: dict[str, Starter] = {
     "latest_state": chips.start_latest_state,
     "ontime_averages": windows.start_ontime_averages,
     "untimely_messages": windows.start_untimely_messages,
+    "silence_alerts": alerts.start_silence_alerts,
     "scored_readings": forecasts.start_scoring,
 }
 OF_SILVER: dict[str, Starter] = {

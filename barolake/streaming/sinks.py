@@ -13,6 +13,8 @@ from barolake.sources.topics import FolderTopic, Topic
 Trigger = Mapping[str, str | bool]
 BatchHandler = Callable[[DataFrame, int], None]
 
+ROWS_PER_FILE = 1_000_000
+
 
 def every(seconds: float) -> Trigger:
     """Look for new input at this interval, until stopped."""
@@ -39,8 +41,14 @@ def replace_stream(
     rows: DataFrame, table: Table, trigger: Trigger = DEFAULT_TRIGGER
 ) -> StreamingQuery:
     """Replace the table with the whole result of a streaming aggregation after each batch."""
+
+    def replace(result: DataFrame, _: int) -> None:
+        # The result is computed first, so that readers keep the old one for as long as possible.
+        with cached(result):
+            table.replace(result.coalesce(result.count() // ROWS_PER_FILE + 1))
+
     writer = _writer(rows, table.checkpoint, trigger).outputMode("complete")
-    return writer.foreachBatch(lambda result, _: table.replace(result)).start()
+    return writer.foreachBatch(replace).start()
 
 
 def upsert_stream(

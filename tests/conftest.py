@@ -11,16 +11,27 @@ from barolake.sources.tables import Lake
 from tests import odd_fleet
 from tests.builders import write_snapshot
 
-# Tiny inputs gain nothing from the optimizing compiler or a concurrent garbage collector.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# With tiny inputs the time goes into compiling and into the processes that Hadoop starts for each
+# local checkpoint file. These settings cut that down and change no plan.
+_CHECKPOINTING = "org.apache.spark.sql.execution.streaming.checkpointing"
+QUICK_START = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xms3g"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_CHECKPOINTING}.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    settings = QUICK_START | {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",

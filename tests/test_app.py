@@ -1,7 +1,5 @@
 """The four core streams together, and the command line around them."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -115,12 +113,12 @@ def test_commands_take_a_topic_to_tables_alerts_and_a_report(spark, lake, feed,
     main(["alerts", f"@{settings}", "--topic=t", f"--folder={tmp_path / 'out'}", "--temp-max=35"])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
 
-    report = str(tmp_path / "report")
-    main(["job", "recent_filter", f"--data={lake.base}", f"--as-of={at(360)}", f"--output={report}"])
+    data, report = f"--data={lake.base}", str(tmp_path / "report")
+    main(["job", "recent_filter", data, f"--as-of={at(360)}", f"--output={report}"])
     assert tuples(spark.read.parquet(report).select("event_timestamp")) == [(at(1),)]
 
-    main(["job", "rebuild_from_bronze", f"--data={lake.base}", f"--base={tmp_path / 'new'}"])
-    assert len(list(Path(tmp_path / "new").iterdir())) == 3
+    main(["job", "rebuild_from_bronze", data, f"--base={tmp_path / 'new'}"])
+    assert len(list((tmp_path / "new").iterdir())) == 3
 
 
 def test_a_setting_that_the_job_lacks_is_refused():

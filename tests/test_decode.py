@@ -113,7 +113,7 @@ def test_validation_gives_the_first_reason_that_applies(spark):
         message(pressure=NAN): "bad_pressure",
         message(celsius=-400.0, altitude=None, location="{"): None,
     }
-    checked = validate(bronze_of(spark, *reasons)).select("payload", "reason")
+    checked = validate(bronze_of(spark, *reasons), keep=["payload"]).select("payload", "reason")
     assert_same_rows(checked, list(reasons.items()))
 
 
@@ -122,8 +122,10 @@ def test_bronze_keeps_each_value_as_text(spark):
     records = [record(i, value, arrival=i) for i, value in enumerate(texts)]
     bronze = to_bronze(frame(spark, records, schemas.TOPIC), "configured", now=at(60))
     assert bronze.columns == schemas.BRONZE.names
-    expected = [("configured", 0, i, at(i), 0, t, at(i), at(60)) for i, t in enumerate(texts.values())]
-    assert_same_rows(bronze, expected)
+    assert_same_rows(
+        bronze,
+        [("configured", 0, i, at(i), 0, t, at(i), at(60)) for i, t in enumerate(texts.values())],
+    )
 
 
 def test_bronze_is_stamped_with_the_processing_time(spark):

@@ -37,7 +37,12 @@ SCENARIOS = {
             "impossible_value zero_value",
         ),
     ],
-    "normal drift": [(20.0, 1013.0, ""), (20.5, 1012.5, ""), (21.0, 1012.0, ""), (20.8, 1011.8, "")],
+    "normal drift": [
+        (20.0, 1013.0, ""),
+        (20.5, 1012.5, ""),
+        (21.0, 1012.0, ""),
+        (20.8, 1011.8, ""),
+    ],
     "lower limits": [(18.0, 1005.0, ""), (17.99, 1004.99, "temperature_band pressure_band")],
     "upper limits": [(23.0, 1018.0, ""), (23.01, 1018.01, "temperature_band pressure_band")],
     "largest normal steps": [(19.0, 1000.0, "pressure_band"), (22.0, 1015.0, "")],

@@ -70,7 +70,8 @@ def test_upsert_takes_the_last_message_rejects_the_keyless_and_can_be_repeated(s
     table = lake.silver.partitioned(by_date())
     kept = [reading(5), reading(5), reading(None)]
     table.replace(frame(spark, [reading(0, city="Ash"), reading(0, 19.0), *kept]))
-    messages = bronze_of(spark, message(0, 21.0), message(0, 22.0), message(DAY), message(chip=None))
+    keyless = message(chip=None)
+    messages = bronze_of(spark, message(0, 21.0), message(0, 22.0), message(DAY), keyless)
     for action in ("inserted", "updated"):
         changes = silver.upsert_readings(table, messages)
         assert_same_rows(changes, [("a", at(0), "updated"), ("a", at(DAY), action)])

@@ -47,8 +47,8 @@ def test_next_hour_features_use_nothing_from_the_hour_itself_or_later(spark, sma
     heated = F.when(F.col("event_timestamp") >= moment, F.transform("temperature", lambda c: c * 2))
     tampered = readings.withColumn("temperature", F.coalesce(heated, "temperature"))
     plain, changed = (
-        tuples(next_hour.forecast_examples(rows).where(F.col("hour_start") == moment).drop("actual_c"))
-        for rows in (readings, tampered)
+        tuples(examples.where(F.col("hour_start") == moment).drop("actual_c"))
+        for examples in map(next_hour.forecast_examples, (readings, tampered))
     )
     assert plain
     assert_same_rows(changed, plain)
@@ -108,11 +108,8 @@ def test_a_version_is_promoted_only_if_it_forecasts_better(spark, tmp_path):
 
 
 def test_outlier_scores_match_a_direct_computation(awkward_spark, tmp_path, small_dir):
-    rows = query(
-        small_dir,
-        f"""SELECT chip_id, event_timestamp, temp_c, pressure, temp_change_rate, pressure_change_rate
-            FROM {sql.judged(sql.paired(sql.PLAUSIBLE))}""",
-    )
+    columns = ", ".join(("chip_id", "event_timestamp", *outliers.FEATURES))
+    rows = query(small_dir, f"SELECT {columns} FROM {sql.judged(sql.paired(sql.PLAUSIBLE))}")
     features = np.array([row[2:] for row in rows])
     centred, covariance = features - features.mean(axis=0), np.cov(features.T, bias=True)
     scores = (centred @ np.linalg.inv(covariance) * centred).sum(axis=1).tolist()
@@ -156,7 +153,7 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, lake, medium
     assert_same_rows(again, [(row["chip_id"], row["cluster"]) for row in members])
 
 
-def test_fault_classifier_ranks_unseen_hours_without_their_labels(spark, lake, tmp_path, medium_dir):
+def test_faults_are_ranked_without_seeing_the_test_labels(spark, lake, tmp_path, medium_dir):
     scored = models.fault_classifier(spark, medium_dir, lake.base)
     labels, chances = map(np.array, zip(*tuples(scored.select("is_fault", "fault_probability"))))
     faulty, sound = chances[labels][:, None], chances[~labels]
@@ -175,4 +172,5 @@ def test_fault_classifier_ranks_unseen_hours_without_their_labels(spark, lake, t
         if review["hour_start"] >= TEST_FROM and review["is_fault"] is not None:
             review["is_fault"] = not review["is_fault"]
     flipped = write_snapshot(tmp_path / "flipped", sensor_readings=readings, fault_reviews=reviews)
-    assert_same_rows(models.fault_classifier(spark, flipped).drop("is_fault"), scored.drop("is_fault"))
+    rescored = models.fault_classifier(spark, flipped)
+    assert_same_rows(rescored.drop("is_fault"), scored.drop("is_fault"))

@@ -24,7 +24,7 @@ def test_nearest_chips_match_brute_force_at_every_density(spark):
     points = [(48.0, 11.0)] * 60 + [(-33.0, 20.0)]
     for spread in (0.00002, 0.002, 0.05, 1.5):
         points += [(dice.gauss(48, spread), dice.gauss(11, spread)) for _ in range(50)]
-    points += [(dice.gauss(0, 0.3), dice.choice((-1, 1)) * dice.uniform(179.6, 180)) for _ in range(30)]
+    points += [(dice.gauss(0, 0.3), side * dice.uniform(179.6, 180)) for side in (-1, 1) * 15]
     points += [(dice.uniform(89.5, 90), dice.uniform(-180, 180)) for _ in range(30)]
     chips = {f"c{n}": (round(lat, 7), round(lon, 7)) for n, (lat, lon) in enumerate(points)}
 

@@ -101,7 +101,8 @@ def test_exact_quantiles_of_a_busy_group(awkward_spark):
 
 def test_as_of_join_takes_the_latest_entry_at_or_before_each_row(awkward_spark):
     given = skewed("one row repeated")
-    entries = [("busy", 2, 0.2), ("busy", 5, 0.5), ("busy", None, 9.0), ("k1", 4, 0.4), (None, 0, 9.0)]
+    unusable = [("busy", None, 9.0), (None, 0, 9.0)]
+    entries = [("busy", 2, 0.2), ("busy", 5, 0.5), ("k1", 4, 0.4), *unusable]
 
     def latest(key, time):
         known = [e for e in entries if None not in (*e, time) and e[0] == key and e[1] <= time]

@@ -28,7 +28,8 @@ def deliver(spark, lake, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "start", [layers.start_gold, layers.start_audit, anomalies.start_anomalies, chips.start_sessions]
+    "start",
+    [layers.start_gold, layers.start_audit, anomalies.start_anomalies, chips.start_sessions],
 )
 def test_a_batch_is_refused_as_input(spark, lake, start):
     with pytest.raises(ValueError, match="streaming DataFrame"):

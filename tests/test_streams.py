@@ -105,6 +105,9 @@ CASES = {
     "stream_sustained_alerts": Case(
         silver, in_time_order, alerts.start_sustained_alerts, rows_of(alerts.sustained_alerts_table)
     ),
+    "stream_silent_chips": Case(
+        topic, as_arrived, alerts.start_silence_alerts, rows_of(alerts.silence_alerts_table)
+    ),
     "stream_alert_messages": Case(
         silver,
         in_any_order,
