@@ -38,7 +38,7 @@ def repair_anomalies(
     anomalies.finish_rewrite()
     readings = with_history(materialize(delivery), earlier)
     hours = materialize(_hours_to_judge(readings))
-    judged = detect_anomalies(_within(readings.drop(IS_NEW), hours), rules)
+    judged = detect_anomalies(materialize(_within(readings.drop(IS_NEW), hours)), rules)
     columns = anomalies.schema.names
     fresh = materialize(only_anomalies(judged).where("may_change").select(*columns))
     stored = _within(anomalies.read(), hours.where("may_change")).select(*columns)

@@ -65,8 +65,12 @@ def upsert_readings(silver: Table, bronze: DataFrame) -> DataFrame:
 
 
 def compacted_table(lake: Lake) -> Table:
-    """Silver by date and without exact repeats; ``copies`` says how many rows each stands for."""
-    return lake.table("sensor_readings_compacted", schema(SILVER, copies=LONG), by_date())
+    """Silver by date and without exact repeats; ``copies`` says how many rows each stands for.
+
+    In a file, a chip's readings lie together, so their repeated place columns take almost no room.
+    """
+    columns = schema(SILVER, copies=LONG)
+    return lake.table("sensor_readings_compacted", columns, by_date(order=READING_KEY))
 
 
 def compact(readings: DataFrame, lake: Lake) -> DataFrame:

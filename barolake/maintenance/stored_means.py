@@ -2,35 +2,39 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barolake.functions.clock import DAY
 from barolake.operators.totals import added_up, means_of, totals_schema
 from barolake.schemas import LONG, TIMESTAMP, schema
 from barolake.sources.scratch import cached
-from barolake.sources.tables import Lake, Table, by_date
+from barolake.sources.tables import Lake, Table, by_period
 
 
 @dataclass(frozen=True)
 class StoredMeans:
     """Sums and counts per key and window, stamped with the first and last delivery added to them.
 
-    Deliveries are numbered upwards, as a stream's batches are.
+    Deliveries are numbered upwards, as a stream's batches are. Each rewrites the ``period`` around
+    its windows, so a large fleet wants a short one. It cannot change once there is a table.
     """
 
     lake: Lake
     name: str
     means: Sequence[str]
     keys: T.StructType = field(default_factory=T.StructType)
+    period: timedelta = DAY
 
     @property
     def table(self) -> Table:
-        """The stored totals, by date."""
+        """The stored totals."""
         window = schema(self.keys, window_start=TIMESTAMP)
         columns = schema(window, totals_schema(self.means), first_delivery=LONG, last_delivery=LONG)
-        return self.lake.table(self.name, columns, by_date("window_start"))
+        return self.lake.table(self.name, columns, by_period("window_start", self.period))
 
     def read(self) -> DataFrame:
         """The current means."""
@@ -38,20 +42,20 @@ class StoredMeans:
         return self.table.read().select(*window, "readings", *means_of(self.means), *stamps)
 
     def add(self, totals: DataFrame, delivery: int) -> None:
-        """Add a delivery's totals to the dates that it touches.
+        """Add a delivery's totals to the periods that it touches.
 
-        A date is replaced as a whole. One that already shows this delivery, or a later one, does
+        A period is replaced as a whole. One that already shows this delivery, or a later one, does
         not take it again, so a repeat counts once even if the first attempt got only partway.
         """
         table, number = self.table, F.lit(delivery).cast("long")
-        date = table.layout.value().alias("date")
+        period = table.layout.value().alias("period")
         with cached(totals):
             stored = table.read_touched(totals)
-            done = stored.where(F.col("last_delivery") >= delivery).select(date).distinct()
-            pending = totals.select("*", date).join(done, "date", "left_anti")
+            done = stored.where(F.col("last_delivery") >= delivery).select(period).distinct()
+            pending = totals.select("*", period).join(done, "period", "left_anti")
             stamped = pending.withColumns({"first_delivery": number, "last_delivery": number})
             table.replace_partitions(
-                stored.unionByName(stamped.drop("date"))
+                stored.unionByName(stamped.drop("period"))
                 .groupBy(*self.keys.names, "window_start")
                 .agg(
                     *added_up(self.means),

@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barolake.operators.joins import join_skewed
 from barolake.operators.series import Series, running_max
 
+# Looking through this many entries costs a row less than being sorted once more.
+MAX_LISTED_ENTRIES = 32
+
 _TURN = "_turn"
 
 
@@ -20,23 +24,37 @@ def join_as_of(
 ) -> DataFrame:
     """Add the ``value`` column of ``entries`` to ``rows``; it is null before a key's first entry.
 
-    Both sides are merged into one series per key and the latest entry is carried forward, so rows
-    and entries are never paired up. Entries with a null key or time are ignored. ``like`` is a
-    cheaper table with roughly the keys and times of ``rows``, used to divide the work.
+    If every key has only a few entries, each row looks through its key's list. Otherwise both
+    sides are merged into one series per key, so rows and entries are never paired up. Entries with
+    a null key or time are ignored. ``like`` is a cheaper table with roughly the keys and times of
+    ``rows``, used to divide the work.
     """
+    offers = entries.dropna(subset=[*keys, time]).select(
+        *keys, time, F.struct(time, value).alias("_offer")
+    )
+    if offers.groupBy(*keys).count().where(F.col("count") > MAX_LISTED_ENTRIES).isEmpty():
+        matched = _look_up(rows, offers, keys, time)
+    else:
+        matched = _carry_forward(rows, offers, keys, time, rows if like is None else like)
+    return matched.select(*rows.columns, F.col("_latest")[value].alias(value))
+
+
+def _look_up(rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    newest_first = F.sort_array(F.collect_list("_offer"), asc=False).alias("_offers")
+    in_force = F.filter("_offers", lambda offer: offer[time] <= F.col(time))
+    listed = join_skewed(rows, offers.groupBy(*keys).agg(newest_first), keys, "left")
+    return listed.withColumn("_latest", F.get(in_force, 0))
 
+
+def _carry_forward(
+    rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: str, like: DataFrame
+) -> DataFrame:
     def taking_turns(frame: DataFrame) -> DataFrame:
         # Rows come after an entry of the same time, and many rows of one time can be cut apart.
         return frame.withColumn(_TURN, F.spark_partition_id())
 
-    offered = entries.dropna(subset=[*keys, time]).select(
-        *keys, time, F.lit(-1).alias(_TURN), F.struct(time, value).alias("_offer")
-    )
+    offered = offers.withColumn(_TURN, F.lit(-1))
     merged = taking_turns(rows).unionByName(offered, allowMissingColumns=True)
-    outline = taking_turns((rows if like is None else like).select(*keys, time))
+    outline = taking_turns(like.select(*keys, time))
     series = Series.of_rows(merged, keys, [time, _TURN], like=outline)
-    return (
-        series.with_running(_latest=running_max("_offer"))
-        .rows.where(F.col(_TURN) >= 0)
-        .select(*rows.columns, F.col("_latest")[value].alias(value))
-    )
+    return series.with_running(_latest=running_max("_offer")).rows.where(F.col(_TURN) >= 0)

@@ -26,25 +26,17 @@ def recent(
     return readings.where(F.col("event_timestamp") > shifted(end, -lookback))
 
 
-def newest_in_batch(readings: DataFrame, rows: int = HISTORY_ROWS) -> DataFrame:
-    """Each chip's last ``rows`` readings, with ``temp_c`` and a ``recency`` of 1 for the newest.
-
-    Every task passes on at most ``rows`` of a chip, which is bound enough for a micro-batch.
-    """
-    backwards = [F.desc(name) for name in READING_ORDER]
-    return first_rows(readings.withColumn("temp_c", celsius()), CHIP, backwards, rows, "recency")
-
-
 def newest_per_chip(readings: DataFrame, rows: int = HISTORY_ROWS) -> DataFrame:
-    """The same for a table of any size.
+    """Each chip's last ``rows`` readings, with ``temp_c`` and a ``recency`` of 1 for the newest.
 
-    Where so many tasks read it that their rows of one chip would together swamp a task, a busy
-    chip's older rows are dropped beforehand.
+    Every task passes on at most ``rows`` of a chip. Where there are so many tasks that even those
+    would together swamp one, a busy chip's older rows are dropped beforehand.
     """
     from_all_tasks = readings.rdd.getNumPartitions() * rows
+    readings = readings.withColumn("temp_c", celsius())
     if rows > MAX_EARLY_LIMIT or from_all_tasks > max_task_rows(readings.sparkSession):
-        readings = last_slices(readings.withColumn("temp_c", celsius()), CHIP, READING_ORDER, rows)
-    return newest_in_batch(readings, rows)
+        readings = last_slices(readings, CHIP, READING_ORDER, rows)
+    return first_rows(readings, CHIP, [F.desc(name) for name in READING_ORDER], rows, "recency")
 
 
 def tag_batch(readings: DataFrame, is_new: bool) -> DataFrame:
@@ -68,7 +60,7 @@ def next_history(
     time, chip = F.col("event_timestamp"), Window.partitionBy(*CHIP)
     too_new = shifted(F.max(F.when(F.col(IS_NEW), time)).over(chip), lookback)
     return (
-        newest_in_batch(tagged.where(time.isNotNull()), rows)
+        newest_per_chip(tagged.where(time.isNotNull()), rows)
         .withColumn("_too_new", too_new)
         .where(F.isnull("_too_new") | (time < F.col("_too_new")))
         .withColumn("_too_old", shifted(F.max(time).over(chip), -lookback))

@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barolake.functions.clock import event_date
 from barolake.functions.columns import as_rows
 from barolake.functions.geo import parse_position
 from barolake.operators.components import connected_components
 from barolake.operators.joins import join_skewed
-from barolake.operators.readings import BY_TIME, CHIP, CITY, identified
+from barolake.operators.readings import BY_TIME, CHIP, CITY, READING_KEY, identified
 from barolake.operators.series import Series, running_sum
 from barolake.sources.scratch import materialize
 
+_PLACE = ("ip", *CITY)
+
 
 def location_history(readings: DataFrame) -> DataFrame:
     """A slowly changing dimension: one numbered version for each stay of a chip at one place."""
-    rows = identified(readings).where(F.isnotnull("ip"))
+    rows = materialize(_possible_moves(identified(readings).where(F.isnotnull("ip"))))
     moves = (
-        Series.of_points(rows, CHIP, BY_TIME, place=F.max(F.struct("ip", *CITY)))
+        Series.of_points(rows, CHIP, BY_TIME, place=F.max(F.struct(*_PLACE)))
         .with_previous(prev_place="place")
         .transform(lambda points: points.where(~F.col("place").eqNullSafe(F.col("prev_place"))))
         .with_running(version=running_sum(F.lit(1)))
@@ -32,7 +35,7 @@ def location_history(readings: DataFrame) -> DataFrame:
         moves.select("chip_id", halves)
         .where(version > 0)
         .select("chip_id", version.cast("int"), "place.*", "valid_from", "valid_to")
-        .groupBy("chip_id", "version", "ip", *CITY)
+        .groupBy("chip_id", "version", *_PLACE)
         .agg(F.max("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"))
     )
 
@@ -73,3 +76,15 @@ def shared_address_sites(readings: DataFrame) -> DataFrame:
         F.min("chip_id").alias("site_id"), F.count("*").alias("site_chips")
     )
     return join_skewed(members, sites, ["component"]).drop("component")
+
+
+def _possible_moves(readings: DataFrame) -> DataFrame:
+    """The first reading of a day that a chip spent at one place, and all of any other day."""
+    day = ["chip_id", "event_date"]
+    dated = readings.select(*READING_KEY, *_PLACE, event_date())
+    first = F.min("event_timestamp").alias("event_timestamp")
+    arrivals = materialize(dated.groupBy(*day, *_PLACE).agg(first))
+    unsettled = materialize(arrivals.groupBy(*day).count().where(F.col("count") > 1))
+    return join_skewed(arrivals, unsettled, day, "left_anti").unionByName(
+        join_skewed(dated, unsettled, day, "left_semi")
+    )

@@ -20,6 +20,7 @@ from barolake.streaming.sinks import (
     append_stream,
     for_each_batch,
     replace_stream,
+    small_state,
 )
 from barolake.streaming.supervision import finish
 
@@ -65,7 +66,9 @@ def complete_sink(spark: SparkSession, data_dir: str, base: str | None = None) -
     readings = SENSOR_READINGS.read_stream(spark, data_dir)
     counts = readings.groupBy(event_date(), "country").agg(F.count("*").alias("readings"))
     table = Lake.at(spark, base).table("daily_counts", counts.schema)
-    finish(replace_stream(counts, table, AVAILABLE_NOW))
+    with small_state(spark):
+        stream = replace_stream(counts, table, AVAILABLE_NOW)
+    finish(stream)
     return table.read()
 
 

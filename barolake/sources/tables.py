@@ -9,13 +9,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barolake import schemas
-from barolake.functions.clock import utc_date
+from barolake.functions.clock import period_number, utc_date
 from barolake.operators.joins import join_null_safe
 from barolake.sources.folders import Folder
 from barolake.sources.scratch import new_folder, shared_folder, temporary_folder
@@ -35,16 +36,22 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Layout:
-    """A partition column and how it follows from a row."""
+    """A partition column, how it follows from a row, and the order in which rows are regrouped."""
 
     name: str
     data_type: T.DataType
     value: Callable[[], Column]
+    order: Sequence[str] = ()
 
 
-def by_date(time: str = "event_timestamp") -> Layout:
+def by_date(time: str = "event_timestamp", order: Sequence[str] = ()) -> Layout:
     """One partition for each UTC date of a timestamp column."""
-    return Layout("event_date", schemas.DATE, lambda: utc_date(time))
+    return Layout("event_date", schemas.DATE, lambda: utc_date(time), order)
+
+
+def by_period(time: str, width: timedelta) -> Layout:
+    """One partition for each epoch-aligned period. The shorter, the less a change rewrites."""
+    return Layout("period", schemas.LONG, lambda: period_number(time, width))
 
 
 def by_chip(buckets: int = CHIP_BUCKETS) -> Layout:
@@ -175,6 +182,10 @@ class Table:
 
     def read_touched(self, rows: DataFrame) -> DataFrame:
         """The current rows of only those partitions in which ``rows`` would lie."""
+        if self.layout is None:
+            raise ValueError(f"table {self.name} needs a layout to be changed in place")
+        if not self.folder.exists():
+            return self.read()
         touched = self._partitions_of(rows)
         value = F.col(self.layout.name).cast("string")
         wanted = value.isin(list(touched - {None})) | (value.isNull() & F.lit(None in touched))
@@ -279,8 +290,6 @@ class Table:
 
     def _partitions_of(self, rows: DataFrame) -> set[str | None]:
         """Partition names: one for each folder, which Spark's file index holds anyway."""
-        if self.layout is None:
-            raise ValueError(f"table {self.name} needs a layout to be changed in place")
         names = rows.select(self.layout.value()).distinct().toDF("value")
         return {row[0] for row in names.select(F.col("value").cast("string")).collect()}
 
@@ -297,6 +306,7 @@ class Table:
         if regroup:
             # This gives a small partition one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", self.layout.name)
+            rows = rows.sortWithinPartitions(self.layout.name, *self.layout.order)
         return rows.write.format(self.lake.format).partitionBy(self.layout.name)
 
     def _overwrite(self, writer: DataFrameWriter, scope: str) -> None:

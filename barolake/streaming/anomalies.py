@@ -18,7 +18,7 @@ from barolake.operators.history import (
     HISTORY_ROWS,
     IS_NEW,
     LOOKBACK,
-    newest_in_batch,
+    newest_per_chip,
     next_history,
     with_history,
 )
@@ -102,7 +102,7 @@ def start_anomalies_in_arrival_order(
             rows = with_history(batch, current(history.load(batch_id)))
             judged = detect_anomalies(rows, rules)
             append_if_any(lake.anomalies, only_anomalies(judged).where(IS_NEW), batch_id)
-            history.save(newest_in_batch(current(rows), history_rows), batch_id)
+            history.save(newest_per_chip(current(rows), history_rows), batch_id)
 
     return for_each_batch(readings, lake.anomalies, judge, trigger, checkpoint)
 

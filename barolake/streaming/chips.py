@@ -38,8 +38,9 @@ def start_deduplication(
 
     def add_unseen(batch: DataFrame, _: int) -> None:
         with cached(batch.distinct()) as readings:
-            stored = table.read_touched(readings)
-            table.append(join_null_safe(readings, stored, columns, "left_anti"))
+            # Only the right side of these joins can be broadcast, and that must not be whole days.
+            known = join_null_safe(table.read_touched(readings), readings, columns, "left_semi")
+            table.append(join_null_safe(readings, known, columns, "left_anti"))
 
     readings = split_temperature(identified(decode(messages))).select(*columns)
     return for_each_batch(readings, table, add_unseen, trigger)

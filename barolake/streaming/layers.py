@@ -17,6 +17,7 @@ from barolake.streaming.sinks import (
     append_stream,
     for_each_batch,
     replace_stream,
+    small_state,
 )
 
 
@@ -42,7 +43,8 @@ def start_gold(
 
     There is no watermark. The state is one row per window, whatever the size of the fleet.
     """
-    return replace_stream(window_averages(readings, width), lake.gold, trigger)
+    with small_state(readings.sparkSession):
+        return replace_stream(window_averages(readings, width), lake.gold, trigger)
 
 
 def audit_table(lake: Lake) -> Table:

@@ -1,8 +1,10 @@
 """Ways to write a stream to a table, and the triggers that pace them."""
 
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barolake.sources.folders import Folder
@@ -13,7 +15,12 @@ from barolake.sources.topics import FolderTopic, Topic
 Trigger = Mapping[str, str | bool]
 BatchHandler = Callable[[DataFrame, int], None]
 
-ROWS_PER_FILE = 1_000_000
+# A small batch is written as a few files, however many partitions it was computed in.
+MIN_ROWS_PER_FILE = 50_000
+
+SMALL_STATE_PARTITIONS = 4
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTING_LOCK = threading.Lock()
 
 
 def every(seconds: float) -> Trigger:
@@ -45,7 +52,7 @@ def replace_stream(
     def replace(result: DataFrame, _: int) -> None:
         # The result is computed first, so that readers keep the old one for as long as possible.
         with cached(result):
-            table.replace(result.coalesce(result.count() // ROWS_PER_FILE + 1))
+            table.replace(_in_few_files(result, result.count()))
 
     writer = _writer(rows, table.checkpoint, trigger).outputMode("complete")
     return writer.foreachBatch(replace).start()
@@ -94,8 +101,25 @@ def for_each_batch(
 def append_if_any(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch once. An empty one writes nothing, so a table begins with its first row."""
     with cached(rows):
-        if not rows.isEmpty():
-            table.append_batch(rows, batch_id)
+        if count := rows.count():
+            table.append_batch(_in_few_files(rows, count), batch_id)
+
+
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts in this block only a few state partitions.
+
+    Every state partition writes files in every batch, and a cluster's session has thousands. State
+    that does not grow with the fleet needs only a few. Spark takes their number from the session
+    when the stream first starts, and offers no option for a single stream.
+    """
+    with _SETTING_LOCK:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), SMALL_STATE_PARTITIONS))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def require_stream(rows: DataFrame) -> None:
@@ -117,6 +141,10 @@ def require_matching_checkpoint(output: Folder, checkpoint: Folder) -> None:
         )
 
 
+def _in_few_files(rows: DataFrame, count: int) -> DataFrame:
+    return rows.coalesce(max(1, count // MIN_ROWS_PER_FILE))
+
+
 def _writer(rows: DataFrame, checkpoint: Folder, trigger: Trigger) -> DataStreamWriter:
     require_stream(rows)
     return rows.writeStream.option("checkpointLocation", checkpoint.uri).trigger(**trigger)

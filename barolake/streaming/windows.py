@@ -19,12 +19,14 @@ from barolake.streaming.sinks import (
     Trigger,
     append_stream,
     for_each_batch,
+    small_state,
     upsert_stream,
 )
 
 ON_TIME_TOLERANCE = HOUR
 SLIDING_WIDTH = HOUR
 SLIDE = timedelta(minutes=15)
+SLIDING_PERIOD = 6 * HOUR
 
 
 def ontime_table(lake: Lake) -> Table:
@@ -55,7 +57,8 @@ def start_ontime_averages(
     on_time = decode(messages, keep=["kafka_timestamp"]).where(_is_on_time(tolerance))
     bounded = on_time.withWatermark("event_timestamp", duration(2 * tolerance + broker_disorder))
     means = window_averages(bounded, width)
-    return upsert_stream(means, ontime_table(lake), ["window_start"], trigger)
+    with small_state(messages.sparkSession):
+        return upsert_stream(means, ontime_table(lake), ["window_start"], trigger)
 
 
 def start_untimely_messages(
@@ -69,9 +72,10 @@ def start_untimely_messages(
     return append_stream(untimely, untimely_table(lake), trigger)
 
 
-def sliding_means(lake: Lake) -> StoredMeans:
+def sliding_means(lake: Lake, period: timedelta = SLIDING_PERIOD) -> StoredMeans:
     """Each chip's moving means."""
-    return StoredMeans(lake, "sliding_averages", ["avg_c", "avg_pressure"], schema(chip_id=STRING))
+    means, keys = ["avg_c", "avg_pressure"], schema(chip_id=STRING)
+    return StoredMeans(lake, "sliding_averages", means, keys, period)
 
 
 def read_sliding_averages(lake: Lake, width: timedelta = SLIDING_WIDTH) -> DataFrame:
@@ -87,13 +91,14 @@ def start_sliding_averages(
     trigger: Trigger = DEFAULT_TRIGGER,
     width: timedelta = SLIDING_WIDTH,
     slide: timedelta = SLIDE,
+    period: timedelta = SLIDING_PERIOD,
 ) -> StreamingQuery:
     """Keep each chip's moving means current, however late a reading comes.
 
     A streaming aggregation would have to hold every chip's every window for ever. Here each batch
-    is added to the stored totals, so the stream itself has no state.
+    is added to the stored totals of each ``period`` it touches, so the stream itself has no state.
     """
-    stored = sliding_means(lake)
+    stored = sliding_means(lake, period)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         measures = {"avg_c": F.col("temp_c"), "avg_pressure": F.col("pressure")}

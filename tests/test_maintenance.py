@@ -82,12 +82,13 @@ def test_upsert_takes_the_last_message_rejects_the_keyless_and_can_be_repeated(s
 def test_a_delivery_is_added_to_gold_once_and_only_where_it_lies(spark, lake):
     gold = derived.incremental_gold(lake)
     derived.add_to_gold(gold, frame(spark, [reading(0, 20.0), reading(DAY, 20.0)]), delivery=0)
-    untouched = data_files(gold.table.folder / "event_date=2025-03-30")
+    second_day = gold.table.folder / gold.table.folder.names()[1]
+    untouched = data_files(second_day)
     for _ in range(2):
         derived.add_to_gold(gold, frame(spark, [reading(1, 26.0), reading(2, None)]), delivery=1)
     means = gold.read().select("window_start", "readings", "avg_c")
     assert_same_rows(means, [(at(0), 3, 23.0), (at(DAY), 1, 20.0)])
-    assert untouched and data_files(gold.table.folder / "event_date=2025-03-30") == untouched
+    assert untouched and data_files(second_day) == untouched
 
 
 def test_repaired_anomalies_equal_detection_over_both_inputs(spark, lake, odd_dir):

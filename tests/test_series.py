@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from barolake.operators.as_of import join_as_of
+from barolake.operators.as_of import MAX_LISTED_ENTRIES, join_as_of
+from barolake.operators.joins import join_skewed
 from barolake.operators.quantiles import exact_median, exact_percentiles
 from barolake.operators.series import Series, last_slices, running_max, running_sum, series_sum
 from barolake.operators.slices import plan_cuts
 from barolake.schemas import DOUBLE, LONG, STRING, schema
 from tests.builders import NAN, frame
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, physical_plan, tuples
 
 ROWS = schema(key=STRING, time=LONG, value=DOUBLE)
 KEY, ORDER = ["key"], ["time", "value"]
@@ -99,10 +100,12 @@ def test_exact_quantiles_of_a_busy_group(awkward_spark):
     assert tuples(exact_median(rows, KEY, "value")) == [("busy", statistics.median(values), 1500)]
 
 
-def test_as_of_join_takes_the_latest_entry_at_or_before_each_row(awkward_spark):
+@pytest.mark.parametrize("later_entries", [2, MAX_LISTED_ENTRIES])
+def test_as_of_join_takes_the_latest_entry_at_or_before_each_row(awkward_spark, later_entries):
     given = skewed("one row repeated")
     unusable = [("busy", None, 9.0), (None, 0, 9.0)]
     entries = [("busy", 2, 0.2), ("busy", 5, 0.5), ("k1", 4, 0.4), *unusable]
+    entries += [("busy", 7 + n, float(n)) for n in range(later_entries)]
 
     def latest(key, time):
         known = [e for e in entries if None not in (*e, time) and e[0] == key and e[1] <= time]
@@ -112,3 +115,17 @@ def test_as_of_join_takes_the_latest_entry_at_or_before_each_row(awkward_spark):
     rows = frame(awkward_spark, given, ROWS).drop("value")
     expected = [(row["key"], row["time"], latest(row["key"], row["time"])) for row in given]
     assert_same_rows(join_as_of(rows, offered, KEY, "time", "value"), expected)
+
+
+def test_a_busy_join_key_is_split_even_between_two_aggregations_on_it(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "30")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    key = F.when(F.col("id") % 3 > 0, F.col("id") % 1000).alias("key")
+    rows = session.range(60_000, numPartitions=6).select(key, F.rand(0).alias("value"))
+    means = rows.groupBy("key").agg(F.avg("value").alias("mean"))
+    spread = join_skewed(rows, means, KEY).groupBy("key").agg(F.max(F.col("value") - F.col("mean")))
+    assert len(spread.collect()) == 1001
+    assert "skew=true" in physical_plan(spread)

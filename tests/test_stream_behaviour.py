@@ -3,12 +3,13 @@
 import pytest
 
 from barolake import schemas
+from barolake.sources.tables import Lake
 from barolake.sources.topics import FolderTopic
 from barolake.streaming import alerts, anomalies, chips, layers, windows
-from barolake.streaming.sinks import AVAILABLE_NOW, DEFAULT_TRIGGER
+from barolake.streaming.sinks import AVAILABLE_NOW, DEFAULT_TRIGGER, SMALL_STATE_PARTITIONS
 from barolake.streaming.supervision import finish
 from tests.builders import Feed, at, frame, message, reading, stored
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, data_files, tuples
 
 
 @pytest.fixture
@@ -99,3 +100,15 @@ def test_alert_messages_are_strict_json_under_the_chip_as_key(spark, lake, deliv
         '"temp_c":null,"pressure":1013.0,"city":"\\"Ash\\""}'
     )
     assert tuples(outbox.read_published(spark)) == [("é".encode(), body.encode())]
+
+
+def test_gold_has_few_state_partitions_in_a_session_sized_for_a_cluster(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    feed, lake = Feed(session, tmp_path), Lake(session, str(tmp_path / "lake"))
+    feed.add([reading(minute) for minute in range(60)])
+    query = layers.start_gold(feed.stream(), lake, AVAILABLE_NOW)
+    finish(query)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == SMALL_STATE_PARTITIONS
+    assert session.conf.get("spark.sql.shuffle.partitions") == "2000"
+    assert len(data_files(lake.gold.folder)) == 1
