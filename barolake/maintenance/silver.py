@@ -107,19 +107,22 @@ def summary_table(lake: Lake) -> Table:
 def age_out(silver: Table, cutoff: datetime) -> None:
     """Summarise the readings before ``cutoff`` by chip and hour, and only then remove them.
 
-    Runs are numbered, and a number is used up only when its readings are gone. So a rerun after a
-    stop writes over its own summaries, while readings that arrive late are added by the next run.
+    Runs are numbered, and a number is used up as soon as its readings are sure to go. After a stop
+    before that point, the next run writes over the same summaries. After one past it, the next run
+    completes the removal first. So nothing is lost or counted twice, even if the cutoff has moved.
     """
-    silver.finish_rewrite()
     summaries = summary_table(silver.lake)
-    finished = summaries.checkpoint
-    run = len(finished.names())
+    used = summaries.checkpoint
+
+    def use_up_number() -> None:
+        (used / str(len(used.names()))).create()
+
+    silver.finish_rewrite(use_up_number)
     is_expired = F.col("event_timestamp") < instant(cutoff)
     readings = silver.read()
     if not readings.where(is_expired).isEmpty():
-        summaries.append_batch(_hourly_totals(readings.where(is_expired)), run)
-        silver.rewrite(readings.where(~is_expired | F.isnull("event_timestamp")))
-    (finished / str(run)).create()
+        summaries.append_batch(_hourly_totals(readings.where(is_expired)), len(used.names()))
+        silver.rewrite(readings.where(~is_expired | F.isnull("event_timestamp")), use_up_number)
 
 
 def hourly_history(silver: Table) -> DataFrame:

@@ -8,7 +8,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike Spark's default, this type has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Without this, a cached micro-batch is written as one small file per shuffle partition.
+    # Without this, a cached micro-batch keeps one tiny partition per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

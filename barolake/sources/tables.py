@@ -176,6 +176,10 @@ class Table:
         else:
             self.folder.create()
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been stored since ``create``."""
+        return self.read().isEmpty() if self.is_transactional else self.folder.is_empty()
+
     def read(self) -> DataFrame:
         """The current rows. A table that was never written has none."""
         return self._scan().select(*self.schema.names)
@@ -249,22 +253,25 @@ class Table:
             # Spark replaces only partitions that receive rows, so it cannot empty one.
             self.rewrite(self._without(self.read(), stale, keys, rows))
 
-    def rewrite(self, rows: DataFrame) -> None:
+    def rewrite(self, rows: DataFrame, once_staged: Callable[[], None] = lambda: None) -> None:
         """Make ``rows``, which may be read from this table, its whole content.
 
-        They are staged first, so that ``finish_rewrite`` can complete an interrupted run.
+        They are staged first, so that ``finish_rewrite`` can complete an interrupted run. Both call
+        ``once_staged`` at the point where the change is certain but has not yet been made.
         """
         self._check_not_a_file_sink()
         with temporary_folder(self._staging, "rewrite") as staged:
             rows.select(*self.schema.names).write.mode("append").parquet(staged.uri)
             (staged / "_READY").create()
+            once_staged()
             self._publish(staged)
 
-    def finish_rewrite(self) -> None:
+    def finish_rewrite(self, once_staged: Callable[[], None] = lambda: None) -> None:
         """Complete a ``rewrite`` that stopped after staging its rows, if there is one."""
         for name in self._staging.names():
             staged = self._staging / name
             if (staged / "_READY").exists() and not (staged / "_PUBLISHED").exists():
+                once_staged()
                 self._publish(staged)
 
     @property

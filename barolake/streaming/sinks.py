@@ -37,7 +37,7 @@ def append_stream(
 ) -> StreamingQuery:
     """Append every row of a stream to the table, exactly once."""
     require_stream(rows)
-    require_matching_checkpoint(table.folder, table.checkpoint)
+    require_matching_checkpoint(table, table.checkpoint)
     writer = _writer(table.conform(rows), table.checkpoint, trigger).format(table.lake.format)
     if table.layout:
         writer = writer.partitionBy(table.layout.name)
@@ -94,7 +94,7 @@ def for_each_batch(
     """Hand each micro-batch and its id to ``handle``, which writes ``table`` and may be retried."""
     checkpoint = checkpoint or table.checkpoint
     writer = _writer(rows, checkpoint, trigger).outputMode(mode)
-    require_matching_checkpoint(table.folder, checkpoint)
+    require_matching_checkpoint(table, checkpoint)
     return writer.foreachBatch(handle).start()
 
 
@@ -128,7 +128,7 @@ def require_stream(rows: DataFrame) -> None:
         raise ValueError("a streaming DataFrame is required")
 
 
-def require_matching_checkpoint(output: Folder, checkpoint: Folder) -> None:
+def require_matching_checkpoint(output: Table | Folder, checkpoint: Folder) -> None:
     """Refuse to write to existing output from a new checkpoint.
 
     Batch ids belong to a checkpoint. A new one counts from 0 again, and its batches would be taken
@@ -136,7 +136,7 @@ def require_matching_checkpoint(output: Folder, checkpoint: Folder) -> None:
     """
     if not (checkpoint / "metadata").exists() and not output.is_empty():
         raise ValueError(
-            f"{output.uri} holds data but there is no checkpoint at {checkpoint.uri}; "
+            f"the stream's output holds data but there is no checkpoint at {checkpoint.uri}; "
             "restore the checkpoint or write to a new location"
         )
 

@@ -1,14 +1,16 @@
 """From broker records to typed readings. The broken messages are made up for these tests."""
 
 import json
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
 from barolake import schemas
 from barolake.operators.decode import decode, to_bronze, validate
-from tests.builders import NAN, at, bronze_of, frame, message, record
+from tests.builders import EPOCH, NAN, at, bronze_of, frame, message, record
 from tests.compare import assert_same_rows, dicts, physical_plan
 
 PLACE = {name: f"some {name}" for name in schemas.PLACE_COLUMNS}
@@ -82,6 +84,22 @@ def test_message_is_decoded(case, decoded):
     assert_same_rows([tuple(decoded[case].items())], [tuple(DECODED[case][1].items())])
 
 
+NUMBERS = st.floats(allow_infinity=False) | st.none()
+SENT = st.tuples(st.integers(0, 2**63 - 1), st.text(), NUMBERS, NUMBERS, st.text())
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@given(sent=st.lists(SENT, min_size=20, max_size=40))
+def test_any_time_text_and_number_survive_the_three_levels(spark, sent):
+    payloads = [
+        message(0, None, hpa, chip, {"timestamp": nanos}, {"city": city}, temperature=[celsius])
+        for nanos, chip, celsius, hpa, city in sent
+    ]
+    columns = "event_timestamp", "chip_id", "temperature[0]", "pressure", "city"
+    expected = [(EPOCH + timedelta(microseconds=nanos // 1000), *rest) for nanos, *rest in sent]
+    assert_same_rows(decode(bronze_of(spark, *payloads)).selectExpr(*columns), expected)
+
+
 def test_result_has_the_silver_types(spark):
     assert decode(bronze_of(spark)).schema.toNullable() == schemas.SILVER
 

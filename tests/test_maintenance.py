@@ -122,20 +122,35 @@ def test_compaction_leaves_one_file_per_small_date_and_a_rerun_replaces_it(spark
     assert len(data_files(silver.compacted_table(lake).folder)) == 2
 
 
-@pytest.mark.parametrize("failing_step", ["append_batch", "rewrite", "_publish"])
-def test_ageing_out_counts_nothing_twice_after_a_stop(spark, lake, monkeypatch, failing_step):
+@pytest.fixture(params=["append_batch", "rewrite", "_publish"])
+def half_aged(request, spark, lake, monkeypatch):
+    """A silver table on which ageing out stopped at one of its steps."""
+
     def stop(*_):
         raise OSError("stopped")
 
     lake.silver.replace(frame(spark, [reading(0, 20.0), reading(1, 22.0), reading(60, 19.0)]))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, failing_step, stop)
+        patch.setattr(Table, request.param, stop)
         silver.age_out(lake.silver, at(60))
     assert lake.silver.read().count() == 3
+    return lake.silver
+
+
+def hourly_means(table):
+    return silver.hourly_history(table).select("hour_start", "tier", "readings", "avg_c")
+
 
-    silver.age_out(lake.silver, at(60))
-    lake.silver.append(frame(spark, [reading(2, 24.0)]))
+def test_ageing_out_counts_nothing_twice_after_a_stop(spark, half_aged):
+    silver.age_out(half_aged, at(60))
+    half_aged.append(frame(spark, [reading(2, 24.0)]))
     for _ in range(2):
-        silver.age_out(lake.silver, at(60))
-    history = silver.hourly_history(lake.silver).select("hour_start", "tier", "readings", "avg_c")
-    assert_same_rows(history, [(at(0), "summary", 3, 22.0), (at(60), "raw", 1, 19.0)])
+        silver.age_out(half_aged, at(60))
+    expected = [(at(0), "summary", 3, 22.0), (at(60), "raw", 1, 19.0)]
+    assert_same_rows(hourly_means(half_aged), expected)
+
+
+def test_ageing_out_loses_nothing_if_the_cutoff_has_moved_since_the_stop(half_aged):
+    silver.age_out(half_aged, at(120))
+    expected = [(at(0), "summary", 2, 21.0), (at(60), "summary", 1, 19.0)]
+    assert_same_rows(hourly_means(half_aged), expected)
