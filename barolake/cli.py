@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from barolake.functions.rules import DEFAULT_LIMITS, Limits
 from barolake.plans.catalog import JOBS, settings_of
 from barolake.session import DELTA_SETTINGS, get_session, s3_settings
-from barolake.sources.tables import DELTA, PARQUET, Lake
+from barolake.sources.tables import DELTA, PARQUET, Lake, by_date
 from barolake.sources.topics import FolderTopic, KafkaTopic, Topic
 from barolake.streaming.alerts import start_alert_messages
 from barolake.streaming.app import TelemetryApp
@@ -76,6 +76,7 @@ def _add_session_arguments(parser: argparse.ArgumentParser) -> None:
 def _add_stream_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--base", required=True, help="where the tables are")
     parser.add_argument("--format", choices=(PARQUET, DELTA), default=PARQUET)
+    parser.add_argument("--by-date", action="store_true", help="silver is partitioned by date")
     _add_pairs(parser, "--table-option", "an option for reading bronze and silver as streams")
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--once", action="store_true", help="process what has arrived, then end")
@@ -116,7 +117,8 @@ def _session(arguments: argparse.Namespace, table_format: str = PARQUET) -> Spar
 
 
 def _lake(arguments: argparse.Namespace) -> Lake:
-    return Lake(_session(arguments, arguments.format), arguments.base, arguments.format)
+    layout = by_date() if arguments.by_date else None
+    return Lake(_session(arguments, arguments.format), arguments.base, arguments.format, layout)
 
 
 def _topic(arguments: argparse.Namespace) -> Topic:

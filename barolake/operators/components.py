@@ -4,21 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barolake.functions.columns import as_rows, named
+from barolake.operators.joins import join_skewed
 from barolake.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node with an edge to another, from columns ``a``, ``b``.
 
-    A component is named after one of its nodes. In each step every node merges into the neighbour
-    with the lowest hash, which removes a constant share of the nodes whatever the graph's shape.
-    So long chains take logarithmically many steps, each on a smaller graph, and a hub costs only
-    a minimum that is combined before the shuffle.
+    A component is named after one of its nodes. In each step every node goes to its neighbour with
+    the lowest hash, and on to that one's, which removes a constant share of the nodes whatever the
+    graph's shape. So long chains take logarithmically many steps, each on a smaller graph, and a
+    hub's minimum is combined before the shuffle.
     """
     merges = []
     edges = materialize(_simplified(edges))
     while not edges.isEmpty():
-        merge = materialize(_merge_targets(edges, seed=len(merges)))
+        targets = _merge_targets(edges, seed=len(merges))
+        merge = materialize(_relabelled(targets, "component", targets))
         edges = materialize(_simplified(_relabelled(_relabelled(edges, "a", merge), "b", merge)))
         merges.append(merge)
 
@@ -47,5 +49,5 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabelled(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     renamed = labels.select(F.col("node").alias(name), F.col("component").alias("_label"))
-    relabelled = rows.join(renamed, name, "left").withColumn(name, F.coalesce("_label", name))
-    return relabelled.select(*rows.columns)
+    labelled = join_skewed(rows, renamed, [name], "left")
+    return labelled.withColumn(name, F.coalesce("_label", name)).select(*rows.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barolake.operators import detector
 from barolake.operators.decode import decode
-from barolake.operators.history import IS_NEW, newest_per_chip, recent, with_history
+from barolake.operators.history import IS_NEW, LOOKBACK, newest_per_chip, recent, with_history
 from barolake.operators.readings import READING_ORDER, climate_only, flatten_temperature
 from barolake.plans import sql
 from barolake.plans.defaults import AS_OF
@@ -17,7 +17,7 @@ from barolake.sources.snapshot import BRONZE_MESSAGES, SENSOR_READINGS
 
 def recent_filter(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The readings later than six hours before ``as_of``."""
-    return flatten_temperature(recent(SENSOR_READINGS.read(spark, data_dir), as_of))
+    return flatten_temperature(_recent_readings(spark, data_dir, as_of))
 
 
 RECENT_FILTER_SQL = f"""
@@ -41,7 +41,7 @@ QUALIFY recency <= 1000
 
 def history_union(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Recent readings and the decoded bronze rows in one table, tagged as history or new."""
-    history = recent(SENSOR_READINGS.read(spark, data_dir), as_of)
+    history = _recent_readings(spark, data_dir, as_of)
     batch = decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir))
     return flatten_temperature(with_history(batch, history))
 
@@ -78,7 +78,11 @@ GROUP BY chip_id
 """
 
 
+def _recent_readings(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    return recent(SENSOR_READINGS.read(spark, data_dir, since=as_of - LOOKBACK), as_of)
+
+
 def _judged_together(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     batch = materialize(climate_only(decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir))))
-    history = climate_only(recent(SENSOR_READINGS.read(spark, data_dir), as_of))
+    history = climate_only(_recent_readings(spark, data_dir, as_of))
     return detector.detect_anomalies(with_history(batch, history), tie_break=())

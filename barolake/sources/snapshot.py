@@ -4,11 +4,14 @@ The base location of a Parquet lake will do as well, for the tables that it has.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barolake import schemas
+from barolake.functions.clock import instant, utc_date
 from barolake.sources.folders import Folder
 from barolake.sources.tables import BRONZE_NAME, SILVER_NAME, Table
 
@@ -24,13 +27,17 @@ class Export:
     schema: T.StructType
     name_in_lake: str | None = None
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table as a batch."""
-        return spark.read.schema(self.schema).parquet(self._location(spark, data_dir).uri)
+    def read(self, spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
+        """The table as a batch. If it is laid out by date, dates before ``since`` are skipped."""
+        rows = spark.read.schema(self.schema).parquet(self._location(spark, data_dir).uri)
+        if since is not None and "event_date" in rows.columns:
+            rows = rows.where(F.col("event_date") >= utc_date(instant(since)))
+        return rows.select(*self.schema.names)
 
     def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as a stream, straight from its files."""
-        return spark.readStream.schema(self.schema).parquet(self.stream_path(spark, data_dir))
+        rows = spark.readStream.schema(self.schema).parquet(self.stream_path(spark, data_dir))
+        return rows.select(*self.schema.names)
 
     def stream_path(self, spark: SparkSession, data_dir: str) -> str:
         """The path for a file stream, which refuses a single file unless it is given as a glob."""

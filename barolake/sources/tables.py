@@ -82,11 +82,16 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lake:
-    """A base location, given as any Hadoop URI, and the format of the tables under it."""
+    """A base location, given as any Hadoop URI, and the format of the tables under it.
+
+    With a ``silver_layout`` of ``by_date()``, jobs on recent readings skip the older files
+    unopened. Everything that writes or follows silver must be given the same layout.
+    """
 
     spark: SparkSession
     base: str
     format: str = PARQUET
+    silver_layout: Layout | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, base: str | None) -> Lake:
@@ -118,7 +123,7 @@ class Lake:
     @property
     def silver(self) -> Table:
         """One typed reading for each bronze row."""
-        return self.table(SILVER_NAME, schemas.SILVER)
+        return self.table(SILVER_NAME, schemas.SILVER, self.silver_layout)
 
     @property
     def gold(self) -> Table:

@@ -1,5 +1,6 @@
 """Ways to write a stream to a table, and the triggers that pace them."""
 
+import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ SMALL_STATE_PARTITIONS = 4
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTING_LOCK = threading.Lock()
 
+_log = logging.getLogger(__name__)
+
 
 def every(seconds: float) -> Trigger:
     """Look for new input at this interval, until stopped."""
@@ -103,6 +106,7 @@ def append_if_any(table: Table, rows: DataFrame, batch_id: int) -> None:
     with cached(rows):
         if count := rows.count():
             table.append_batch(_in_few_files(rows, count), batch_id)
+    _log.info("batch %d added %d rows to %s", batch_id, count, table.name)
 
 
 @contextmanager

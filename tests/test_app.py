@@ -8,6 +8,7 @@ from barolake.cli import main
 from barolake.plans import sql
 from barolake.plans.application import telemetry_app
 from barolake.plans.catalog import JOBS
+from barolake.plans.history import recent_filter
 from barolake.plans.ingest import stream_bronze
 from barolake.sources.snapshot import TOPIC_MESSAGES
 from barolake.sources.topics import FolderTopic
@@ -16,7 +17,14 @@ from barolake.streaming.chips import latest_state_table
 from barolake.streaming.followers import FOLLOWERS
 from barolake.streaming.sinks import every
 from tests.builders import Feed, at, forget_last_commit, message, record
-from tests.compare import assert_matches_statement, assert_same_rows, data_files, duck, tuples
+from tests.compare import (
+    assert_matches_statement,
+    assert_same_rows,
+    data_files,
+    duck,
+    physical_plan,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -103,7 +111,7 @@ def test_bronze_holds_every_record_as_text(spark, medium_dir):
 
 def test_commands_take_a_topic_to_tables_alerts_and_a_report(spark, lake, feed, tmp_path):
     settings = tmp_path / "lake.args"
-    settings.write_text(f"--base={lake.base}\n--once\n")
+    settings.write_text(f"--base={lake.base}\n--by-date\n--once\n")
     main(["app", f"@{settings}", "--topic=t", f"--folder={feed.folder}", "--lookback"])
     assert counts(lake) == [3, 3, 1, 2]
 
@@ -116,6 +124,7 @@ def test_commands_take_a_topic_to_tables_alerts_and_a_report(spark, lake, feed,
     data, report = f"--data={lake.base}", str(tmp_path / "report")
     main(["job", "recent_filter", data, f"--as-of={at(360)}", f"--output={report}"])
     assert tuples(spark.read.parquet(report).select("event_timestamp")) == [(at(1),)]
+    assert "PartitionFilters: [isnotnull(" in physical_plan(recent_filter(spark, lake.base))
 
     main(["job", "rebuild_from_bronze", data, f"--base={tmp_path / 'new'}"])
     assert len(list((tmp_path / "new").iterdir())) == 3

@@ -30,7 +30,7 @@ def outcomes(request, snapshots):
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [item.callspec.params for item in selected]
-    with ThreadPoolExecutor(6) as pool:
+    with ThreadPoolExecutor(10) as pool:
         yield {(case["name"], case["snapshot"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 

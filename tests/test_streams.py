@@ -153,7 +153,7 @@ def run_with_a_crash(spark, folder, case):
 def outcomes(request, spark, tmp_path_factory):
     """The selected streams' final tables. They run side by side."""
     selected = (item for item in request.session.items if item.module is request.module)
-    with ThreadPoolExecutor(6) as pool:
+    with ThreadPoolExecutor(10) as pool:
         yield {
             name: pool.submit(run_with_a_crash, spark, tmp_path_factory.mktemp(name), CASES[name])
             for name in (item.callspec.params["name"] for item in selected)
