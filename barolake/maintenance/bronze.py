@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barolake.operators.averages import window_averages
 from barolake.operators.decode import RECORD_KEY, decode, to_bronze
 from barolake.operators.detector import Rules, detect_anomalies, only_anomalies
+from barolake.operators.joins import join_skewed
 from barolake.sources.scratch import materialize
 from barolake.sources.tables import Lake, Table
 
@@ -22,13 +23,13 @@ def catch_up(bronze: Table, records: DataFrame, topic: str, now: datetime | None
     stored = bronze.read()
     replayed = materialize(stored.groupBy(*key).count().where(F.col("count") > 1))
     originals = (
-        bronze.read_touched(replayed)
-        .join(replayed, key, "left_semi")
+        join_skewed(bronze.read_touched(replayed), replayed, key, "left_semi")
         .groupBy(*key)
         .agg(F.min_by(F.struct(*stored.columns), "ingress_timestamp").alias("row"))
         .select("row.*")
     )
-    missing = to_bronze(records, topic, now).join(bronze.read_touched(records), key, "left_anti")
+    known = bronze.read_touched(records).select(*key).distinct()
+    missing = to_bronze(records, topic, now).join(known, key, "left_anti")
     bronze.upsert(materialize(originals.unionByName(missing)), key, regroup=False)
 
 

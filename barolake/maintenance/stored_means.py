@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barolake.functions.clock import DAY
+from barolake.operators.joins import join_skewed
 from barolake.operators.totals import added_up, means_of, totals_schema
 from barolake.schemas import LONG, TIMESTAMP, schema
 from barolake.sources.scratch import cached
@@ -52,7 +53,7 @@ class StoredMeans:
         with cached(totals):
             stored = table.read_touched(totals)
             done = stored.where(F.col("last_delivery") >= delivery).select(period).distinct()
-            pending = totals.select("*", period).join(done, "period", "left_anti")
+            pending = join_skewed(totals.select("*", period), done, ["period"], "left_anti")
             stamped = pending.withColumns({"first_delivery": number, "last_delivery": number})
             table.replace_partitions(
                 stored.unionByName(stamped.drop("period"))

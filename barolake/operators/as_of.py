@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barolake.operators.joins import join_skewed
-from barolake.operators.series import Series, running_max
+from barolake.operators.series import Series, running_sum
+from barolake.sources.scratch import materialize
 
-# Looking through this many entries costs a row less than being sorted once more.
-MAX_LISTED_ENTRIES = 32
-
-_TURN = "_turn"
+_BLOCK = "_block"
 
 
 def join_as_of(
@@ -20,41 +18,33 @@ def join_as_of(
     keys: Sequence[str],
     time: str,
     value: str,
-    like: DataFrame | None = None,
+    block_size: int = 32,
 ) -> DataFrame:
     """Add the ``value`` column of ``entries`` to ``rows``; it is null before a key's first entry.
 
-    If every key has only a few entries, each row looks through its key's list. Otherwise both
-    sides are merged into one series per key, so rows and entries are never paired up. Entries with
-    a null key or time are ignored. ``like`` is a cheaper table with roughly the keys and times of
-    ``rows``, used to divide the work.
+    Each row looks through one list of at most ``block_size`` entries, so the rows are never sorted
+    or multiplied. A key with more entries has them in consecutive blocks, and a row finds its block
+    by the same join with the blocks' starts. Entries with a null key or time are ignored, and of
+    those with equal times the greatest value counts.
     """
     offers = entries.dropna(subset=[*keys, time]).select(
         *keys, time, F.struct(time, value).alias("_offer")
     )
-    if offers.groupBy(*keys).count().where(F.col("count") > MAX_LISTED_ENTRIES).isEmpty():
-        matched = _look_up(rows, offers, keys, time)
-    else:
-        matched = _carry_forward(rows, offers, keys, time, rows if like is None else like)
-    return matched.select(*rows.columns, F.col("_latest")[value].alias(value))
-
+    located, address = rows, list(keys)
+    if not offers.groupBy(*keys).count().where(F.col("count") > block_size).isEmpty():
+        offers = materialize(_in_blocks(offers, keys, time, block_size))
+        address.append(_BLOCK)
+        starts = offers.where(F.isnotnull(_BLOCK)).groupBy(*address).agg(F.min(time).alias(time))
+        located = join_as_of(rows, starts, keys, time, _BLOCK, block_size)
 
-def _look_up(rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     newest_first = F.sort_array(F.collect_list("_offer"), asc=False).alias("_offers")
-    in_force = F.filter("_offers", lambda offer: offer[time] <= F.col(time))
-    listed = join_skewed(rows, offers.groupBy(*keys).agg(newest_first), keys, "left")
-    return listed.withColumn("_latest", F.get(in_force, 0))
+    latest = F.get(F.filter("_offers", lambda offer: offer[time] <= F.col(time)), 0)
+    listed = join_skewed(located, offers.groupBy(*address).agg(newest_first), address, "left")
+    return listed.select(*rows.columns, latest[value].alias(value))
 
 
-def _carry_forward(
-    rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: str, like: DataFrame
-) -> DataFrame:
-    def taking_turns(frame: DataFrame) -> DataFrame:
-        # Rows come after an entry of the same time, and many rows of one time can be cut apart.
-        return frame.withColumn(_TURN, F.spark_partition_id())
-
-    offered = offers.withColumn(_TURN, F.lit(-1))
-    merged = taking_turns(rows).unionByName(offered, allowMissingColumns=True)
-    outline = taking_turns(like.select(*keys, time))
-    series = Series.of_rows(merged, keys, [time, _TURN], like=outline)
-    return series.with_running(_latest=running_max("_offer")).rows.where(F.col(_TURN) >= 0)
+def _in_blocks(offers: DataFrame, keys: Sequence[str], time: str, size: int) -> DataFrame:
+    """Number each key's blocks. The first is null, as for a row before all the others' starts."""
+    series = Series.of_points(offers, keys, [time], _offer=F.max("_offer"))
+    numbered = series.with_running(_number=running_sum(F.lit(1))).rows
+    return numbered.withColumn(_BLOCK, F.nullif(F.floor((F.col("_number") - 1) / size), F.lit(0)))

@@ -20,6 +20,7 @@ from barolake.functions.clock import (
 from barolake.functions.columns import any_of, as_rows, computed_once
 from barolake.functions.messages import json_object, json_type, mark_strings, parse_json
 from barolake.operators.decode import decode, with_event_time
+from barolake.operators.joins import join_skewed
 from barolake.operators.quantiles import exact_percentiles
 from barolake.operators.readings import CHIP, identified
 from barolake.operators.series import Series, running_max, running_min
@@ -87,7 +88,7 @@ def topic_backlog(bronze: DataFrame, records: DataFrame) -> DataFrame:
     )
     waiting = F.coalesce(F.col("kafka_offset") > F.col("stored_offset"), F.lit(True))
     on_topic = (
-        records.join(stored, "kafka_partition", "left")
+        join_skewed(records, stored, ["kafka_partition"], "left")
         .groupBy("kafka_partition")
         .agg(
             F.max("kafka_offset").alias("latest_offset"),

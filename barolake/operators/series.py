@@ -79,19 +79,13 @@ class Series:
     order: Sequence[str]
 
     @classmethod
-    def of_rows(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        like: DataFrame | None = None,
-    ) -> Series:
+    def of_rows(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Series that keep every row, repeats included.
 
-        ``like`` is sampled in place of ``rows`` if those are costly to compute. ``with_previous``
-        needs every value of ``order`` in it to occur in ``rows`` as well; the other steps do not.
+        A flood of ties is spread out only for ``with_previous``. For running aggregates over rows
+        that may tie in their millions, use one of the other two forms.
         """
-        cuts = plan_cuts(rows if like is None else like, keys, order)
+        cuts = plan_cuts(rows, keys, order)
         if cuts is None:
             return cls(rows, keys, order)
         if cuts.has_floods:

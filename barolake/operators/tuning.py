@@ -38,10 +38,7 @@ def chip_limit_anomalies(
     entries = chip_limits.groupBy("chip_id", F.col("valid_from").alias("event_timestamp")).agg(
         F.max(F.struct("limit_id", *fallback)).alias("entry")
     )
-    paired = with_previous_reading(readings).select(
-        "chip_id", *READING_ORDER, "prev_temp_c", "prev_pressure"
-    )
-    matched = join_as_of(paired, entries, CHIP, "event_timestamp", "entry", like=readings)
+    matched = join_as_of(with_previous_reading(readings), entries, CHIP, "event_timestamp", "entry")
     limits = Limits(**{name: F.coalesce(f"entry.{name}", F.lit(v)) for name, v in fallback.items()})
     flagged = only_anomalies(judge(matched, anomaly_rules(limits)))
     return flagged.select("chip_id", *READING_ORDER, "entry.limit_id")

@@ -41,9 +41,9 @@ def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(*RECORD_KEY, messages.payload_text("kafka_value").alias("payload"))
 
 
-def bronze_enrich(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """The topic's records as the bronze rows they would become if stored at ``now``."""
-    return to_bronze(TOPIC_MESSAGES.read(spark, data_dir), TOPIC_NAME, now)
+def bronze_enrich(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The topic's records as the bronze rows they would become if stored at ``as_of``."""
+    return to_bronze(TOPIC_MESSAGES.read(spark, data_dir), TOPIC_NAME, as_of)
 
 
 def stream_bronze(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:

@@ -37,11 +37,11 @@ def temperature_forecast(
 
 
 def day_ahead_forecast(
-    spark: SparkSession, data_dir: str, base: str | None = None, day_start: datetime = TEST_FROM
+    spark: SparkSession, data_dir: str, base: str | None = None, test_from: datetime = TEST_FROM
 ) -> DataFrame:
-    """Store and return each chip's hourly forecast for a whole day, with an 80% range."""
+    """Store and return each chip's forecast for 24 hours from ``test_from``, with an 80% range."""
     hours = materialize(daily_cycle.chip_hours(SENSOR_READINGS.read(spark, data_dir)))
-    forecast = daily_cycle.day_ahead_forecast(hours, day_start)
+    forecast = daily_cycle.day_ahead_forecast(hours, test_from)
     return Lake.at(spark, base).save("day_ahead_forecast", forecast).read()
 
 

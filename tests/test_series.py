@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from barolake.operators.as_of import MAX_LISTED_ENTRIES, join_as_of
+from barolake.operators.as_of import join_as_of
 from barolake.operators.joins import join_skewed
 from barolake.operators.quantiles import exact_median, exact_percentiles
 from barolake.operators.series import Series, last_slices, running_max, running_sum, series_sum
@@ -100,12 +100,12 @@ def test_exact_quantiles_of_a_busy_group(awkward_spark):
     assert tuples(exact_median(rows, KEY, "value")) == [("busy", statistics.median(values), 1500)]
 
 
-@pytest.mark.parametrize("later_entries", [2, MAX_LISTED_ENTRIES])
-def test_as_of_join_takes_the_latest_entry_at_or_before_each_row(awkward_spark, later_entries):
-    given = skewed("one row repeated")
+@pytest.mark.parametrize("block_size", [100, 4])
+def test_as_of_join_takes_the_latest_entry_at_or_before_each_row(awkward_spark, block_size):
+    given = skewed("one row repeated") + [{"key": "busy", "time": time} for time in range(100)]
     unusable = [("busy", None, 9.0), (None, 0, 9.0)]
     entries = [("busy", 2, 0.2), ("busy", 5, 0.5), ("k1", 4, 0.4), *unusable]
-    entries += [("busy", 7 + n, float(n)) for n in range(later_entries)]
+    entries += [("busy", time, float(time)) for time in range(7, 90, 2)] + [("busy", 13, 99.0)]
 
     def latest(key, time):
         known = [e for e in entries if None not in (*e, time) and e[0] == key and e[1] <= time]
@@ -114,7 +114,7 @@ def test_as_of_join_takes_the_latest_entry_at_or_before_each_row(awkward_spark,
     offered = frame(awkward_spark, [dict(zip(ROWS.names, e, strict=True)) for e in entries], ROWS)
     rows = frame(awkward_spark, given, ROWS).drop("value")
     expected = [(row["key"], row["time"], latest(row["key"], row["time"])) for row in given]
-    assert_same_rows(join_as_of(rows, offered, KEY, "time", "value"), expected)
+    assert_same_rows(join_as_of(rows, offered, KEY, "time", "value", block_size), expected)
 
 
 def test_a_busy_join_key_is_split_even_between_two_aggregations_on_it(spark):
