@@ -20,7 +20,11 @@ from barolake.streaming.supervision import wait_until_idle
 
 
 def telemetry_app(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Run the four streams side by side, and summarise their tables by five-minute window."""
+    """Run the four streams side by side, and summarise their tables by five-minute window.
+
+    ``band_anomalies`` are the stored anomalies outside the normal bands. The others are jumps,
+    whose number depends on where the micro-batches fell.
+    """
     lake = Lake.at(spark, base)
     source = FolderTopic(TOPIC_NAME, TOPIC_MESSAGES.stream_path(spark, data_dir))
     with TelemetryApp(source, lake, lake.checkpoints.uri).running(every(0.1)) as streams:
@@ -44,7 +48,12 @@ def telemetry_app(spark: SparkSession, data_dir: str, base: str | None = None) -
 
 
 def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the four streams halfway and restart them twice; return each table's rows per hour."""
+    """Stop the four streams halfway and restart them twice; return each table's rows per hour.
+
+    This rehearses an outage. The first restart finds the rest of the topic and the second nothing
+    new, so any row that was lost or stored twice shows in the counts. Of the anomalies only those
+    outside the bands are counted, as jumps depend on where the stop fell.
+    """
     lake = Lake.scratch(spark)
     records = TOPIC_MESSAGES.read(spark, data_dir)
     with staged(records, halfway(records, "kafka_timestamp")) as deliveries:

@@ -81,7 +81,11 @@ FROM {sql.PAIRED}
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with the detector's features and its flag."""
+    """Every reading with the detector's features and its flag.
+
+    A reading is anomalous if it lies outside a normal band or jumped since its chip's previous one.
+    Missing values count as 0, so they are flagged too.
+    """
     return detector.detect_anomalies(SENSOR_READINGS.read(spark, data_dir)).select(*VERDICT)
 
 

@@ -16,7 +16,10 @@ from barolake.sources.snapshot import BRONZE_MESSAGES, SENSOR_READINGS
 
 
 def recent_filter(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The readings later than six hours before ``as_of``."""
+    """The readings later than six hours before ``as_of``.
+
+    They are the context for judging new ones. Times after ``as_of`` are kept as well.
+    """
     return flatten_temperature(_recent_readings(spark, data_dir, as_of))
 
 
@@ -26,7 +29,10 @@ SELECT * FROM {sql.READINGS} WHERE event_timestamp > {sql.AS_OF} - INTERVAL 6 HO
 
 
 def history_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each chip's newest 1,000 readings, numbered from the newest."""
+    """Each chip's newest 1,000 readings, numbered from the newest.
+
+    This bounds the context that the detector keeps for a chip, however often it reports.
+    """
     newest = newest_per_chip(SENSOR_READINGS.read(spark, data_dir))
     return newest.select("chip_id", "recency", *READING_ORDER)
 

@@ -47,7 +47,11 @@ def bronze_enrich(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 
 
 def stream_bronze(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Stream the topic into the raw table, and return that table."""
+    """Stream the topic into the raw table, and return that table.
+
+    Nothing is parsed or filtered here, so every other table can be rebuilt after the broker has
+    forgotten a record.
+    """
     lake = Lake.at(spark, base)
     topic = FolderTopic(TOPIC_NAME, TOPIC_MESSAGES.stream_path(spark, data_dir))
     finish(start_bronze(topic, lake, AVAILABLE_NOW))
@@ -108,7 +112,10 @@ def silver_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Stream bronze into the table of typed readings, and return that table."""
+    """Stream bronze into the table of typed readings, and return that table.
+
+    Every message gives one row. What cannot be read becomes null and does not stop the stream.
+    """
     lake = Lake.at(spark, base)
     finish(start_silver(BRONZE_MESSAGES.stream_to_parse(spark, data_dir), lake, AVAILABLE_NOW))
     return flatten_temperature(lake.silver.read())
@@ -121,7 +128,10 @@ STREAM_SILVER_SQL = SILVER_DECODE_SQL
 def silver_quarantine(
     spark: SparkSession, data_dir: str, base: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Split bronze into usable readings and quarantined messages, and return the latter."""
+    """Split bronze into usable readings and quarantined messages, and return the latter.
+
+    A quarantined message keeps its text and its place on the topic, so it can be mended and loaded.
+    """
     lake = Lake.at(spark, base)
     load_validated(BRONZE_MESSAGES.read_to_parse(spark, data_dir), lake, strict)
     return quarantine_table(lake).read()

@@ -21,7 +21,10 @@ from barolake.sources.tables import Lake, by_date, by_offset
 
 
 def rebuild_from_bronze(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Backfill silver, gold and anomalies from the raw text, and return the anomalies."""
+    """Backfill silver, gold and anomalies from the raw text, and return the anomalies.
+
+    Run it after a change to the decoder or the rules. All history is judged at once.
+    """
     lake = Lake.at(spark, base)
     rebuild(BRONZE_MESSAGES.read_to_parse(spark, data_dir), lake)
     return lake.anomalies.read().select(*EVIDENCE)
@@ -33,7 +36,10 @@ SELECT {", ".join(EVIDENCE)} FROM {sql.judged(sql.paired(sql.BRONZE_READINGS))}
 
 
 def bronze_catchup_merge(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Merge the topic into bronze after a lost checkpoint, and return each record's origin."""
+    """Merge the topic into bronze after a lost checkpoint, and return each record's origin.
+
+    Afterwards each partition and offset is stored once: holes are filled and replays are dropped.
+    """
     bronze = Lake.at(spark, base).bronze.partitioned(by_offset())
     BRONZE_MESSAGES.copy_to(bronze, data_dir)
     now = datetime.now(UTC)
@@ -43,7 +49,10 @@ def bronze_catchup_merge(spark: SparkSession, data_dir: str, base: str | None =
 
 
 def silver_upsert(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Merge the decoded bronze rows into silver, and return it with what happened to each row."""
+    """Merge the decoded bronze rows into silver, and return it with what happened to each row.
+
+    Readings are matched by chip and time, so a re-sent or corrected one replaces the old.
+    """
     silver = Lake.at(spark, base).silver.partitioned(by_date())
     SENSOR_READINGS.copy_to(silver, data_dir)
     changes = upsert_readings(silver, BRONZE_MESSAGES.read_to_parse(spark, data_dir))
@@ -73,7 +82,10 @@ _BOTH_INPUTS = f"""(
 def gold_incremental_upsert(
     spark: SparkSession, data_dir: str, base: str | None = None
 ) -> DataFrame:
-    """Store gold for silver, fold the decoded bronze rows in, and mark the changed windows."""
+    """Store gold for silver, fold the decoded bronze rows in, and mark the changed windows.
+
+    Windows are stored as sums and counts, so late readings are added without rereading old ones.
+    """
     gold = incremental_gold(Lake.at(spark, base))
     add_to_gold(gold, SENSOR_READINGS.read(spark, data_dir), delivery=0)
     add_to_gold(gold, decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir)), delivery=1)
@@ -96,7 +108,10 @@ GROUP BY 1
 
 
 def anomaly_late_repair(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Store silver's anomalies, repair them for the decoded bronze rows, and return what moved."""
+    """Store silver's anomalies, repair them for the decoded bronze rows, and return what moved.
+
+    A late reading changes what its successor is compared with, so anomalies can appear and vanish.
+    """
     anomalies = Lake.at(spark, base).anomalies.partitioned(by_date())
     earlier = SENSOR_READINGS.read(spark, data_dir)
     anomalies.replace(only_anomalies(detect_anomalies(earlier)))

@@ -58,7 +58,11 @@ def stream_forecast_scoring(
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Replay silver with a batch for each of its last three days, and return the model registry."""
+    """Replay silver with a batch for each of its last three days, and return the model registry.
+
+    Each batch trains a version on all earlier ones. It takes over only if it forecasts that batch
+    better than the champion does.
+    """
     lake = Lake.scratch(spark)
     days = [as_of - back * DAY for back in (3, 2, 1)]
     for readings in replay(climate_only(SENSOR_READINGS.read(spark, data_dir)), cut_at(days)):
@@ -137,7 +141,10 @@ def daily_profile_clusters(
 def fault_classifier(
     spark: SparkSession, data_dir: str, base: str | None = None, test_from: datetime = TEST_FROM
 ) -> DataFrame:
-    """Learn from verdicts before ``test_from``, and score the reviewed hours from then on."""
+    """Learn from verdicts before ``test_from``, and score the reviewed hours from then on.
+
+    ``fault_probability`` tells a hardware fault from a harmless swing such as an open window.
+    """
     lake = Lake.at(spark, base)
     symptoms = faults.hourly_symptoms(SENSOR_READINGS.read(spark, data_dir))
     verdicts = hourly_verdicts(FAULT_REVIEWS.read(spark, data_dir))

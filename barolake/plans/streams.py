@@ -23,7 +23,10 @@ from barolake.streaming.supervision import finish
 
 
 def stream_averages(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Stream the readings into the table of fleet-wide five-minute means, and return it."""
+    """Stream the readings into the table of fleet-wide five-minute means, and return it.
+
+    The table is replaced after each batch, and a reading updates its window however late it is.
+    """
     lake = Lake.at(spark, base)
     finish(start_gold(SENSOR_READINGS.read_stream(spark, data_dir), lake, AVAILABLE_NOW))
     return lake.gold.read()
@@ -33,7 +36,10 @@ STREAM_AVERAGES_SQL = WINDOW_AVERAGES_SQL
 
 
 def stream_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the readings in three batches, judge each alone, and return the stored anomalies."""
+    """Replay the readings in three batches, judge each alone, and return the stored anomalies.
+
+    A chip's first reading in a batch has no previous one, so a jump between batches is missed.
+    """
     lake = Lake.scratch(spark)
     for readings in replay(SENSOR_READINGS.read(spark, data_dir), cut_at(BATCH_CUTS)):
         finish(anomalies.start_anomalies(readings, lake, AVAILABLE_NOW))
@@ -48,7 +54,10 @@ WHERE is_anomaly
 
 
 def stream_anomalies_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the readings in time order, and judge each batch with six hours of history."""
+    """Replay the readings in time order, and judge each batch with six hours of history.
+
+    That catches jumps between batches, so the stored anomalies do not depend on where they are cut.
+    """
     lake = Lake.scratch(spark)
     for readings in replay(SENSOR_READINGS.read(spark, data_dir), cut_at(BATCH_CUTS)):
         finish(anomalies.start_anomalies_with_lookback(readings, lake, AVAILABLE_NOW))
@@ -68,7 +77,10 @@ SELECT {", ".join(EVIDENCE)} FROM {sql.judged(_PAIRED_WITHIN_SIX_HOURS)} WHERE i
 
 
 def stream_anomalies_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the topic in four-hour batches as it arrived, and judge each with retained history."""
+    """Replay the topic in four-hour batches as it arrived, and judge each with retained history.
+
+    This is what a live detector would have said. A late reading never revises an earlier verdict.
+    """
     lake = Lake.scratch(spark)
     topic = TOPIC_MESSAGES.read_to_parse(spark, data_dir)
     for records in replay(topic, period_number("kafka_timestamp", anomalies.ARRIVAL_PERIOD)):
@@ -124,7 +136,10 @@ GROUP BY 1, 2
 
 
 def stream_sustained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the readings in time order, and alert once for each half hour spent out of band."""
+    """Replay the readings in time order, and alert when a chip is out of band for half an hour.
+
+    A run raises one alert however long it lasts, where the detector would flag every reading in it.
+    """
     lake = Lake.scratch(spark)
     for readings in replay(climate_only(SENSOR_READINGS.read(spark, data_dir)), cut_at(BATCH_CUTS)):
         finish(alerts.start_sustained_alerts(readings, lake, AVAILABLE_NOW))
@@ -236,7 +251,10 @@ STREAM_CHIP_SESSIONS_SQL = _sessions_sql(
 
 
 def stream_ontime_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the topic in arrival order, and keep five-minute means of the on-time messages."""
+    """Replay the topic in arrival order, and keep five-minute means of the on-time messages.
+
+    Old windows can then be closed, which bounds the state. Other messages go to a side table.
+    """
     lake = Lake.scratch(spark)
     for messages in _topic_in_two_batches(spark, data_dir):
         finish(

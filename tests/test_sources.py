@@ -109,6 +109,17 @@ def test_kafka_gets_its_settings_and_its_columns_are_renamed(spark):
     }
 
 
+def test_kafka_is_told_where_to_publish():
+    messages = MagicMock()
+    KafkaTopic("alerts", "broker.example:9092", "SCRAM-SHA-512").stream_writer(messages)
+    messages.writeStream.format.assert_called_once_with("kafka")
+    assert messages.writeStream.format.return_value.options.call_args.kwargs == {
+        "topic": "alerts",
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "kafka.sasl.mechanism": "SCRAM-SHA-512",
+    }
+
+
 def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
     files = materialize(spark.range(5)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
