@@ -19,6 +19,7 @@ def catch_up(bronze: Table, records: DataFrame, topic: str, now: datetime | None
     The earliest copy of a record stays. Only keys are compared, and only the partitions of
     ``bronze``, which is laid out ``by_offset``, that gain or lose a row are rewritten.
     """
+    bronze.finish_rewrite()
     key = list(RECORD_KEY)
     stored = bronze.read()
     replayed = materialize(stored.groupBy(*key).count().where(F.col("count") > 1))

@@ -55,7 +55,7 @@ class StoredMeans:
             done = stored.where(F.col("last_delivery") >= delivery).select(period).distinct()
             pending = join_skewed(totals.select("*", period), done, ["period"], "left_anti")
             stamped = pending.withColumns({"first_delivery": number, "last_delivery": number})
-            table.replace_partitions(
+            table.rewrite_partitions(
                 stored.unionByName(stamped.drop("period"))
                 .groupBy(*self.keys.names, "window_start")
                 .agg(

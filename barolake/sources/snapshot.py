@@ -50,6 +50,7 @@ class Export:
         spark = table.lake.spark
         if self._location(spark, data_dir).is_same_as(table.folder):
             raise ValueError(f"cannot copy {table.folder.uri} onto itself; choose another base")
+        table.finish_rewrite()
         table.replace(self.read(spark, data_dir), regroup=False)
 
     def _location(self, spark: SparkSession, data_dir: str) -> Folder:

@@ -7,7 +7,8 @@ connector is installed. All changes go through Spark's own writers and are safe
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -31,6 +32,9 @@ ANOMALIES_NAME = "sensor_readings_anomalies"
 
 CHIP_BUCKETS = 8
 
+# Marks in a staging folder: what its rows replace, that they are complete, and that they are used.
+_WHOLE, _PARTITIONS, _READY, _PUBLISHED = "_WHOLE", "_PARTITIONS", "_READY", "_PUBLISHED"
+
 _log = logging.getLogger(__name__)
 
 
@@ -190,9 +194,13 @@ class Table:
         return self._scan().select(*self.schema.names)
 
     def read_touched(self, rows: DataFrame) -> DataFrame:
-        """The current rows of only those partitions in which ``rows`` would lie."""
+        """The current rows of only those partitions in which ``rows`` would lie.
+
+        A change in place begins here, so an earlier one that was interrupted is completed first.
+        """
         if self.layout is None:
             raise ValueError(f"table {self.name} needs a layout to be changed in place")
+        self.finish_rewrite()
         if not self.folder.exists():
             return self.read()
         touched = self._partitions_of(rows)
@@ -235,10 +243,7 @@ class Table:
         self._overwrite(self._writer(rows, regroup), "static")
 
     def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
-        """Make ``rows`` the content of the partitions they lie in, and leave the others alone.
-
-        The rows may be read from this table: Spark swaps the files in only when all are written.
-        """
+        """Make ``rows`` the content of the partitions they lie in, and leave the others alone."""
         self._overwrite(self._writer(rows, regroup), "dynamic")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], regroup: bool = True) -> None:
@@ -247,13 +252,13 @@ class Table:
         The partition must follow from the keys. ``rows`` is read more than once. Without
         ``regroup``, a change that is small enough to broadcast shuffles none of the stored rows.
         """
-        self.replace_partitions(self._without(self.read_touched(rows), rows, keys, rows), regroup)
+        self.rewrite_partitions(self._without(self.read_touched(rows), rows, keys, rows), regroup)
 
     def substitute(self, stale: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:
         """Drop all rows with the keys in ``stale`` and add ``rows``, which have only such keys."""
         content = self._without(self.read_touched(stale), stale, keys, rows)
         if self._partitions_of(stale) <= self._partitions_of(content):
-            self.replace_partitions(content)
+            self.rewrite_partitions(content)
         else:
             # Spark replaces only partitions that receive rows, so it cannot empty one.
             self.rewrite(self._without(self.read(), stale, keys, rows))
@@ -264,18 +269,27 @@ class Table:
         They are staged first, so that ``finish_rewrite`` can complete an interrupted run. Both call
         ``once_staged`` at the point where the change is certain but has not yet been made.
         """
-        self._check_not_a_file_sink()
-        with temporary_folder(self._staging, "rewrite") as staged:
-            rows.select(*self.schema.names).write.mode("append").parquet(staged.uri)
-            (staged / "_READY").create()
+        with self._staged(rows, _WHOLE) as staged:
             once_staged()
             self._publish(staged)
 
+    def rewrite_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
+        """``replace_partitions`` for rows that are read from this table.
+
+        Spark drops a Parquet partition before it moves the new one in. The rows are staged first,
+        as in ``rewrite``, or a stop between the two would leave nothing to compute them from again.
+        """
+        if self.is_transactional or self.is_empty():
+            self.replace_partitions(rows, regroup)
+            return
+        with self._staged(rows, _PARTITIONS) as staged:
+            self._publish(staged, regroup)
+
     def finish_rewrite(self, once_staged: Callable[[], None] = lambda: None) -> None:
-        """Complete a ``rewrite`` that stopped after staging its rows, if there is one."""
+        """Complete a rewrite that stopped after staging its rows, if there is one."""
         for name in self._staging.names():
             staged = self._staging / name
-            if (staged / "_READY").exists() and not (staged / "_PUBLISHED").exists():
+            if (staged / _READY).exists() and not (staged / _PUBLISHED).exists():
                 once_staged()
                 self._publish(staged)
 
@@ -289,9 +303,19 @@ class Table:
             return self.schema
         return schemas.schema(self.schema, **{self.layout.name: self.layout.data_type})
 
-    def _publish(self, staged: Folder) -> None:
-        self.replace(self.lake.spark.read.schema(self.schema).parquet(staged.uri))
-        (staged / "_PUBLISHED").create()
+    @contextmanager
+    def _staged(self, rows: DataFrame, extent: str) -> Iterator[Folder]:
+        self._check_not_a_file_sink()
+        with temporary_folder(self._staging, "rewrite") as staged:
+            rows.select(*self.schema.names).write.mode("append").parquet(staged.uri)
+            (staged / extent).create()
+            (staged / _READY).create()
+            yield staged
+
+    def _publish(self, staged: Folder, regroup: bool = True) -> None:
+        write = self.replace if (staged / _WHOLE).exists() else self.replace_partitions
+        write(self.lake.spark.read.schema(self.schema).parquet(staged.uri), regroup)
+        (staged / _PUBLISHED).create()
 
     def _scan(self) -> DataFrame:
         spark = self.lake.spark

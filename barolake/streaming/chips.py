@@ -99,6 +99,6 @@ def start_sessions(
             done = stored.where(F.col("written_by") == batch_id)
             pending = fragments.join(done, "chip_id", "left_anti")
             sessions = merge_sessions(stored.drop("written_by").unionByName(pending), gap)
-            table.replace_partitions(sessions.withColumn("written_by", F.lit(batch_id).cast(LONG)))
+            table.rewrite_partitions(sessions.withColumn("written_by", F.lit(batch_id).cast(LONG)))
 
     return for_each_batch(readings.select(*_READING_KEY.names), table, merge, trigger)

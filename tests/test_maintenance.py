@@ -91,6 +91,22 @@ def test_a_delivery_is_added_to_gold_once_and_only_where_it_lies(spark, lake):
     assert untouched and data_files(second_day) == untouched
 
 
+def test_gold_survives_a_stop_while_its_partition_is_swapped(spark, lake, monkeypatch):
+    def drop_the_old_files(table, *_):
+        for path in data_files(table.folder / table.folder.names()[0]):
+            path.unlink()
+        raise OSError("stopped before the new files were moved in")
+
+    gold, late = derived.incremental_gold(lake), frame(spark, [reading(1, 26.0)])
+    derived.add_to_gold(gold, frame(spark, [reading(0, 20.0), reading(DAY, 20.0)]), delivery=0)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "replace_partitions", drop_the_old_files)
+        derived.add_to_gold(gold, late, delivery=1)
+    derived.add_to_gold(gold, late, delivery=1)
+    means = gold.read().select("window_start", "readings", "avg_c")
+    assert_same_rows(means, [(at(0), 2, 23.0), (at(DAY), 1, 20.0)])
+
+
 def test_repaired_anomalies_equal_detection_over_both_inputs(spark, lake, odd_dir):
     # Which of two rows that tie in all measures is flagged is open, so places are left out.
     def comparable(rows):
