@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from barolake.functions.clock import DAY, instant
 from barolake.maintenance.bronze import catch_up, rebuild
 from barolake.maintenance.derived import add_to_gold, incremental_gold, repair_anomalies
-from barolake.maintenance.silver import age_out, compact, hourly_history, upsert_readings
+from barolake.maintenance.silver import (
+    age_out,
+    compact,
+    hourly_history,
+    summary_table,
+    upsert_readings,
+)
 from barolake.operators.decode import RECORD_KEY, decode
 from barolake.operators.detector import detect_anomalies, only_anomalies
 from barolake.operators.joins import join_skewed
@@ -150,9 +156,13 @@ GROUP BY 1
 def silver_retention(
     spark: SparkSession, data_dir: str, base: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Replace readings over two days old by hourly summaries, and return both tiers by hour."""
+    """Replace readings over two days old by hourly summaries, and return both tiers by hour.
+
+    A later run under the same ``base`` goes on with the stored copy, so nothing is summed twice.
+    """
     silver = Lake.at(spark, base).silver
-    SENSOR_READINGS.copy_to(silver, data_dir)
+    if summary_table(silver.lake).is_empty():
+        SENSOR_READINGS.copy_to(silver, data_dir)
     age_out(silver, as_of - 2 * DAY)
     return hourly_history(silver)
 

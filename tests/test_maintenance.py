@@ -8,6 +8,7 @@ from barolake.maintenance import bronze, derived, silver
 from barolake.operators.averages import window_averages
 from barolake.operators.decode import decode
 from barolake.operators.detector import detect_anomalies, only_anomalies
+from barolake.plans.catalog import JOBS
 from barolake.plans.maintenance import bronze_catchup_merge
 from barolake.sources.snapshot import BRONZE_MESSAGES, SENSOR_READINGS
 from barolake.sources.tables import Table, by_date, by_offset
@@ -170,3 +171,9 @@ def test_ageing_out_loses_nothing_if_the_cutoff_has_moved_since_the_stop(half_ag
     silver.age_out(half_aged, at(120))
     expected = [(at(0), "summary", 2, 21.0), (at(60), "summary", 1, 19.0)]
     assert_same_rows(hourly_means(half_aged), expected)
+
+
+@pytest.mark.parametrize("name", ["silver_retention", "location_history"])
+def test_running_a_job_again_on_its_own_tables_changes_nothing(spark, lake, small_dir, name):
+    first = tuples(JOBS[name](spark, small_dir, lake.base))
+    assert_same_rows(JOBS[name](spark, small_dir, lake.base), first)
