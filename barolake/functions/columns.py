@@ -1,6 +1,6 @@
 """Small helpers for building column expressions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -42,3 +42,8 @@ def computed_once(value: Column) -> Column:
     once for each use. For a JSON parse that multiplies the cost of the whole job.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a lambda."""
+    return F.transform(F.array(value), body)[0]

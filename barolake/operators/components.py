@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barolake.functions.columns import as_rows, named
 from barolake.operators.joins import join_skewed
-from barolake.sources.scratch import materialize
+from barolake.sources.scratch import materialize, passing_steps
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,23 +14,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. In each step every node goes to its neighbour with
     the lowest hash, and on to that one's, which removes a constant share of the nodes whatever the
     graph's shape. So long chains take logarithmically many steps, each on a smaller graph, and a
-    hub's minimum is combined before the shuffle.
+    hub's minimum is combined before the shuffle. Each hash serves two steps, after which any star
+    has become a single node.
     """
-    merges = []
-    edges = materialize(_simplified(edges))
-    while not edges.isEmpty():
-        targets = _merge_targets(edges, seed=len(merges))
-        merge = materialize(_relabelled(targets, "component", targets))
-        edges = materialize(_simplified(_relabelled(_relabelled(edges, "a", merge), "b", merge)))
-        merges.append(merge)
-
-    if not merges:
-        return edges.toDF("node", "component")
-    # Later steps are the smaller ones, so they are composed first.
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = _relabelled(merge, "component", labels)
-    return labels
+    with passing_steps(edges.sparkSession) as step:
+        merges = []
+        edges = step(_simplified(edges))
+        while not edges.isEmpty():
+            targets = _merge_targets(edges, seed=len(merges) // 2)
+            merge = step(relabelled(targets, "component", targets))
+            edges = step(_simplified(relabelled(relabelled(edges, "a", merge), "b", merge)))
+            merges.append(merge)
+
+        # Later steps are the smaller ones, so they are composed first.
+        labels = merges.pop() if merges else edges.toDF("node", "component")
+        for merge in reversed(merges):
+            labels = relabelled(merge, "component", labels)
+        return materialize(labels)
+
+
+def relabelled(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
+    """``rows`` with each node in the column ``name`` replaced by its component, if it has one."""
+    renamed = labels.select(F.col("node").alias(name), F.col("component").alias("_label"))
+    labelled = join_skewed(rows, renamed, [name], "left")
+    return labelled.withColumn(name, F.coalesce("_label", name)).select(*rows.columns)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -45,9 +52,3 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("lowest")["id"].alias("component"))
     )
-
-
-def _relabelled(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    renamed = labels.select(F.col("node").alias(name), F.col("component").alias("_label"))
-    labelled = join_skewed(rows, renamed, [name], "left")
-    return labelled.withColumn(name, F.coalesce("_label", name)).select(*rows.columns)

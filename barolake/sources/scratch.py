@@ -6,7 +6,7 @@ and only by the run that made them.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from barolake.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -35,6 +38,14 @@ def new_folder(parent: Folder, label: str) -> Folder:
     return folder
 
 
+def session_folder(spark: SparkSession, label: str) -> Folder:
+    """An empty shared folder that is removed when the application ends."""
+    folder = new_folder(shared_folder(spark), label)
+    file_system, path = folder.resolve()
+    file_system.deleteOnExit(path)
+    return folder
+
+
 @contextmanager
 def temporary_folder(parent: Folder, label: str) -> Iterator[Folder]:
     """An empty folder that is removed when the block ends. A failure leaves it for recovery."""
@@ -50,12 +61,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives lost executors, and gives later steps column pruning
     and true sizes to plan their joins with.
     """
-    spark = rows.sparkSession
-    folder = new_folder(shared_folder(spark), "step")
-    file_system, path = folder.resolve()
-    file_system.deleteOnExit(path)
-    rows.write.mode("append").parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    return _written(rows, session_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[Step]:
+    """A ``materialize`` whose tables are removed as soon as the block ends."""
+    with temporary_folder(shared_folder(spark), "steps") as folder:
+        yield lambda rows: _written(rows, new_folder(folder, "step"))
 
 
 @contextmanager
@@ -66,3 +79,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees the shuffle files of each action as soon as it ends.
+
+    By default they wait for a garbage collection, so the disk holds those of all steps at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
