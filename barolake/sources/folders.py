@@ -29,7 +29,7 @@ class Folder:
 
     def is_same_as(self, other: Folder) -> bool:
         """Whether both name the same place, however they are spelled."""
-        return self._qualified() == other._qualified()
+        return self.qualified() == other.qualified()
 
     def names(self) -> list[str]:
         """The entries directly inside, without those that Spark treats as hidden."""
@@ -72,6 +72,7 @@ class Folder:
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return path.getFileSystem(settings), path
 
-    def _qualified(self) -> str:
+    def qualified(self) -> str:
+        """The location with its scheme and its whole path."""
         file_system, path = self.resolve()
         return file_system.makeQualified(path).toString()
