@@ -10,17 +10,13 @@ rows score alike, and no other column is read. A corpus without any text gives a
 every text that has a word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
 from barolake.llm import arrays
 from barolake.llm.lexicon import COMMON_WORDS
@@ -36,10 +32,12 @@ from barolake.llm.words import (
     WordSet,
     in_chunks,
 )
-from barolake.sources.scratch import cached
 
 BAD, ABSTAIN, GOOD = range(3)
-N_FEATURES = 2**16
+N_FEATURES = 2**10
+# Features are shares of a text's words and this many more, so a few words are weak evidence.
+SMOOTHING_WORDS = 4
+RIDGE_PENALTY = 0.02
 
 # Each labeller's conditions for a bad and for a good vote, on the measures of ``_Profile``.
 LABELLERS = {
@@ -106,25 +104,27 @@ class QualityModel:
         return F.arrow_udf(scores, "double")(text)
 
     def _scores(self, profile: "_Profile") -> np.ndarray:
-        margin = np.full(len(profile.n_words), self.intercept)
-        margin += profile.mean(sum(self.weights[feature] for feature in profile.features()))
-        return np.where(profile.n_words > 0, 1 / (1 + np.exp(-margin)), 0.0)
+        evidence = profile.total(sum(self.weights[feature] for feature in profile.features()))
+        margin = self.intercept + evidence / (profile.n_words + SMOOTHING_WORDS)
+        return np.where(profile.n_words > 0, _sigmoid(margin), 0.0)
 
 
-def fit_quality_model(docs: DataFrame, max_training_texts: int = 20_000) -> QualityModel:
-    """Fit the labellers on all documents, and the scorer on at most so many distinct texts."""
-    votes = F.arrow_udf(_vote_patterns, "binary")("text").alias("votes")
+def fit_quality_model(docs: DataFrame, max_training_texts: int = 10_000) -> QualityModel:
+    """Fit the labellers on all documents, and the scorer on at most so many distinct texts.
+
+    The calling process receives a count for each pattern of votes, and 2 KB per training text.
+    """
+    votes = _rows_of(_Profile.votes).alias("votes")
     patterns = docs.groupBy(votes).count().toArrow().sort_by("votes")
-    ballots = arrays.unpacked(patterns["votes"], np.uint8)[0].reshape(-1, len(LABELLERS))
+    ballots = _matrix(patterns["votes"], np.uint8, len(LABELLERS))
     labellers = fit_label_model(ballots, patterns["count"].to_numpy())
 
-    with cached(_examples(_sample(docs, max_training_texts), labellers)) as examples:
-        if examples.count() == 0:
-            return QualityModel(labellers, np.zeros(N_FEATURES), 0.0)
-        scorer = LogisticRegression(
-            weightCol="weight", regParam=1e-5, standardization=False, maxIter=40
-        ).fit(examples)
-    return QualityModel(labellers, scorer.coefficients.toArray(), scorer.intercept)
+    sample = _sample(docs, max_training_texts)
+    examples = sample.select("lot", votes, _rows_of(_Profile.vectors).alias("vector")).toArrow()
+    examples = examples.sort_by("lot")
+    good = labellers.posterior(_matrix(examples["votes"], np.uint8, len(LABELLERS)))
+    *weights, intercept = _fit_logistic(_matrix(examples["vector"], np.float16, N_FEATURES), good)
+    return QualityModel(labellers, np.array(weights), intercept)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, cutoff: float = 0.5) -> DataFrame:
@@ -173,15 +173,17 @@ class _Profile:
         self.repeated = np.zeros(len(own), bool)
         self.repeated[ordered[~arrays.changes(ordered >> bits)] & 2**bits - 1] = True
 
-    def mean(self, values: np.ndarray) -> np.ndarray:
-        """Each text's mean of one value per word."""
-        return np.bincount(self.words.text, values, len(self.n_words)) / np.maximum(self.n_words, 1)
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """Each text's sum of one value per word."""
+        totals, worded = np.zeros(len(self.n_words)), self.n_words > 0
+        totals[worded] = np.add.reduceat(values, arrays.bounds_of(self.n_words[worded])[:-1])
+        return totals
 
     def votes(self) -> np.ndarray:
         """A row of votes for each text."""
         clause_end = (self.last == PUNCTUATION) & (self.last_but_one == LOWER)
         per_word = {
-            "non_words": (self.first < LOWER) & (self.last < LOWER) & (self.last_but_one < LOWER),
+            "non_words": (self.first < DIGIT) & (self.last < DIGIT) & (self.last_but_one < DIGIT),
             "capitals": (self.first == UPPER) & (self.last != LOWER) & (self.last_but_one != LOWER),
             "stacked_marks": (self.last < DIGIT) & (self.last_but_one < DIGIT) & (self.lengths > 2),
             "stutter": self.stutter,
@@ -191,9 +193,10 @@ class _Profile:
             "clause_ends": clause_end,
             "plain_words": (self.last == LOWER) | clause_end,
         }
-        measures = {name: self.mean(values) for name, values in per_word.items()}
+        totals = {name: self.total(values) for name, values in per_word.items()}
+        totals["symbols_per_word"] = self.characters.count(SYMBOL)
+        measures = {name: total / np.maximum(self.n_words, 1) for name, total in totals.items()}
         measures["words"] = self.n_words
-        measures["symbols_per_word"] = self.characters.count(SYMBOL) / np.maximum(self.n_words, 1)
         conditions = (labeller(measures) for labeller in LABELLERS.values())
         votes = [np.select([bad, good], [BAD, GOOD], ABSTAIN) for bad, good in conditions]
         return np.column_stack(votes).astype(np.uint8)
@@ -206,50 +209,50 @@ class _Profile:
         hashed = [table[trait] for table, trait in zip(buckets, traits, strict=True)]
         return [(self.words.hashes & N_FEATURES - 1).view(np.int64), *hashed]
 
+    def vectors(self) -> np.ndarray:
+        """A row of ``N_FEATURES`` shares for each text."""
+        cells = np.concatenate([self.words.text * N_FEATURES + f for f in self.features()])
+        counts = np.bincount(cells, minlength=len(self.n_words) * N_FEATURES)
+        shares = counts.reshape(-1, N_FEATURES) / (self.n_words[:, None] + SMOOTHING_WORDS)
+        return shares.astype(np.float16)
+
+
+def _rows_of(method: Callable[[_Profile], np.ndarray]) -> Column:
+    """Each text's row of a profile's matrix, as bytes."""
+
+    def pack(texts: pa.Array) -> pa.Array:
+        matrix = np.concatenate([method(_Profile(chunk)) for _, chunk in in_chunks(texts)])
+        return arrays.packed(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+    return F.arrow_udf(pack, "binary")("text")
+
 
-def _vote_patterns(texts: pa.Array) -> pa.Array:
-    votes = np.concatenate([_Profile(chunk).votes() for _, chunk in in_chunks(texts)])
-    return arrays.packed(votes.ravel(), np.arange(len(votes) + 1) * votes.shape[1])
+def _matrix(rows: pa.ChunkedArray, dtype: type, width: int) -> np.ndarray:
+    return arrays.unpacked(rows, dtype)[0].reshape(-1, width)
 
 
 def _sample(docs: DataFrame, size: int) -> DataFrame:
-    """The ``size`` distinct texts with the lowest hashes."""
-    texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("lot"), "text")
+    """The ``size`` distinct texts with the lowest hashes, which are their ``lot``."""
+    texts = docs.where(F.col("text") != "").select(F.xxhash64("text").alias("lot"), "text")
     last = texts.select("lot").distinct().orderBy("lot").limit(size).agg(F.max("lot")).first()[0]
-    drawn = texts.where(F.col("lot") <= F.lit(last)).dropDuplicates(["lot"])
-    return drawn.repartition(max(size // 2500, 1)).select("text")
-
-
-def _examples(texts: DataFrame, labellers: LabelModel) -> DataFrame:
-    """Each text twice, as good and as bad, weighted by the posterior of that label."""
-    vector = to_arrow_type(VectorUDT())
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, chunk in in_chunks(batch["text"]):
-                profile = _Profile(chunk)
-                rows = np.flatnonzero(profile.n_words)
-                good = labellers.posterior(profile.votes()).clip(1e-6, 1 - 1e-6)[rows]
-                features = _sparse_vectors(profile, vector).take(rows)
-                for value, weight in ((0.0, 1 - good), (1.0, good)):
-                    labels = np.full(len(rows), value)
-                    yield pa.record_batch({"features": features, "label": labels, "weight": weight})
-
-    schema = T.StructType().add("features", VectorUDT()).add("label", "double")
-    return texts.mapInArrow(label, schema.add("weight", "double"))
-
-
-def _sparse_vectors(profile: _Profile, vector: pa.StructType) -> pa.Array:
-    """Feature counts per word, in the storage layout of MLlib's vectors."""
-    n_texts = len(profile.n_words)
-    cells = np.concatenate([profile.words.text * N_FEATURES + f for f in profile.features()])
-    cells, counts = np.unique(cells, return_counts=True)
-    text, feature = np.divmod(cells, N_FEATURES)
-    bounds = np.searchsorted(text, np.arange(n_texts + 1)).astype(np.int32)
-    fields = [
-        pa.array(np.zeros(n_texts, np.int8)),
-        pa.array(np.full(n_texts, N_FEATURES, np.int32)),
-        pa.ListArray.from_arrays(bounds, feature.astype(np.int32)),
-        pa.ListArray.from_arrays(bounds, counts / profile.n_words[text]),
-    ]
-    return pa.StructArray.from_arrays(fields, vector.names).cast(vector)
+    return texts.where(F.col("lot") <= F.lit(last)).dropDuplicates(["lot"])
+
+
+def _fit_logistic(vectors: np.ndarray, good: np.ndarray, max_steps: int = 30) -> np.ndarray:
+    """Weights and intercept with the least cross-entropy to soft labels, by Newton's method."""
+    inputs = np.ones((len(vectors), N_FEATURES + 1), np.float32)
+    inputs[:, :-1] = vectors
+    weights, penalty = np.zeros(N_FEATURES + 1), RIDGE_PENALTY * np.eye(N_FEATURES + 1)
+    for _ in range(max_steps):
+        predicted = _sigmoid(inputs @ weights.astype(np.float32))
+        gradient = (predicted - good).astype(np.float32) @ inputs + penalty @ weights
+        scaled = inputs * np.sqrt(predicted * (1 - predicted))[:, None]
+        step = np.linalg.solve(scaled.T @ scaled + penalty, gradient)
+        weights -= step
+        if np.abs(step).max() < 0.01:
+            break
+    return weights
+
+
+def _sigmoid(margin: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margin / 2)) / 2
