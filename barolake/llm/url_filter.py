@@ -70,7 +70,7 @@ def _candidates(listed: DataFrame) -> Column:
     shapes = F.from_json(F.lit(shapes), "array<struct<verdict: string, labels: int, length: int>>")
 
     def candidate(shape: Column) -> Column:
-        domain = F.call_function("substring_index", F.col("host"), F.lit("."), shape["labels"])
+        domain = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
         rule = F.concat(domain, F.left("path", shape["length"]))
         precedence = {"length": F.length(rule), "host": F.length(domain), "verdict": shape["verdict"]}
         key = F.concat(shape["verdict"], F.lit(" "), rule)
