@@ -82,8 +82,8 @@ class SpotSigs:
             names = nodes.groupBy("component").agg(F.min("first")["doc_id"].alias("class_id"))
             named = join_skewed(nodes, names, ["component"]).select("digest", "class_id")
             rows = join_skewed(sets.select("key", "size", "digest"), named, ["digest"], "left")
-            rows = rows.select("key.doc_id", F.col("size").alias("n_signatures"), "class_id")
-            return materialize(rows)
+            rows = rows.select("key.doc_id", "size", F.coalesce("class_id", "key.doc_id"))
+            return materialize(rows.toDF("doc_id", "n_signatures", "class_id"))
 
     def _anchored_chains(self, words: Column) -> Column:
         """From anchors and content words alone, so the n-th anchor has n fewer of those before it."""
