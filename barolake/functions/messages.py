@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barolake.functions.columns import ColumnOrName, column
-from barolake.schemas import BOOLEAN, STRING, schema
+from barolake.functions.measures import is_finite
+from barolake.schemas import BOOLEAN, DOUBLE, STRING, schema
 
 _TEXT_BY_KEY = T.MapType(STRING, STRING)
 
@@ -23,15 +24,17 @@ def parse_json(text: ColumnOrName, shape: T.DataType = _TEXT_BY_KEY) -> Column:
 
     With a struct as ``shape``, unknown keys are ignored and a mistyped field nulls only itself.
     Spark's parser stops at the first closing brace and gives a struct of nulls for broken text,
-    so the text is parsed as the first field of a wrapper whose last field proves it was whole.
+    so the text is parsed inside a list, in a wrapper whose last field proves that it was whole.
     """
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"whole":true}'))
-    return F.from_json(wrapped, schema(body=shape, whole=BOOLEAN), {"allowSingleQuotes": "false"})
+    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"whole":true}'))
+    wrapper = schema(body=T.ArrayType(shape), whole=BOOLEAN)
+    return F.from_json(wrapped, wrapper, {"allowSingleQuotes": "false"})
 
 
 def json_object(parsed: str) -> Column:
     """The object in a column from ``parse_json``; null unless the text was exactly one object."""
-    return F.when(F.col(f"{parsed}.whole"), F.col(f"{parsed}.body"))
+    body = F.col(f"{parsed}.body")
+    return F.when(F.col(f"{parsed}.whole") & (F.array_size(body) == 1), F.get(body, 0))
 
 
 def mark_strings(text: ColumnOrName) -> Column:
@@ -43,6 +46,18 @@ def mark_strings(text: ColumnOrName) -> Column:
     return F.replace(text, F.lit('"'), F.lit('" '))
 
 
+def bare_number(text: ColumnOrName, key: str, value: Column, index: int | None = None) -> Column:
+    """The ``value`` read from a key of a JSON object, or from a list there, unless it was quoted.
+
+    Spark rejects all quoted numbers but "NaN" and "Infinity". So only a value that is not finite
+    is read again, from text in which no string can pass for a number.
+    """
+    shape = DOUBLE if index is None else T.ArrayType(DOUBLE)
+    again = F.from_json(mark_strings(text), schema(**{f" {key}": shape}))[f" {key}"]
+    again = again if index is None else F.get(again, index)
+    return F.when(value.isNull() | is_finite(value), value).otherwise(again)
+
+
 def json_type(mark: Column) -> Column:
     """The type of a value in text from ``mark_strings``, given the value's first character."""
     name = F.when(mark.isNull(), "null")
@@ -60,6 +75,9 @@ def epoch_nanos(text: ColumnOrName) -> Column:
     return F.timestamp_micros(F.call_function("div", nanos, F.lit(1000)))
 
 
-def temperature_pair(values: ColumnOrName) -> Column:
-    """Exactly [Celsius, Fahrenheit]: absent elements are null and further ones are dropped."""
-    return F.array(F.get(values, 0), F.get(values, 1))
+def temperature_pair(text: ColumnOrName, values: ColumnOrName) -> Column:
+    """Exactly [Celsius, Fahrenheit] of the ``values`` that were read from a reading's ``text``.
+
+    Absent elements are null and further ones are dropped.
+    """
+    return F.array(*[bare_number(text, "temperature", F.get(values, n), n) for n in (0, 1)])

@@ -2,24 +2,42 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barolake.functions.clock import instant
 from barolake.functions.columns import computed_once
-from barolake.functions.measures import celsius, fahrenheit, is_finite, is_missing
+from barolake.functions.measures import celsius, fahrenheit, is_missing
 from barolake.functions.messages import (
+    bare_number,
     epoch_nanos,
     json_object,
     parse_json,
     payload_text,
     temperature_pair,
 )
-from barolake.schemas import BRONZE, ENVELOPE, PLACE, PLACE_COLUMNS, READING, SILVER
+from barolake.schemas import BRONZE, DOUBLE, ENVELOPE, PLACE, PLACE_COLUMNS, READING, SILVER, schema
 
 RECORD_KEY = ("kafka_partition", "kafka_offset")
 
+# Each JSON level's fixed fields, and the column that holds its text.
+LEVELS = {
+    "envelope": (ENVELOPE, "payload"),
+    "reading": (READING, "envelope.reading"),
+    "location": (PLACE, "reading.location"),
+}
+
+
+class AddedField(NamedTuple):
+    """A key that newer boards send at one level of a message, and its type in Spark's notation."""
+
+    name: str
+    level: Literal["envelope", "reading", "location"]
+    data_type: str
+
 
 def to_bronze(records: DataFrame, topic: str, now: datetime | None = None) -> DataFrame:
     """Keep each record's value as text, stamped with the topic and the time it was stored."""
@@ -32,30 +50,36 @@ def to_bronze(records: DataFrame, topic: str, now: datetime | None = None) -> Da
     return records.withColumns(stamps).select(*BRONZE.names)
 
 
-def with_event_time(messages: DataFrame) -> DataFrame:
+def with_event_time(messages: DataFrame, added: Sequence[AddedField] = ()) -> DataFrame:
     """Add ``envelope`` and ``event_timestamp``, which take only the outermost parse."""
-    envelopes = _with_level(messages, "envelope", computed_once(parse_json("payload", ENVELOPE)))
+    envelopes = _with_level(messages, "envelope", computed_once(_parsed("envelope", added)))
     return envelopes.withColumn("event_timestamp", epoch_nanos("envelope.timestamp"))
 
 
-def with_levels(messages: DataFrame) -> DataFrame:
+def with_levels(messages: DataFrame, added: Sequence[AddedField] = ()) -> DataFrame:
     """Add the event time and the structs ``envelope``, ``reading`` and ``location``.
 
     A level that is not a JSON object is null, and so are those below it. Each level is parsed
     once, and the location not at all unless it is used.
     """
-    reading = computed_once(parse_json("envelope.reading", READING))
-    readings = _with_level(with_event_time(messages), "reading", reading)
-    return _with_level(readings, "location", parse_json("reading.location", PLACE))
+    reading = computed_once(_parsed("reading", added))
+    readings = _with_level(with_event_time(messages, added), "reading", reading)
+    return _with_level(readings, "location", _parsed("location", added))
 
 
-def decode(messages: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
-    """One silver row for each ``payload``, and the input columns or levels named in ``keep``.
+def decode(
+    messages: DataFrame,
+    keep: Sequence[str] = (),
+    strict: bool = False,
+    added: Sequence[AddedField] = (),
+) -> DataFrame:
+    """One silver row for each ``payload``, with ``added`` fields and columns or levels to ``keep``.
 
     Unreadable fields are null, so no message stops a job. With ``strict``, a time that is not an
     integer or a temperature list shorter than two fails it instead.
     """
-    return _with_silver_columns(messages, strict).select(*SILVER.names, *keep)
+    extra = [_field(field.level, field.name, field.data_type).alias(field.name) for field in added]
+    return _with_silver_columns(messages, strict, added).select(*SILVER.names, *extra, *keep)
 
 
 def validate(messages: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
@@ -80,26 +104,33 @@ def _with_level(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     return rows.withColumn(name, parsed).withColumn(name, json_object(name))
 
 
-def _with_silver_columns(messages: DataFrame, strict: bool) -> DataFrame:
-    levels = with_levels(messages)
+def _parsed(level: str, added: Sequence[AddedField]) -> Column:
+    fixed, text = LEVELS[level]
+    own = {f.name: T.DataType.fromDDL(f.data_type) for f in added if f.level == level}
+    return parse_json(text, schema(fixed, **own))
+
+
+def _with_silver_columns(
+    messages: DataFrame, strict: bool, added: Sequence[AddedField] = ()
+) -> DataFrame:
+    levels = with_levels(messages, added)
     if strict:
         levels = levels.where(_fail_if_malformed())
     return levels.withColumns(
         {
             "chip_id": F.col("reading.chip_id"),
-            "altitude": _number("altitude"),
-            "pressure": _number("pressure"),
-            "temperature": temperature_pair("reading.temperature"),
+            "altitude": _field("reading", "altitude", "double"),
+            "pressure": _field("reading", "pressure", "double"),
+            "temperature": temperature_pair("envelope.reading", "reading.temperature"),
             **{name: F.col(f"location.{name}") for name in PLACE_COLUMNS},
         }
     )
 
 
-def _number(field: str) -> Column:
-    """A numeric field. Spark rejects all quoted numbers but "NaN" and "Infinity"; those go here."""
-    value = F.col(f"reading.{field}")
-    quoted = F.col("payload").rlike(rf'"{field}\\?"\s*:\s*\\?"')
-    return F.when(is_finite(value) | ~quoted, value)
+def _field(level: str, name: str, data_type: str) -> Column:
+    value = F.col(level)[name]
+    is_number = data_type == DOUBLE.simpleString()
+    return bare_number(LEVELS[level][1], name, value) if is_number else value
 
 
 def _fail_if_malformed() -> Column:

@@ -1,6 +1,7 @@
 """From broker records to typed readings. The broken messages are made up for these tests."""
 
 import json
+import re
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -51,6 +52,21 @@ DECODED = {
     "quoted pressure": (message(pressure="1013.0"), USUAL | {"pressure": None}),
     "quoted NaN": (message(pressure="NaN"), USUAL | {"pressure": None}),
     "bare NaN": (message(pressure=NAN), USUAL | {"pressure": NAN}),
+    "bare NaN beside a text of that name": (
+        message(pressure=NAN, units={"pressure": "hPa"}),
+        USUAL | {"pressure": NAN},
+    ),
+    "quoted infinities": (
+        message(temperature=["Infinity", "Infinity"]),
+        USUAL | {"temperature": [None, None]},
+    ),
+    "bare NaN temperature": (message(temperature=[NAN, 68]), USUAL | {"temperature": [NAN, 68.0]}),
+    "member after the envelope": (message() + ',"x":1', NOTHING),
+    "two envelopes": (f"{message()},{message()}", NOTHING),
+    "member after the reading": (
+        message(envelope={"reading": '{"chip_id": "a"},"x":1'}),
+        NOTHING | {"event_timestamp": at(0)},
+    ),
     "numeric id": (message(chip=2050), USUAL | {"chip_id": "2050"}),
     "padded id": (message(chip=" Ä "), USUAL | {"chip_id": " Ä "}),
     "objects for text": (
@@ -135,6 +151,13 @@ def test_validation_gives_the_first_reason_that_applies(spark):
     assert_same_rows(checked, list(reasons.items()))
 
 
+def test_quoted_infinities_and_trailing_members_are_rejected(spark):
+    cases = "quoted infinities", "member after the envelope", "member after the reading"
+    checked = validate(bronze_of(spark, *[DECODED[case][0] for case in cases]), ["kafka_offset"])
+    expected = list(enumerate(["bad_temperature", "bad_envelope", "bad_reading"]))
+    assert_same_rows(checked.select("kafka_offset", "reason"), expected)
+
+
 def test_bronze_keeps_each_value_as_text(spark):
     texts = {b" caf\xc3\xa9 ": " café ", b"": "", None: None, b"a\xffb": "a�b"}
     records = [record(i, value, arrival=i) for i, value in enumerate(texts)]
@@ -154,6 +177,8 @@ def test_bronze_is_stamped_with_the_processing_time(spark):
 
 def test_each_level_is_parsed_once_even_under_a_filter(spark):
     readings = decode(bronze_of(spark, message())).where("chip_id = 'a' AND pressure > 0")
-    assert physical_plan(readings).count("from_json") == 3
-    assert physical_plan(readings.select("temperature")).count("from_json") == 2
+    # A parse behind ELSE is only reached by a value that is not finite.
+    unconditional = re.compile("(?<!ELSE )from_json")
+    assert len(unconditional.findall(physical_plan(readings))) == 3
+    assert len(unconditional.findall(physical_plan(readings.select("temperature")))) == 2
     assert "Exchange" not in physical_plan(readings)
