@@ -10,16 +10,18 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from barolake.functions.rules import DEFAULT_LIMITS, Limits
+from barolake.maintenance.fields import add_fields
+from barolake.operators.decode import AddedField
 from barolake.plans.catalog import JOBS, settings_of
 from barolake.session import DELTA_SETTINGS, get_session, s3_settings
-from barolake.sources.tables import DELTA, PARQUET, Lake, by_date
+from barolake.sources.tables import BY_DATE_SETTING, DELTA, FORMAT_SETTING, ORC, PARQUET, Lake
 from barolake.sources.topics import FolderTopic, KafkaTopic, Topic
 from barolake.streaming.alerts import start_alert_messages
 from barolake.streaming.app import TelemetryApp
 from barolake.streaming.followers import FOLLOWERS, follow
 from barolake.streaming.sinks import AVAILABLE_NOW, DEFAULT_TRIGGER, Trigger, every
 
-_JOB_SETTINGS = ("base", "as_of", "test_from", "strict")
+_JOB_SETTINGS = ("base", "as_of", "test_from", "strict", "delivery", "country")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -40,6 +42,13 @@ def _parser() -> argparse.ArgumentParser:
     _add_limit_arguments(app)
     app.add_argument("--checkpoint-location", help="for the detector; BASE/_checkpoint by default")
     app.add_argument("--lookback", action="store_true", help="catch jumps between batches")
+    app.add_argument(
+        "--add-field", nargs=3, action="append", default=[], metavar=("NAME", "LEVEL", "TYPE")
+    )
+    first = app.add_mutually_exclusive_group()
+    first.add_argument("--rebuild", action="store_true", help="first derive all anew from bronze")
+    first.add_argument("--recover", action="store_true", help="first make up for lost checkpoints")
+    first.add_argument("--erase", metavar="TABLE", help="recover without the chip_ids in a table")
     app.set_defaults(action=_run_app)
 
     followers = commands.add_parser("follow", help="run further streams on those tables")
@@ -61,6 +70,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--as-of", type=datetime.fromisoformat, help="the job's present, with a zone")
     job.add_argument("--test-from", type=datetime.fromisoformat, help="where training data ends")
     job.add_argument("--strict", action="store_true", help="fail on a malformed message")
+    job.add_argument("--delivery", help="the id under which a delivery is counted once")
+    job.add_argument("--country", help="whose chips are erased")
     _add_session_arguments(job)
     job.set_defaults(action=_run_job)
 
@@ -69,14 +80,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_session_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--format", choices=(PARQUET, ORC, DELTA), default=PARQUET, help="of lakes")
+    parser.add_argument("--by-date", action="store_true", help="silver is partitioned by date")
     _add_pairs(parser, "--conf", "a Spark setting")
     parser.add_argument("--s3-endpoint", help="the S3-compatible store behind s3a:// locations")
 
 
 def _add_stream_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--base", required=True, help="where the tables are")
-    parser.add_argument("--format", choices=(PARQUET, DELTA), default=PARQUET)
-    parser.add_argument("--by-date", action="store_true", help="silver is partitioned by date")
     _add_pairs(parser, "--table-option", "an option for reading bronze and silver as streams")
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--once", action="store_true", help="process what has arrived, then end")
@@ -109,16 +120,17 @@ def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None
     )
 
 
-def _session(arguments: argparse.Namespace, table_format: str = PARQUET) -> SparkSession:
-    settings = dict(DELTA_SETTINGS) if table_format == DELTA else {}
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    settings = {FORMAT_SETTING: arguments.format, BY_DATE_SETTING: str(arguments.by_date).lower()}
+    if arguments.format == DELTA:
+        settings |= DELTA_SETTINGS
     if arguments.s3_endpoint:
         settings |= s3_settings(arguments.s3_endpoint)
     return get_session(settings=settings | dict(arguments.conf))
 
 
 def _lake(arguments: argparse.Namespace) -> Lake:
-    layout = by_date() if arguments.by_date else None
-    return Lake(_session(arguments, arguments.format), arguments.base, arguments.format, layout)
+    return Lake.at(_session(arguments), arguments.base)
 
 
 def _topic(arguments: argparse.Namespace) -> Topic:
@@ -148,6 +160,11 @@ def _run_app(arguments: argparse.Namespace) -> None:
         _limits(arguments),
         dict(arguments.table_option),
     )
+    add_fields(app.lake, [AddedField(*field) for field in arguments.add_field])
+    if arguments.rebuild:
+        app.rebuild()
+    elif arguments.recover or arguments.erase:
+        app.recover(app.lake.spark.read.parquet(arguments.erase) if arguments.erase else None)
     if arguments.once:
         app.catch_up()
     else:
@@ -155,8 +172,7 @@ def _run_app(arguments: argparse.Namespace) -> None:
 
 
 def _run_followers(arguments: argparse.Namespace) -> None:
-    trigger = _trigger(arguments) or DEFAULT_TRIGGER
-    follow(_lake(arguments), arguments.names, trigger, dict(arguments.table_option))
+    follow(_lake(arguments), arguments.names, _trigger(arguments), dict(arguments.table_option))
 
 
 def _run_alerts(arguments: argparse.Namespace) -> None:

@@ -20,18 +20,30 @@ def catch_up(bronze: Table, records: DataFrame, topic: str, now: datetime | None
     ``bronze``, which is laid out ``by_offset``, that gain or lose a row are rewritten.
     """
     bronze.finish_rewrite()
-    key = list(RECORD_KEY)
-    stored = bronze.read()
-    replayed = materialize(stored.groupBy(*key).count().where(F.col("count") > 1))
-    originals = (
-        join_skewed(bronze.read_touched(replayed), replayed, key, "left_semi")
-        .groupBy(*key)
-        .agg(F.min_by(F.struct(*stored.columns), "ingress_timestamp").alias("row"))
-        .select("row.*")
+    replayed = _replayed(bronze.read())
+    originals = _earliest_copies(bronze.read_touched(replayed), replayed)
+    missing = _missing(bronze.read_touched(records), to_bronze(records, topic, now))
+    bronze.upsert(materialize(originals.unionByName(missing)), RECORD_KEY, regroup=False)
+
+
+def merged_with_topic(
+    stored: DataFrame, records: DataFrame, topic: str, settled: DataFrame
+) -> DataFrame:
+    """The rows that ``catch_up`` would leave, without changing a table.
+
+    The topic up to the ``settled`` offset of each partition was merged before and is ignored, so
+    that records which have been erased since do not come back.
+    """
+    replayed = _replayed(stored)
+    settled = settled.withColumnRenamed("kafka_offset", "settled")
+    unsettled = join_skewed(records, settled, ["kafka_partition"], "left").where(
+        F.isnull("settled") | (F.col("kafka_offset") > F.col("settled"))
+    )
+    return (
+        join_skewed(stored, replayed, RECORD_KEY, "left_anti")
+        .unionByName(_earliest_copies(stored, replayed))
+        .unionByName(materialize(_missing(stored, to_bronze(unsettled, topic))))
     )
-    known = bronze.read_touched(records).select(*key).distinct()
-    missing = to_bronze(records, topic, now).join(known, key, "left_anti")
-    bronze.upsert(materialize(originals.unionByName(missing)), key, regroup=False)
 
 
 def rebuild(bronze: DataFrame, lake: Lake, rules: Rules | None = None) -> None:
@@ -40,3 +52,20 @@ def rebuild(bronze: DataFrame, lake: Lake, rules: Rules | None = None) -> None:
     readings = lake.silver.read()
     lake.gold.replace(window_averages(readings))
     lake.anomalies.replace(only_anomalies(detect_anomalies(readings, rules)))
+
+
+def _replayed(stored: DataFrame) -> DataFrame:
+    return materialize(stored.groupBy(*RECORD_KEY).count().where(F.col("count") > 1).drop("count"))
+
+
+def _earliest_copies(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    return (
+        join_skewed(stored, keys, RECORD_KEY, "left_semi")
+        .groupBy(*RECORD_KEY)
+        .agg(F.min_by(F.struct(*stored.columns), "ingress_timestamp").alias("row"))
+        .select("row.*")
+    )
+
+
+def _missing(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return arrived.join(stored.select(*RECORD_KEY).distinct(), list(RECORD_KEY), "left_anti")

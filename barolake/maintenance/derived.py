@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barolake.functions.clock import FIVE_MINUTES, event_hour
+from barolake.functions.clock import FIVE_MINUTES, event_hour, shifted
 from barolake.functions.measures import averaged_measures
 from barolake.maintenance.stored_means import StoredMeans
 from barolake.operators.detector import Rules, detect_anomalies, only_anomalies
 from barolake.operators.history import IS_NEW, with_history
 from barolake.operators.joins import join_null_safe, join_skewed
-from barolake.operators.readings import READING_KEY
+from barolake.operators.readings import CHIP, READING_KEY
 from barolake.operators.totals import window_totals
 from barolake.schemas import MEANS
-from barolake.sources.scratch import materialize
+from barolake.sources.scratch import materialize, passing_steps
 from barolake.sources.tables import Lake, Table
 
 
@@ -21,9 +21,11 @@ def incremental_gold(lake: Lake) -> StoredMeans:
     return StoredMeans(lake, "sensor_readings_window_totals", MEANS.names)
 
 
-def add_to_gold(gold: StoredMeans, readings: DataFrame, delivery: int) -> None:
-    """Fold a numbered delivery into the windows that it touches, once."""
+def add_to_gold(gold: StoredMeans, readings: DataFrame, delivery: str) -> None:
+    """Fold a delivery into the windows that it touches, once per id, and publish gold."""
     gold.add(window_totals(readings, FIVE_MINUTES, averaged_measures()), delivery)
+    means = gold.read().withColumn("window_end", shifted("window_start", FIVE_MINUTES))
+    gold.lake.gold.swap(means.repartition(1))
 
 
 def repair_anomalies(
@@ -36,16 +38,19 @@ def repair_anomalies(
     rows differ are written. Those are returned, with ``anomalies_before`` and ``anomalies_after``.
     """
     anomalies.finish_rewrite()
-    readings = with_history(materialize(delivery), earlier)
-    hours = materialize(_hours_to_judge(readings))
-    judged = detect_anomalies(materialize(_within(readings.drop(IS_NEW), hours)), rules)
-    columns = anomalies.schema.names
-    fresh = materialize(only_anomalies(judged).where("may_change").select(*columns))
-    stored = _within(anomalies.read(), hours.where("may_change")).select(*columns)
-
-    changes = materialize(_differences(stored, fresh))
-    corrected = join_null_safe(fresh, changes, READING_KEY, "left_semi")
-    anomalies.substitute(changes, corrected, READING_KEY)
+    with passing_steps(delivery.sparkSession) as step:
+        delivery = step(delivery)
+        chips = step(delivery.select(*CHIP).distinct())
+        readings = with_history(delivery, join_skewed(earlier, chips, CHIP, "left_semi"))
+        hours = step(_hours_to_judge(readings))
+        judged = detect_anomalies(step(_within(readings.drop(IS_NEW), hours)), rules)
+        columns, open_hours = anomalies.schema.names, hours.where("may_change")
+        fresh = step(only_anomalies(judged).where("may_change").select(*columns))
+        stored = anomalies.read_touched(open_hours.select("hour_start").toDF("event_timestamp"))
+
+        changes = materialize(_differences(_within(stored, open_hours).select(*columns), fresh))
+        corrected = join_null_safe(fresh, changes, READING_KEY, "left_semi")
+        anomalies.substitute(changes, corrected, READING_KEY)
     return changes
 
 

@@ -1,6 +1,6 @@
 """Jobs that load, correct, compact and age the table of readings."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,6 +112,7 @@ def age_out(silver: Table, cutoff: datetime) -> None:
     Runs are numbered, and a number is used up as soon as its readings are sure to go. After a stop
     before that point, the next run writes over the same summaries. After one past it, the next run
     completes the removal first. So nothing is lost or counted twice, even if the cutoff has moved.
+    If ``silver`` is laid out ``by_date``, later dates are neither read nor written.
     """
     summaries = summary_table(silver.lake)
     used = summaries.checkpoint
@@ -121,10 +122,13 @@ def age_out(silver: Table, cutoff: datetime) -> None:
 
     silver.finish_rewrite(use_up_number)
     is_expired = F.col("event_timestamp") < instant(cutoff)
-    readings = silver.read()
+    last_date = cutoff.astimezone(UTC).date().isoformat()
+    dates = [date for date in silver.partitions() if date <= last_date] if silver.layout else None
+    readings = silver.read() if dates is None else silver.read_partitions(dates)
     if not readings.where(is_expired).isEmpty():
         summaries.append_batch(_hourly_totals(readings.where(is_expired)), len(used.names()))
-        silver.rewrite(readings.where(~is_expired | F.isnull("event_timestamp")), use_up_number)
+        retained = readings.where(~is_expired | F.isnull("event_timestamp"))
+        silver.rewrite(retained, dates, regroup=False, once_staged=use_up_number)
 
 
 def hourly_history(silver: Table) -> DataFrame:

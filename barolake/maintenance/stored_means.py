@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barolake.functions.clock import DAY
-from barolake.operators.joins import join_skewed
-from barolake.operators.totals import added_up, means_of, totals_schema
-from barolake.schemas import LONG, TIMESTAMP, schema
-from barolake.sources.scratch import cached
+from barolake.operators.joins import join_null_safe
+from barolake.operators.totals import means_of, totals_schema
+from barolake.schemas import STRING, TIMESTAMP, schema
+from barolake.sources.scratch import passing_steps
 from barolake.sources.tables import Lake, Table, by_period
 
 
 @dataclass(frozen=True)
 class StoredMeans:
-    """Sums and counts per key and window, stamped with the first and last delivery added to them.
+    """Sums and counts per key and window, with the ids of the ``deliveries`` that they contain.
 
-    Deliveries are numbered upwards, as a stream's batches are. Each rewrites the ``period`` around
-    its windows, so a large fleet wants a short one. It cannot change once there is a table.
+    Each delivery rewrites the ``period`` around its windows, so a large fleet wants a short one. It
+    cannot change once there is a table. A stream only ever repeats its latest batch, so a table
+    that is ``streamed`` remembers just the last delivery of each window.
     """
 
     lake: Lake
@@ -29,38 +30,40 @@ class StoredMeans:
     means: Sequence[str]
     keys: T.StructType = field(default_factory=T.StructType)
     period: timedelta = DAY
+    streamed: bool = False
 
     @property
     def table(self) -> Table:
         """The stored totals."""
         window = schema(self.keys, window_start=TIMESTAMP)
-        columns = schema(window, totals_schema(self.means), first_delivery=LONG, last_delivery=LONG)
+        columns = schema(window, totals_schema(self.means), deliveries=T.ArrayType(STRING))
         return self.lake.table(self.name, columns, by_period("window_start", self.period))
 
     def read(self) -> DataFrame:
         """The current means."""
-        window, stamps = (*self.keys.names, "window_start"), ("first_delivery", "last_delivery")
-        return self.table.read().select(*window, "readings", *means_of(self.means), *stamps)
+        window = *self.keys.names, "window_start"
+        return self.table.read().select(*window, "readings", *means_of(self.means), "deliveries")
 
-    def add(self, totals: DataFrame, delivery: int) -> None:
-        """Add a delivery's totals to the periods that it touches.
+    def add(self, totals: DataFrame, delivery: str) -> None:
+        """Add a delivery's totals, one row per key and window, to the windows that lack them.
 
-        A period is replaced as a whole. One that already shows this delivery, or a later one, does
-        not take it again, so a repeat counts once even if the first attempt got only partway.
+        Deliveries may come in any order, and a repeat counts once even if the first attempt got
+        only partway. Only the windows of the delivery are summed again.
         """
-        table, number = self.table, F.lit(delivery).cast("long")
-        period = table.layout.value().alias("period")
-        with cached(totals):
-            stored = table.read_touched(totals)
-            done = stored.where(F.col("last_delivery") >= delivery).select(period).distinct()
-            pending = join_skewed(totals.select("*", period), done, ["period"], "left_anti")
-            stamped = pending.withColumns({"first_delivery": number, "last_delivery": number})
-            table.rewrite_partitions(
-                stored.unionByName(stamped.drop("period"))
-                .groupBy(*self.keys.names, "window_start")
-                .agg(
-                    *added_up(self.means),
-                    F.min("first_delivery").alias("first_delivery"),
-                    F.max("last_delivery").alias("last_delivery"),
-                )
+        table, window = self.table, [*self.keys.names, "window_start"]
+        before, own = F.col("before"), F.array(F.lit(delivery))
+        merged = {
+            name: F.coalesce(F.col(name) + before[name], name, before[name])
+            for name in totals_schema(self.means).names
+        }
+        remembered = F.array() if self.streamed else F.coalesce(before["deliveries"], F.array())
+        with passing_steps(self.lake.spark) as step:
+            totals = step(totals)
+            stored = join_null_safe(table.read_touched(totals), totals, window, "left_semi")
+            stored = stored.select(*window, F.struct("*").alias("before"))
+            updated = (
+                join_null_safe(totals, stored, window, "left")
+                .where(before.isNull() | ~F.array_contains(before["deliveries"], delivery))
+                .withColumns(merged | {"deliveries": F.concat(remembered, own)})
             )
+            table.upsert(step(updated.drop("before")), window)

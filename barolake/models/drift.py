@@ -1,40 +1,39 @@
 """Has the data moved away from what the bands and the models were made for?"""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barolake.functions.clock import event_date
 from barolake.functions.columns import as_rows
 from barolake.operators.readings import plausible
+from barolake.operators.series import Series, running_sum, series_sum
+from barolake.sources.scratch import materialize
 
 
-def distribution_drift(readings: DataFrame, bin_width: float = 0.25) -> DataFrame:
-    """The Kolmogorov-Smirnov distance of each country's Celsius from that of the day before.
+def distribution_drift(readings: DataFrame) -> DataFrame:
+    """The exact Kolmogorov-Smirnov distance of each country's Celsius from that of the day before.
 
-    It is 0 for equal histograms and 1 if one lies wholly above the other. Plausible values span
-    150 degrees, so a day's histogram has a fixed size however many readings go into it.
+    It is 0 for equal distributions and 1 if one lies wholly above the other. Readings are counted
+    by distinct value, and a day with many values is summed in slices.
     """
     day, none = ("country", "event_date"), F.lit(0)
-    whole_day = Window.partitionBy(*day)
-
-    def share_so_far(name: str) -> Column:
-        return F.try_divide(F.sum(name).over(whole_day.orderBy("bin")), F.sum(name).over(whole_day))
-
     both_days = as_rows(
         {"event_date": "event_date", "own": "count", "previous": none},
         {"event_date": F.date_add("event_date", 1), "own": none, "previous": "count"},
     )
+    counts = materialize(plausible(readings).groupBy("country", event_date(), "temp_c").count())
+    values = counts.select("country", "temp_c", both_days)
+    steps = Series.of_points(values, day, ["temp_c"], own=F.sum("own"), previous=F.sum("previous"))
+    summed = steps.with_running(
+        own_so_far=running_sum("own"),
+        previous_so_far=running_sum("previous"),
+        readings=series_sum("own"),
+        previous_readings=series_sum("previous"),
+    )
+    share = F.try_divide("own_so_far", "readings")
+    gap = share - F.try_divide("previous_so_far", "previous_readings")
     return (
-        plausible(readings)
-        .groupBy("country", event_date(), F.floor(F.col("temp_c") / bin_width).alias("bin"))
-        .count()
-        .select("country", "bin", both_days)
-        .withColumn("gap", F.abs(share_so_far("own") - share_so_far("previous")))
-        .groupBy(*day)
-        .agg(
-            F.sum("own").alias("readings"),
-            F.sum("previous").alias("previous_readings"),
-            F.max("gap").alias("ks_distance"),
-        )
+        summed.rows.groupBy(*day, "readings", "previous_readings")
+        .agg(F.max(F.abs(gap)).alias("ks_distance"))
         .where(F.isnotnull("ks_distance"))
     )

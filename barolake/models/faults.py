@@ -126,7 +126,7 @@ def classifier_quality(predictions: DataFrame) -> DataFrame:
     hours, faults = predictions.agg(F.count("*"), F.count_if("is_fault")).first()
     area = None
     if 0 < faults < hours:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="fault_probability")
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="fault_probability", numBins=0)
         area = evaluator.evaluate(_with_label(predictions))
     columns = schema(test_hours=LONG, fault_hours=LONG, roc_auc=DOUBLE)
     spark = predictions.sparkSession

@@ -1,11 +1,9 @@
 """From flagged readings to things that people act on: episodes, repair lists and shared causes."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barolake.functions.clock import HOUR, event_date, event_hour, instant, shifted
+from barolake.functions.clock import HOUR, event_date, event_hour, floor_time, shifted
 from barolake.functions.columns import any_of
 from barolake.functions.measures import celsius, is_finite
 from barolake.functions.rules import (
@@ -112,23 +110,24 @@ def city_wide_events(
     )
 
 
-def carrier_outages(readings: DataFrame, as_of: datetime, min_silent: int = 3) -> DataFrame:
-    """Whole hours up to ``as_of`` in which chips of a carrier fell silent.
+def carrier_outages(readings: DataFrame, until: Column, min_silent: int = 3) -> DataFrame:
+    """Whole hours before ``until`` in which the broker heard nothing from chips of a carrier.
 
-    ``chips`` reported through that carrier in the hour before. If most of them are gone at once,
-    ``is_shared`` points to the network rather than the boards.
+    ``readings`` also has ``kafka_timestamp``. Silence is measured by that clock, so a board that
+    resets its own is not silent, and one that sends its backlog later still was. ``chips`` reported
+    through the carrier in the hour before. If most of them are gone at once, ``is_shared`` points
+    to the network rather than the boards.
     """
+    latest_org = F.max(F.when(F.col("org") != "", F.struct("kafka_timestamp", "org")))["org"]
     following = shifted("hour_start", HOUR)
     next_heard = F.lead("hour_start").over(Window.partitionBy("chip_id").orderBy("hour_start"))
     silent = F.col("silent_chips")
     return (
-        identified(readings)
-        .select("chip_id", event_hour(), "org")
-        .distinct()
-        .groupBy("chip_id", "hour_start")
-        .agg(F.max("org").alias("org"))
+        readings.where(F.isnotnull("chip_id"))
+        .groupBy("chip_id", floor_time("kafka_timestamp", HOUR).alias("hour_start"))
+        .agg(latest_org.alias("org"))
         .withColumn("falls_silent", ~next_heard.eqNullSafe(following))
-        .where((F.col("org") != "") & (following <= instant(as_of - HOUR)))
+        .where(F.isnotnull("org") & (shifted(following, HOUR) <= until))
         .groupBy("org", following.alias("hour_start"))
         .agg(F.count("*").alias("chips"), F.count_if("falls_silent").alias("silent_chips"))
         .where(silent > 0)

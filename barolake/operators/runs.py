@@ -13,6 +13,9 @@ from barolake.schemas import LONG, STRING, TIMESTAMP, schema
 
 STRETCH = schema(chip_id=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, readings=LONG)
 
+# A wrong clock starts a run far from the real one, so a chip may have several that can go on.
+OPEN_RUNS_PER_CHIP = 4
+
 
 def session_fragments(readings: DataFrame, gap: timedelta = HOUR) -> DataFrame:
     """One stretch per chip and period of length ``gap``, inside which no session can break."""
@@ -59,7 +62,7 @@ def out_of_band_runs(
 
     A time is bad if all its readings are out of band, and a run breaks at a good time or a pause
     over ``gap``. The result has a stretch for each run, with ``alerted_at`` if it is in these
-    readings that it first lasts ``length``. A chip's good times form one stretch without a start.
+    readings that it first lasts ``length``, and ``has_recovered`` if a good time ends it.
     """
     fresh = identified(readings).select(*CHIP, *BY_TIME, is_out_of_band(limits).alias("is_bad"))
     resumed = open_runs.withColumnRenamed("ended_at", "event_timestamp").withColumn(
@@ -82,8 +85,11 @@ def out_of_band_runs(
     return (
         times.with_previous(prev_timestamp="event_timestamp", was_bad="is_bad")
         .with_running(run=running_max(F.when(~goes_on, F.col("since"))))
-        .rows.groupBy("chip_id", F.when(F.col("is_bad"), F.col("run")).alias("started_at"))
+        .rows.where(F.col("is_bad") | goes_on)
+        .groupBy("chip_id", F.col("run").alias("started_at"))
         .agg(
+            F.bool_or(~F.col("is_bad")).alias("has_recovered"),
+            F.bool_or(F.isnull("carried")).alias("has_grown"),
             F.max("event_timestamp").alias("ended_at"),
             F.sum(weight).alias("readings"),
             F.when(~was_alerted, first_long).alias("alerted_at"),
@@ -100,7 +106,11 @@ def sustained_alerts(runs: DataFrame) -> DataFrame:
 
 
 def still_open(runs: DataFrame) -> DataFrame:
-    """Those of ``out_of_band_runs`` that reach their chip's latest time."""
-    latest = F.max(F.struct("ended_at", "started_at", "readings"))
-    ends = runs.groupBy("chip_id").agg(latest.alias("latest")).select("chip_id", "latest.*")
-    return ends.where(F.isnotnull("started_at")).select(*STRETCH.names)
+    """Those of ``out_of_band_runs`` that may go on: each chip's latest few without a good end.
+
+    A reading from a far later time closes nothing, as its clock may be wrong.
+    """
+    latest_first = Window.partitionBy("chip_id").orderBy(F.desc("has_grown"), F.desc("ended_at"))
+    rank = F.row_number().over(latest_first)
+    ranked = runs.where(~F.col("has_recovered")).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= OPEN_RUNS_PER_CHIP).select(*STRETCH.names)

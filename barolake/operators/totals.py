@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barolake.functions.clock import duration, floor_time
+from barolake.functions.clock import FIVE_MINUTES, duration, floor_time
 from barolake.schemas import DOUBLE, LONG, schema
 
 
@@ -57,6 +58,14 @@ def sliding_totals(
     )
 
 
+def rows_per_window(**tables: DataFrame) -> DataFrame:
+    """How many rows each named table has in each five-minute window; null times form one too."""
+    window = floor_time("event_timestamp", FIVE_MINUTES).alias("window_start")
+    labelled = [rows.select(window, F.lit(name).alias("table")) for name, rows in tables.items()]
+    counts = [F.count_if(F.col("table") == name).alias(name) for name in tables]
+    return reduce(DataFrame.union, labelled).groupBy("window_start").agg(*counts)
+
+
 def added_up(means: Sequence[str]) -> list[Column]:
     """Aggregates that combine several rows of totals into one."""
     return [F.sum(name).alias(name) for name in totals_schema(means).names]

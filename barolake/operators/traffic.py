@@ -9,15 +9,17 @@ from barolake.operators.readings import READING_KEY, identified
 from barolake.schemas import MEASURES
 
 
-def partition_balance(records: DataFrame) -> DataFrame:
+def partition_balance(records: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each partition's traffic per hour, and how much of it comes from its busiest key.
 
-    ``load`` is its records over the mean of the partitions that had any in that hour. A high load
-    from one key needs another key; one from many keys needs more partitions.
+    ``load`` is its records over an even share of the hour's among all ``partitions``, idle ones
+    included. By default those are the ones with a record at any time. A high load from one key
+    needs another key; one from many keys needs more partitions.
     """
+    partitions = partitions or records.select("kafka_partition").distinct().count() or 1
     hour = floor_time("kafka_timestamp", HOUR).alias("hour_start")
     keyed = F.when(F.isnotnull("kafka_key"), F.struct("records", "kafka_key"))
-    usual = F.avg("records").over(Window.partitionBy("hour_start"))
+    usual = F.sum("records").over(Window.partitionBy("hour_start")) / partitions
     return (
         records.groupBy(hour, "kafka_partition", "kafka_key")
         .agg(F.count("*").alias("records"), F.sum(F.length("kafka_value")).alias("bytes"))

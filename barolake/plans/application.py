@@ -1,22 +1,34 @@
 """The four core streams together, from a snapshot of the topic to four tables."""
 
+from dataclasses import replace
+from datetime import UTC, datetime
 from functools import reduce
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barolake.functions.clock import FIVE_MINUTES, HOUR, floor_time
+from barolake.functions.clock import FIVE_MINUTES, HOUR, floor_time, period_number
 from barolake.functions.rules import is_out_of_band
+from barolake.maintenance.audit import audit_anomalies
+from barolake.operators.decode import decode, to_bronze
+from barolake.operators.joins import join_skewed
+from barolake.operators.totals import rows_per_window
 from barolake.plans import sql
 from barolake.plans.defaults import TOPIC_NAME
-from barolake.schemas import MEANS
-from barolake.sources.replay import halfway, staged
-from barolake.sources.snapshot import TOPIC_MESSAGES
-from barolake.sources.tables import Lake
+from barolake.schemas import MEANS, TOPIC
+from barolake.sources.replay import cut_at, halfway, staged
+from barolake.sources.scratch import materialize, temporary_folder
+from barolake.sources.snapshot import BRONZE_MESSAGES, TOPIC_MESSAGES
+from barolake.sources.tables import ORC, Lake, by_date
 from barolake.sources.topics import FolderTopic
+from barolake.streaming.anomalies import ARRIVAL_PERIOD
 from barolake.streaming.app import TelemetryApp
-from barolake.streaming.sinks import every
-from barolake.streaming.supervision import wait_until_idle
+from barolake.streaming.layers import start_gold
+from barolake.streaming.sinks import AVAILABLE_NOW, append_stream, every
+from barolake.streaming.supervision import finish, wait_until_idle
+
+_EVENING = datetime(2025, 3, 31, 18, tzinfo=UTC)
 
 
 def telemetry_app(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -87,3 +99,132 @@ FROM (
     UNION ALL SELECT 'anomalies', event_timestamp FROM readings WHERE {sql.IS_OUT_OF_BAND})
 GROUP BY ALL
 """
+
+
+def resume_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover a lake that lost its checkpoints, stream on, and count its tables' rows per window.
+
+    This rehearses the recovery. The streams build a lake from the snapshot's bronze rows, with
+    checkpoints that do not last. The topic then holds the records up to bronze's highest offsets
+    while the lake is recovered, and all of them when the application is started again, twice.
+    """
+    lake, records = Lake.scratch(spark), TOPIC_MESSAGES.read(spark, data_dir)
+    ends = BRONZE_MESSAGES.read(spark, data_dir).groupBy("kafka_partition")
+    ends = ends.agg(F.max("kafka_offset").alias("stored_offset"))
+    instalment = F.when(F.col("kafka_offset") <= F.col("stored_offset"), 0).otherwise(1)
+    with staged(join_skewed(records, ends, ["kafka_partition"], "left"), instalment) as topic:
+        app = TelemetryApp(FolderTopic(TOPIC_NAME, topic.pattern), lake)
+        with temporary_folder(lake.folder, "_lost") as checkpoints:
+            doomed = replace(lake, checkpoint_base=checkpoints.uri)
+            history = BRONZE_MESSAGES.read_stream(spark, data_dir)
+            finish(append_stream(history, doomed.bronze, AVAILABLE_NOW))
+            replace(app, lake=doomed).derive()
+        topic.deliver(0)
+        app.recover()
+        topic.deliver(1)
+        app.catch_up()
+        app.catch_up()
+
+    counts = rows_per_window(
+        bronze_rows=decode(lake.bronze.read()),
+        readings=lake.silver.read(),
+        band_anomalies=lake.anomalies.read().where(is_out_of_band()),
+    )
+    return counts.join(lake.gold.read(), "window_start", "left").select(
+        "window_start", "bronze_rows", "readings", "avg_c", "avg_pressure", "band_anomalies"
+    )
+
+
+_EACH_RECORD_ONCE = f"""(
+    SELECT DISTINCT ON ({sql.RECORD}) {sql.RECORD}, payload
+    FROM (SELECT * FROM bronze_messages UNION ALL BY NAME SELECT * FROM {sql.TOPIC_TEXT})
+    ORDER BY ingress_timestamp NULLS LAST)"""
+
+RESUME_AFTER_BACKFILL_SQL = f"""
+SELECT {sql.WINDOW} AS window_start, count(*) AS bronze_rows, count(*) AS readings,
+    avg(temp_c) FILTER (event_timestamp IS NOT NULL) AS avg_c,
+    avg(pressure) FILTER (event_timestamp IS NOT NULL) AS avg_pressure,
+    {sql.count_if(sql.IS_OUT_OF_BAND)} AS band_anomalies
+FROM {sql.decoded(_EACH_RECORD_ONCE)}
+GROUP BY 1
+"""
+
+
+def lake_anomaly_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the anomalies that the application stored with those of its whole silver table.
+
+    A lake is audited where it lies. From a snapshot, the application first builds one in ORC, laid
+    out by date, with a batch for every four hours of the topic.
+    """
+    if (lake := Lake.at(spark, data_dir)).silver.folder.exists():
+        return audit_anomalies(lake)
+    lake = replace(Lake.scratch(spark), format=ORC, silver_layout=by_date())
+    batch = period_number("kafka_timestamp", ARRIVAL_PERIOD)
+    with staged(TOPIC_MESSAGES.read(spark, data_dir), batch) as deliveries:
+        for _ in deliveries:
+            TelemetryApp(FolderTopic(TOPIC_NAME, deliveries.pattern), lake).catch_up()
+    return audit_anomalies(lake)
+
+
+_BY_ARRIVAL = "chip_id, time_bucket(INTERVAL 4 HOURS, kafka_timestamp)"
+
+LAKE_ANOMALY_AUDIT_SQL = f"""
+WITH readings AS MATERIALIZED {sql.TOPIC_READINGS}
+SELECT chip_id, event_timestamp, {sql.count_if("is_stored")} AS stored_anomalies,
+    {sql.count_if("NOT is_stored")} AS batch_anomalies
+FROM (
+    SELECT *, true AS is_stored FROM {sql.judged(sql.paired("readings", _BY_ARRIVAL))}
+    UNION ALL
+    SELECT *, false FROM {sql.judged(sql.paired("readings"))})
+WHERE is_anomaly
+GROUP BY 1, 2
+"""
+
+
+def gold_live_reads(spark: SparkSession, data_dir: str, as_of: datetime = _EVENING) -> DataFrame:
+    """Fail a write of gold and restart its stream; return what a reader finds at each point.
+
+    This rehearses a dashboard's view. The topic is cut into two batches at ``as_of``, and the write
+    of the second is stopped after its files are written and before they are published.
+    """
+    lake, reads = Lake.scratch(spark), {}
+
+    def look(read_point: str) -> None:
+        reads[read_point] = materialize(Lake(spark, lake.base).gold.read())
+
+    def look_and_fail(_: DataFrame) -> None:
+        look("during")
+        raise OSError("rehearsed failure")
+
+    topic = TOPIC_MESSAGES.read(spark, data_dir)
+    with staged(topic, cut_at([as_of], "kafka_timestamp")) as deliveries:
+        deliveries.deliver(0)
+        records = spark.readStream.schema(TOPIC).parquet(deliveries.pattern)
+        readings = decode(to_bronze(records, TOPIC_NAME))
+        finish(start_gold(readings, lake, AVAILABLE_NOW))
+        look("before")
+        deliveries.deliver(1)
+        try:
+            finish(start_gold(readings, lake, AVAILABLE_NOW, audit=look_and_fail))
+            look("during")
+        except StreamingQueryException:
+            if "during" not in reads:
+                raise
+        look("failed")
+        finish(start_gold(readings, lake, AVAILABLE_NOW))
+        look("after")
+    labelled = [rows.select(F.lit(point).alias("read_point"), "*") for point, rows in reads.items()]
+    return reduce(DataFrame.union, labelled)
+
+
+GOLD_LIVE_READS_SQL = f"""
+SELECT read_point, {sql.WINDOW} AS window_start, window_start + INTERVAL 5 MINUTES AS window_end,
+    {sql.MEANS}
+FROM (
+    SELECT *, unnest(
+        if(kafka_timestamp < TIMESTAMPTZ '{_EVENING}', ['before', 'during', 'failed'], [])
+        || ['after']) AS read_point
+    FROM {sql.TOPIC_READINGS})
+WHERE event_timestamp IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -2,6 +2,8 @@
 
 from datetime import UTC, datetime
 
+from barolake.operators.decode import AddedField
+
 TOPIC_NAME = "room-climate"
 
 # The moment at which the silver snapshot ends and new messages begin.
@@ -12,3 +14,10 @@ TEST_FROM = datetime(2025, 3, 30, tzinfo=UTC)
 
 # Where a replay of silver begins a new micro-batch.
 BATCH_CUTS = (datetime(2025, 3, 28, tzinfo=UTC), datetime(2025, 3, 30, tzinfo=UTC))
+
+# What newer firmware sends besides the fixed fields.
+NEWER_FIELDS = (
+    AddedField("humidity", "reading", "double"),
+    AddedField("on_battery", "reading", "boolean"),
+    AddedField("firmware", "envelope", "string"),
+)

@@ -48,7 +48,7 @@ QUALIFY recency <= 1000
 def history_union(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Recent readings and the decoded bronze rows in one table, tagged as history or new."""
     history = _recent_readings(spark, data_dir, as_of)
-    batch = decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir))
+    batch = decode(BRONZE_MESSAGES.read(spark, data_dir))
     return flatten_temperature(with_history(batch, history))
 
 
@@ -89,6 +89,6 @@ def _recent_readings(spark: SparkSession, data_dir: str, as_of: datetime) -> Dat
 
 
 def _judged_together(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    batch = materialize(climate_only(decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir))))
+    batch = materialize(climate_only(decode(BRONZE_MESSAGES.read(spark, data_dir))))
     history = climate_only(_recent_readings(spark, data_dir, as_of))
     return detector.detect_anomalies(with_history(batch, history), tie_break=())

@@ -1,15 +1,15 @@
 """Reports that turn flagged readings into incidents."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barolake.operators import incidents
+from barolake.operators.decode import decode, to_bronze
 from barolake.operators.detector import detect_anomalies
 from barolake.operators.readings import identified
 from barolake.plans import sql
-from barolake.plans.defaults import AS_OF
-from barolake.sources.snapshot import SENSOR_READINGS
+from barolake.plans.defaults import TOPIC_NAME
+from barolake.sources.snapshot import SENSOR_READINGS, TOPIC_ARCHIVE
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,20 +88,25 @@ HAVING affected_chips >= 3 AND affected_chips > chips / 2
 """
 
 
-def carrier_outages(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The hours in which a carrier's chips fell silent, and whether most did so together."""
-    return incidents.carrier_outages(SENSOR_READINGS.read(spark, data_dir), as_of)
+def carrier_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours of the archive in which a carrier's chips fell silent, and whether most did."""
+    records = TOPIC_ARCHIVE.read(spark, data_dir)
+    readings = decode(to_bronze(records, TOPIC_NAME), keep=["kafka_timestamp"])
+    return incidents.carrier_outages(readings, records.agg(F.max("kafka_timestamp")).scalar())
 
 
 CARRIER_OUTAGES_SQL = f"""
 WITH hours AS MATERIALIZED (
-    SELECT chip_id, {sql.HOUR} AS h, max(org) AS org FROM {sql.IDENTIFIED} GROUP BY 1, 2)
+    SELECT chip_id, time_bucket(INTERVAL 1 HOUR, kafka_timestamp) AS h,
+        last(org ORDER BY kafka_timestamp, org) FILTER (org <> '') AS org
+    FROM {sql.ARCHIVE_READINGS} WHERE chip_id IS NOT NULL GROUP BY 1, 2)
 SELECT past.org, past.h + INTERVAL 1 HOUR AS hour_start, count(*) AS chips,
     count(*) - count(now.h) AS silent_chips,
     silent_chips >= 3 AND 2 * silent_chips > chips AS is_shared
 FROM hours past
 LEFT JOIN hours now ON now.chip_id = past.chip_id AND now.h = past.h + INTERVAL 1 HOUR
-WHERE past.org <> '' AND past.h + INTERVAL 2 HOURS <= {sql.AS_OF}
+WHERE past.org <> ''
+    AND past.h + INTERVAL 2 HOURS <= (SELECT max(kafka_timestamp) FROM topic_archive)
 GROUP BY 1, 2
 HAVING silent_chips > 0
 """

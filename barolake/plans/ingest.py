@@ -61,7 +61,7 @@ def stream_bronze(spark: SparkSession, data_dir: str, base: str | None = None) -
 def nested_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of its three JSON levels each message gets through, and one field from each."""
     depth = sum(F.isnotnull(level).cast("int") for level in ("envelope", "reading", "location"))
-    return with_levels(BRONZE_MESSAGES.read_to_parse(spark, data_dir)).select(
+    return with_levels(BRONZE_MESSAGES.read(spark, data_dir)).select(
         *RECORD_KEY,
         depth.alias("levels"),
         "event_timestamp",
@@ -81,7 +81,7 @@ FROM {sql.BRONZE_READINGS}
 
 def epoch_nanos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's event time, from its epoch nanoseconds."""
-    timed = with_event_time(BRONZE_MESSAGES.read_to_parse(spark, data_dir))
+    timed = with_event_time(BRONZE_MESSAGES.read(spark, data_dir))
     return timed.select(*RECORD_KEY, "event_timestamp")
 
 
@@ -90,7 +90,7 @@ EPOCH_NANOS_SQL = f"SELECT {sql.RECORD}, event_timestamp FROM {sql.BRONZE_READIN
 
 def temperature_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's Celsius and Fahrenheit, however many elements the device sent."""
-    readings = decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir), keep=RECORD_KEY)
+    readings = decode(BRONZE_MESSAGES.read(spark, data_dir), keep=RECORD_KEY)
     return flatten_temperature(readings.select(*RECORD_KEY, "temperature"))
 
 
@@ -99,7 +99,7 @@ TEMPERATURE_PAIR_SQL = f"SELECT {sql.RECORD}, temp_c, temp_f FROM {sql.BRONZE_RE
 
 def location_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's location as nine columns."""
-    readings = decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir), keep=RECORD_KEY)
+    readings = decode(BRONZE_MESSAGES.read(spark, data_dir), keep=RECORD_KEY)
     return readings.select(*RECORD_KEY, *schemas.PLACE_COLUMNS)
 
 
@@ -108,7 +108,7 @@ LOCATION_FLATTEN_SQL = f"SELECT {sql.RECORD}, {sql.PLACE} FROM {sql.BRONZE_READI
 
 def silver_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed reading for each bronze row, in batch."""
-    return flatten_temperature(decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir)))
+    return flatten_temperature(decode(BRONZE_MESSAGES.read(spark, data_dir)))
 
 
 def stream_silver(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -117,7 +117,7 @@ def stream_silver(spark: SparkSession, data_dir: str, base: str | None = None) -
     Every message gives one row. What cannot be read becomes null and does not stop the stream.
     """
     lake = Lake.at(spark, base)
-    finish(start_silver(BRONZE_MESSAGES.stream_to_parse(spark, data_dir), lake, AVAILABLE_NOW))
+    finish(start_silver(BRONZE_MESSAGES.read_stream(spark, data_dir), lake, AVAILABLE_NOW))
     return flatten_temperature(lake.silver.read())
 
 
@@ -133,7 +133,7 @@ def silver_quarantine(
     A quarantined message keeps its text and its place on the topic, so it can be mended and loaded.
     """
     lake = Lake.at(spark, base)
-    load_validated(BRONZE_MESSAGES.read_to_parse(spark, data_dir), lake, strict)
+    load_validated(BRONZE_MESSAGES.read(spark, data_dir), lake, strict)
     return quarantine_table(lake).read()
 
 

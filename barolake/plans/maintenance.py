@@ -1,5 +1,6 @@
 """Table maintenance, run on stored copies so that the snapshot itself stays as it is."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from barolake.functions.clock import DAY, instant
 from barolake.maintenance.bronze import catch_up, rebuild
 from barolake.maintenance.derived import add_to_gold, incremental_gold, repair_anomalies
+from barolake.maintenance.erasure import erase_chips
+from barolake.maintenance.fields import add_fields, widened_silver
 from barolake.maintenance.silver import (
     age_out,
     compact,
@@ -15,24 +18,35 @@ from barolake.maintenance.silver import (
     summary_table,
     upsert_readings,
 )
-from barolake.operators.decode import RECORD_KEY, decode
+from barolake.operators.decode import RECORD_KEY, AddedField, decode
 from barolake.operators.detector import detect_anomalies, only_anomalies
 from barolake.operators.joins import join_skewed
 from barolake.operators.readings import READING_KEY, flatten_temperature
+from barolake.operators.totals import rows_per_window
 from barolake.plans import sql
-from barolake.plans.defaults import AS_OF, TOPIC_NAME
+from barolake.plans.defaults import AS_OF, NEWER_FIELDS, TOPIC_NAME
 from barolake.plans.detection import EVIDENCE
+from barolake.sources.scratch import materialize
 from barolake.sources.snapshot import BRONZE_MESSAGES, SENSOR_READINGS, TOPIC_MESSAGES
 from barolake.sources.tables import Lake, by_date, by_offset
+from barolake.sources.topics import FolderTopic
+from barolake.streaming.app import TelemetryApp
+from barolake.streaming.layers import extend_silver
+from barolake.streaming.sinks import AVAILABLE_NOW
+from barolake.streaming.supervision import finish
 
 
 def rebuild_from_bronze(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Backfill silver, gold and anomalies from the raw text, and return the anomalies.
 
-    Run it after a change to the decoder or the rules. All history is judged at once.
+    Run it after a change to the decoder or the rules. All history is judged at once. If data and
+    base are the lake of a stopped application, that can go on streaming afterwards.
     """
     lake = Lake.at(spark, base)
-    rebuild(BRONZE_MESSAGES.read_to_parse(spark, data_dir), lake)
+    if BRONZE_MESSAGES.is_table(lake.bronze, data_dir) and lake.bronze.checkpoint.exists():
+        TelemetryApp(FolderTopic(TOPIC_NAME, data_dir), lake).rebuild()
+    else:
+        rebuild(BRONZE_MESSAGES.read(spark, data_dir), lake)
     return lake.anomalies.read().select(*EVIDENCE)
 
 
@@ -61,7 +75,7 @@ def silver_upsert(spark: SparkSession, data_dir: str, base: str | None = None) -
     """
     silver = Lake.at(spark, base).silver.partitioned(by_date())
     SENSOR_READINGS.copy_to(silver, data_dir)
-    changes = upsert_readings(silver, BRONZE_MESSAGES.read_to_parse(spark, data_dir))
+    changes = upsert_readings(silver, BRONZE_MESSAGES.read(spark, data_dir))
     merged = join_skewed(silver.read(), changes, READING_KEY, "left").fillna({"action": "kept"})
     return flatten_temperature(merged.select(*silver.schema.names, "action"))
 
@@ -86,18 +100,24 @@ _BOTH_INPUTS = f"""(
 
 
 def gold_incremental_upsert(
-    spark: SparkSession, data_dir: str, base: str | None = None
+    spark: SparkSession, data_dir: str, base: str | None = None, delivery: str | None = None
 ) -> DataFrame:
     """Store gold for silver, fold the decoded bronze rows in, and mark the changed windows.
 
     Windows are stored as sums and counts, so late readings are added without rereading old ones.
+    Silver is only read by the first run under a ``base``. Each ``delivery`` counts once, and is by
+    default named after a checksum of its rows.
     """
-    gold = incremental_gold(Lake.at(spark, base))
-    add_to_gold(gold, SENSOR_READINGS.read(spark, data_dir), delivery=0)
-    add_to_gold(gold, decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir)), delivery=1)
+    gold, messages = incremental_gold(Lake.at(spark, base)), BRONZE_MESSAGES.read(spark, data_dir)
+    if not (history_is_stored := gold.table.checkpoint / "history").exists():
+        add_to_gold(gold, SENSOR_READINGS.read(spark, data_dir), "history")
+        history_is_stored.create()
+    checksum = F.sum(F.xxhash64("*").cast("decimal(38)"))
+    delivery = delivery or f"rows-{messages.agg(checksum).first()[0]}"
+    add_to_gold(gold, decode(messages), delivery)
     action = (
-        F.when(F.col("last_delivery") == 0, "kept")
-        .when(F.col("first_delivery") == 1, "inserted")
+        F.when(~F.array_contains("deliveries", delivery), "kept")
+        .when(F.size("deliveries") == 1, "inserted")
         .otherwise("updated")
     )
     return gold.read().select("window_start", "readings", *gold.means, action.alias("action"))
@@ -121,7 +141,7 @@ def anomaly_late_repair(spark: SparkSession, data_dir: str, base: str | None = N
     anomalies = Lake.at(spark, base).anomalies.partitioned(by_date())
     earlier = SENSOR_READINGS.read(spark, data_dir)
     anomalies.replace(only_anomalies(detect_anomalies(earlier)))
-    delivery = decode(BRONZE_MESSAGES.read_to_parse(spark, data_dir))
+    delivery = decode(BRONZE_MESSAGES.read(spark, data_dir))
     changes = repair_anomalies(anomalies, earlier, delivery)
     return changes.where(F.col("anomalies_before") != F.col("anomalies_after"))
 
@@ -160,7 +180,7 @@ def silver_retention(
 
     A later run under the same ``base`` goes on with the stored copy, so nothing is summed twice.
     """
-    silver = Lake.at(spark, base).silver
+    silver = Lake.at(spark, base).silver.partitioned(by_date())
     if summary_table(silver.lake).is_empty():
         SENSOR_READINGS.copy_to(silver, data_dir)
     age_out(silver, as_of - 2 * DAY)
@@ -175,3 +195,75 @@ SELECT chip_id, {sql.HOUR} AS hour_start,
 FROM (SELECT *, {sql.finite("temp_c")} AS c FROM {sql.READINGS})
 GROUP BY ALL
 """
+
+
+def chip_erasure(
+    spark: SparkSession, data_dir: str, base: str | None = None, country: str = "XD"
+) -> DataFrame:
+    """Store the four tables, erase every chip that was ever in ``country``, and count what is left.
+
+    The result has each five-minute window's erased readings, its remaining rows and its new means.
+    """
+    lake = Lake.at(spark, base)
+    BRONZE_MESSAGES.copy_to(lake.bronze, data_dir)
+    rebuild(lake.bronze.read(), lake)
+    readings = lake.silver.read()
+    listed = readings.where((F.col("country") == country) & (F.col("chip_id") != ""))
+    request = materialize(listed.select("chip_id").distinct())
+    erased = join_skewed(readings, request, ["chip_id"], "left_semi").select("event_timestamp")
+    erased = materialize(erased)
+
+    erase_chips(lake, request)
+    counts = rows_per_window(
+        erased=erased,
+        bronze_rows=decode(lake.bronze.read()),
+        readings=lake.silver.read(),
+        anomalies=lake.anomalies.read(),
+    )
+    means = lake.gold.read().select("window_start", "avg_c", "avg_pressure")
+    return counts.join(means, "window_start", "left")
+
+
+CHIP_ERASURE_SQL = f"""
+WITH marked AS (
+    SELECT *, coalesce(chip_id <> '' AND bool_or(country = 'XD') OVER (PARTITION BY chip_id), false)
+        AS is_erased, temp_c AS c, pressure AS p
+    FROM {sql.BRONZE_READINGS})
+SELECT {sql.WINDOW} AS window_start, {sql.count_if("is_erased")} AS erased,
+    {sql.count_if("NOT is_erased")} AS bronze_rows, {sql.count_if("NOT is_erased")} AS readings,
+    {sql.count_if("is_anomaly AND NOT is_erased")} AS anomalies,
+    avg(c) FILTER (NOT is_erased AND event_timestamp IS NOT NULL) AS avg_c,
+    avg(p) FILTER (NOT is_erased AND event_timestamp IS NOT NULL) AS avg_pressure
+FROM {sql.judged(sql.paired("marked"))}
+GROUP BY 1
+"""
+
+
+def silver_schema_evolution(
+    spark: SparkSession,
+    data_dir: str,
+    base: str | None = None,
+    fields: Sequence[AddedField] = NEWER_FIELDS,
+) -> DataFrame:
+    """Widen a copy of silver with fields of newer firmware, and stream bronze into it.
+
+    The rows that were there are not rewritten, and have nulls in the new columns.
+    """
+    lake = Lake.at(spark, base)
+    if not lake.silver.checkpoint.exists():
+        SENSOR_READINGS.copy_to(lake.silver, data_dir)
+    add_fields(lake, fields)
+    finish(extend_silver(BRONZE_MESSAGES.read_stream(spark, data_dir), lake, AVAILABLE_NOW))
+    readings = flatten_temperature(widened_silver(lake).read())
+    return readings.select(*READING_KEY, "temp_c", "pressure", "city", *[f.name for f in fields])
+
+
+SILVER_SCHEMA_EVOLUTION_SQL = f"""
+SELECT chip_id, event_timestamp, temp_c, pressure, city, {sql.number("$.humidity")} AS humidity,
+    CASE WHEN json_type(reading, '$.on_battery') = 'BOOLEAN'
+         THEN json_extract_string(reading, '$.on_battery') = 'true' END AS on_battery,
+    json_extract_string(envelope, '$.firmware') AS firmware
+FROM {sql.BRONZE_READINGS}
+UNION ALL
+SELECT chip_id, event_timestamp, temp_c, pressure, city, NULL, NULL, NULL FROM {sql.READINGS}
+"""

@@ -52,7 +52,7 @@ def stream_forecast_scoring(
     lake = Lake.at(spark, base)
     hours = daily_cycle.chip_hours(SENSOR_READINGS.read(spark, data_dir))
     forecasts.model_table(lake).replace(daily_cycle.fit_cycles(hours))
-    messages = to_bronze(TOPIC_MESSAGES.stream_to_parse(spark, data_dir), TOPIC_NAME)
+    messages = to_bronze(TOPIC_MESSAGES.read_stream(spark, data_dir), TOPIC_NAME)
     finish(forecasts.start_scoring(messages, lake, AVAILABLE_NOW))
     return forecasts.scored_table(lake).read()
 
@@ -164,11 +164,11 @@ def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DISTRIBUTION_DRIFT_SQL = f"""
 WITH days AS MATERIALIZED (
-    SELECT country, {sql.DATE} AS event_date, list(floor(temp_c * 4)) AS bins
+    SELECT country, {sql.DATE} AS event_date, list(temp_c) AS temps
     FROM {sql.PLAUSIBLE} GROUP BY ALL),
 steps AS (
-    SELECT now.country, now.event_date, now.bins AS own, past.bins AS previous,
-        unnest(list_distinct(now.bins || past.bins)) AS step
+    SELECT now.country, now.event_date, now.temps AS own, past.temps AS previous,
+        unnest(list_distinct(now.temps || past.temps)) AS step
     FROM days now JOIN days past
         ON now.country IS NOT DISTINCT FROM past.country AND now.event_date = past.event_date + 1)
 SELECT country, event_date, len(own) AS readings, len(previous) AS previous_readings,

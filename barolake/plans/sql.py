@@ -96,6 +96,10 @@ def decoded(messages: str) -> str:
 
 BRONZE_READINGS = decoded("bronze_messages")
 TOPIC_READINGS = decoded(TOPIC_TEXT)
+# Bytes that are not UTF-8 stay as they are spelled in a literal, which is text but not JSON.
+ARCHIVE_READINGS = decoded("""(
+    SELECT *, coalesce(try(decode(kafka_value)), CAST(kafka_value AS VARCHAR)) AS payload
+    FROM topic_archive)""")
 REJECTION = """
     CASE WHEN coalesce(trim(payload, ' '), '') = '' THEN 'empty'
          WHEN envelope IS NULL THEN 'bad_envelope'

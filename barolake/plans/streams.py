@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barolake.functions.clock import period_number
+from barolake.functions.clock import DAY, period_number
 from barolake.operators.decode import decode, to_bronze
 from barolake.operators.readings import climate_only
 from barolake.operators.runs import STRETCH
@@ -82,7 +82,7 @@ def stream_anomalies_late_arrivals(spark: SparkSession, data_dir: str) -> DataFr
     This is what a live detector would have said. A late reading never revises an earlier verdict.
     """
     lake = Lake.scratch(spark)
-    topic = TOPIC_MESSAGES.read_to_parse(spark, data_dir)
+    topic = TOPIC_MESSAGES.read(spark, data_dir)
     for records in replay(topic, period_number("kafka_timestamp", anomalies.ARRIVAL_PERIOD)):
         readings = decode(to_bronze(records, TOPIC_NAME), keep=["kafka_timestamp"])
         finish(anomalies.start_anomalies_in_arrival_order(readings, lake, AVAILABLE_NOW))
@@ -114,7 +114,7 @@ def stream_anomaly_context(
     """Each impossible reading with what its chip reported in the 15 minutes before and after."""
     lake = Lake.at(spark, base)
     readings = SENSOR_READINGS.read_stream(spark, data_dir)
-    finish(incidents.start_incident_context(readings, lake, AVAILABLE_NOW))
+    finish(incidents.start_incident_context(readings, lake, AVAILABLE_NOW, period=DAY))
     return incidents.incident_table(lake).read()
 
 
@@ -209,7 +209,7 @@ WHERE {sql.IS_OUT_OF_BAND}
 def stream_dedup_readings(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Decode the topic stream and store each reading once, although some are sent twice."""
     lake = Lake.at(spark, base)
-    messages = to_bronze(TOPIC_MESSAGES.stream_to_parse(spark, data_dir), TOPIC_NAME)
+    messages = to_bronze(TOPIC_MESSAGES.read_stream(spark, data_dir), TOPIC_NAME)
     finish(chips.start_deduplication(messages, lake, AVAILABLE_NOW))
     return chips.distinct_readings_table(lake).read()
 
@@ -224,9 +224,9 @@ WHERE {sql.IS_IDENTIFIED}
 def stream_latest_state(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Keep a table of each chip's current reading from the topic stream, and return it."""
     lake = Lake.at(spark, base)
-    messages = to_bronze(TOPIC_MESSAGES.stream_to_parse(spark, data_dir), TOPIC_NAME)
+    messages = to_bronze(TOPIC_MESSAGES.read_stream(spark, data_dir), TOPIC_NAME)
     finish(chips.start_latest_state(messages, lake, AVAILABLE_NOW))
-    return chips.latest_state_table(lake).read()
+    return chips.read_latest_state(lake)
 
 
 STREAM_LATEST_STATE_SQL = f"""
@@ -253,7 +253,7 @@ STREAM_CHIP_SESSIONS_SQL = _sessions_sql(
 def stream_ontime_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic in arrival order, and keep five-minute means of the on-time messages.
 
-    Old windows can then be closed, which bounds the state. Other messages go to a side table.
+    Only windows near the present then change. Other messages go to a side table.
     """
     lake = Lake.scratch(spark)
     for messages in _topic_in_two_batches(spark, data_dir):
@@ -261,7 +261,7 @@ def stream_ontime_averages(spark: SparkSession, data_dir: str) -> DataFrame:
             windows.start_ontime_averages(messages, lake, AVAILABLE_NOW),
             windows.start_untimely_messages(messages, lake, AVAILABLE_NOW),
         )
-    return windows.ontime_table(lake).read()
+    return windows.ontime_means(lake).read().drop("deliveries")
 
 
 STREAM_ONTIME_AVERAGES_SQL = f"""
@@ -278,7 +278,7 @@ def stream_sliding_averages(
     """Keep each chip's one-hour means, advancing every 15 minutes, and return them."""
     lake = Lake.at(spark, base)
     readings = SENSOR_READINGS.read_stream(spark, data_dir)
-    finish(windows.start_sliding_averages(readings, lake, AVAILABLE_NOW))
+    finish(windows.start_sliding_averages(readings, lake, AVAILABLE_NOW, period=DAY))
     return windows.read_sliding_averages(lake)
 
 
@@ -295,5 +295,5 @@ GROUP BY ALL
 
 def _topic_in_two_batches(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     halves = halfway(TOPIC_MESSAGES.read(spark, data_dir), "kafka_timestamp")
-    for records in replay(TOPIC_MESSAGES.read_to_parse(spark, data_dir), halves):
+    for records in replay(TOPIC_MESSAGES.read(spark, data_dir), halves):
         yield to_bronze(records, TOPIC_NAME)

@@ -6,7 +6,7 @@ from barolake.operators import traffic
 from barolake.operators.decode import to_bronze
 from barolake.plans import sql
 from barolake.plans.defaults import TOPIC_NAME
-from barolake.sources.snapshot import BRONZE_MESSAGES, TOPIC_MESSAGES
+from barolake.sources.snapshot import TOPIC_ARCHIVE, TOPIC_MESSAGES
 
 
 def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ WITH records AS (
 SELECT hour_start, kafka_partition, count(*) AS records,
     CAST(coalesce(sum(octet_length(kafka_value)), 0) AS BIGINT) AS bytes,
     count(DISTINCT kafka_key) AS keys,
-    count(*) / avg(count(*)) OVER (PARTITION BY hour_start) AS load,
+    count(*) * (SELECT count(DISTINCT kafka_partition) FROM topic_messages)
+        / sum(count(*)) OVER (PARTITION BY hour_start) AS load,
     hex(first(kafka_key ORDER BY of_key DESC, kafka_key DESC)) AS busiest_key_hex,
     nullif(max(of_key), 0) / count(*) AS busiest_key_share
 FROM records
@@ -32,7 +33,7 @@ GROUP BY 1, 2
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each chip sends a reading again, with what delay, and whether it then differs."""
-    messages = to_bronze(TOPIC_MESSAGES.read_to_parse(spark, data_dir), TOPIC_NAME)
+    messages = to_bronze(TOPIC_MESSAGES.read(spark, data_dir), TOPIC_NAME)
     return traffic.redelivery_report(messages)
 
 
@@ -50,8 +51,8 @@ GROUP BY chip_id
 
 
 def firmware_defect_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which firmware versions send unusable messages, and what is wrong with them."""
-    return traffic.firmware_defect_rates(BRONZE_MESSAGES.read_to_parse(spark, data_dir))
+    """Which firmware versions in the archive sent unusable messages, and what was wrong."""
+    return traffic.firmware_defect_rates(to_bronze(TOPIC_ARCHIVE.read(spark, data_dir), TOPIC_NAME))
 
 
 FIRMWARE_DEFECT_RATES_SQL = f"""
@@ -60,5 +61,5 @@ FROM (
     SELECT json_extract_string(envelope, '$.firmware') AS firmware,
         coalesce({sql.REJECTION}, 'usable') AS outcome,
         count(*) AS messages, count(DISTINCT chip_id) AS chips
-    FROM {sql.BRONZE_READINGS} GROUP BY 1, 2)
+    FROM {sql.ARCHIVE_READINGS} GROUP BY 1, 2)
 """

@@ -66,6 +66,13 @@ class Folder:
         if not file_system.rename(path, target.resolve()[1]):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
+    def move_files_to(self, target: Folder) -> None:
+        """Move each file that is not hidden to the same place under ``target``."""
+        target.create()
+        for name in self.names():
+            entry = self / name
+            (entry.move_to if entry.is_file() else entry.move_files_to)(target / name)
+
     def resolve(self):
         """Hadoop's ``FileSystem`` and ``Path`` for this location."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)

@@ -27,9 +27,15 @@ class Deliveries:
 
     def __iter__(self) -> Iterator[int]:
         for number in sorted(int(name.removeprefix("delivery=")) for name in self.waiting.names()):
-            (self.waiting / f"delivery={number}").move_to(self.inbox / str(number))
+            self.deliver(number)
             yield number
 
+    def deliver(self, number: int) -> None:
+        """Move one delivery into the inbox. One without rows arrives as an empty folder."""
+        delivery = self.waiting / f"delivery={number}"
+        delivery.create()
+        delivery.move_to(self.inbox / str(number))
+
 
 @contextmanager
 def staged(rows: DataFrame, delivery: Column) -> Iterator[Deliveries]:

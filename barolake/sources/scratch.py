@@ -81,6 +81,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """``cached`` and computed at once, so that Spark plans joins with the true size of ``rows``.
+
+    If they are few, it broadcasts them and the other side is not shuffled.
+    """
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees the shuffle files of each action as soon as it ends.

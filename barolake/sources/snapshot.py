@@ -1,6 +1,7 @@
 """The input of the ready-made jobs: a folder with one ``<table>.parquet`` file or folder each.
 
-The base location of a Parquet lake will do as well, for the tables that it has.
+The base location of a lake will do as well, for the tables that it has. Its format is the one in
+the session's ``FORMAT_SETTING``.
 """
 
 from dataclasses import dataclass
@@ -13,10 +14,7 @@ from pyspark.sql import types as T
 from barolake import schemas
 from barolake.functions.clock import instant, utc_date
 from barolake.sources.folders import Folder
-from barolake.sources.tables import BRONZE_NAME, SILVER_NAME, Table
-
-# Up to this many compressed bytes per core, a table may have fewer row groups than there are cores.
-SMALL_TABLE_BYTES_PER_CORE = 4 * 2**20
+from barolake.sources.tables import BRONZE_NAME, PARQUET, SILVER_NAME, Lake, Table
 
 
 @dataclass(frozen=True)
@@ -29,14 +27,16 @@ class Export:
 
     def read(self, spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
         """The table as a batch. If it is laid out by date, dates before ``since`` are skipped."""
-        rows = spark.read.schema(self.schema).parquet(self._location(spark, data_dir).uri)
+        location = self._location(spark, data_dir)
+        rows = spark.read.load(location.uri, self._format(location), self.schema)
         if since is not None and "event_date" in rows.columns:
             rows = rows.where(F.col("event_date") >= utc_date(instant(since)))
         return rows.select(*self.schema.names)
 
     def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as a stream, straight from its files."""
-        rows = spark.readStream.schema(self.schema).parquet(self.stream_path(spark, data_dir))
+        stored_as = self._format(self._location(spark, data_dir))
+        rows = spark.readStream.load(self.stream_path(spark, data_dir), stored_as, self.schema)
         return rows.select(*self.schema.names)
 
     def stream_path(self, spark: SparkSession, data_dir: str) -> str:
@@ -45,13 +45,16 @@ class Export:
         parent, name = location.uri.rsplit("/", 1)
         return f"{parent}/{{{name}}}" if location.is_file() else location.uri
 
+    def is_table(self, table: Table, data_dir: str) -> bool:
+        """Whether the table in ``data_dir`` is that very table of a lake."""
+        return self._location(table.lake.spark, data_dir).is_same_as(table.folder)
+
     def copy_to(self, table: Table, data_dir: str) -> None:
         """Make the table's rows the whole content of a lake's table, which must lie elsewhere."""
-        spark = table.lake.spark
-        if self._location(spark, data_dir).is_same_as(table.folder):
+        if self.is_table(table, data_dir):
             raise ValueError(f"cannot copy {table.folder.uri} onto itself; choose another base")
         table.finish_rewrite()
-        table.replace(self.read(spark, data_dir), regroup=False)
+        table.replace(self.read(table.lake.spark, data_dir), regroup=False)
 
     def _location(self, spark: SparkSession, data_dir: str) -> Folder:
         for name in filter(None, (f"{self.name}.parquet", self.name_in_lake)):
@@ -59,28 +62,14 @@ class Export:
                 return location
         raise FileNotFoundError(f"there is no table {self.name} in {data_dir}")
 
-
-class MessageExport(Export):
-    """A table of messages, which cost far more to parse than to read."""
-
-    def read_to_parse(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Like ``read``, but a table too small for a parallel scan is spread over the cores."""
-        return self._spread(self.read(spark, data_dir), data_dir)
-
-    def stream_to_parse(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The same for ``read_stream``."""
-        return self._spread(self.read_stream(spark, data_dir), data_dir)
-
-    def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
-        spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        if self._location(spark, data_dir).size() > cores * SMALL_TABLE_BYTES_PER_CORE:
-            return rows
-        return rows.repartition(cores, "kafka_offset")
+    def _format(self, location: Folder) -> str:
+        is_export = location.uri.endswith(".parquet")
+        return PARQUET if is_export else Lake.at(location.spark, location.uri).format
 
 
-TOPIC_MESSAGES = MessageExport("topic_messages", schemas.TOPIC)
-BRONZE_MESSAGES = MessageExport("bronze_messages", schemas.BRONZE, BRONZE_NAME)
+TOPIC_MESSAGES = Export("topic_messages", schemas.TOPIC)
+TOPIC_ARCHIVE = Export("topic_archive", schemas.TOPIC)
+BRONZE_MESSAGES = Export("bronze_messages", schemas.BRONZE, BRONZE_NAME)
 SENSOR_READINGS = Export("sensor_readings", schemas.SILVER, SILVER_NAME)
 CHIP_LIMITS = Export("chip_limits", schemas.CHIP_LIMITS)
 FAULT_REVIEWS = Export("fault_reviews", schemas.FAULT_REVIEWS)

@@ -1,18 +1,17 @@
 """Tables under a base location, and the ways in which jobs write to them.
 
-A table is a plain folder of Parquet files that any reader can open, or a Delta table where that
-connector is installed. All changes go through Spark's own writers and are safe to repeat.
+A table is a plain folder of Parquet or ORC files that any reader can open, or a Delta table where
+that connector is installed. Only Spark's own writers replace stored files, and all changes are safe
+to repeat.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,22 +19,25 @@ from barolake import schemas
 from barolake.functions.clock import period_number, utc_date
 from barolake.operators.joins import join_null_safe
 from barolake.sources.folders import Folder
-from barolake.sources.scratch import new_folder, shared_folder, temporary_folder
+from barolake.sources.scratch import session_folder, temporary_folder
 
 PARQUET = "parquet"
+ORC = "orc"
 DELTA = "delta"
 
+# Session settings that tell the ready-made jobs how the lakes they read and write are stored.
+FORMAT_SETTING = "spark.barolake.format"
+BY_DATE_SETTING = "spark.barolake.silverByDate"
+
 BRONZE_NAME = "sensor_readings_raw"
 SILVER_NAME = "sensor_readings_silver"
 GOLD_NAME = "sensor_readings_aggregates"
 ANOMALIES_NAME = "sensor_readings_anomalies"
 
-CHIP_BUCKETS = 8
-
-# Marks in a staging folder: what its rows replace, that they are complete, and that they are used.
-_WHOLE, _PARTITIONS, _READY, _PUBLISHED = "_WHOLE", "_PARTITIONS", "_READY", "_PUBLISHED"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_log = logging.getLogger(__name__)
+# Marks in a staging folder: that its rows replace all others, are complete, and have been used.
+_WHOLE, _READY, _PUBLISHED = "_WHOLE", "_READY", "_PUBLISHED"
 
 
 @dataclass(frozen=True)
@@ -58,11 +60,6 @@ def by_period(time: str, width: timedelta) -> Layout:
     return Layout("period", schemas.LONG, lambda: period_number(time, width))
 
 
-def by_chip(buckets: int = CHIP_BUCKETS) -> Layout:
-    """A fixed number of partitions that each hold whole chips. Size it to the fleet."""
-    return Layout("chip_bucket", schemas.INT, lambda: F.pmod(F.hash("chip_id"), F.lit(buckets)))
-
-
 def by_offset(block: int = 1_000_000) -> Layout:
     """One partition for each block of broker offsets, so that copies of a record lie together."""
     return Layout("offset_block", schemas.LONG, lambda: F.floor(F.col("kafka_offset") / block))
@@ -96,18 +93,20 @@ class Lake:
     base: str
     format: str = PARQUET
     silver_layout: Layout | None = None
+    checkpoint_base: str | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, base: str | None) -> Lake:
-        """The lake at ``base``, or a scratch one if no location is given."""
-        return cls.scratch(spark) if base is None else cls(spark, base)
+        """The lake at ``base``, as the session's settings describe it, or else a scratch one."""
+        if base is None:
+            return cls.scratch(spark)
+        layout = by_date() if spark.conf.get(BY_DATE_SETTING, "false") == "true" else None
+        return cls(spark, base, spark.conf.get(FORMAT_SETTING, PARQUET), layout)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
-        """A new, empty lake in the cluster's shared folder. It stays there after the run."""
-        base = new_folder(shared_folder(spark), "lake").uri
-        _log.info("storing tables under %s", base)
-        return cls(spark, base)
+        """A new, empty lake in the cluster's shared folder. It goes when the application ends."""
+        return cls(spark, session_folder(spark, "lake").uri)
 
     @property
     def folder(self) -> Folder:
@@ -117,7 +116,7 @@ class Lake:
     @property
     def checkpoints(self) -> Folder:
         """Where streams keep their checkpoints unless told otherwise."""
-        return self.folder / "_checkpoint"
+        return Folder(self.spark, self.checkpoint_base or (self.folder / "_checkpoint").uri)
 
     @property
     def bronze(self) -> Table:
@@ -167,13 +166,27 @@ class Table:
     @property
     def checkpoint(self) -> Folder:
         """Where the stream that writes the table keeps its progress."""
-        return self.lake.checkpoints / self.name
+        return self.lake.checkpoints / self.versioned(self.name)
+
+    @property
+    def generation(self) -> int:
+        """How often the table has been started over."""
+        return len(self._generations.names())
+
+    @property
+    def is_file_sink(self) -> bool:
+        """Whether the table consists of the files in the log of a stream that appends to it."""
+        return (self.folder / "_spark_metadata").exists()
 
     @property
     def is_transactional(self) -> bool:
         """Whether the format has a commit log and a schema of its own."""
         return self.lake.format == DELTA
 
+    def versioned(self, name: str) -> str:
+        """A checkpoint's name in the table's present generation."""
+        return f"{name}.{generation}" if (generation := self.generation) else name
+
     def partitioned(self, layout: Layout) -> Table:
         """The same table with another layout."""
         return self.lake.table(self.name, self.schema, layout)
@@ -191,22 +204,41 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. A table that was never written has none."""
-        return self._scan().select(*self.schema.names)
+        # In the middle of a swap, the rows are in their interim place.
+        for folder in (self.folder, self._interim, self.folder):
+            if folder.exists():
+                return self._reader().load(folder.uri).select(*self.schema.names)
+        return empty(self.lake.spark, self.schema)
+
+    def partitions(self) -> list[str]:
+        """The values of the stored partitions, as they are written in the folders' names."""
+        return self._partitions_in(self.folder)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which ``rows`` would lie; at most one name for each folder to be."""
+        if self.layout is None:
+            raise ValueError(f"table {self.name} needs a layout to be changed in place")
+        name = F.coalesce(self.layout.value().cast("string"), F.lit(NULL_PARTITION))
+        return {row[0] for row in rows.select(name).distinct().collect()}
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The current rows of these partitions. No other folder is listed or opened."""
+        if self.is_transactional and self.folder.exists():
+            name = F.coalesce(F.col(self.layout.name).cast("string"), F.lit(NULL_PARTITION))
+            rows = self._reader().load(self.folder.uri).where(name.isin(list(partitions)))
+            return rows.select(*self.schema.names)
+        folders = (self._partition(self.folder, value) for value in partitions)
+        if not (stored := [folder.uri for folder in folders if folder.exists()]):
+            return empty(self.lake.spark, self.schema)
+        return self._reader().load(stored, basePath=self.folder.uri).select(*self.schema.names)
 
     def read_touched(self, rows: DataFrame) -> DataFrame:
         """The current rows of only those partitions in which ``rows`` would lie.
 
         A change in place begins here, so an earlier one that was interrupted is completed first.
         """
-        if self.layout is None:
-            raise ValueError(f"table {self.name} needs a layout to be changed in place")
         self.finish_rewrite()
-        if not self.folder.exists():
-            return self.read()
-        touched = self._partitions_of(rows)
-        value = F.col(self.layout.name).cast("string")
-        wanted = value.isin(list(touched - {None})) | (value.isNull() & F.lit(None in touched))
-        return self._scan().where(wanted).select(*self.schema.names)
+        return self.read_partitions(self.partitions_of(rows) if self.folder.exists() else ())
 
     def read_stream(self, **options: str) -> DataFrame:
         """The existing rows and then each append; ``options`` can bound a micro-batch's size."""
@@ -229,10 +261,29 @@ class Table:
         """Add a numbered batch once, however often it is retried."""
         writer = self._writer(rows, regroup=False)
         if self.is_transactional:
-            writer = writer.options(txnAppId=self.name, txnVersion=batch_id)
+            writer = writer.options(txnAppId=self.versioned(self.name), txnVersion=batch_id)
             writer.mode("append").save(self.folder.uri)
-        else:
+        elif self.layout is None:
             writer.mode("overwrite").save((self.folder / f"batch_id={batch_id}").uri)
+        else:
+            writer = self.conform(rows).withColumn("batch_id", F.lit(batch_id)).write
+            writer = writer.format(self.lake.format).partitionBy(self.layout.name, "batch_id")
+            self._overwrite(writer, "dynamic")
+
+    def append_files(self, rows: DataFrame, batch_id: int) -> None:
+        """Like ``append_batch`` for a stream's batch, but the files lie among those already there.
+
+        They are written beside the stream's checkpoint, and a retry moves in what is left of them.
+        """
+        if self.is_transactional:
+            self.append_batch(rows, batch_id)
+            return
+        self._check_not_a_file_sink()
+        staged = self.checkpoint / "staged"
+        if not (ready := staged / f"{_READY}-{batch_id}").exists():
+            self._writer(rows, regroup=False).mode("overwrite").save(staged.uri)
+            ready.create()
+        staged.move_files_to(self.folder)
 
     def replace(self, rows: DataFrame, regroup: bool = True) -> None:
         """Make ``rows``, which must not be read from this table, its whole content.
@@ -242,6 +293,41 @@ class Table:
         """
         self._overwrite(self._writer(rows, regroup), "static")
 
+    def swap(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:
+        """``replace`` for a table that is being read: readers find the old rows or the new ones.
+
+        The new rows are written to a spare folder, which then changes places with the table.
+        ``audit`` sees them first, and can keep them from being published by raising an error.
+        """
+        if self.is_transactional:
+            if audit:
+                audit(rows)
+            self.replace(rows)
+            return
+        self._check_not_a_file_sink()
+        spare, interim = self._staging / "_spare", self._interim
+        if interim.exists():
+            interim.move_to(spare if self.folder.exists() else self.folder)
+        self._writer(rows).mode("overwrite").save(spare.uri)
+        if audit:
+            audit(self._reader().load(spare.uri))
+        self.folder.create()
+        self.folder.move_to(interim)
+        spare.move_to(self.folder)
+        interim.move_to(spare)
+
+    def start_over(self) -> None:
+        """Leave the table without rows, for its stream to fill again from a new checkpoint."""
+        (self._generations / str(self.generation + 1)).create()
+        self.clear()
+
+    def clear(self) -> None:
+        """Replace the table's content with no rows."""
+        if self.is_transactional:
+            self.replace(empty(self.lake.spark, self.schema))
+        else:
+            self._write_no_rows(self.folder)
+
     def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
         """Make ``rows`` the content of the partitions they lie in, and leave the others alone."""
         self._overwrite(self._writer(rows, regroup), "dynamic")
@@ -252,39 +338,38 @@ class Table:
         The partition must follow from the keys. ``rows`` is read more than once. Without
         ``regroup``, a change that is small enough to broadcast shuffles none of the stored rows.
         """
-        self.rewrite_partitions(self._without(self.read_touched(rows), rows, keys, rows), regroup)
+        self.rewrite(self._without(self.read_touched(rows), rows, keys, rows), (), regroup)
 
     def substitute(self, stale: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Drop all rows with the keys in ``stale`` and add ``rows``, which have only such keys."""
-        content = self._without(self.read_touched(stale), stale, keys, rows)
-        if self._partitions_of(stale) <= self._partitions_of(content):
-            self.rewrite_partitions(content)
-        else:
-            # Spark replaces only partitions that receive rows, so it cannot empty one.
-            self.rewrite(self._without(self.read(), stale, keys, rows))
-
-    def rewrite(self, rows: DataFrame, once_staged: Callable[[], None] = lambda: None) -> None:
+        """Drop all rows with the keys in ``stale`` and add ``rows``, in whatever partitions."""
+        self.finish_rewrite()
+        touched = self.partitions_of(stale.select(*keys).union(rows.select(*keys)))
+        self.rewrite(self._without(self.read_partitions(touched), stale, keys, rows), touched)
+
+    def rewrite(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        regroup: bool = True,
+        once_staged: Callable[[], None] = lambda: None,
+    ) -> None:
         """Make ``rows``, which may be read from this table, its whole content.
 
-        They are staged first, so that ``finish_rewrite`` can complete an interrupted run. Both call
+        If ``partitions`` are named, only those and the ones that ``rows`` lie in are replaced. The
+        rows are staged first, so that ``finish_rewrite`` can complete an interrupted run. Both call
         ``once_staged`` at the point where the change is certain but has not yet been made.
         """
-        with self._staged(rows, _WHOLE) as staged:
+        self._check_not_a_file_sink()
+        with temporary_folder(self._staging, "rewrite") as staged:
+            self._writer(rows, regroup).format(self._file_format).mode("append").save(staged.uri)
+            if partitions is None:
+                (staged / _WHOLE).create()
+            for value in partitions or ():
+                self._partition(staged, value).create()
+            (staged / _READY).create()
             once_staged()
             self._publish(staged)
 
-    def rewrite_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
-        """``replace_partitions`` for rows that are read from this table.
-
-        Spark drops a Parquet partition before it moves the new one in. The rows are staged first,
-        as in ``rewrite``, or a stop between the two would leave nothing to compute them from again.
-        """
-        if self.is_transactional or self.is_empty():
-            self.replace_partitions(rows, regroup)
-            return
-        with self._staged(rows, _PARTITIONS) as staged:
-            self._publish(staged, regroup)
-
     def finish_rewrite(self, once_staged: Callable[[], None] = lambda: None) -> None:
         """Complete a rewrite that stopped after staging its rows, if there is one."""
         for name in self._staging.names():
@@ -297,37 +382,66 @@ class Table:
     def _staging(self) -> Folder:
         return self.lake.folder / "_staging" / self.name
 
+    @property
+    def _interim(self) -> Folder:
+        return self._staging / "_interim"
+
+    @property
+    def _generations(self) -> Folder:
+        return self.lake.folder / "_generations" / self.name
+
+    @property
+    def _file_format(self) -> str:
+        return PARQUET if self.is_transactional else self.lake.format
+
     @property
     def _stored_schema(self) -> T.StructType:
         if self.layout is None or self.layout.name in self.schema.names:
             return self.schema
         return schemas.schema(self.schema, **{self.layout.name: self.layout.data_type})
 
-    @contextmanager
-    def _staged(self, rows: DataFrame, extent: str) -> Iterator[Folder]:
-        self._check_not_a_file_sink()
-        with temporary_folder(self._staging, "rewrite") as staged:
-            rows.select(*self.schema.names).write.mode("append").parquet(staged.uri)
-            (staged / extent).create()
-            (staged / _READY).create()
-            yield staged
-
-    def _publish(self, staged: Folder, regroup: bool = True) -> None:
-        write = self.replace if (staged / _WHOLE).exists() else self.replace_partitions
-        write(self.lake.spark.read.schema(self.schema).parquet(staged.uri), regroup)
+    def _publish(self, staged: Folder) -> None:
+        """New partitions are moved in. Spark's writer replaces the others from the staged copy."""
+        reader = self.lake.spark.read.schema(self._stored_schema).format(self._file_format)
+        if (staged / _WHOLE).exists():
+            self.replace(reader.load(staged.uri), regroup=False)
+        else:
+            self.create()
+            replacements = []
+            for value in self._partitions_in(staged):
+                source, target = self._partition(staged, value), self._partition(self.folder, value)
+                if source.is_empty():
+                    self._empty_partition(value)
+                elif self.is_transactional or target.exists():
+                    replacements.append(source.uri)
+                else:
+                    source.move_to(target)
+            if replacements:
+                self.replace_partitions(reader.load(replacements, basePath=staged.uri), False)
         (staged / _PUBLISHED).create()
 
-    def _scan(self) -> DataFrame:
-        spark = self.lake.spark
-        if not self.folder.exists():
-            return empty(spark, self._stored_schema)
-        reader = spark.read if self.is_transactional else spark.read.schema(self._stored_schema)
-        return reader.format(self.lake.format).load(self.folder.uri)
+    def _empty_partition(self, value: str) -> None:
+        if self.is_transactional:
+            test = "IS NULL" if value == NULL_PARTITION else f"= '{value}'"
+            writer = self._writer(empty(self.lake.spark, self.schema))
+            self._overwrite(writer.option("replaceWhere", f"{self.layout.name} {test}"), "static")
+        elif not (folder := self._partition(self.folder, value)).is_empty():
+            self._write_no_rows(folder)
+
+    def _write_no_rows(self, folder: Folder) -> None:
+        # Partitioned by any column, an empty result leaves no file behind.
+        writer = empty(self.lake.spark, self.schema).write.partitionBy(self.schema.names[0])
+        writer.save(folder.uri, self.lake.format, "overwrite", partitionOverwriteMode="static")
+
+    def _partition(self, folder: Folder, value: str) -> Folder:
+        return folder / f"{self.layout.name}={value}"
+
+    def _partitions_in(self, folder: Folder) -> list[str]:
+        return [name.partition("=")[2] for name in folder.names()]
 
-    def _partitions_of(self, rows: DataFrame) -> set[str | None]:
-        """Partition names: one for each folder, which Spark's file index holds anyway."""
-        names = rows.select(self.layout.value()).distinct().toDF("value")
-        return {row[0] for row in names.select(F.col("value").cast("string")).collect()}
+    def _reader(self) -> DataFrameReader:
+        reader = self.lake.spark.read.format(self.lake.format)
+        return reader if self.is_transactional else reader.schema(self._stored_schema)
 
     def _without(
         self, stored: DataFrame, stale: DataFrame, keys: Sequence[str], added: DataFrame
@@ -350,8 +464,8 @@ class Table:
         writer.option("partitionOverwriteMode", scope).mode("overwrite").save(self.folder.uri)
 
     def _check_not_a_file_sink(self) -> None:
-        if (self.folder / "_spark_metadata").exists():
+        if self.is_file_sink:
             raise ValueError(
                 f"table {self.name} is written by a stream, and readers see only the files in that "
-                "stream's log; change a copy of it, or use a transactional format"
+                "stream's log; rebuild it from bronze, or use a transactional format"
             )

@@ -1,9 +1,10 @@
 """Message topics: a Kafka topic, or a folder of records that stands in for one."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barolake import schemas
@@ -38,6 +39,15 @@ class KafkaTopic:
     sasl_mechanism: str = "PLAIN"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All records that the broker still has."""
+        reader = spark.read.format("kafka").options(**self.from_the_start()._settings())
+        return from_kafka(reader.load(subscribe=self.name))
+
+    def from_the_start(self) -> "KafkaTopic":
+        """The topic, such that a new stream begins with its oldest record."""
+        return replace(self, options={**self.options, "startingOffsets": "earliest"})
+
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The topic's records."""
         reader = spark.readStream.format("kafka").options(subscribe=self.name, **self._settings())
@@ -63,6 +73,14 @@ class FolderTopic:
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The records in the files that are there."""
+        return spark.read.schema(schemas.TOPIC).options(**self.options).parquet(self.path)
+
+    def from_the_start(self) -> "FolderTopic":
+        """The topic itself, as a new stream always begins with the oldest file."""
+        return self
+
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The records in the files that are there and in those that arrive."""
         return spark.readStream.schema(schemas.TOPIC).options(**self.options).parquet(self.path)
@@ -77,3 +95,11 @@ class FolderTopic:
 
 
 Topic = KafkaTopic | FolderTopic
+
+
+def stream_after(topic: Topic, spark: SparkSession, offsets: Mapping[int, int]) -> DataFrame:
+    """The topic's records beyond each partition's given offset, and all of other partitions."""
+    last = F.create_map(*[F.lit(n).cast("bigint") for pair in offsets.items() for n in pair])
+    known = last[F.col("kafka_partition")] if offsets else F.lit(None)
+    records = topic.from_the_start().read_stream(spark)
+    return records.where(F.coalesce(F.col("kafka_offset") > known, F.lit(True)))

@@ -86,7 +86,8 @@ def start_sustained_alerts(
 ) -> StreamingQuery:
     """Alert once when a chip has been out of band for ``length``. Readings come in time order.
 
-    Only one row for each chip that is out of band right now is carried between batches.
+    Only a few rows for each chip are carried between batches. A reading from a wrong clock makes a
+    run of its own and leaves the real one alone.
     """
     table = sustained_alerts_table(lake)
     open_runs = Carryover(table.checkpoint, STRETCH)

@@ -4,10 +4,11 @@ All three append to the lake's anomaly table and keep their checkpoint in a fold
 so a lake runs one of them.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,8 +23,10 @@ from barolake.operators.history import (
     next_history,
     with_history,
 )
+from barolake.operators.joins import join_null_safe
+from barolake.operators.readings import CHIP
 from barolake.sources.folders import Folder
-from barolake.sources.scratch import cached
+from barolake.sources.scratch import cached, measured
 from barolake.sources.tables import Lake
 from barolake.streaming.carryover import Carryover
 from barolake.streaming.sinks import Trigger, append_if_any, every, for_each_batch
@@ -64,16 +67,18 @@ def start_anomalies_with_lookback(
     """Judge each batch together with what each chip reported within ``lookback`` of its latest.
 
     If readings arrive in time order, the result equals the batch detector's with that ``max_gap``
-    wherever the batches are cut, and one row of history per chip is enough.
+    wherever the batches are cut, and one row of history per chip is enough. The history of chips
+    that are not in a batch is handed on as it is.
     """
     checkpoint = _checkpoint(lake, checkpoint_location)
     history = Carryover(checkpoint, _HISTORY)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        rows = with_history(batch, history.load(batch_id))
-        judged = detect_anomalies(rows, rules, max_gap=lookback)
-        append_if_any(lake.anomalies, only_anomalies(judged).where(IS_NEW), batch_id)
-        history.save(next_history(rows, lookback, history_rows), batch_id)
+        with _with_own_history(batch, history.load(batch_id)) as (rows, of_silent_chips):
+            judged = detect_anomalies(rows, rules, max_gap=lookback)
+            append_if_any(lake.anomalies, only_anomalies(judged).where(IS_NEW), batch_id)
+            kept = next_history(rows, lookback, history_rows).select(*_HISTORY.names)
+            history.save(kept.union(of_silent_chips), batch_id)
 
     return for_each_batch(readings, lake.anomalies, judge, trigger, checkpoint)
 
@@ -97,25 +102,34 @@ def start_anomalies_in_arrival_order(
     history = Carryover(checkpoint, _HISTORY)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            current = _since_period_start(batch, period, lookback)
-            rows = with_history(batch, current(history.load(batch_id)))
-            judged = detect_anomalies(rows, rules)
+        with _with_own_history(batch, history.load(batch_id)) as (rows, of_silent_chips):
+            is_current = _since_period_start(batch, period, lookback)
+            judged = detect_anomalies(rows.where(F.col(IS_NEW) | is_current), rules)
             append_if_any(lake.anomalies, only_anomalies(judged).where(IS_NEW), batch_id)
-            history.save(newest_per_chip(current(rows), history_rows), batch_id)
+            kept = newest_per_chip(rows.where(is_current), history_rows).select(*_HISTORY.names)
+            history.save(kept.union(of_silent_chips.where(is_current)), batch_id)
 
     return for_each_batch(readings, lake.anomalies, judge, trigger, checkpoint)
 
 
 def _checkpoint(lake: Lake, location: str | None) -> Folder:
-    return (lake.checkpoints if location is None else Folder(lake.spark, location)) / "anomalies"
+    parent = lake.checkpoints if location is None else Folder(lake.spark, location)
+    return parent / lake.anomalies.versioned("anomalies")
+
+
+@contextmanager
+def _with_own_history(
+    batch: DataFrame, history: DataFrame
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The batch, read once, with the history of its own chips; and the history of all others."""
+    with cached(batch), measured(batch.select(*CHIP).distinct()) as chips:
+        own, others = (join_null_safe(history, chips, CHIP, how) for how in ("semi", "anti"))
+        yield with_history(batch, own), others
 
 
-def _since_period_start(
-    batch: DataFrame, period: timedelta, lookback: timedelta
-) -> Callable[[DataFrame], DataFrame]:
-    """A filter for the rows that still count as history. An empty batch lets nothing expire."""
+def _since_period_start(batch: DataFrame, period: timedelta, lookback: timedelta) -> Column:
+    """Whether a row still counts as history. An empty batch lets nothing expire."""
     start = batch.agg(F.unix_micros(floor_time(F.min("kafka_timestamp"), period))).first()[0]
     if start is None:
-        return lambda rows: rows
-    return lambda rows: rows.where(F.unix_micros("event_timestamp") > start - micros(lookback))
+        return F.lit(True)
+    return F.unix_micros("event_timestamp") > start - micros(lookback)

@@ -11,9 +11,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barolake.functions.rules import DEFAULT_LIMITS, Limits, anomaly_rules
+from barolake.maintenance.bronze import merged_with_topic
+from barolake.maintenance.erasure import without_chips
 from barolake.sources.tables import Lake, Table
 from barolake.sources.topics import Topic
 from barolake.streaming.anomalies import (
@@ -21,7 +24,13 @@ from barolake.streaming.anomalies import (
     start_anomalies,
     start_anomalies_with_lookback,
 )
-from barolake.streaming.layers import start_bronze, start_gold, start_silver
+from barolake.streaming.layers import (
+    carried_offsets,
+    carried_records,
+    start_bronze,
+    start_gold,
+    start_silver,
+)
 from barolake.streaming.sinks import AVAILABLE_NOW, DEFAULT_TRIGGER, Trigger
 from barolake.streaming.supervision import finish, supervised, wait_for_first_stop
 
@@ -50,14 +59,52 @@ class TelemetryApp:
 
     def catch_up(self) -> None:
         """Process what has arrived, stage by stage, and return. This suits a scheduled job."""
-        self._create_inputs()
         finish(start_bronze(self.source, self.lake, AVAILABLE_NOW))
+        self.derive()
+
+    def derive(self) -> None:
+        """Bring silver, gold and anomalies up to date with bronze, and return."""
+        self._create_inputs()
         finish(self._start_silver(AVAILABLE_NOW))
         with supervised() as streams:
             streams.append(self._start_gold(AVAILABLE_NOW))
             streams.append(self._start_anomalies(AVAILABLE_NOW))
             finish(*streams)
 
+    def rebuild(self) -> None:
+        """Backfill a stopped application: derive the three tables anew from all of bronze.
+
+        Its own streams do the work, from new checkpoints, so it can simply be started again
+        afterwards. If this is interrupted, run it again.
+        """
+        self._start_derived_over()
+        self.derive()
+
+    def recover(self, erase: DataFrame | None = None) -> None:
+        """Mend a stopped application whose checkpoints are lost, so that it can be started again.
+
+        Bronze and what is still on the topic are merged, with each record once, and set aside.
+        All four streams then start over from these records, and go on with the topic beyond their
+        offsets. The chips listed in ``erase`` are left out. If this is interrupted, run it again.
+        """
+        lake, generation = self.lake, self.lake.bronze.generation + 1
+        stored = lake.bronze.read().union(carried_records(lake, generation - 1).read())
+        offsets = carried_offsets(lake, generation - 1).read()
+        merged = merged_with_topic(stored, self.source.read(lake.spark), self.source.name, offsets)
+        offsets = offsets.union(merged.select(*offsets.columns)).groupBy("kafka_partition")
+        carried_offsets(lake, generation).replace(
+            offsets.agg(F.max("kafka_offset").alias("kafka_offset"))
+        )
+        kept = merged if erase is None else without_chips(merged, erase)
+        carried_records(lake, generation).replace(kept)
+
+        self._start_derived_over()
+        lake.bronze.start_over()
+        finish(start_bronze(self.source, lake, AVAILABLE_NOW))
+        for earlier in range(1, generation + 1):
+            carried_records(lake, earlier).clear()
+        self.derive()
+
     @contextmanager
     def running(self, trigger: Trigger | None = None) -> Iterator[list[StreamingQuery]]:
         """Run all four streams for the length of a block. They are given in dependency order."""
@@ -69,6 +116,11 @@ class TelemetryApp:
             streams.append(self._start_anomalies(trigger or ANOMALY_TRIGGER))
             yield streams
 
+    def _start_derived_over(self) -> None:
+        # Readers go first, so that none is left with a checkpoint of a table that was replaced.
+        for table in (self.lake.anomalies, self.lake.gold, self.lake.silver):
+            table.start_over()
+
     def _create_inputs(self) -> None:
         self.lake.bronze.create()
         self.lake.silver.create()

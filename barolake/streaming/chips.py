@@ -2,19 +2,25 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barolake.functions.clock import HOUR, shifted
+from barolake.functions.clock import HOUR, period_number, shifted, utc_date
+from barolake.functions.columns import any_of
 from barolake.operators.decode import RECORD_KEY, decode
 from barolake.operators.joins import join_null_safe
 from barolake.operators.readings import CHIP, identified, split_temperature
 from barolake.operators.runs import STRETCH, merge_sessions, session_fragments
 from barolake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
-from barolake.sources.scratch import cached
-from barolake.sources.tables import CHIP_BUCKETS, Lake, Table, by_chip, by_date
-from barolake.streaming.sinks import DEFAULT_TRIGGER, Trigger, for_each_batch, upsert_stream
+from barolake.sources.scratch import measured, passing_steps
+from barolake.sources.tables import Lake, Table, by_column, by_date, by_period
+from barolake.streaming.sinks import DEFAULT_TRIGGER, Trigger, for_each_batch
+
+# Up to this many spans of time are pushed into a scan one by one.
+MAX_PUSHED_SPANS = 32
+# Every so many batches, the latest states are written whole. In between, only changes are.
+STATE_SLOTS = 64
 
 _READING_KEY = schema(chip_id=STRING, event_timestamp=TIMESTAMP)
 
@@ -22,7 +28,7 @@ _READING_KEY = schema(chip_id=STRING, event_timestamp=TIMESTAMP)
 def distinct_readings_table(lake: Lake) -> Table:
     """Every reading once."""
     columns = schema(_READING_KEY, altitude=DOUBLE, pressure=DOUBLE, temp_c=DOUBLE, temp_f=DOUBLE)
-    return lake.table("distinct_readings", columns, by_date())
+    return lake.table("distinct_readings", columns, by_period("event_timestamp", HOUR))
 
 
 def start_deduplication(
@@ -30,26 +36,32 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Store each reading once, however far apart its copies arrive.
 
-    The table is its own memory: a batch is compared with the dates that it touches. So no state
-    grows with the stream, and a retried batch finds its own rows and adds nothing.
+    The table is its own memory: a batch is compared with the files of its own hours that overlap
+    its times. So no state grows with the stream, and a retried batch adds nothing.
     """
     table = distinct_readings_table(lake)
     columns = table.schema.names
 
     def add_unseen(batch: DataFrame, _: int) -> None:
-        with cached(batch.distinct()) as readings:
-            # Only the right side of these joins can be broadcast, and that must not be whole days.
-            known = join_null_safe(table.read_touched(readings), readings, columns, "left_semi")
+        with measured(batch.distinct()) as readings:
+            # Only the right side of these joins can be broadcast, and that must not be whole hours.
+            stored = table.read_touched(readings).where(_within_times_of(readings))
+            known = join_null_safe(stored, readings, columns, "left_semi")
             table.append(join_null_safe(readings, known, columns, "left_anti"))
 
     readings = split_temperature(identified(decode(messages))).select(*columns)
     return for_each_batch(readings, table, add_unseen, trigger)
 
 
-def latest_state_table(lake: Lake, buckets: int = CHIP_BUCKETS) -> Table:
+def latest_state_table(lake: Lake) -> Table:
+    """Chips' states as they changed. Slot 0 has every chip, and the others one batch's each."""
+    state = schema(_READING_KEY, temp_c=DOUBLE, pressure=DOUBLE, city=STRING, messages=LONG)
+    return lake.table("latest_state", schema(state, slot=LONG), by_column("slot", LONG))
+
+
+def read_latest_state(lake: Lake) -> DataFrame:
     """Each chip's newest reading and how many messages it has sent."""
-    columns = schema(_READING_KEY, temp_c=DOUBLE, pressure=DOUBLE, city=STRING, messages=LONG)
-    return lake.table("latest_state", columns, by_chip(buckets))
+    return _latest(latest_state_table(lake).read().drop("slot"))
 
 
 def start_latest_state(
@@ -57,9 +69,8 @@ def start_latest_state(
     lake: Lake,
     trigger: Trigger = DEFAULT_TRIGGER,
     max_lead: timedelta = HOUR,
-    buckets: int = CHIP_BUCKETS,
 ) -> StreamingQuery:
-    """Keep one row per chip current. The state is that one row.
+    """Keep each chip's state current. A batch writes only the chips that it changes.
 
     Times more than ``max_lead`` ahead of the broker are ignored, or they would freeze the chip.
     """
@@ -72,33 +83,68 @@ def start_latest_state(
         .agg(newest.alias("newest"), F.count("*").alias("messages"))
         .select("chip_id", "newest.*", "messages")
     )
-    return upsert_stream(states, latest_state_table(lake, buckets), CHIP, trigger)
+    table = latest_state_table(lake)
 
+    def store(changes: DataFrame, batch_id: int) -> None:
+        slot = F.lit(batch_id % STATE_SLOTS).cast(LONG)
+        if batch_id % STATE_SLOTS:
+            table.replace_partitions(changes.withColumn("slot", slot))
+        else:
+            table.finish_rewrite()
+            whole = _latest(table.read().drop("slot").unionByName(changes))
+            table.rewrite(whole.withColumn("slot", slot), partitions=())
 
-def sessions_table(lake: Lake, buckets: int = CHIP_BUCKETS) -> Table:
+    states = states.select(*table.schema.names[:-1])
+    return for_each_batch(states, table, store, trigger, mode="update")
+
+
+def sessions_table(lake: Lake) -> Table:
     """Each chip's periods of unbroken reporting, with the batch that last wrote them."""
-    return lake.table("chip_sessions", schema(STRETCH, written_by=LONG), by_chip(buckets))
+    return lake.table("chip_sessions", schema(STRETCH, written_by=LONG), by_date("ended_at"))
 
 
 def start_sessions(
-    readings: DataFrame,
-    lake: Lake,
-    trigger: Trigger = DEFAULT_TRIGGER,
-    gap: timedelta = HOUR,
-    buckets: int = CHIP_BUCKETS,
+    readings: DataFrame, lake: Lake, trigger: Trigger = DEFAULT_TRIGGER, gap: timedelta = HOUR
 ) -> StreamingQuery:
     """Merge each batch into the stored sessions, which a late reading may extend or join.
 
-    Buckets are replaced whole and stamped with the batch, so a retry skips those it has done.
+    Dates on which sessions ended too early for the batch are not read. Only sessions within ``gap``
+    of a chip's new readings are merged, and only their dates are written. They are stamped with
+    the batch, so a retry changes nothing.
     """
-    table = sessions_table(lake, buckets)
+    table = sessions_table(lake)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(session_fragments(batch, gap)) as fragments:
-            stored = table.read_touched(fragments)
-            done = stored.where(F.col("written_by") == batch_id)
-            pending = fragments.join(done, "chip_id", "left_anti")
-            sessions = merge_sessions(stored.drop("written_by").unionByName(pending), gap)
-            table.rewrite_partitions(sessions.withColumn("written_by", F.lit(batch_id).cast(LONG)))
+        table.finish_rewrite()
+        with passing_steps(lake.spark) as step:
+            fragments = step(session_fragments(batch, gap))
+            since, until = shifted("started_at", -gap), shifted("ended_at", gap)
+            first_date = fragments.agg(F.min(utc_date(since)).cast("string")).first()[0]
+            if first_date is None:
+                return
+            stored = table.read_partitions([d for d in table.partitions() if d >= first_date])
+            reach = fragments.select("chip_id", since, until).toDF("chip", "since", "until")
+            is_near = F.expr("chip_id = chip AND ended_at >= since AND started_at <= until")
+            near = step(stored.join(reach, is_near, "left_semi"))
+            if near.where(F.col("written_by") == batch_id).isEmpty():
+                sessions = merge_sessions(near.drop("written_by").unionByName(fragments), gap)
+                sessions = step(sessions.withColumn("written_by", F.lit(batch_id).cast(LONG)))
+                table.substitute(near, sessions, [*CHIP, "ended_at"])
 
     return for_each_batch(readings.select(*_READING_KEY.names), table, merge, trigger)
+
+
+def _within_times_of(readings: DataFrame) -> Column:
+    """A filter for the span that the readings cover in each hour, with which a scan skips files."""
+    time = F.unix_micros("event_timestamp")
+    hours = readings.groupBy(period_number("event_timestamp", HOUR)).agg(F.min(time), F.max(time))
+    if len(spans := hours.take(MAX_PUSHED_SPANS + 1)) > MAX_PUSHED_SPANS:
+        return F.lit(True)
+    ends = ([F.timestamp_micros(F.lit(end)) for end in span] for _, *span in spans)
+    return any_of(F.col("event_timestamp").between(first, last) for first, last in ends)
+
+
+def _latest(states: DataFrame) -> DataFrame:
+    """A chip's count of messages only grows, so its state with the highest is the current one."""
+    newest = F.max_by(F.struct(*states.columns), "messages").alias("state")
+    return states.groupBy(*CHIP).agg(newest).select("state.*")

@@ -2,15 +2,15 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barolake.sources.tables import Lake
+from barolake.sources.tables import Lake, Table
 from barolake.streaming import alerts, chips, forecasts, incidents, layers, windows
-from barolake.streaming.sinks import AVAILABLE_NOW, DEFAULT_TRIGGER, Trigger
+from barolake.streaming.sinks import AVAILABLE_NOW, Trigger
 from barolake.streaming.supervision import finish, supervised, wait_for_first_stop
 
-Starter = Callable[[DataFrame, Lake, Trigger], StreamingQuery]
+# Takes the stream, the lake and optionally a trigger.
+Starter = Callable[..., StreamingQuery]
 
 OF_BRONZE: dict[str, Starter] = {
     "distinct_readings": chips.start_deduplication,
@@ -34,17 +34,32 @@ FOLLOWERS = OF_BRONZE | OF_SILVER
 def follow(
     lake: Lake,
     names: Sequence[str],
-    trigger: Trigger = DEFAULT_TRIGGER,
+    trigger: Trigger | None = None,
     table_options: Mapping[str, str] | None = None,
 ) -> None:
-    """Run the named streams until one stops, or with ``AVAILABLE_NOW`` until all have caught up."""
+    """Run the named streams until one stops, or with ``AVAILABLE_NOW`` until all have caught up.
+
+    Without a ``trigger``, each stream keeps its own pace.
+    """
     with supervised() as streams:
         for name in names:
             table = lake.bronze if name in OF_BRONZE else lake.silver
             table.create()
+            _require_same_generation(lake, name, table)
             rows = table.read_stream(**(table_options or {}))
-            streams.append(FOLLOWERS[name](rows, lake, trigger))
+            streams.append(FOLLOWERS[name](rows, lake, *[trigger] if trigger else []))
         if trigger == AVAILABLE_NOW:
             finish(*streams)
         else:
             wait_for_first_stop(streams)
+
+
+def _require_same_generation(lake: Lake, name: str, source: Table) -> None:
+    """Refuse to go on with a table that was rebuilt, whose rows would all be counted again."""
+    followed = lake.checkpoints / "followed" / name
+    if followed.names() not in ([], [str(source.generation)]):
+        raise ValueError(
+            f"{source.name} was rebuilt since {name} began to follow it; to start that stream "
+            f"over, remove its table, its checkpoint and {followed.uri}"
+        )
+    (followed / str(source.generation)).create()

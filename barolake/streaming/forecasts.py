@@ -1,6 +1,7 @@
 """The daily-cycle model on streams: score live readings, and retrain as history grows."""
 
 import math
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,11 @@ from barolake.models.daily_cycle import (
 from barolake.operators.decode import RECORD_KEY, decode
 from barolake.operators.readings import climate_only, plausible
 from barolake.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, schema
+from barolake.sources.scratch import passing_steps
 from barolake.sources.tables import Lake, Table, by_column, single_row
-from barolake.streaming.sinks import DEFAULT_TRIGGER, Trigger, append_stream, for_each_batch
+from barolake.streaming.sinks import DEFAULT_TRIGGER, Trigger, every, for_each_batch
+
+REFRESH_TRIGGER = every(6 * 3600)
 
 SCORED = schema(
     kafka_partition=INT,
@@ -57,12 +61,24 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append each plausible reading with what the saved model expects of its chip and time.
 
-    The model is the lake's champion at the time of the start, or else version 0.
+    The model is the lake's champion at the time of each batch, or else version 0.
     """
-    cycles = model_table(lake, champion_version(lake) or 0).read()
+    table = scored_table(lake)
+
+    @lru_cache(maxsize=1)
+    def load(version: int) -> tuple[DataFrame, float | None]:
+        cycles = model_table(lake, version).read()
+        return cycles, training_summary(cycles).mean_c
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        cycles, mean_c = load(champion_version(lake) or 0)
+        if mean_c is None:
+            load.cache_clear()
+        table.append_batch(with_expectation(batch, cycles, mean_c), batch_id)
+
     readings = plausible(decode(messages, keep=RECORD_KEY))
-    scored = with_expectation(readings, cycles, training_summary(cycles).mean_c)
-    return append_stream(scored, scored_table(lake), trigger)
+    needed = readings.select(*RECORD_KEY, "chip_id", "event_timestamp", "temp_c")
+    return for_each_batch(needed, table, score, trigger)
 
 
 def registry_table(lake: Lake) -> Table:
@@ -78,11 +94,14 @@ def champion_version(lake: Lake, before: int | None = None) -> int | None:
     return promoted.agg(F.max("version")).first()[0]
 
 
-def start_model_refresh(readings: DataFrame, lake: Lake, trigger: Trigger) -> StreamingQuery:
+def start_model_refresh(
+    readings: DataFrame, lake: Lake, trigger: Trigger = REFRESH_TRIGGER
+) -> StreamingQuery:
     """With each batch, train a version on all earlier ones and promote it if it forecasts better.
 
     Candidate and champion are both tested on the new batch, which neither has seen. History is
-    kept as hourly sums, so retraining never goes back to the readings. Choose a slow ``trigger``.
+    kept as hourly sums, so retraining never goes back to the readings. It still takes all of
+    history, hence the slow default trigger. Only promoted versions are stored.
     """
     registry = registry_table(lake)
     history = lake.table("daily_cycle_history", _HISTORY, by_column("batch", LONG))
@@ -105,19 +124,21 @@ def start_model_refresh(readings: DataFrame, lake: Lake, trigger: Trigger) -> St
 
 
 def _challenge(lake: Lake, version: int, train: DataFrame, test: DataFrame) -> dict[str, object]:
-    """Save a candidate fitted to ``train``, and return its row for the registry."""
-    model_table(lake, version).replace(fit_cycles(train))
-    models = {"candidate_mae": model_table(lake, version).read()}
-    champion = champion_version(lake, before=version)
-    if champion is not None:
-        models["champion_mae"] = model_table(lake, champion).read()
-
-    trained = training_summary(models["candidate_mae"])
-    errors = held_out_errors(models, test, trained.mean_c).asDict()
-    error, to_beat = errors["candidate_mae"], errors.get("champion_mae", math.inf)
+    """Fit a candidate to ``train``, save it if it wins, and return its row for the registry."""
+    with passing_steps(lake.spark) as step:
+        candidate = step(fit_cycles(train))
+        models, champion = {"candidate_mae": candidate}, champion_version(lake, before=version)
+        if champion is not None:
+            models["champion_mae"] = model_table(lake, champion).read()
+
+        trained = training_summary(candidate)
+        errors = held_out_errors(models, test, trained.mean_c).asDict()
+        error, to_beat = errors["candidate_mae"], errors.get("champion_mae", math.inf)
+        if promoted := error is not None and error < to_beat:
+            model_table(lake, version).swap(candidate)
     return errors | {
         "version": version,
         "train_hours": trained.hours,
         "champion_version": champion,
-        "promoted": error is not None and error < to_beat,
+        "promoted": promoted,
     }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barolake.functions.clock import DAY, micros, period_number, shifted
+from barolake.functions.clock import HOUR, micros, period_number, shifted
 from barolake.operators.context import (
     INCIDENT,
     OBSERVATION,
@@ -17,7 +17,7 @@ from barolake.operators.context import (
 from barolake.operators.joins import join_skewed
 from barolake.operators.readings import READING_KEY
 from barolake.sources.scratch import cached
-from barolake.sources.tables import Lake, Table, by_date
+from barolake.sources.tables import Lake, Table, by_date, by_period
 from barolake.streaming.sinks import DEFAULT_TRIGGER, Trigger, for_each_batch
 
 
@@ -31,16 +31,18 @@ def start_incident_context(
     lake: Lake,
     trigger: Trigger = DEFAULT_TRIGGER,
     span: timedelta = timedelta(minutes=15),
+    period: timedelta = HOUR,
 ) -> StreamingQuery:
     """Store each batch's observations, then redo the incidents within ``span`` of any of them.
 
     A join of two streams would need a watermark, which loses late rows, or hold everything in its
-    state. A narrow table by date holds the past instead, and only the dates needed are read.
+    state. A narrow table with a folder for each ``period`` holds the past instead, and only the
+    folders needed are opened. The period cannot change once there is a table.
     """
-    if span > DAY:
-        raise ValueError("context can reach at most a day from an incident")
+    if span > period:
+        raise ValueError("context can reach at most one period from an incident")
     table = incident_table(lake)
-    seen = lake.table("incident_observations", OBSERVATION, by_date())
+    seen = lake.table("incident_observations", OBSERVATION, by_period("event_timestamp", period))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         seen.append_batch(batch, batch_id)

@@ -1,36 +1,69 @@
 """The streams that fill the bronze, silver and gold tables, and an audit of micro-batches."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barolake.functions.clock import FIVE_MINUTES
+from barolake.maintenance.fields import added_fields, widened_silver
 from barolake.operators.averages import window_averages
 from barolake.operators.decode import decode, to_bronze
-from barolake.schemas import LONG, schema
+from barolake.schemas import BRONZE, INT, LONG, schema
 from barolake.sources.tables import Lake, Table, by_column, single_row
-from barolake.sources.topics import Topic
+from barolake.sources.topics import Topic, stream_after
 from barolake.streaming.sinks import (
     DEFAULT_TRIGGER,
     Trigger,
     append_stream,
+    extend_stream,
     for_each_batch,
     replace_stream,
     small_state,
 )
 
 
+def carried_records(lake: Lake, generation: int) -> Table:
+    """The records with which a recovered bronze table starts, until its stream has taken them."""
+    return lake.table(f"_recovery/{generation}/records", BRONZE)
+
+
+def carried_offsets(lake: Lake, generation: int) -> Table:
+    """The highest offset of each partition among the ``carried_records``."""
+    columns = schema(kafka_partition=INT, kafka_offset=LONG)
+    return lake.table(f"_recovery/{generation}/offsets", columns)
+
+
 def start_bronze(topic: Topic, lake: Lake, trigger: Trigger = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Store every record of the topic as it is, so that all else can be rebuilt from it."""
-    return append_stream(to_bronze(topic.read_stream(lake.spark), topic.name), lake.bronze, trigger)
+    """Store every record of the topic as it is, so that all else can be rebuilt from it.
+
+    After a recovery, the stream takes the carried records and the topic beyond their offsets.
+    """
+    if generation := lake.bronze.generation:
+        offsets = dict(carried_offsets(lake, generation).read().collect())
+        carried = carried_records(lake, generation).read_stream(skipChangeCommits="true")
+        rows = to_bronze(stream_after(topic, lake.spark, offsets), topic.name).union(carried)
+    else:
+        rows = to_bronze(topic.read_stream(lake.spark), topic.name)
+    return append_stream(rows, lake.bronze, trigger)
 
 
 def start_silver(
     bronze: DataFrame, lake: Lake, trigger: Trigger = DEFAULT_TRIGGER, strict: bool = False
 ) -> StreamingQuery:
-    """Append one decoded reading for each bronze row."""
-    return append_stream(decode(bronze, strict=strict), lake.silver, trigger)
+    """Append one decoded reading for each bronze row, with any fields that were added to silver."""
+    added = added_fields(lake)
+    readings = decode(bronze, strict=strict, added=added)
+    return append_stream(readings, widened_silver(lake, added), trigger)
+
+
+def extend_silver(
+    bronze: DataFrame, lake: Lake, trigger: Trigger = DEFAULT_TRIGGER
+) -> StreamingQuery:
+    """Like ``start_silver``, for a table whose history was loaded in batch and stays as it is."""
+    added = added_fields(lake)
+    return extend_stream(decode(bronze, added=added), widened_silver(lake, added), trigger)
 
 
 def start_gold(
@@ -38,13 +71,15 @@ def start_gold(
     lake: Lake,
     trigger: Trigger = DEFAULT_TRIGGER,
     width: timedelta = FIVE_MINUTES,
+    audit: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Keep the fleet-wide window means current, however late a reading comes.
 
     There is no watermark. The state is one row per window, whatever the size of the fleet.
+    ``audit`` sees each result before readers do, and can fail the batch.
     """
     with small_state(readings.sparkSession):
-        return replace_stream(window_averages(readings, width), lake.gold, trigger)
+        return replace_stream(window_averages(readings, width), lake.gold, trigger, audit)
 
 
 def audit_table(lake: Lake) -> Table:

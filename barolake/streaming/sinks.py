@@ -2,7 +2,7 @@
 
 import logging
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,32 +47,29 @@ def append_stream(
     return writer.start(table.folder.uri)
 
 
-def replace_stream(
+def extend_stream(
     rows: DataFrame, table: Table, trigger: Trigger = DEFAULT_TRIGGER
 ) -> StreamingQuery:
-    """Replace the table with the whole result of a streaming aggregation after each batch."""
-
-    def replace(result: DataFrame, _: int) -> None:
-        # The result is computed first, so that readers keep the old one for as long as possible.
-        with cached(result):
-            table.replace(_in_few_files(result, result.count()))
-
-    writer = _writer(rows, table.checkpoint, trigger).outputMode("complete")
-    return writer.foreachBatch(replace).start()
+    """``append_stream`` for a table written in batch, whose files a stream's log would hide."""
+    return _writer(rows, table.checkpoint, trigger).foreachBatch(table.append_files).start()
 
 
-def upsert_stream(
-    rows: DataFrame, table: Table, keys: Sequence[str], trigger: Trigger = DEFAULT_TRIGGER
+def replace_stream(
+    rows: DataFrame,
+    table: Table,
+    trigger: Trigger = DEFAULT_TRIGGER,
+    audit: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
-    """Write only the changed rows of a streaming aggregation over their stored versions."""
+    """Swap the whole result of a streaming aggregation into the table after each batch.
 
-    def upsert(changes: DataFrame, _: int) -> None:
-        with cached(changes):
-            # Counting runs every partition, which the state store needs in order to commit.
-            if changes.count():
-                table.upsert(changes, keys)
+    The result should not grow with the fleet, as it is written as one file.
+    """
 
-    return for_each_batch(rows, table, upsert, trigger, mode="update")
+    def replace(result: DataFrame, _: int) -> None:
+        table.swap(result.repartition(1), audit)
+
+    writer = _writer(rows, table.checkpoint, trigger).outputMode("complete")
+    return writer.foreachBatch(replace).start()
 
 
 def publish_stream(
@@ -141,7 +138,7 @@ def require_matching_checkpoint(output: Table | Folder, checkpoint: Folder) -> N
     if not (checkpoint / "metadata").exists() and not output.is_empty():
         raise ValueError(
             f"the stream's output holds data but there is no checkpoint at {checkpoint.uri}; "
-            "restore the checkpoint or write to a new location"
+            "restore the checkpoint, recover the lake, or write to a new location"
         )
 
 

@@ -6,37 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barolake.functions.clock import FIVE_MINUTES, HOUR, duration, micros, micros_between, shifted
+from barolake.functions.clock import FIVE_MINUTES, HOUR, micros, micros_between, shifted
+from barolake.functions.measures import averaged_measures
 from barolake.maintenance.stored_means import StoredMeans
-from barolake.operators.averages import window_averages
 from barolake.operators.decode import decode, with_event_time
 from barolake.operators.readings import CHIP, READING_ORDER, plausible
-from barolake.operators.totals import sliding_totals
-from barolake.schemas import BRONZE, LONG, MEANS, STRING, TIMESTAMP, schema
-from barolake.sources.tables import Lake, Table, by_date
-from barolake.streaming.sinks import (
-    DEFAULT_TRIGGER,
-    Trigger,
-    append_stream,
-    for_each_batch,
-    small_state,
-    upsert_stream,
-)
+from barolake.operators.totals import sliding_totals, window_totals
+from barolake.schemas import BRONZE, MEANS, MEASURES, STRING, TIMESTAMP, schema
+from barolake.sources.tables import Lake, Table
+from barolake.streaming.sinks import DEFAULT_TRIGGER, Trigger, append_stream, for_each_batch
 
 ON_TIME_TOLERANCE = HOUR
 SLIDING_WIDTH = HOUR
 SLIDE = timedelta(minutes=15)
-SLIDING_PERIOD = 6 * HOUR
+SLIDING_PERIOD = HOUR
 
 
-def ontime_table(lake: Lake) -> Table:
+def ontime_means(lake: Lake) -> StoredMeans:
     """Fleet-wide window means of the messages that came on time."""
-    columns = schema(schema(window_start=TIMESTAMP, readings=LONG), MEANS)
-    return lake.table("ontime_averages", columns, by_date("window_start"))
+    return StoredMeans(lake, "ontime_averages", MEANS.names, streamed=True)
 
 
 def untimely_table(lake: Lake) -> Table:
-    """The messages that ``ontime_table`` leaves out, whole, so that they can be folded in later."""
+    """The messages that ``ontime_means`` leaves out, whole, so that they can be folded in later."""
     return lake.table("untimely_messages", schema(BRONZE, event_timestamp=TIMESTAMP))
 
 
@@ -45,20 +37,21 @@ def start_ontime_averages(
     lake: Lake,
     trigger: Trigger = DEFAULT_TRIGGER,
     tolerance: timedelta = ON_TIME_TOLERANCE,
-    broker_disorder: timedelta = HOUR,
     width: timedelta = FIVE_MINUTES,
 ) -> StreamingQuery:
     """Average the messages that are timed within ``tolerance`` of their arrival.
 
-    Wrong clocks are left out before the watermark sees them. An on-time reading can then trail the
-    newest by twice the tolerance, plus ``broker_disorder``: how far the stream may stray from
-    ``kafka_timestamp`` order. Older windows cannot change, and their state is released.
+    Each batch is added to the stored totals of its own windows, so no state is held between
+    batches. A watermark is not needed, and a partition that lags by any time loses no record.
     """
+    stored = ontime_means(lake)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        stored.add(window_totals(batch, width, averaged_measures()), str(batch_id))
+
     on_time = decode(messages, keep=["kafka_timestamp"]).where(_is_on_time(tolerance))
-    bounded = on_time.withWatermark("event_timestamp", duration(2 * tolerance + broker_disorder))
-    means = window_averages(bounded, width)
-    with small_state(messages.sparkSession):
-        return upsert_stream(means, ontime_table(lake), ["window_start"], trigger)
+    needed = on_time.select("event_timestamp", *MEASURES.names)
+    return for_each_batch(needed, stored.table, add, trigger)
 
 
 def start_untimely_messages(
@@ -75,7 +68,7 @@ def start_untimely_messages(
 def sliding_means(lake: Lake, period: timedelta = SLIDING_PERIOD) -> StoredMeans:
     """Each chip's moving means."""
     means, keys = ["avg_c", "avg_pressure"], schema(chip_id=STRING)
-    return StoredMeans(lake, "sliding_averages", means, keys, period)
+    return StoredMeans(lake, "sliding_averages", means, keys, period, streamed=True)
 
 
 def read_sliding_averages(lake: Lake, width: timedelta = SLIDING_WIDTH) -> DataFrame:
@@ -102,7 +95,7 @@ def start_sliding_averages(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         measures = {"avg_c": F.col("temp_c"), "avg_pressure": F.col("pressure")}
-        stored.add(sliding_totals(batch, width, slide, measures, CHIP), batch_id)
+        stored.add(sliding_totals(batch, width, slide, measures, CHIP), str(batch_id))
 
     needed = plausible(readings).select(*CHIP, *READING_ORDER)
     return for_each_batch(needed, stored.table, add, trigger)

@@ -17,6 +17,7 @@ NAN = float("nan")
 
 EXPORTS = (
     snapshot.TOPIC_MESSAGES,
+    snapshot.TOPIC_ARCHIVE,
     snapshot.BRONZE_MESSAGES,
     snapshot.SENSOR_READINGS,
     snapshot.CHIP_LIMITS,

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TABLES = ("topic_messages", "bronze_messages", "sensor_readings", "chip_limits", "fault_reviews")
+from tests.builders import EXPORTS
+
 TOLERANCE = 1e-9
 
 
@@ -16,7 +17,7 @@ def duck(data_dir):
     """A DuckDB connection with a view for each table of a snapshot."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in (export.name for export in EXPORTS):
         path = Path(data_dir) / f"{name}.parquet"
         files = f"{path}/*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")

@@ -67,7 +67,9 @@ def medium_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
-    return write_snapshot(tmp_path_factory.mktemp("odd"), **odd_fleet.tables())
+    tables = odd_fleet.tables()
+    folder = tmp_path_factory.mktemp("odd")
+    return write_snapshot(folder, topic_archive=tables["topic_messages"], **tables)
 
 
 @pytest.fixture(scope="session")

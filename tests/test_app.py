@@ -1,5 +1,7 @@
 """The four core streams together, and the command line around them."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,13 +12,15 @@ from barolake.plans.application import telemetry_app
 from barolake.plans.catalog import JOBS
 from barolake.plans.history import recent_filter
 from barolake.plans.ingest import stream_bronze
+from barolake.plans.maintenance import rebuild_from_bronze
 from barolake.sources.snapshot import TOPIC_MESSAGES
+from barolake.sources.tables import BY_DATE_SETTING, FORMAT_SETTING, ORC, by_date
 from barolake.sources.topics import FolderTopic
 from barolake.streaming.app import TelemetryApp
-from barolake.streaming.chips import latest_state_table
+from barolake.streaming.chips import read_latest_state
 from barolake.streaming.followers import FOLLOWERS
 from barolake.streaming.sinks import every
-from tests.builders import Feed, at, forget_last_commit, message, record
+from tests.builders import Feed, at, forget_last_commit, frame, message, reading, record
 from tests.compare import (
     assert_matches_statement,
     assert_same_rows,
@@ -39,6 +43,14 @@ def source(feed):
     return FolderTopic("room-climate", str(feed.folder))
 
 
+@pytest.fixture
+def orc_lake(spark, lake):
+    """A lake for the command line, whose settings are taken off the session afterwards."""
+    yield replace(lake, format=ORC, silver_layout=by_date())
+    spark.conf.unset(FORMAT_SETTING)
+    spark.conf.unset(BY_DATE_SETTING)
+
+
 def counts(lake):
     return [table.read().count() for table in (lake.bronze, lake.silver, lake.gold, lake.anomalies)]
 
@@ -83,6 +95,26 @@ def test_a_fresh_checkpoint_does_not_overwrite_stored_anomalies(lake, source, tm
     assert not lake.spark.streams.active
 
 
+def test_the_application_goes_on_after_a_backfill_and_after_lost_checkpoints(
+    spark, lake, feed, source, tmp_path
+):
+    TelemetryApp(source, lake).catch_up()
+    rebuild_from_bronze(spark, lake.base, lake.base)
+    feed.add([record(3, message(2, 40.0)), record(4, message(7, 50.0, chip="b"))])
+    TelemetryApp(source, lake).catch_up()
+    assert counts(lake) == [5, 5, 2, 4]
+
+    app = TelemetryApp(source, replace(lake, checkpoint_base=str(tmp_path / "blank")))
+    feed.add([record(5, message(8, 50.0, chip="b")), record(0, message(11), partition=1)])
+    app.recover(erase=frame(spark, [reading(chip="b")]))
+    assert counts(lake) == [5, 5, 2, 4]
+    feed.add([record(6, message(3, 30.0))])
+    app.catch_up()
+    assert counts(lake) == [6, 6, 2, 5]
+    means = lake.gold.read().select("window_start", "avg_c")
+    assert_same_rows(means, [(at(0), 30.0), (at(10), 20.0)])
+
+
 def test_one_failing_stream_ends_all_and_is_reported(lake, feed, source):
     (feed.folder / "broken.parquet").write_text("made-up damage: this is not Parquet")
     with pytest.raises(StreamingQueryException, match="broken.parquet"):
@@ -109,25 +141,30 @@ def test_bronze_holds_every_record_as_text(spark, medium_dir):
     assert_same_rows(stream_bronze(spark, medium_dir).select(*key, "payload"), expected)
 
 
-def test_commands_take_a_topic_to_tables_alerts_and_a_report(spark, lake, feed, tmp_path):
-    settings = tmp_path / "lake.args"
-    settings.write_text(f"--base={lake.base}\n--by-date\n--once\n")
+def test_commands_take_a_topic_to_tables_alerts_and_a_report(spark, orc_lake, feed, tmp_path):
+    lake, settings = orc_lake, tmp_path / "lake.args"
+    settings.write_text(f"--base={lake.base}\n--format=orc\n--by-date\n--once\n")
     main(["app", f"@{settings}", "--topic=t", f"--folder={feed.folder}", "--lookback"])
     assert counts(lake) == [3, 3, 1, 2]
 
     main(["follow", *FOLLOWERS, f"@{settings}"])
-    assert tuples(latest_state_table(lake).read().select("temp_c", "messages")) == [(30.0, 2)]
+    assert tuples(read_latest_state(lake).select("temp_c", "messages")) == [(30.0, 2)]
 
     main(["alerts", f"@{settings}", "--topic=t", f"--folder={tmp_path / 'out'}", "--temp-max=35"])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
 
-    data, report = f"--data={lake.base}", str(tmp_path / "report")
-    main(["job", "recent_filter", data, f"--as-of={at(360)}", f"--output={report}"])
+    data, report = [f"--data={lake.base}", "--format=orc", "--by-date"], str(tmp_path / "report")
+    main(["job", "recent_filter", *data, f"--as-of={at(360)}", f"--output={report}"])
     assert tuples(spark.read.parquet(report).select("event_timestamp")) == [(at(1),)]
     assert "PartitionFilters: [isnotnull(" in physical_plan(recent_filter(spark, lake.base))
 
-    main(["job", "rebuild_from_bronze", data, f"--base={tmp_path / 'new'}"])
+    main(["job", "rebuild_from_bronze", *data, f"--base={tmp_path / 'new'}"])
     assert len(list((tmp_path / "new").iterdir())) == 3
+    assert list(tmp_path.glob("new/sensor_readings_silver/event_date=2025-03-29/*.orc"))
+
+    main(["job", "lake_anomaly_audit", *data, f"--output={tmp_path / 'audit'}"])
+    audit = spark.read.parquet(str(tmp_path / "audit"))
+    assert_same_rows(audit, [("a", at(1), 1, 1), (None, None, 1, 1)])
 
 
 def test_a_setting_that_the_job_lacks_is_refused():

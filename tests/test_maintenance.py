@@ -4,16 +4,30 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from barolake import schemas
-from barolake.maintenance import bronze, derived, silver
+from barolake.maintenance import bronze, derived, erasure, fields, silver
 from barolake.operators.averages import window_averages
-from barolake.operators.decode import decode
+from barolake.operators.decode import AddedField, decode
 from barolake.operators.detector import detect_anomalies, only_anomalies
 from barolake.plans.catalog import JOBS
-from barolake.plans.maintenance import bronze_catchup_merge
+from barolake.plans.maintenance import bronze_catchup_merge, gold_incremental_upsert
 from barolake.sources.snapshot import BRONZE_MESSAGES, SENSOR_READINGS
 from barolake.sources.tables import Table, by_date, by_offset
+from barolake.streaming.layers import extend_silver
+from barolake.streaming.sinks import AVAILABLE_NOW
+from barolake.streaming.supervision import finish
 from tests import odd_fleet
-from tests.builders import at, bronze_of, frame, message, reading, record, stored
+from tests.builders import (
+    Feed,
+    at,
+    bronze_of,
+    forget_last_commit,
+    frame,
+    message,
+    reading,
+    record,
+    stored,
+    write_snapshot,
+)
 from tests.compare import assert_same_rows, data_files, tuples
 
 DAY = 24 * 60
@@ -82,16 +96,29 @@ def test_upsert_takes_the_last_message_rejects_the_keyless_and_can_be_repeated(s
 
 def test_a_delivery_is_added_to_gold_once_and_only_where_it_lies(spark, lake):
     gold = derived.incremental_gold(lake)
-    derived.add_to_gold(gold, frame(spark, [reading(0, 20.0), reading(DAY, 20.0)]), delivery=0)
+    derived.add_to_gold(gold, frame(spark, [reading(0, 20.0), reading(DAY, 20.0)]), "first")
     second_day = gold.table.folder / gold.table.folder.names()[1]
     untouched = data_files(second_day)
     for _ in range(2):
-        derived.add_to_gold(gold, frame(spark, [reading(1, 26.0), reading(2, None)]), delivery=1)
+        derived.add_to_gold(gold, frame(spark, [reading(1, 26.0), reading(2, None)]), "second")
     means = gold.read().select("window_start", "readings", "avg_c")
     assert_same_rows(means, [(at(0), 3, 23.0), (at(DAY), 1, 20.0)])
     assert untouched and data_files(second_day) == untouched
 
 
+def test_deliveries_in_any_order_and_repeated_give_the_batch_means(spark, lake, tmp_path):
+    history = [reading(0, 19.0)]
+    sent = {"a": [(1, 20.0)], "b": [(2, 21.0), (7, 22.0), (DAY, 23.0)], "c": [(3, 30.0), (8, 31.0)]}
+    for name in "acbb":
+        rows = [stored(n, message(*values)) for n, values in enumerate(sent[name])]
+        folder = write_snapshot(tmp_path / name, sensor_readings=history, bronze_messages=rows)
+        result = gold_incremental_upsert(spark, folder, lake.base)
+    everything = history + [reading(*values) for rows in sent.values() for values in rows]
+    assert_same_rows(lake.gold.read(), window_averages(frame(spark, everything)).drop("readings"))
+    actions = result.select("readings", "action")
+    assert_same_rows(actions, [(4, "updated"), (2, "updated"), (1, "inserted")])
+
+
 def test_gold_survives_a_stop_while_its_partition_is_swapped(spark, lake, monkeypatch):
     def drop_the_old_files(table, *_):
         for path in data_files(table.folder / table.folder.names()[0]):
@@ -99,11 +126,11 @@ def test_gold_survives_a_stop_while_its_partition_is_swapped(spark, lake, monkey
         raise OSError("stopped before the new files were moved in")
 
     gold, late = derived.incremental_gold(lake), frame(spark, [reading(1, 26.0)])
-    derived.add_to_gold(gold, frame(spark, [reading(0, 20.0), reading(DAY, 20.0)]), delivery=0)
+    derived.add_to_gold(gold, frame(spark, [reading(0, 20.0), reading(DAY, 20.0)]), "first")
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "replace_partitions", drop_the_old_files)
-        derived.add_to_gold(gold, late, delivery=1)
-    derived.add_to_gold(gold, late, delivery=1)
+        derived.add_to_gold(gold, late, "second")
+    derived.add_to_gold(gold, late, "second")
     means = gold.read().select("window_start", "readings", "avg_c")
     assert_same_rows(means, [(at(0), 2, 23.0), (at(DAY), 1, 20.0)])
 
@@ -131,6 +158,64 @@ def test_a_late_reading_withdraws_the_last_anomaly_of_a_date(spark, lake):
     assert derived.repair_anomalies(table, earlier, delivery).isEmpty()
 
 
+def test_one_late_chip_changes_only_its_own_dates(spark, lake):
+    table = lake.anomalies.partitioned(by_date())
+    earlier = frame(spark, [reading(0, 18.5), reading(2, 22.5), reading(DAY, 30.0, chip="b")])
+    table.replace(flagged(earlier))
+    untouched = data_files(table.folder / "event_date=2025-03-30")
+    derived.repair_anomalies(table, earlier, frame(spark, [reading(1, 20.5)]))
+    assert untouched and data_files(table.folder) == untouched
+
+
+def test_ageing_out_leaves_the_files_of_retained_dates_alone(spark, lake):
+    table = lake.silver.partitioned(by_date())
+    retained = [reading(60), reading(DAY), reading(None)]
+    table.replace(frame(spark, [reading(-DAY), reading(0), *retained]))
+    later = data_files(table.folder)[2:]
+    silver.age_out(table, at(60))
+    assert_same_rows(table.read(), frame(spark, retained))
+    assert len(later) == 2 and data_files(table.folder)[1:] == later
+
+
+def test_an_erasure_that_stopped_is_completed_and_equals_a_rebuild(spark, lake, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    kept = [message(0, 30.0), message(1, chip=None), message(1, chip="B"), "{"]
+    lake.bronze.replace(bronze_of(spark, *kept, message(2, 40.0, chip="b"), message(9, chip="b")))
+    bronze.rebuild(lake.bronze.read(), lake)
+    request = frame(spark, [reading(chip="b"), reading(chip=None)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(erasure, "without_chips", stop)
+        erasure.erase_chips(lake, request)
+    for _ in range(2):
+        erasure.erase_chips(lake, request)
+    readings = decode(bronze_of(spark, *kept))
+    assert_same_rows(lake.bronze.read(), bronze_of(spark, *kept))
+    assert_same_rows(lake.silver.read(), readings)
+    assert_same_rows(lake.gold.read(), window_averages(readings).drop("readings"))
+    assert_same_rows(lake.anomalies.read(), flagged(readings))
+
+
+def test_silver_is_widened_without_touching_its_history(spark, lake, tmp_path):
+    lake.silver.replace(frame(spark, [reading(0)]))
+    history, humidity = data_files(lake.silver.folder), AddedField("humidity", "reading", "double")
+    fields.add_fields(lake, [humidity, humidity._replace(data_type="DOUBLE")])
+    feed = Feed(spark, tmp_path, schemas.BRONZE)
+    feed.add([stored(0, message(1, humidity=40)), stored(1, message(2, humidity="NaN"))])
+    finish(extend_silver(feed.stream(), lake, AVAILABLE_NOW))
+    forget_last_commit(lake)
+    finish(extend_silver(feed.stream(), lake, AVAILABLE_NOW))
+
+    wide = fields.widened_silver(lake).read().select("event_timestamp", "humidity")
+    assert_same_rows(wide, [(at(0), None), (at(1), 40.0), (at(2), None)])
+    assert_same_rows(lake.silver.read(), frame(spark, map(reading, range(3))))
+    assert set(history) < set(data_files(lake.silver.folder))
+    for changed in (humidity._replace(data_type="string"), humidity._replace(name="City")):
+        with pytest.raises(ValueError, match="cannot be changed"):
+            fields.add_fields(lake, [changed])
+
+
 def test_compaction_leaves_one_file_per_small_date_and_a_rerun_replaces_it(spark, lake):
     rows = [reading(minute % 7) for minute in range(50)] + [reading(None)] * 2
     silver.compact(frame(spark, [*rows, reading(DAY)]), lake)

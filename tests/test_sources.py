@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from barolake import schemas
 from barolake.operators.readings import READING_KEY
+from barolake.sources.folders import Folder
 from barolake.sources.replay import cut_at, staged
-from barolake.sources.scratch import materialize, shared_folder, temporary_folder
+from barolake.sources.scratch import materialize, passing_steps, shared_folder, temporary_folder
 from barolake.sources.snapshot import SENSOR_READINGS
 from barolake.sources.tables import Lake, Table, by_date
 from barolake.sources.topics import KAFKA_COLUMNS, KafkaTopic
@@ -54,6 +55,25 @@ def test_substitute_can_empty_a_partition(spark, lake):
     assert_same_rows(table.read(), frame(spark, [reading(0)]))
 
 
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_swap_that_stops_anywhere_leaves_one_whole_result(spark, lake, monkeypatch, moves):
+    old, new = (frame(spark, [reading(0, c), reading(1, c)]) for c in (19.0, 21.0))
+    lake.silver.swap(old)
+    allowed, move = iter(range(moves)), Folder.move_to
+
+    def move_or_stop(folder, target):
+        if next(allowed, None) is None:
+            raise OSError("stopped")
+        move(folder, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move_to", move_or_stop)
+        lake.silver.swap(new)
+    assert_same_rows(lake.silver.read(), new if moves == 2 else old)
+    lake.silver.swap(new)
+    assert_same_rows(spark.read.parquet(lake.silver.folder.uri), new)
+
+
 def test_an_interrupted_rewrite_is_completed_once(spark, lake, monkeypatch):
     def lose_the_table(table, _):
         table.replace(frame(spark, []))
@@ -125,6 +145,13 @@ def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_passing_steps_are_freed_when_their_block_ends(spark):
+    with passing_steps(spark) as step:
+        file = Folder(spark, step(spark.range(5)).inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     session = MagicMock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

@@ -5,12 +5,14 @@ import pytest
 from barolake import schemas
 from barolake.sources.tables import Lake
 from barolake.sources.topics import FolderTopic
-from barolake.streaming import alerts, anomalies, chips, layers, windows
-from barolake.streaming.sinks import AVAILABLE_NOW, DEFAULT_TRIGGER, SMALL_STATE_PARTITIONS
-from barolake.streaming.supervision import finish
+from barolake.streaming import alerts, anomalies, chips, forecasts, incidents, layers, windows
+from barolake.streaming.sinks import AVAILABLE_NOW, DEFAULT_TRIGGER, SMALL_STATE_PARTITIONS, every
+from barolake.streaming.supervision import finish, supervised, wait_until_idle
 from tests.builders import Feed, at, frame, message, reading, stored
 from tests.compare import assert_same_rows, data_files, tuples
 
+DAY = 24 * 60
+
 
 @pytest.fixture
 def deliver(spark, lake, tmp_path):
@@ -72,12 +74,67 @@ def test_a_late_reading_joins_two_sessions(lake, deliver):
     assert tuples(sessions) == [(at(0), at(120), 3)]
 
 
-def test_ontime_averages_release_the_state_of_closed_windows(lake, deliver):
-    for first in (0, 600):
-        batch = [stored(m, message(m), arrival=m) for m in range(first, first + 50, 5)]
+def test_a_reading_dated_a_year_ahead_hides_no_alert(lake, deliver):
+    year = 365 * DAY
+    for minutes in ((0, 10, year), (year + 5,), (20, 30, 40)):
+        deliver(alerts.start_sustained_alerts, [reading(minute, 30.0) for minute in minutes])
+    assert tuples(alerts.sustained_alerts_table(lake).read()) == [("a", at(0), at(30), 4)]
+
+
+def test_ontime_averages_hold_no_state_and_count_a_partition_hours_behind(lake, deliver):
+    for partition, minute in ((0, 300), (0, 305), (1, 0)):
+        batch = [stored(minute, message(minute), arrival=minute, partition=partition)]
         query = deliver(windows.start_ontime_averages, batch, schemas.BRONZE)
-    assert windows.ontime_table(lake).read().count() == 20
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 10
+    counted = windows.ontime_means(lake).read().select("window_start", "readings")
+    assert_same_rows(counted, [(at(0), 1), (at(300), 1), (at(305), 1)])
+    assert query.lastProgress["stateOperators"] == []
+
+
+@pytest.mark.parametrize(
+    ("start", "schema"),
+    [
+        (chips.start_sessions, schemas.SILVER),
+        (windows.start_sliding_averages, schemas.SILVER),
+        (incidents.start_incident_context, schemas.SILVER),
+        (chips.start_deduplication, schemas.BRONZE),
+        (chips.start_latest_state, schemas.BRONZE),
+    ],
+)
+def test_a_batch_neither_reads_nor_rewrites_unrelated_files(lake, deliver, start, schema):
+    def batch(minute):
+        if schema is schemas.BRONZE:
+            return [stored(minute, message(minute), arrival=minute)]
+        return [reading(minute), reading(minute + 1, 500.0)]
+
+    deliver(start, batch(0), schema)
+    earlier = data_files(lake.folder)
+    for path in earlier:
+        path.write_text("made-up damage, which fails any scan")
+    deliver(start, batch(3 * DAY), schema)
+    assert earlier and set(earlier) < set(data_files(lake.folder))
+
+
+def test_latest_states_outlast_the_reuse_of_their_slots(lake, deliver, monkeypatch):
+    monkeypatch.setattr(chips, "STATE_SLOTS", 2)
+    for minute, chip in enumerate("abca"):
+        batch = [stored(minute, message(minute, chip=chip))]
+        deliver(chips.start_latest_state, batch, schemas.BRONZE)
+    states = chips.read_latest_state(lake).select("chip_id", "event_timestamp", "messages")
+    assert_same_rows(states, [("a", at(3), 2), ("b", at(1), 1), ("c", at(2), 1)])
+
+
+def test_a_running_scorer_picks_up_a_new_champion(spark, lake, deliver, tmp_path_factory):
+    live = Feed(spark, tmp_path_factory.mktemp("live"), schemas.BRONZE)
+    with supervised() as streams:
+        live.add([stored(0, message(0))])
+        streams.append(forecasts.start_scoring(live.stream(), lake, every(0.1)))
+        wait_until_idle(streams)
+        for day in (0, 1):
+            deliver(forecasts.start_model_refresh, [reading(day * DAY, 21.0)])
+        live.add([stored(1, message(0))])
+        wait_until_idle(streams)
+    scores = forecasts.scored_table(lake).read().select("kafka_offset", "expected_c")
+    assert_same_rows(scores, [(0, None), (1, 21.0)])
 
 
 def test_untimely_messages_are_set_aside_whole(lake, deliver):

@@ -118,13 +118,13 @@ CASES = {
         topic, in_any_order, chips.start_deduplication, rows_of(chips.distinct_readings_table)
     ),
     "stream_latest_state": Case(
-        topic, in_any_order, chips.start_latest_state, rows_of(chips.latest_state_table)
+        topic, in_any_order, chips.start_latest_state, chips.read_latest_state
     ),
     "stream_chip_sessions": Case(
         silver, in_any_order, chips.start_sessions, rows_of(chips.sessions_table)
     ),
     "stream_ontime_averages": Case(
-        topic, as_arrived, windows.start_ontime_averages, rows_of(windows.ontime_table)
+        topic, in_any_order, windows.start_ontime_averages, rows_of(windows.ontime_means)
     ),
     "stream_sliding_averages": Case(
         silver, in_any_order, windows.start_sliding_averages, windows.read_sliding_averages
