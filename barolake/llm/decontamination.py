@@ -3,8 +3,8 @@
 1. Items and documents become templates: lower-case words, with a typed placeholder for each number,
    unit and name. A name is a capitalised word that is not a common one. A second template keeps the
    names as words, which catches copies in another letter case.
-2. Windows of consecutive template tokens are hashed and joined. A bit filter of at most 32 MB on the
-   items' windows keeps nearly all of the corpus's windows out of that join.
+2. Windows of consecutive template tokens are hashed and joined. A bit filter of at most 32 MB on
+   the items' windows keeps nearly all of the corpus's windows out of that join.
 3. Windows that match at the same distance form an alignment. It is consistent if a name or number
    that the item repeats has one value throughout in the document, and different names stay
    different. An inconsistent alignment only resembles the item, so only its literal windows count.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from barolake.llm import arrays
 from barolake.llm.corpus import KEY_TYPE, row_key, without_keys
 from barolake.llm.lexicon import COMMON_WORDS, NUMBER_WORDS, UNIT_WORDS
-from barolake.llm.words import DIGIT, LOWER, UPPER, Characters, WordSet, in_chunks
+from barolake.llm.words import DIGIT, LOWER, UPPER, Characters, Words, WordSet, in_chunks
 from barolake.operators.joins import join_skewed
 from barolake.sources.scratch import materialize, passing_steps
 
@@ -42,7 +42,7 @@ _WINDOWS = (
 
 @dataclass(frozen=True)
 class Evidence:
-    """A document leaks an item if windows of ``width`` cover ``tokens`` of it, or that ``share``."""
+    """An item has leaked if windows of ``width`` cover ``tokens`` of it, or that ``share``."""
 
     width: int = 8
     tokens: int = 13
@@ -64,8 +64,9 @@ def benchmark_matches(
         found = _document_windows(docs, wanted).select("key", "start", "window", "slots")
         renamed = {"key": "item", "start": "item_start", "slots": "item_slots"}
         hits = join_skewed(found, wanted.withColumnsRenamed(renamed), ["window"])
-        enough = F.col("matched_tokens") >= evidence.tokens
-        return materialize(_coverage(hits).where(enough | (F.col("matched_share") >= evidence.share)))
+        is_long = F.col("matched_tokens") >= evidence.tokens
+        is_most = F.col("matched_share") >= evidence.share
+        return materialize(_coverage(hits).where(is_long | is_most))
 
 
 def flag_contamination(
@@ -117,7 +118,8 @@ def _coverage(hits: DataFrame) -> DataFrame:
         _union(F.when(F.col("slots") == F.col("item_slots"), tokens)).alias("literal"),
         _union(fillings).alias("fillings"),
     )
-    counted = F.when(_is_consistent(F.col("fillings")), F.col("covered")).otherwise(F.col("literal"))
+    is_consistent = _is_consistent(F.col("fillings"))
+    counted = F.when(is_consistent, F.col("covered")).otherwise(F.col("literal"))
     totals = alignments.groupBy("key", "item", "n_tokens").agg(
         F.size(_union(counted)).alias("matched"), F.size(_union(F.col("literal"))).alias("literal")
     )
@@ -165,7 +167,7 @@ def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     shifts = (40, 46, 52, 58)
 
     # A window sets four bits of one word, so that testing it takes a single look-up.
-    pattern = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(window, {s}) & 63))" for s in shifts))
+    pattern = F.expr(" | ".join(f"shiftleft(1L, int((window >> {s}) & 63))" for s in shifts))
     word = F.col("window").bitwiseAND(n_words - 1).alias("word")
     filled = wanted.groupBy(word).agg(F.bit_or(pattern).alias("bits")).toArrow()
     bits = np.zeros(n_words, np.uint64)
@@ -196,7 +198,7 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator["_Template"]:
             yield _Template(batch["key"][first_row:], words, kinds, with_names=True)
 
 
-def _typed_words(characters: Characters):
+def _typed_words(characters: Characters) -> tuple[Words, np.ndarray]:
     """The words, with a point or comma between digits as part of a number, and their kinds."""
     inside, units = characters.kinds >= DIGIT, characters.units
     marks = np.flatnonzero((units == ord(".")) | (units == ord(",")))
@@ -215,7 +217,7 @@ def _typed_words(characters: Characters):
 class _Template:
     """The tokens of some texts: a word's hash, or for a slot its kind."""
 
-    def __init__(self, keys: pa.Array, words, kinds: np.ndarray, with_names: bool):
+    def __init__(self, keys: pa.Array, words: Words, kinds: np.ndarray, with_names: bool):
         self.keys, self.words, self.with_names = keys, words, with_names
         self.kinds = kinds if with_names else np.where(kinds == NAME, np.int8(WORD), kinds)
         self.tokens = np.where(self.kinds == WORD, words.hashes, self.kinds.astype(np.uint64))

@@ -172,12 +172,14 @@ class _Renderer:
     def _css(self, element: Element) -> dict[str, str] | None:
         """The element's declared style, or None if it is not displayed."""
         tag, attributes = element.tag, element.attributes
-        if tag in _NOT_SHOWN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+        is_closed = tag == "dialog" and "open" not in attributes
+        if tag in _NOT_SHOWN or "hidden" in attributes or is_closed:
             return None
         css = {}
         if self.rules:
             classes = [f".{name}" for name in attributes.get("class", "").split()]
-            for selector in (tag, *classes, *(tag + c for c in classes), f"#{attributes.get('id')}"):
+            by_id = f"#{attributes.get('id', '')}"
+            for selector in (tag, *classes, *(tag + name for name in classes), by_id):
                 css.update(self.rules.get(selector, ()))
         if "style" in attributes:
             css.update(_DECLARATION.findall(attributes["style"].lower()))

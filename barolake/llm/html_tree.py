@@ -67,7 +67,7 @@ class Element:
 def parse(html: str) -> tuple[Element, list[str]]:
     """The tree of a page under one ``body`` element, and the page's style sheets."""
     tree, sheets, position = _OpenElements(), [], 0
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
             tree.add_text(html[position : markup.start()])

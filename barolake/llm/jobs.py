@@ -1,4 +1,4 @@
-"""Ready-made jobs over a corpus folder with the tables ``documents``, ``pages`` and ``benchmark``."""
+"""Ready-made jobs over a folder with the tables ``documents``, ``pages`` and ``benchmark``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +67,8 @@ def shingle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of each page, with its paragraphs, lists and tables."""
-    return html_text.extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+    pages = read_table(spark, data_dir, "pages")
+    return html_text.extract_text(pages).select("page_id", "url", "text")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,7 +135,8 @@ def _scales(margins: DataFrame, n_dimensions: int, budget: float) -> list[float]
     scales, before = np.zeros(n_dimensions), None
     while before is None or not np.allclose(scales, before, rtol=1e-9, atol=0):
         spent = wish * F.get(F.lit(scales.tolist()), "dimension") >= supply
-        parts = supply, F.when(wish > 0, supply), F.when(spent & (wish > 0), supply), F.when(~spent, wish)
+        usable = F.when(wish > 0, supply)
+        parts = supply, usable, F.when(spent, usable), F.when(~spent, wish)
         sums = margins.groupBy("dimension").agg(*[F.sum(F.zeroifnull(part)) for part in parts])
         sums = np.array(sorted(sums.collect()) or np.zeros((n_dimensions, 5)))
         _, everything, wanted, given, open_wishes = sums.T
@@ -154,10 +155,11 @@ def _wish(value: Column, supply: Column, target: Mapping[object, float] | float)
 
 
 def _rake_in_memory(cells: DataFrame, mixture: Mixture) -> DataFrame:
-    table = cells.toArrow().sort_by([(f"value_{n}", "ascending") for n in range(len(mixture.targets))])
+    dimensions = range(len(mixture.targets))
+    table = cells.toArrow().sort_by([(f"value_{n}", "ascending") for n in dimensions])
     tokens, weights = table["tokens"].to_numpy(), np.full(len(table), float(mixture.budget))
     margins = []
-    for n in range(len(mixture.targets)):
+    for n in dimensions:
         values = table[f"value_{n}"].combine_chunks().dictionary_encode(null_encoding="encode")
         margins.append((values.indices.to_numpy(), table[f"target_{n}"].to_numpy()))
 

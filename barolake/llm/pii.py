@@ -25,7 +25,7 @@ is handled alone, so repeated rows stay repeated and no other column is read.
 
 import re
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import ahocorasick
@@ -126,7 +126,9 @@ def _address(text: str, at: int, after: int, floor: int) -> Candidate | None:
     return street and Candidate(at, street.end())
 
 
-def _value_after(pattern: re.Pattern, fewest_digits: int = 0, most_digits: int | None = None) -> Parser:
+def _value_after(
+    pattern: re.Pattern, fewest_digits: int = 0, most_digits: int | None = None
+) -> Parser:
     """A parser for the first group of ``pattern`` behind a cue that does not end a longer word."""
 
     def parse(text: str, at: int, after: int, floor: int) -> Candidate | None:
@@ -183,7 +185,7 @@ class Scanner:
         return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
     def redacted(self, text: str) -> str:
-        """The text with "[KIND]" for each span. Spans that overlap go as one, named by the first."""
+        """The text with "[KIND]" for each span. Overlapping ones take the first one's kind."""
         parts, done = [], 0
         for kind, start, end in self.spans(text):
             if start >= done:

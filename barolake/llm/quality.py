@@ -202,7 +202,7 @@ class _Profile:
         return np.column_stack(votes).astype(np.uint8)
 
     def features(self) -> list[np.ndarray]:
-        """Hashed features of each word: itself, its shape, its length, and whether it is an echo."""
+        """Hashed features of each word: itself, its shape and length, and whether it repeats."""
         shape = (self.first * N_KINDS + self.last_but_one) * N_KINDS + self.last
         traits = shape, np.minimum(self.lengths, 20), self.stutter * 2 + self.repeated
         buckets = (arrays.mix(np.arange(3 * 256)) % N_FEATURES).view(np.int64).reshape(3, 256)

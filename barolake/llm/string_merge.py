@@ -29,7 +29,7 @@ Scan = Callable[[pa.Table, np.ndarray], pa.Table]
 def scan_sorted(
     rows: DataFrame, splitter: Column, range_rows: int, scan: Scan, schema: str
 ) -> DataFrame:
-    """Sort ``rows`` by their binary column ``string``, and return what ``scan`` makes of each range.
+    """Sort ``rows`` by the binary column ``string``; return what ``scan`` makes of each range.
 
     Ranges hold about ``range_rows`` rows and are cut at sampled values of ``splitter``, of which
     at most ``MAX_RANGES`` are broadcast. A string that equals a splitter goes to the ranges on both

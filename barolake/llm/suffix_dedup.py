@@ -1,4 +1,4 @@
-"""Remove every passage of at least ``length`` bytes that occurs more than once, by sorting suffixes.
+"""Remove every repeated passage of at least ``length`` bytes, by sorting suffixes.
 
 Sorting a suffix for every byte would move the corpus ``length`` times over, so the suffix array is
 sparse. Each window of ``length`` bytes picks an anchor in its first half by its content alone (a
@@ -8,7 +8,7 @@ anchor that its first window has.
 
 1. Suffixes whose stem, the part that all their windows contain, is unique by its hash are left out.
 2. The others are merge-sorted by ``string_merge``, which also yields their common prefixes.
-3. A window repeats if another suffix agrees with its part behind the anchor and with the rest before.
+3. A window repeats if another suffix agrees with it both behind the anchor and before it.
 
 Hashes only rule out; every removal rests on compared bytes. A stem that is too frequent for one
 task has a suffix made for each window instead, and those can be split between tasks anywhere.
@@ -44,7 +44,7 @@ _RESULT = (
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, range_rows: int = 50_000) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans`` and the ``kept`` bytes of each row.
+    """Each row's ``doc_id``, ``n_bytes``, ``n_removed``, removed ``spans`` and ``kept`` bytes.
 
     Texts are taken whole as UTF-8, and null as empty. A byte goes if a string of ``length`` bytes
     that covers it also starts anywhere else, in the same text or another; so all copies go, and

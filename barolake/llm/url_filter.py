@@ -1,14 +1,15 @@
 """Judge URLs by allow and block rules, without joining the pages to the rules.
 
-A rule has a ``host``, a ``path`` and a ``verdict``. It fits its host and all subdomains if the URL's
-path starts with its own. Every URL is expanded into the keys of all rules that could fit it, and a
-Bloom filter cascade over the corpus's complete set of such keys tells exactly which are listed. The
-pages are never shuffled, and only built-in Spark functions are used.
+A rule has a ``host``, a ``path`` and a ``verdict``. It fits its host and all subdomains if the
+URL's path starts with its own. Every URL is expanded into the keys of all rules that could fit it,
+and a Bloom filter cascade over the corpus's complete set of such keys tells exactly which are
+listed. The pages are never shuffled, and only built-in Spark functions are used.
 
 The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z in lower case, and
-the path on to the next ``?`` or ``#``. Both are empty for null or a URL without ``://``. The longest
-fitting rule wins; on a tie that with the longer host, and then a block. Rules are ignored if they
-have no host, another verdict, or a path that does not start with a slash; a null path is empty.
+the path on to the next ``?`` or ``#``. Both are empty for null or a URL without ``://``. The
+longest fitting rule wins; on a tie that with the longer host, and then a block. A rule's null path
+is empty. Rules without a host, with another verdict, or with a path that lacks the leading slash
+are ignored.
 """
 
 import string
@@ -29,7 +30,7 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """``pages`` with the ``host`` and ``path`` of ``url``, the winning ``rule`` and the ``verdict``.
+    """``pages`` with each ``url``'s ``host``, ``path``, winning ``rule`` and ``verdict``.
 
     Without a fitting rule, ``rule`` is null and the verdict is ``default``. Every row stays, and so
     do other columns unless they have one of these four names. ``pages`` is read twice, and must
@@ -72,8 +73,9 @@ def _candidates(listed: DataFrame) -> Column:
     def candidate(shape: Column) -> Column:
         domain = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
         rule = F.concat(domain, F.left("path", shape["length"]))
-        precedence = {"length": F.length(rule), "host": F.length(domain), "verdict": shape["verdict"]}
-        key = F.concat(shape["verdict"], F.lit(" "), rule)
+        verdict = shape["verdict"]
+        precedence = {"length": F.length(rule), "host": F.length(domain), "verdict": verdict}
+        key = F.concat(verdict, F.lit(" "), rule)
         return F.struct(*named(precedence), rule.alias("rule"), key.alias("key"))
 
     return F.transform(F.filter(shapes, lambda s: s["length"] <= F.length("path")), candidate)

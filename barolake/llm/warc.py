@@ -5,8 +5,8 @@ compressed size. Every record is a gzip member of its own, with headers, ids and
 Of pages with equal payloads, that with the largest id is stored and the others are revisit records.
 
 A file gets its name only when it is whole. A repeated or speculative task writes the same bytes, so
-it does not matter which attempt is last. The ``manifest`` table, with each file's size and checksum,
-is renamed into place at the very end. Readers go by it and never see what a failed run left.
+it does not matter which attempt is last. The ``manifest`` table, with each file's size and
+checksum, is renamed into place at the end. Readers go by it and never see what a failed run left.
 
 A null payload is empty. Null ids and URLs are left out of the headers and read back as null, and a
 null id is the smallest. White space and control characters in a URL are percent-encoded. Rows that
@@ -71,7 +71,7 @@ class Layout:
     """How an archive is laid out.
 
     A shard takes about ``shard_bytes`` of payload. A file has at most ``file_bytes``, unless one
-    record is larger. ``date`` stands in every record, since pages do not tell when they were fetched.
+    record is larger. ``date`` stands in every record, as pages have no time of their own.
     """
 
     shard_bytes: int = 64 * 2**20
@@ -83,9 +83,10 @@ class Layout:
 def write_warc(
     pages: DataFrame, folder: str, layout: Layout = Layout(), min_revisit_bytes: int = 0
 ) -> DataFrame:
-    """Archive ``page_id``, ``url`` and ``html`` in a folder without an archive; return the manifest.
+    """Archive ``page_id``, ``url`` and ``html`` and return the manifest.
 
-    Payloads of fewer than ``min_revisit_bytes`` are stored every time.
+    The folder must not hold an archive yet. Payloads of fewer than ``min_revisit_bytes`` are
+    stored every time.
     """
     spark = pages.sparkSession
     target = Folder(spark, folder)
@@ -147,7 +148,7 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """``records`` with their whole ``payload_bytes`` and, for revisits, the ``original_page_id``."""
+    """``records`` with their whole ``payload_bytes`` and a revisit's ``original_page_id``."""
     is_revisit = F.col("record_type") == REVISIT
     responses = records.where(~is_revisit).withColumn("payload_bytes", F.col("stored_bytes"))
     originals = responses.select("record_id", "page_id", "payload_bytes")
@@ -166,7 +167,8 @@ def _sort_key():
 def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
     """Each ``page`` whose payload is stored with an ``original`` one."""
     pages = records.where(F.octet_length("payload") >= min_bytes).select("page", "page.sha256")
-    originals = pages.groupBy("sha256").agg(F.max("page").alias("original"), F.count("*").alias("n"))
+    originals = pages.groupBy("sha256").agg(F.max("page"), F.count("*"))
+    originals = originals.toDF("sha256", "original", "n")
     found = join_skewed(pages, originals.where(F.col("n") > 1), ["sha256"])
     return found.where(F.col("page") != F.col("original")).select("page", "original")
 
@@ -285,7 +287,8 @@ def _record_id(page: dict) -> str:
 def _target(page: dict) -> str | None:
     if page["url"] is None:
         return None
-    return _UNSAFE_IN_HEADER.sub(lambda m: b"%%%02X" % m[0][0], page["url"]).decode(errors="replace")
+    escaped = _UNSAFE_IN_HEADER.sub(lambda found: b"%%%02X" % ord(found[0]), page["url"])
+    return escaped.decode(errors="replace")
 
 
 def _digest(data: bytes) -> str:

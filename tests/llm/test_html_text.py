@@ -11,7 +11,9 @@ from tests.compare import assert_same_rows
 from tests.llm.texts import with_clashing_columns
 
 PAGES = {
-    "<h1>Title</h1><p>one\n  two<p>three<div>four</div>five": "Title\n\none two\n\nthree\n\nfour\nfive",
+    "<h1>Title</h1><p>one\n  two<p>three<div>four</div>five": (
+        "Title\n\none two\n\nthree\n\nfour\nfive"
+    ),
     "un<b>bro</b>ken <i> and </i> apart": "unbroken and apart",
     "a<br>b<br><br>c<br><p>d": "a\nb\n\nc\n\nd",
     "<b><p>bold</b> plain</p>after": "bold plain\n\nafter",

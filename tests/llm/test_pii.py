@@ -16,15 +16,15 @@ def digits(text):
     return [int(c) for c in text if c in "0123456789"]
 
 
-def passes_luhn(number):
+def is_card(number):
     doubled = [2 * d - 9 * (d > 4) for d in number[-2::-2]]
-    return (sum(number[::-2]) + sum(doubled)) % 10 == 0
+    return 12 <= len(number) <= 19 and (sum(number[::-2]) + sum(doubled)) % 10 == 0
 
 
 PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda s: all(int(part) <= 255 for part in s.split("."))),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda s: 12 <= len(digits(s)) <= 19 and passes_luhn(digits(s))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda s: is_card(digits(s))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15),
 }
 PIECES = "@ . . - + ( ) a b.c é 😀 ٣ 0 1 1.2 255 256 0007 4242 42424242 +44".split() + [" "]
@@ -42,17 +42,20 @@ REDACTIONS = {
 }
 
 
-@settings(deadline=None, max_examples=1000)
-@given(st.lists(st.sampled_from(PIECES), min_size=10, max_size=60).map("".join))
-def test_anchors_find_what_a_search_of_the_whole_text_finds(text):
-    expected = [
+def searched(text):
+    spans = [
         (kind, *found.span())
         for kind, (pattern, is_valid) in PATTERNS.items()
         for found in re.finditer(pattern, text)
         if is_valid(found[0])
     ]
-    spans = [span for span in Scanner().spans(text) if span[0] in PATTERNS]
-    assert spans == sorted(expected, key=lambda span: span[1])
+    return sorted(spans, key=lambda span: span[1])
+
+
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.sampled_from(PIECES), min_size=10, max_size=60).map("".join))
+def test_anchors_find_what_a_search_of_the_whole_text_finds(text):
+    assert [span for span in Scanner().spans(text) if span[0] in PATTERNS] == searched(text)
 
 
 @pytest.mark.parametrize("text", REDACTIONS)

@@ -13,7 +13,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir):
     sample = read_table(spark, medium_dir, "documents")
     # The address is made up for the test.
     letter = "Write to jo@mail.example, and the answer is sure to come in a week or so."
-    odd = [(-1, None, None, None, None), (-2, "", "en", "a", 0), *[(None, letter, None, None, 0)] * 2]
+    odd = [(-1, None, None, None, None), (-2, "", "en", "a", 0)]
+    odd += [(None, letter, None, None, 0)] * 2
     docs = with_clashing_columns(sample.union(spark.createDataFrame(odd, sample.schema)))
     columns, kept = docs.columns, {"input": dicts(docs)}
     for name, stage in corpus_pipeline.STAGES:

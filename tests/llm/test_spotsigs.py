@@ -45,7 +45,8 @@ def texts():
 @pytest.mark.parametrize("spots", [SpotSigs(), SpotSigs(chain=3, distance=2, threshold=0.5)])
 def test_likeness_and_pruning(spark, texts, spots):
     pairs = [(a, b) for n, a in enumerate(texts) for b in texts[n : n + 4]]
-    sets = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
+    rows = [(n, *pair) for n, pair in enumerate(pairs)]
+    sets = spark.createDataFrame(rows, "n int, a string, b string")
     sets = sets.withColumns({name: spots.signatures(F.col(name)) for name in "ab"})
     a, b = F.col("a"), F.col("b")
     result = sets.select(
@@ -68,7 +69,8 @@ def test_classes_equal_those_of_all_pairs(spark, texts):
     links = [(i, j) for i, j in pairs if sets[i] and jaccard(sets[i], sets[j]) >= 0.8]
     ids = [doc_id for doc_id, _ in rows]
     classes = SpotSigs().classes(with_clashing_columns(spark.createDataFrame(rows, DOCS)))
-    assert_same_rows(classes, list(zip(ids, map(len, sets), least_reachable(ids, links), strict=True)))
+    expected = zip(ids, map(len, sets), least_reachable(ids, links), strict=True)
+    assert_same_rows(classes, list(expected))
 
 
 def test_empty_table(spark):

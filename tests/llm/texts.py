@@ -42,7 +42,7 @@ def with_clashing_columns(rows):
 
 
 def least_reachable(ids, links):
-    """For each position, the least id among those that ``links`` between positions connect it to."""
+    """For each position, the least id that ``links`` between positions connect it to."""
     classes = [{position} for position in range(len(ids))]
     for one, other in links:
         if classes[one] is not classes[other]:
