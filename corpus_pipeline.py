@@ -14,7 +14,7 @@ from barolake.sources.scratch import materialize, passing_steps, shuffles_releas
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on the documents. Those it rejects go, as do null and blank ones."""
+    """Train the quality classifier. Documents that it rejects go, as do null and blank ones."""
     return quality.keep_good(docs, quality.fit_quality_model(docs))
 
 
@@ -34,7 +34,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the target mixture. Rows gain ``n_tokens``, ``topic`` and the ``probability`` they had."""
+    """Draw the target mixture. Rows gain ``n_tokens``, ``topic`` and their ``probability``."""
     return mixing.mix(mixing.with_tokens_and_topic(docs), MIXTURE)
 
 
