@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     first.add_argument("--rebuild", action="store_true", help="first derive all anew from bronze")
     first.add_argument("--recover", action="store_true", help="first make up for lost checkpoints")
     first.add_argument("--erase", metavar="TABLE", help="recover without the chip_ids in a table")
+    first.add_argument("--compact", action="store_true", help="first merge the anomalies' folders")
     app.set_defaults(action=_run_app)
 
     followers = commands.add_parser("follow", help="run further streams on those tables")
@@ -163,6 +164,8 @@ def _run_app(arguments: argparse.Namespace) -> None:
     add_fields(app.lake, [AddedField(*field) for field in arguments.add_field])
     if arguments.rebuild:
         app.rebuild()
+    elif arguments.compact:
+        app.lake.anomalies.compact_batches()
     elif arguments.recover or arguments.erase:
         app.recover(app.lake.spark.read.parquet(arguments.erase) if arguments.erase else None)
     if arguments.once:

@@ -37,16 +37,20 @@ _PREVIOUS = {
 
 
 def with_previous_reading(
-    readings: DataFrame, tie_break: Sequence[str] = (), max_gap: timedelta | None = None
+    readings: DataFrame,
+    tie_break: Sequence[str] = (),
+    max_gap: timedelta | None = None,
+    all_short: bool = False,
 ) -> DataFrame:
     """Split the temperature and add ``prev_temp_c``, ``prev_pressure`` and ``prev_timestamp``.
 
     Readings without a chip form one series. Ties put history before a new batch, if the rows are
     tagged, and then follow ``tie_break``. With ``max_gap``, only a reading strictly nearer than
-    that counts as previous.
+    that counts as previous. ``all_short`` spares the search for chips that are too busy for a task.
     """
     tag = [IS_NEW] if IS_NEW in readings.columns else []
-    series = Series.of_rows(split_temperature(readings), CHIP, [*READING_ORDER, *tag, *tie_break])
+    order = [*READING_ORDER, *tag, *tie_break]
+    series = Series.of_rows(split_temperature(readings), CHIP, order, all_short)
     paired = series.with_previous(**_PREVIOUS).rows
     if max_gap is None:
         return paired
@@ -89,9 +93,10 @@ def detect_anomalies(
     rules: Rules | None = None,
     max_gap: timedelta | None = None,
     tie_break: Sequence[str] = OTHER_MEASURES,
+    all_short: bool = False,
 ) -> DataFrame:
     """Every reading with its features and flag. A spike flags two: itself and its recovery."""
-    return judge(with_previous_reading(readings, tie_break, max_gap), rules)
+    return judge(with_previous_reading(readings, tie_break, max_gap, all_short), rules)
 
 
 def only_anomalies(judged: DataFrame) -> DataFrame:

@@ -26,13 +26,16 @@ def recent(
     return readings.where(F.col("event_timestamp") > shifted(end, -lookback))
 
 
-def newest_per_chip(readings: DataFrame, rows: int = HISTORY_ROWS) -> DataFrame:
+def newest_per_chip(
+    readings: DataFrame, rows: int = HISTORY_ROWS, all_short: bool = False
+) -> DataFrame:
     """Each chip's last ``rows`` readings, with ``temp_c`` and a ``recency`` of 1 for the newest.
 
     Every task passes on at most ``rows`` of a chip. Where there are so many tasks that even those
-    would together swamp one, a busy chip's older rows are dropped beforehand.
+    would together swamp one, a busy chip's older rows are dropped beforehand, unless the series
+    are known to be ``all_short``.
     """
-    from_all_tasks = readings.rdd.getNumPartitions() * rows
+    from_all_tasks = 0 if all_short else readings.rdd.getNumPartitions() * rows
     readings = readings.withColumn("temp_c", celsius())
     if rows > MAX_EARLY_LIMIT or from_all_tasks > max_task_rows(readings.sparkSession):
         readings = last_slices(readings, CHIP, READING_ORDER, rows)
@@ -50,7 +53,10 @@ def with_history(batch: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def next_history(
-    tagged: DataFrame, lookback: timedelta = LOOKBACK, rows: int = HISTORY_ROWS
+    tagged: DataFrame,
+    lookback: timedelta = LOOKBACK,
+    rows: int = HISTORY_ROWS,
+    all_short: bool = False,
 ) -> DataFrame:
     """What to keep of ``with_history``: up to ``rows`` within ``lookback`` of each chip's latest.
 
@@ -60,7 +66,7 @@ def next_history(
     time, chip = F.col("event_timestamp"), Window.partitionBy(*CHIP)
     too_new = shifted(F.max(F.when(F.col(IS_NEW), time)).over(chip), lookback)
     return (
-        newest_per_chip(tagged.where(time.isNotNull()), rows)
+        newest_per_chip(tagged.where(time.isNotNull()), rows, all_short)
         .withColumn("_too_new", too_new)
         .where(F.isnull("_too_new") | (time < F.col("_too_new")))
         .withColumn("_too_old", shifted(F.max(time).over(chip), -lookback))

@@ -79,13 +79,15 @@ class Series:
     order: Sequence[str]
 
     @classmethod
-    def of_rows(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Series that keep every row, repeats included.
+    def of_rows(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], all_short: bool = False
+    ) -> Series:
+        """Series that keep every row, repeats too. If ``all_short``, each is known to fit a task.
 
         A flood of ties is spread out only for ``with_previous``. For running aggregates over rows
         that may tie in their millions, use one of the other two forms.
         """
-        cuts = plan_cuts(rows, keys, order)
+        cuts = None if all_short else plan_cuts(rows, keys, order)
         if cuts is None:
             return cls(rows, keys, order)
         if cuts.has_floods:

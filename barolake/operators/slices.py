@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from barolake.functions.columns import as_rows, named
 from barolake.operators.joins import join_null_safe
-from barolake.sources.scratch import cached
 
 # A series shorter than this is quicker to sort in one task than to cut.
 MIN_SLICE_ROWS_SETTING = "spark.barolake.minSliceRows"
@@ -108,23 +107,21 @@ def max_task_rows(spark: SparkSession) -> int:
 
 
 def plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Choose cuts in one pass over ``rows``. None means that every series fits in a task."""
+    """Choose cuts from a sample of ``rows``. None means that every series fits in a task."""
     spark = rows.sparkSession
     min_rows = min_slice_rows(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted_slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
     step = min(SAMPLED_ROWS_PER_SLICE, min_rows)
+    possible_slices = rows.count() / min_rows
+    if possible_slices <= SLICES_PER_PARTITION:
+        return None
 
     points = rows.select(*keys, F.struct(*order).alias("point"))
-    with cached(points.sample(step / min_rows, seed=0)) as sample:
-        possible_slices = sample.count() / step
-        if possible_slices <= SLICES_PER_PARTITION:
-            return None
-        thinned = sample.sample(min(1.0, wanted_slices / possible_slices), seed=1)
-        cuts = _cut_after_every(step, thinned, keys, lead=order[0])
-        # Fetching the cuts pins them: every use and every retried task sees the same ones.
-        pinned = cuts.toArrow()
-
+    sample = points.sample(step / min_rows * min(1.0, wanted_slices / possible_slices), seed=0)
+    cuts = _cut_after_every(step, sample, keys, lead=order[0])
+    # Fetching the cuts pins them: every use and every retried task sees the same ones.
+    pinned = cuts.toArrow()
     if not pinned.num_rows:
         return None
     return Cuts(

@@ -270,6 +270,20 @@ class Table:
             writer = writer.format(self.lake.format).partitionBy(self.layout.name, "batch_id")
             self._overwrite(writer, "dynamic")
 
+    def compact_batches(self) -> None:
+        """Merge the folders that ``append_batch`` left in a table without a layout.
+
+        The last batch keeps its own, as its stream may still retry it. The stream must be stopped,
+        and if this is interrupted it must be run again first.
+        """
+        columns = schemas.schema(self.schema, batch_id=schemas.LONG)
+        table = self.lake.table(self.name, columns, by_column("batch_id", schemas.LONG))
+        table.finish_rewrite()
+        if not self.is_transactional and len(batches := table.partitions()) > 2:
+            batch = F.col("batch_id")
+            merged = F.when(batch == max(map(int, batches)), batch).otherwise(-1)
+            table.rewrite(table.read().withColumn("batch_id", merged))
+
     def append_files(self, rows: DataFrame, batch_id: int) -> None:
         """Like ``append_batch`` for a stream's batch, but the files lie among those already there.
 
@@ -437,7 +451,7 @@ class Table:
         return folder / f"{self.layout.name}={value}"
 
     def _partitions_in(self, folder: Folder) -> list[str]:
-        return [name.partition("=")[2] for name in folder.names()]
+        return [name.partition("=")[2] for name in folder.names() if "=" in name]
 
     def _reader(self) -> DataFrameReader:
         reader = self.lake.spark.read.format(self.lake.format)

@@ -7,6 +7,7 @@ so a lake runs one of them.
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ from barolake.operators.history import (
 )
 from barolake.operators.joins import join_null_safe
 from barolake.operators.readings import CHIP
+from barolake.operators.slices import max_task_rows
 from barolake.sources.folders import Folder
-from barolake.sources.scratch import cached, measured
+from barolake.sources.scratch import cached
 from barolake.sources.tables import Lake
 from barolake.streaming.carryover import Carryover
 from barolake.streaming.sinks import Trigger, append_if_any, every, for_each_batch
@@ -74,11 +76,11 @@ def start_anomalies_with_lookback(
     history = Carryover(checkpoint, _HISTORY)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        with _with_own_history(batch, history.load(batch_id)) as (rows, of_silent_chips):
-            judged = detect_anomalies(rows, rules, max_gap=lookback)
+        with _divided(batch, history.load(batch_id), history_rows) as (rows, silent, all_short):
+            judged = detect_anomalies(rows, rules, max_gap=lookback, all_short=all_short)
             append_if_any(lake.anomalies, only_anomalies(judged).where(IS_NEW), batch_id)
-            kept = next_history(rows, lookback, history_rows).select(*_HISTORY.names)
-            history.save(kept.union(of_silent_chips), batch_id)
+            kept = next_history(rows, lookback, history_rows, all_short)
+            history.save(kept.select(*_HISTORY.names).union(silent), batch_id)
 
     return for_each_batch(readings, lake.anomalies, judge, trigger, checkpoint)
 
@@ -102,12 +104,13 @@ def start_anomalies_in_arrival_order(
     history = Carryover(checkpoint, _HISTORY)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        with _with_own_history(batch, history.load(batch_id)) as (rows, of_silent_chips):
+        with _divided(batch, history.load(batch_id), history_rows) as (rows, silent, all_short):
             is_current = _since_period_start(batch, period, lookback)
-            judged = detect_anomalies(rows.where(F.col(IS_NEW) | is_current), rules)
+            together = rows.where(F.col(IS_NEW) | is_current)
+            judged = detect_anomalies(together, rules, all_short=all_short)
             append_if_any(lake.anomalies, only_anomalies(judged).where(IS_NEW), batch_id)
-            kept = newest_per_chip(rows.where(is_current), history_rows).select(*_HISTORY.names)
-            history.save(kept.union(of_silent_chips.where(is_current)), batch_id)
+            kept = newest_per_chip(rows.where(is_current), history_rows, all_short)
+            history.save(kept.select(*_HISTORY.names).union(silent.where(is_current)), batch_id)
 
     return for_each_batch(readings, lake.anomalies, judge, trigger, checkpoint)
 
@@ -117,14 +120,22 @@ def _checkpoint(lake: Lake, location: str | None) -> Folder:
     return parent / lake.anomalies.versioned("anomalies")
 
 
+class _Division(NamedTuple):
+    """A batch with its own chips' history, all other history, and whether each chip fits a task."""
+
+    rows: DataFrame
+    silent: DataFrame
+    all_short: bool
+
+
 @contextmanager
-def _with_own_history(
-    batch: DataFrame, history: DataFrame
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The batch, read once, with the history of its own chips; and the history of all others."""
-    with cached(batch), measured(batch.select(*CHIP).distinct()) as chips:
-        own, others = (join_null_safe(history, chips, CHIP, how) for how in ("semi", "anti"))
-        yield with_history(batch, own), others
+def _divided(batch: DataFrame, history: DataFrame, history_rows: int) -> Iterator[_Division]:
+    """The batch is read once. If its chips measure few, history is divided without a shuffle."""
+    with cached(batch), cached(batch.groupBy(*CHIP).count()) as chips:
+        longest = (chips.agg(F.max("count")).first()[0] or 0) + history_rows
+        own, silent = (join_null_safe(history, chips, CHIP, how) for how in ("semi", "anti"))
+        all_short = longest <= max_task_rows(batch.sparkSession)
+        yield _Division(with_history(batch, own), silent, all_short)
 
 
 def _since_period_start(batch: DataFrame, period: timedelta, lookback: timedelta) -> Column:

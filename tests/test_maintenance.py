@@ -228,7 +228,7 @@ def test_compaction_leaves_one_file_per_small_date_and_a_rerun_replaces_it(spark
 def half_aged(request, spark, lake, monkeypatch):
     """A silver table on which ageing out stopped at one of its steps."""
 
-    def stop(*_):
+    def stop(*_, **__):
         raise OSError("stopped")
 
     lake.silver.replace(frame(spark, [reading(0, 20.0), reading(1, 22.0), reading(60, 19.0)]))

@@ -38,6 +38,15 @@ def test_a_numbered_batch_is_stored_once(spark, lake):
     assert_same_rows(lake.silver.read(), frame(spark, [reading(0), reading(1)]))
 
 
+def test_compacted_batches_still_allow_a_retry_of_the_last(spark, lake):
+    for batch_id in range(4):
+        lake.silver.append_batch(frame(spark, [reading(batch_id)]), batch_id)
+    lake.silver.compact_batches()
+    lake.silver.append_batch(frame(spark, [reading(3)]), 3)
+    assert_same_rows(lake.silver.read(), frame(spark, map(reading, range(4))))
+    assert lake.silver.partitions() == ["-1", "3"]
+
+
 def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, lake):
     table = lake.silver.partitioned(by_date())
     table.replace(frame(spark, [reading(0), reading(0), reading(1), reading(DAY), reading(None)]))
