@@ -1,12 +1,14 @@
 """Expressions that read the parts of a device message. What cannot be read becomes null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barolake.functions.columns import ColumnOrName, column
 from barolake.functions.measures import is_finite
-from barolake.schemas import BOOLEAN, DOUBLE, STRING, schema
+from barolake.schemas import BOOLEAN, STRING, schema
 
 _TEXT_BY_KEY = T.MapType(STRING, STRING)
 
@@ -46,16 +48,21 @@ def mark_strings(text: ColumnOrName) -> Column:
     return F.replace(text, F.lit('"'), F.lit('" '))
 
 
-def bare_number(text: ColumnOrName, key: str, value: Column, index: int | None = None) -> Column:
-    """The ``value`` read from a key of a JSON object, or from a list there, unless it was quoted.
+def bare_number(
+    value: Column, payload: ColumnOrName, path: Sequence[str], index: int | None = None
+) -> Column:
+    """The ``value`` read from a path of keys in a message, or from a list there, unless quoted.
 
-    Spark rejects all quoted numbers but "NaN" and "Infinity". So only a value that is not finite
-    is read again, from text in which no string can pass for a number.
+    Spark rejects all quoted numbers but "NaN" and "Infinity". So only for a value that is not
+    finite is the message read again, to see what type the value's own token has.
     """
-    shape = DOUBLE if index is None else T.ArrayType(DOUBLE)
-    again = F.from_json(mark_strings(text), schema(**{f" {key}": shape}))[f" {key}"]
-    again = again if index is None else F.get(again, index)
-    return F.when(value.isNull() | is_finite(value), value).otherwise(again)
+    token = mark_strings(payload)
+    for key in path:
+        token = F.from_json(token, schema(**{f" {key}": STRING}))[f" {key}"]
+    if index is not None:
+        token = F.get(F.from_json(token, T.ArrayType(STRING)), index)
+    unless_quoted = F.when(token.startswith(" "), None).otherwise(value)
+    return F.when(value.isNull() | is_finite(value), value).otherwise(unless_quoted)
 
 
 def json_type(mark: Column) -> Column:
@@ -75,9 +82,7 @@ def epoch_nanos(text: ColumnOrName) -> Column:
     return F.timestamp_micros(F.call_function("div", nanos, F.lit(1000)))
 
 
-def temperature_pair(text: ColumnOrName, values: ColumnOrName) -> Column:
-    """Exactly [Celsius, Fahrenheit] of the ``values`` that were read from a reading's ``text``.
-
-    Absent elements are null and further ones are dropped.
-    """
-    return F.array(*[bare_number(text, "temperature", F.get(values, n), n) for n in (0, 1)])
+def temperature_pair(values: ColumnOrName, payload: ColumnOrName) -> Column:
+    """Exactly [Celsius, Fahrenheit]: absent elements are null and further ones are dropped."""
+    path = "reading", "temperature"
+    return F.array(*[bare_number(F.get(values, n), payload, path, n) for n in (0, 1)])

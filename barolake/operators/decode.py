@@ -121,7 +121,7 @@ def _with_silver_columns(
             "chip_id": F.col("reading.chip_id"),
             "altitude": _field("reading", "altitude", "double"),
             "pressure": _field("reading", "pressure", "double"),
-            "temperature": temperature_pair("envelope.reading", "reading.temperature"),
+            "temperature": temperature_pair("reading.temperature", "payload"),
             **{name: F.col(f"location.{name}") for name in PLACE_COLUMNS},
         }
     )
@@ -129,8 +129,8 @@ def _with_silver_columns(
 
 def _field(level: str, name: str, data_type: str) -> Column:
     value = F.col(level)[name]
-    is_number = data_type == DOUBLE.simpleString()
-    return bare_number(LEVELS[level][1], name, value) if is_number else value
+    path = *list(LEVELS)[1 : list(LEVELS).index(level) + 1], name
+    return bare_number(value, "payload", path) if data_type == DOUBLE.simpleString() else value
 
 
 def _fail_if_malformed() -> Column:

@@ -56,6 +56,10 @@ DECODED = {
         message(pressure=NAN, units={"pressure": "hPa"}),
         USUAL | {"pressure": NAN},
     ),
+    "numbers and text in an object": (
+        message(envelope={"reading": {"pressure": NAN, "altitude": "NaN", "temperature": [NAN]}}),
+        NOTHING | {"event_timestamp": at(0), "pressure": NAN, "temperature": [NAN, None]},
+    ),
     "quoted infinities": (
         message(temperature=["Infinity", "Infinity"]),
         USUAL | {"temperature": [None, None]},
@@ -177,8 +181,11 @@ def test_bronze_is_stamped_with_the_processing_time(spark):
 
 def test_each_level_is_parsed_once_even_under_a_filter(spark):
     readings = decode(bronze_of(spark, message())).where("chip_id = 'a' AND pressure > 0")
-    # A parse behind ELSE is only reached by a value that is not finite.
-    unconditional = re.compile("(?<!ELSE )from_json")
-    assert len(unconditional.findall(physical_plan(readings))) == 3
-    assert len(unconditional.findall(physical_plan(readings.select("temperature")))) == 2
+
+    def parses(rows):
+        """Those of a clean message. Only a value that is not finite reaches an ELSE."""
+        return re.sub("ELSE .*? END", "", physical_plan(rows)).count("from_json")
+
+    assert parses(readings) == 3
+    assert parses(readings.select("temperature")) == 2
     assert "Exchange" not in physical_plan(readings)
