@@ -19,20 +19,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barolake.llm import arrays
 from barolake.llm.blocks import HASH_BITS, Counts, with_corpus_counts
 from barolake.llm.corpus import KEY_TYPE, row_key, text_bytes, whole_text, without_keys
-from barolake.llm.linking import Jaccard, all_links, linked_components
+from barolake.llm.linking import PARITY_WORDS, Jaccard, all_links, linked_components
 from barolake.operators.joins import join_skewed
 from barolake.sources.scratch import materialize, passing_steps, shuffles_released
 
 BYTES_PER_WORD = 6
 _SETS = f"key {KEY_TYPE}, size bigint, typicality double, twins binary, tokens array<bigint>"
-_SEGMENTS = "node bigint, size bigint, typicality double, twins binary, " + (
-    "fragment bigint, rest bigint, tokens array<bigint>"
+_SEGMENTS = (
+    "node bigint, size bigint, typicality double, twins binary, "
+    "fragment bigint, rest bigint, tokens array<bigint>, parity array<bigint>"
 )
 
 
@@ -71,8 +72,9 @@ def similar_pairs(
     sets = materialize(_ordered_sets(docs, jaccard, width))
     segments = materialize(_segments(sets, fragments))
     nodes = materialize(_nodes(sets, segments))
-    links = all_links(_prefixes(segments, jaccard), jaccard, partial(_overlaps, segments))
-    inner = nodes.where(_twins_link(jaccard)).select("node", "node", "size", "size", "rest")
+    prefixes, overlaps = _prefixes(segments, jaccard), partial(_overlaps, segments)
+    links = all_links(_heads(segments), prefixes, jaccard, overlaps)
+    inner = nodes.where(_twins_link(jaccard)).select("node", "node", "size", "size", "shared")
     links = links.select("a", "b", "size_a", "size_b", "overlap").union(inner)
     for end in "ab":
         names = nodes.select(F.col("node").alias(end), F.col("first.doc_id").alias(f"id_{end}"))
@@ -89,9 +91,9 @@ def _classes(docs: DataFrame, jaccard: Jaccard, width: int, fragments: int) -> D
     with shuffles_released(spark), passing_steps(spark) as step:
         sets = step(_ordered_sets(docs, jaccard, width))
         segments = step(_segments(sets, fragments))
-        overlaps = partial(_overlaps, segments)
-        labels = linked_components(_prefixes(segments, jaccard), jaccard, overlaps)
-        linked = (
+        prefixes, overlaps = _prefixes(segments, jaccard), partial(_overlaps, segments)
+        labels = linked_components(_heads(segments), prefixes, jaccard, overlaps)
+        linked = step(
             _nodes(sets, segments)
             .join(labels, "node", "left")
             .where(F.col("component").isNotNull() | _twins_link(jaccard))
@@ -102,15 +104,19 @@ def _classes(docs: DataFrame, jaccard: Jaccard, width: int, fragments: int) -> D
         return materialize(_with_first(sets, named))
 
 
+def _heads(segments: DataFrame) -> DataFrame:
+    """Each node's first segment, which also describes the node as a whole."""
+    return segments.where(F.col("fragment") == 0).withColumnRenamed("rest", "shared")
+
+
 def _nodes(sets: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each node with its shared tokens (``rest``), its number of documents and the first one."""
+    """Each node with its ``shared`` tokens, its number of documents and the first one."""
     documents = sets.groupBy("twins").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
-    nodes = segments.where(F.col("fragment") == 0).select("twins", "node", "size", "rest")
-    return nodes.join(documents, "twins")
+    return _heads(segments).select("twins", "node", "size", "shared").join(documents, "twins")
 
 
-def _twins_link(jaccard: Jaccard):
-    return (F.col("copies") > 1) & jaccard.holds(F.col("rest"), F.col("size"), F.col("size"))
+def _twins_link(jaccard: Jaccard) -> Column:
+    return (F.col("copies") > 1) & jaccard.holds(F.col("shared"), F.col("size"), F.col("size"))
 
 
 def _with_first(sets: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -125,6 +131,7 @@ def _overlaps(segments: DataFrame, pairs: DataFrame) -> DataFrame:
     """Count each pair's overlap in every fragment separately, and sum the parts."""
     left = segments.select(F.col("node").alias("a"), "fragment", F.col("tokens").alias("left"))
     right = segments.select(F.col("node").alias("b"), "fragment", F.col("tokens").alias("right"))
+    right = right.join(pairs.select("b"), "b", "left_semi")
     parts = join_skewed(join_skewed(pairs, left, ["a"]), right, ["b", "fragment"])
     partial_overlap = F.size(F.array_intersect("left", "right"))
     return parts.groupBy(*pairs.columns).agg(F.sum(partial_overlap).alias("overlap"))
@@ -134,7 +141,7 @@ def _prefixes(segments: DataFrame, jaccard: Jaccard) -> DataFrame:
     prefix = F.slice("tokens", 1, jaccard.prefix_length(F.col("rest"), F.col("size")))
     entries = segments.select("*", F.posexplode(prefix).alias("position", "token"))
     rest = F.col("rest") - F.col("position")
-    return entries.select("token", "node", "size", "typicality", rest.alias("rest"))
+    return entries.select("token", "node", "size", rest.alias("rest"))
 
 
 def _segments(sets: DataFrame, fragments: int) -> DataFrame:
@@ -149,16 +156,22 @@ def _segments(sets: DataFrame, fragments: int) -> DataFrame:
         for nodes in batches:
             tokens = nodes["tokens"].flatten().to_numpy()
             lengths = nodes["tokens"].value_lengths().to_numpy()
-            segment = arrays.owners(lengths) * len(cuts) + np.searchsorted(cuts[:-1], tokens)
+            owner = arrays.owners(lengths)
+            segment = owner * len(cuts) + np.searchsorted(cuts[:-1], tokens)
             bounds = np.searchsorted(segment, np.arange(len(nodes) * len(cuts) + 1))
             node, fragment = np.divmod(np.arange(len(bounds) - 1), len(cuts))
             rest = arrays.bounds_of(lengths)[node + 1] - bounds[:-1]
+            parity = np.zeros((len(nodes), PARITY_WORDS), np.int64)
+            word = tokens // 64 % PARITY_WORDS
+            np.bitwise_xor.at(parity.ravel(), owner * PARITY_WORDS + word, 1 << tokens % 64)
+            with_head = arrays.bounds_of((fragment == 0) * PARITY_WORDS).astype(np.int32)
             yield (
                 nodes.drop_columns("tokens")
                 .take(node)
                 .append_column("fragment", pa.array(fragment))
                 .append_column("rest", pa.array(rest))
                 .append_column("tokens", pa.ListArray.from_arrays(bounds.astype(np.int32), tokens))
+                .append_column("parity", pa.ListArray.from_arrays(with_head, parity.ravel()))
             )
 
     nodes = sets.drop("key").dropDuplicates(["twins"])

@@ -2,7 +2,9 @@
 
 Every set lists its tokens in one global order. Two sets can only be similar if they share one of
 their first few tokens, early enough in both (prefix and position filters: Xiao, Wang, Lin and Yu,
-WWW 2008). So each token's list of sets holds candidates, and all links lie within lists.
+WWW 2008). So each token's list of sets holds candidates, and all links lie within lists. Each token
+also flips one bit of its set's parity bitmap, so two sets differ in at least as many tokens as
+their bitmaps do in bits (Sandes, Teodoro and Melo, 2020). That rules out most near misses.
 
 In each pass, a few pivots of every list are compared with the members that are not yet in their
 class. A list is closed when all its members are in one class or have been pivots. A group of near
@@ -14,7 +16,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barolake.operators.components import connected_components, relabelled
@@ -22,7 +24,9 @@ from barolake.operators.joins import join_skewed
 from barolake.sources.scratch import materialize, passing_steps
 
 MEMBERS_PER_SALT = 512
-PIVOT_GROWTH = 16
+PIVOT_GROWTH = 32
+# A token flips bit ``token % 64`` of word ``token // 64 % PARITY_WORDS``.
+PARITY_WORDS = 16
 
 # Takes pairs of nodes ``a``, ``b`` and returns them, with all their columns, and their ``overlap``.
 Overlaps = Callable[[DataFrame], DataFrame]
@@ -54,37 +58,52 @@ class Jaccard:
         return F.greatest(n_tokens - F.ceil(size * above / below) + 1, F.lit(0)).cast("int")
 
 
-def linked_components(prefixes: DataFrame, jaccard: Jaccard, overlaps: Overlaps) -> DataFrame:
-    """``node`` and ``component`` for the nodes of ``prefixes`` that are similar to another.
+def parity_of(token: str) -> Column:
+    """An aggregate: the parity bitmap of a group's tokens."""
+    word = F.shiftright(token, 6).bitwiseAND(PARITY_WORDS - 1)
+    bit = F.expr(f"shiftleft(1L, int({token} & 63))")
+    return F.array(*[F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(PARITY_WORDS)])
 
-    ``prefixes`` has a row for each prefix ``token`` of each ``node``, with the set's ``size``, the
-    ``rest`` of its tokens counted from this one, and its ``typicality``. The most typical member
-    of a list is its first pivot, which affects the cost but not the result.
+
+def linked_components(
+    nodes: DataFrame, prefixes: DataFrame, jaccard: Jaccard, overlaps: Overlaps
+) -> DataFrame:
+    """``node`` and ``component`` for the nodes that are similar to another.
+
+    ``nodes`` has each ``node`` with the number of its tokens that are ``shared`` with any other,
+    their ``parity``, and its ``typicality``. The most typical member of a list is its first pivot,
+    which affects the cost but not the result. ``prefixes`` has each prefix ``token`` of each
+    ``node``, with the set's ``size`` and the ``rest`` of its tokens counted from this one.
     """
     with passing_steps(prefixes.sparkSession) as step:
-        members = step(_list_members(prefixes, jaccard))
+        members = step(_list_members(nodes, prefixes, jaccard))
         labels = members.select("node", "component").where(F.lit(False))
         quota = 0
         while not (members := step(_with_pivots(members, quota))).isEmpty():
-            links = _links(members, jaccard, overlaps)
-            merges = connected_components(links.select("class_a", "class_b").toDF("a", "b"))
-            fresh = merges.join(labels, "node", "left_anti")
-            labels = step(relabelled(labels, "component", merges).unionByName(fresh))
-            unspent = members.where(~F.col("is_pivot")).drop("is_pivot", "length")
-            members = relabelled(unspent, "component", merges)
+            candidates = step(_candidates(members, jaccard))
+            members = members.where(~F.col("is_pivot")).drop("is_pivot", "length")
             quota = PIVOT_GROWTH * max(quota, 1)
+            if not candidates.isEmpty():
+                links = _verified(candidates, jaccard, overlaps)
+                merges = connected_components(links.select("class_a", "class_b").toDF("a", "b"))
+                fresh = merges.join(labels, "node", "left_anti")
+                labels = step(relabelled(labels, "component", merges).unionByName(fresh))
+                members = relabelled(members, "component", merges)
         return materialize(labels)
 
 
-def all_links(prefixes: DataFrame, jaccard: Jaccard, overlaps: Overlaps) -> DataFrame:
+def all_links(
+    nodes: DataFrame, prefixes: DataFrame, jaccard: Jaccard, overlaps: Overlaps
+) -> DataFrame:
     """Every similar pair once, as ``a``, ``b``, ``size_a``, ``size_b`` and ``overlap``."""
-    members = materialize(_list_members(prefixes, jaccard))
+    members = materialize(_list_members(nodes, prefixes, jaccard))
     lengths = members.groupBy("token").agg(F.count("*").alias("length"))
     pivots = join_skewed(members, lengths, ["token"]).withColumn("is_pivot", F.lit(True))
-    return _links(pivots, jaccard, overlaps).drop("class_a", "class_b")
+    candidates = materialize(_candidates(pivots, jaccard).drop("class_a", "class_b"))
+    return _verified(candidates, jaccard, overlaps)
 
 
-def _list_members(prefixes: DataFrame, jaccard: Jaccard) -> DataFrame:
+def _list_members(nodes: DataFrame, prefixes: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The lists worth searching. Of tokens that list the same nodes, the earliest will do."""
     lists = prefixes.groupBy("token").agg(
         F.struct(F.min("node"), F.max("node"), F.bit_xor(F.xxhash64("node"))).alias("roster"),
@@ -98,10 +117,13 @@ def _list_members(prefixes: DataFrame, jaccard: Jaccard) -> DataFrame:
         .agg(F.max(F.struct("earliness", "token", "smallest")).alias("first"))
         .select("first.token", "first.smallest")
     )
+    in_order = Window.partitionBy("node").orderBy(F.desc("rest"), "token")
     return (
         join_skewed(prefixes, distinct, ["token"])
         .where(jaccard.holds(F.col("rest"), F.col("size"), F.col("smallest")))
-        .select("token", "node", "size", "rest", "typicality", F.col("node").alias("component"))
+        .select("token", "node", "size", "rest", F.lag("token").over(in_order).alias("previous"))
+        .join(nodes.select("node", "shared", "parity", "typicality"), "node")
+        .withColumn("component", F.col("node"))
     )
 
 
@@ -126,24 +148,34 @@ def _with_pivots(members: DataFrame, quota: int) -> DataFrame:
     )
 
 
-def _links(members: DataFrame, jaccard: Jaccard, overlaps: Overlaps) -> DataFrame:
-    """Similar pairs of a member ``a`` and a pivot ``b``. Long lists are spread by a salt."""
+def _candidates(members: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Pairs of a member ``a`` and a pivot ``b`` that may link two classes.
+
+    Long lists are spread by a salt. Two nodes that come from the same previous list are left to it.
+    """
     salts = F.ceil(F.col("length") / MEMBERS_PER_SALT)
 
     def side(rows: DataFrame, name: str, salt: Column) -> DataFrame:
-        sides = {"node": name, "component": f"class_{name}"}
-        sides |= {column: f"{column}_{name}" for column in ("size", "rest", "is_pivot")}
+        traits = "size", "rest", "is_pivot", "previous", "shared", "parity"
+        sides = {"node": name, "component": f"class_{name}"} | {t: f"{t}_{name}" for t in traits}
         return rows.select("token", salt.alias("salt"), *sides).withColumnsRenamed(sides)
 
     others = side(members, "a", F.pmod(F.xxhash64("node"), salts))
     pivots = side(members.where("is_pivot"), "b", F.explode(F.sequence(F.lit(0), salts - 1)))
-    sizes = F.col("size_a"), F.col("size_b")
-    candidates = (
+    flipped = (F.col("parity_a")[n].bitwiseXOR(F.col("parity_b")[n]) for n in range(PARITY_WORDS))
+    in_both = F.floor((F.col("shared_a") + F.col("shared_b") - sum(map(F.bit_count, flipped))) / 2)
+    best_overlap = F.least("rest_a", "rest_b", in_both)
+    return (
         others.join(pivots, ["token", "salt"])
         .where(F.col("class_a") != F.col("class_b"))
         .where(~F.col("is_pivot_a") | (F.col("a") < F.col("b")))
-        .where(jaccard.holds(F.least("rest_a", "rest_b"), *sizes))
+        .where(F.coalesce(F.col("previous_a") != F.col("previous_b"), F.lit(True)))
+        .where(jaccard.holds(best_overlap, F.col("size_a"), F.col("size_b")))
         .select("a", "b", "size_a", "size_b", "class_a", "class_b")
         .distinct()
     )
-    return overlaps(candidates).where(jaccard.holds(F.col("overlap"), *sizes))
+
+
+def _verified(candidates: DataFrame, jaccard: Jaccard, overlaps: Overlaps) -> DataFrame:
+    is_similar = jaccard.holds(F.col("overlap"), F.col("size_a"), F.col("size_b"))
+    return overlaps(candidates).where(is_similar)

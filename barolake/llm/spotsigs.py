@@ -1,10 +1,10 @@
 """SpotSigs document fingerprints (Theobald, Siddharth and Paepcke, SIGIR 2008).
 
-Common words such as articles mark running prose, and are rare in menus and banners. A spot signature
-is such an anchor with a chain of the content words that follow it, and a fingerprint is the set of
-a text's hashed signatures. Sets are partitioned by length, so that similar ones are in the same or
-in neighbouring partitions, and a Jaccard comparison is skipped where the lengths already rule it out.
-Only built-in Spark functions are used.
+Common words such as articles mark running prose, and are rare in menus and banners. A spot
+signature is such an anchor with a chain of the content words that follow it, and a fingerprint is
+the set of a text's hashed signatures. Sets are partitioned by length, so that similar ones are in
+the same or in neighbouring partitions, and a Jaccard comparison is skipped where the lengths
+already rule it out. Only built-in Spark functions are used.
 
 Words are runs of letters and digits in lower case, and texts are used whole. In a text without an
 anchor before a content word, a chain starts at every word. A null or wordless text has the empty
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from barolake.functions.columns import let
 from barolake.llm.corpus import row_key
 from barolake.llm.lexicon import ARTICLES_AND_COPULAS, OTHER_FUNCTION_WORDS
-from barolake.llm.linking import Jaccard, linked_components
+from barolake.llm.linking import Jaccard, linked_components, parity_of
 from barolake.operators.joins import join_skewed
 from barolake.sources.scratch import materialize, passing_steps, shuffles_released
 
@@ -55,7 +55,7 @@ class SpotSigs:
         return F.floor(F.log(F.greatest(size, F.lit(1))) / (1e-6 - math.log(self.threshold)))
 
     def is_near(self, one: Column, other: Column) -> Column:
-        """Whether two sets reach the threshold. They are only compared if their lengths allow it."""
+        """Whether two sets reach the threshold. They are only compared if their sizes allow."""
         jaccard, sizes = Jaccard(self.threshold), [F.size(s).cast("bigint") for s in (one, other)]
         apart = F.abs(self.length_partition(sizes[0]) - self.length_partition(sizes[1])) > 1
         pruned = apart | ~jaccard.holds(F.least(*sizes), *sizes)
@@ -64,18 +64,20 @@ class SpotSigs:
     def classes(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_signatures`` and ``class_id``, the least id reachable through near sets.
 
-        Every input row gives one row, also if its id is null or repeated. Other columns are ignored.
+        Every input row gives one row, also with a null or repeated id. Other columns are ignored.
         """
         spark = docs.sparkSession
         digest = F.when(F.size("tokens") > 0, F.unhex(F.md5(fingerprint(F.col("tokens")))))
         sets = docs.select(row_key().alias("key"), self.signatures(F.col("text")).alias("tokens"))
+        sets = sets.withColumn("digest", digest)
         with shuffles_released(spark), passing_steps(spark) as step:
-            sets = step(sets.withColumns({"digest": digest, "size": F.size("tokens").cast("bigint")}))
+            sets = step(sets.withColumn("size", F.size("tokens").cast("bigint")))
             distinct = sets.where(F.col("size") > 0).groupBy("digest", "size")
             distinct = distinct.agg(F.min("key").alias("first"), F.first("tokens").alias("tokens"))
             nodes = step(distinct.withColumn("node", F.monotonically_increasing_id()))
-            prefixes = step(self._prefixes(nodes))
-            labels = linked_components(prefixes, Jaccard(self.threshold), partial(_overlaps, nodes))
+            ordered, jaccard = step(self._ordered(nodes)), Jaccard(self.threshold)
+            prefixes, overlaps = self._prefixes(ordered), partial(_overlaps, nodes)
+            labels = linked_components(ordered, prefixes, jaccard, overlaps)
 
             nodes = nodes.select("node", "digest", "first").join(labels, "node", "left")
             nodes = nodes.withColumn("component", F.coalesce("component", "node"))
@@ -86,7 +88,7 @@ class SpotSigs:
             return materialize(rows.toDF("doc_id", "n_signatures", "class_id"))
 
     def _anchored_chains(self, words: Column) -> Column:
-        """From anchors and content words alone, so the n-th anchor has n fewer of those before it."""
+        """Among anchors and content words, an anchor has ``at - nth`` content words before it."""
         places = F.transform(words, lambda word, at: F.when(word.isin(*self.anchors), at))
         places = F.filter(places, lambda at: at.isNotNull())
         return let(
@@ -101,26 +103,31 @@ class SpotSigs:
         links = (F.get(words, first + self.distance * (n + 1) - 1) for n in range(self.chain))
         return F.xxhash64(anchor, *links)
 
-    def _prefixes(self, nodes: DataFrame) -> DataFrame:
-        """Each set's rarest signatures, listed in its own length partition and in the next one."""
+    def _ordered(self, nodes: DataFrame) -> DataFrame:
+        """The sets that share enough to have a near one, with their rarest shared signatures."""
         uses = nodes.select("node", "size", F.explode("tokens").alias("signature"))
         shared = uses.groupBy("signature").count().where(F.col("count") > 1)
-        ordered = (
+        rarest_first = F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"]
+        length = Jaccard(self.threshold).prefix_length(F.count("*"), F.col("size"))
+        return (
             join_skewed(uses, shared, ["signature"])
             .groupBy("node", "size")
             .agg(
-                F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("shared"),
+                F.count("*").alias("shared"),
+                parity_of("signature").alias("parity"),
                 (F.sum(F.floor(F.log2("count"))) / F.col("size")).alias("typicality"),
+                F.slice(rarest_first, 1, length).alias("prefix"),
             )
+            .where(F.size("prefix") > 0)
         )
-        n_shared, partition = F.size("shared"), self.length_partition(F.col("size"))
-        prefix = F.slice("shared", 1, Jaccard(self.threshold).prefix_length(n_shared, F.col("size")))
-        entries = ordered.select(
-            "node", "size", "typicality", n_shared.alias("n"), F.posexplode(prefix["signature"])
-        )
-        lists = F.array(F.xxhash64("col", partition), F.xxhash64("col", partition + 1))
-        rest = (F.col("n") - F.col("pos")).cast("bigint").alias("rest")
-        return entries.select(F.explode(lists).alias("token"), "node", "size", "typicality", rest)
+
+    def _prefixes(self, ordered: DataFrame) -> DataFrame:
+        """Each prefix signature, listed in its set's length partition and in the next one."""
+        entries = ordered.select("*", F.posexplode("prefix").alias("position", "signature"))
+        partition = self.length_partition(F.col("size"))
+        lists = F.array(*[F.xxhash64("signature", partition + n) for n in (0, 1)])
+        rest = (F.col("shared") - F.col("position")).alias("rest")
+        return entries.select(F.explode(lists).alias("token"), "node", "size", rest)
 
 
 def fingerprint(signatures: Column) -> Column:
