@@ -237,7 +237,7 @@ def _shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.nd
         # Zeros after each text fill up the one shingle of a text that is too short.
         gaps = np.repeat(first_word[1:], width)
         words = np.insert(arrays.span_hashes(data, starts, ends), gaps, 0)
-        shingles = arrays.window_hashes(words, width)
+        shingles = arrays.window_hashes(words, width) >> 64 - HASH_BITS
         for row, n_words in enumerate(np.diff(first_word).tolist()):
             start = first_word[row] + row * width
             own = np.sort(shingles[start : start + min(n_words, max(n_words - width + 1, 1))])
