@@ -111,7 +111,10 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: str = "n_tokens") -> DataFram
 
 
 def _with_targets(cells: DataFrame, mixture: Mixture, step: Step) -> DataFrame:
-    """The cells with each dimension's ``value_n``, and the ``target_n`` tokens of that value."""
+    """The cells with each dimension's ``value_n``, its ``target_n`` tokens and a first ``weight``.
+
+    Cells of a value that must give all it has start at the cap, which raking only creeps up to.
+    """
     cells, supply = cells.select("*", "cell.*"), F.col("supply")
     values = [f"value_{n}" for n in range(len(mixture.targets))]
     wishes = [_wish(F.col(v), supply, t) for v, t in zip(values, mixture.targets.values())]
@@ -122,10 +125,13 @@ def _with_targets(cells: DataFrame, mixture: Mixture, step: Step) -> DataFrame:
     wish = F.when(supply > 0, F.get(F.array(*wishes), "dimension")).otherwise(0.0)
     margins = step(margins.withColumn("wish", wish))
 
+    cells = cells.withColumn("weight", F.lit(float(mixture.budget)))
     for n, scale in enumerate(_scales(margins, len(values), mixture.budget)):
-        target = F.least(F.col("wish") * scale, supply).alias(f"target_{n}")
-        own = margins.where(F.col("dimension") == n).select(values[n], target)
-        cells = join_skewed(cells, own, [values[n]])
+        wanted = F.col("wish") * scale
+        demand = F.least(wanted, supply).alias(f"target_{n}"), (wanted > supply).alias("spent")
+        own = margins.where(F.col("dimension") == n).select(values[n], *demand)
+        weight = F.when(F.col("spent"), _MAX_WEIGHT).otherwise(F.col("weight"))
+        cells = join_skewed(cells, own, [values[n]]).withColumn("weight", weight).drop("spent")
     return cells
 
 
@@ -157,7 +163,7 @@ def _wish(value: Column, supply: Column, target: Mapping[object, float] | float)
 def _rake_in_memory(cells: DataFrame, mixture: Mixture) -> DataFrame:
     dimensions = range(len(mixture.targets))
     table = cells.toArrow().sort_by([(f"value_{n}", "ascending") for n in dimensions])
-    tokens, weights = table["tokens"].to_numpy(), np.full(len(table), float(mixture.budget))
+    tokens, weights = table["tokens"].to_numpy(), table["weight"].to_numpy()
     margins = []
     for n in dimensions:
         values = table[f"value_{n}"].combine_chunks().dictionary_encode(null_encoding="encode")
@@ -179,7 +185,6 @@ def _rake_in_memory(cells: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _rake_in_spark(cells: DataFrame, mixture: Mixture, step: Step) -> DataFrame:
-    cells = cells.withColumn("weight", F.lit(float(mixture.budget)))
     drawn = F.sum(F.col("tokens") * F.least("weight", F.lit(1.0))).alias("drawn")
     for _ in range(mixture.max_sweeps):
         cells = cells.withColumn("gap", F.lit(0.0))

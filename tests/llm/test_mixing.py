@@ -46,6 +46,7 @@ def test_all_marginals_are_met_in_expectation_and_roughly_in_the_draw(docs):
     assert max(row["probability"] for row in rows) == 1
 
 
+@pytest.mark.filterwarnings("error:the targets")
 def test_a_scarce_value_gives_all_it_has_and_the_others_fill_the_budget(docs):
     rows = dicts(calibrate(docs, Mixture({"source": {"spam": 8, "web": 2}, "lang": 1.0}, 0.4)))
     have, drawn = tokens_by(rows, "source", None), tokens_by(rows, "source", "probability")
