@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from barolake.llm import linking
+from barolake.llm import jaccard_join, linking
 from barolake.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from tests.compare import assert_same_rows, tuples
 from tests.llm.texts import (
@@ -71,6 +71,21 @@ def test_crowded_lists_without_a_centre_lose_no_link(spark, monkeypatch):
     assert_same_rows(classes, expected_classes(rows, 70, 1))
 
 
+def test_a_large_group_of_near_copies_costs_a_few_comparisons_each(spark, monkeypatch):
+    compared, overlaps = [], jaccard_join._overlaps
+
+    def counting(segments, pairs):
+        compared.append(pairs.count())
+        return overlaps(segments, pairs)
+
+    monkeypatch.setattr(jaccard_join, "_overlaps", counting)
+    rng = random.Random(5)
+    base = prose(rng, 300)
+    classes = similarity_classes(documents(spark, [edited(rng, base, 2) for _ in range(1500)]))
+    assert tuples(classes.select("component_id").distinct()) == [(0,)]
+    assert sum(compared) < 3 * 1500
+
+
 def test_pairs_of_representatives_stand_for_every_link(spark, corpus):
     pairs, members = similar_pairs(spark.createDataFrame(corpus, DOCS), fragments=1)
     likeness = {(a, b): jaccard for a, b, jaccard in tuples(pairs)}
