@@ -1,5 +1,7 @@
 """Erase chips from a lake on request, as their readings tell where and how people live."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from barolake.functions.clock import FIVE_MINUTES, floor_time
@@ -31,30 +33,38 @@ def erase_chips(lake: Lake, request: DataFrame) -> None:
         window = floor_time("event_timestamp", FIVE_MINUTES).alias("window_start")
         readings = silver.read().select("*", window)
         windows = step(join_skewed(readings, chips, CHIP, "left_semi").select(window).distinct())
-        if windows.isEmpty():
-            return
-        others = join_skewed(readings, chips, CHIP, "left_anti")
-        corrected = window_averages(join_skewed(others, windows, ["window_start"], "left_semi"))
-        unaffected = lake.gold.read().join(windows, "window_start", "left_anti")
-        lake.gold.swap(unaffected.unionByName(corrected.select(*unaffected.columns)))
+        if not windows.isEmpty():
+            others = join_skewed(readings, chips, CHIP, "left_anti")
+            corrected = window_averages(join_skewed(others, windows, ["window_start"], "left_semi"))
+            unaffected = lake.gold.read().join(windows, "window_start", "left_anti")
+            lake.gold.swap(step(unaffected.unionByName(corrected.select(*unaffected.columns))))
         _erase_from(lake.anomalies, chips)
-        lake.bronze.rewrite(without_chips(lake.bronze.read(), chips))
+        _erase_from(lake.bronze, chips, _with_chip)
         _erase_from(silver, chips)
 
 
 def without_chips(bronze: DataFrame, request: DataFrame) -> DataFrame:
     """The bronze rows whose message names none of the requested chips."""
-    named = decode(bronze, keep=bronze.columns).select(*CHIP, *bronze.columns)
-    return join_skewed(named, _listed(request), CHIP, "left_anti").drop(*CHIP)
+    return join_skewed(_with_chip(bronze), _listed(request), CHIP, "left_anti").drop(*CHIP)
+
+
+def _with_chip(bronze: DataFrame) -> DataFrame:
+    return decode(bronze, keep=bronze.columns).select(*CHIP, *bronze.columns)
 
 
 def _listed(request: DataFrame) -> DataFrame:
     return request.select(*CHIP).dropna().distinct()
 
 
-def _erase_from(table: Table, chips: DataFrame) -> None:
+def _erase_from(
+    table: Table, chips: DataFrame, named: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Rewrite the partitions that hold rows of the chips, or the table if it has no layout."""
     rows, partitions = table.read(), None
+    erased = join_skewed(named(rows), chips, CHIP, "left_semi")
+    if erased.isEmpty():
+        return
     if table.layout:
-        partitions = table.partitions_of(join_skewed(rows, chips, CHIP, "left_semi"))
+        partitions = table.partitions_of(erased)
         rows = table.read_partitions(partitions)
-    table.rewrite(join_skewed(rows, chips, CHIP, "left_anti"), partitions, regroup=False)
+    table.rewrite(join_skewed(named(rows), chips, CHIP, "left_anti"), partitions, regroup=False)

@@ -18,7 +18,7 @@ from barolake.plans import sql
 from barolake.plans.defaults import TOPIC_NAME
 from barolake.schemas import MEANS, TOPIC
 from barolake.sources.replay import cut_at, halfway, staged
-from barolake.sources.scratch import materialize, temporary_folder
+from barolake.sources.scratch import temporary_folder
 from barolake.sources.snapshot import BRONZE_MESSAGES, TOPIC_MESSAGES
 from barolake.sources.tables import ORC, Lake, by_date
 from barolake.sources.topics import FolderTopic
@@ -190,7 +190,7 @@ def gold_live_reads(spark: SparkSession, data_dir: str, as_of: datetime = _EVENI
     lake, reads = Lake.scratch(spark), {}
 
     def look(read_point: str) -> None:
-        reads[read_point] = materialize(Lake(spark, lake.base).gold.read())
+        reads[read_point] = Lake(spark, lake.base).gold.snapshot()
 
     def look_and_fail(_: DataFrame) -> None:
         look("during")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -34,9 +35,14 @@ class Folder:
     def names(self) -> list[str]:
         """The entries directly inside, without those that Spark treats as hidden."""
         file_system, path = self.resolve()
-        if not file_system.exists(path):
+        try:
+            entries = file_system.listStatus(path) if file_system.exists(path) else []
+        except Py4JJavaError as error:
+            # The folder may have been renamed in between.
+            if "FileNotFound" not in error.java_exception.getClass().getName():
+                raise
             return []
-        names = (status.getPath().getName() for status in file_system.listStatus(path))
+        names = (status.getPath().getName() for status in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def is_empty(self) -> bool:

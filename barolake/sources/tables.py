@@ -11,6 +11,8 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from barolake import schemas
 from barolake.functions.clock import period_number, utc_date
 from barolake.operators.joins import join_null_safe
 from barolake.sources.folders import Folder
-from barolake.sources.scratch import session_folder, temporary_folder
+from barolake.sources.scratch import materialize, session_folder, temporary_folder
 
 PARQUET = "parquet"
 ORC = "orc"
@@ -210,6 +212,19 @@ class Table:
                 return self._reader().load(folder.uri).select(*self.schema.names)
         return empty(self.lake.spark, self.schema)
 
+    def snapshot(self) -> DataFrame:
+        """A copy of one whole result, for a table that ``swap`` may replace while it is read."""
+        while True:
+            files = self.folder.names()
+            try:
+                rows = materialize(self.read())
+            except (PySparkException, Py4JJavaError):
+                if self.folder.names() == files:
+                    raise
+            else:
+                if self.folder.names() == files:
+                    return rows
+
     def partitions(self) -> list[str]:
         """The values of the stored partitions, as they are written in the folders' names."""
         return self._partitions_in(self.folder)

@@ -186,7 +186,7 @@ def test_an_erasure_that_stopped_is_completed_and_equals_a_rebuild(spark, lake,
     bronze.rebuild(lake.bronze.read(), lake)
     request = frame(spark, [reading(chip="b"), reading(chip=None)])
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(erasure, "without_chips", stop)
+        patch.setattr(erasure, "_with_chip", stop)
         erasure.erase_chips(lake, request)
     for _ in range(2):
         erasure.erase_chips(lake, request)
@@ -197,6 +197,12 @@ def test_an_erasure_that_stopped_is_completed_and_equals_a_rebuild(spark, lake,
     assert_same_rows(lake.anomalies.read(), flagged(readings))
 
 
+def test_erasure_reaches_messages_that_silver_does_not_have(spark, lake):
+    lake.bronze.replace(bronze_of(spark, message(), message(chip="b")))
+    erasure.erase_chips(lake, frame(spark, [reading(chip="b")]))
+    assert_same_rows(lake.bronze.read(), bronze_of(spark, message()))
+
+
 def test_silver_is_widened_without_touching_its_history(spark, lake, tmp_path):
     lake.silver.replace(frame(spark, [reading(0)]))
     history, humidity = data_files(lake.silver.folder), AddedField("humidity", "reading", "double")

@@ -1,5 +1,6 @@
 """Tables, topics, snapshots and the shared working space."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -83,6 +84,17 @@ def test_a_swap_that_stops_anywhere_leaves_one_whole_result(spark, lake, monkeyp
     assert_same_rows(spark.read.parquet(lake.silver.folder.uri), new)
 
 
+def test_snapshots_taken_during_swaps_are_whole(spark, lake):
+    results = [frame(spark, [reading(n, chip=chip) for n in range(3)]) for chip in "abcdefgh"]
+    lake.silver.swap(results[0])
+    with ThreadPoolExecutor(1) as pool:
+        swaps = [pool.submit(lake.silver.swap, result) for result in results]
+        while not swaps[-1].done():
+            chips = [row["chip_id"] for row in dicts(lake.silver.snapshot())]
+            assert chips == chips[:1] * 3 != []
+    assert not any(swap.exception() for swap in swaps)
+
+
 def test_an_interrupted_rewrite_is_completed_once(spark, lake, monkeypatch):
     def lose_the_table(table, _):
         table.replace(frame(spark, []))
