@@ -31,11 +31,12 @@ class Ranges:
         n_ranges = min(math.ceil(total / range_weight), MAX_RANGES)
         stride = total / n_ranges / OVERSAMPLING
         lot = F.shiftrightunsigned(F.xxhash64("key"), 11) / 2**53
-        sample = keyed.where(lot * stride < F.col("weight")).collect() if n_ranges > 1 else []
+        strides = F.sum(F.greatest("weight", F.lit(math.ceil(stride)))) / stride
+        sample = keyed.where(lot * stride < F.col("weight")).groupBy("key").agg(strides)
 
         cuts, filled = set(), 0
-        for sampled, size in sorted(sample):
-            filled += max(size / stride, 1)
+        for sampled, stands_for in sorted(sample.collect()) if n_ranges > 1 else ():
+            filled += stands_for
             if filled >= OVERSAMPLING:
                 cuts.add(sampled)
                 filled = 0
