@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barolake.functions.clock import HOUR, period_number, shifted, utc_date
+from barolake.functions.clock import DAY, HOUR, period_number, shifted
 from barolake.functions.columns import any_of
 from barolake.operators.decode import RECORD_KEY, decode
 from barolake.operators.joins import join_null_safe
@@ -14,7 +14,7 @@ from barolake.operators.readings import CHIP, identified, split_temperature
 from barolake.operators.runs import STRETCH, merge_sessions, session_fragments
 from barolake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
 from barolake.sources.scratch import measured, passing_steps
-from barolake.sources.tables import Lake, Table, by_column, by_date, by_period
+from barolake.sources.tables import Lake, Layout, Table, by_column, by_period
 from barolake.streaming.sinks import DEFAULT_TRIGGER, Trigger, for_each_batch
 
 # Up to this many spans of time are pushed into a scan one by one.
@@ -100,7 +100,8 @@ def start_latest_state(
 
 def sessions_table(lake: Lake) -> Table:
     """Each chip's periods of unbroken reporting, with the batch that last wrote them."""
-    return lake.table("chip_sessions", schema(STRETCH, written_by=LONG), by_date("ended_at"))
+    layout = Layout("days", STRING, _days_spanned)
+    return lake.table("chip_sessions", schema(STRETCH, written_by=LONG), layout)
 
 
 def start_sessions(
@@ -108,8 +109,8 @@ def start_sessions(
 ) -> StreamingQuery:
     """Merge each batch into the stored sessions, which a late reading may extend or join.
 
-    Dates on which sessions ended too early for the batch are not read. Only sessions within ``gap``
-    of a chip's new readings are merged, and only their dates are written. They are stamped with
+    Only the partitions that span a day of the batch are read. Only sessions within ``gap`` of a
+    chip's new readings are merged, and only their partitions are written. They are stamped with
     the batch, so a retry changes nothing.
     """
     table = sessions_table(lake)
@@ -119,21 +120,34 @@ def start_sessions(
         with passing_steps(lake.spark) as step:
             fragments = step(session_fragments(batch, gap))
             since, until = shifted("started_at", -gap), shifted("ended_at", gap)
-            first_date = fragments.agg(F.min(utc_date(since)).cast("string")).first()[0]
-            if first_date is None:
+            days = F.explode(F.sequence(period_number(since, DAY), period_number(until, DAY)))
+            days = [day for (day,) in fragments.select(days).distinct().collect()]
+            if not days:
                 return
-            stored = table.read_partitions([d for d in table.partitions() if d >= first_date])
+            stored = table.read_partitions([p for p in table.partitions() if _spans_any(p, days)])
             reach = fragments.select("chip_id", since, until).toDF("chip", "since", "until")
             is_near = F.expr("chip_id = chip AND ended_at >= since AND started_at <= until")
             near = step(stored.join(reach, is_near, "left_semi"))
             if near.where(F.col("written_by") == batch_id).isEmpty():
                 sessions = merge_sessions(near.drop("written_by").unionByName(fragments), gap)
                 sessions = step(sessions.withColumn("written_by", F.lit(batch_id).cast(LONG)))
-                table.substitute(near, sessions, [*CHIP, "ended_at"])
+                table.substitute(near, sessions, [*CHIP, "started_at", "ended_at"])
 
     return for_each_batch(readings.select(*_READING_KEY.names), table, merge, trigger)
 
 
+def _days_spanned() -> Column:
+    """A session's first and last day since 1970, with its length rounded up to a power of two."""
+    first, last = period_number("started_at", DAY), period_number("ended_at", DAY)
+    length = F.pow(2, F.ceil(F.log2(last - first + 1))).cast(LONG)
+    return F.concat_ws("_", last - length + 1, last)
+
+
+def _spans_any(partition: str, days: list[int]) -> bool:
+    first, last = map(int, partition.split("_"))
+    return any(first <= day <= last for day in days)
+
+
 def _within_times_of(readings: DataFrame) -> Column:
     """A filter for the span that the readings cover in each hour, with which a scan skips files."""
     time = F.unix_micros("event_timestamp")

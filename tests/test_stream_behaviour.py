@@ -74,6 +74,13 @@ def test_a_late_reading_joins_two_sessions(lake, deliver):
     assert tuples(sessions) == [(at(0), at(120), 3)]
 
 
+def test_a_late_reading_finds_the_session_that_went_on_for_days_after_it(lake, deliver):
+    deliver(chips.start_sessions, [reading(minute) for minute in range(0, 5 * DAY + 1, 60)])
+    deliver(chips.start_sessions, [reading(-60)])
+    sessions = chips.sessions_table(lake).read().select("started_at", "ended_at", "readings")
+    assert tuples(sessions) == [(at(-60), at(5 * DAY), 122)]
+
+
 def test_a_reading_dated_a_year_ahead_hides_no_alert(lake, deliver):
     year = 365 * DAY
     for minutes in ((0, 10, year), (year + 5,), (20, 30, 40)):
@@ -110,7 +117,7 @@ def test_a_batch_neither_reads_nor_rewrites_unrelated_files(lake, deliver, start
     earlier = data_files(lake.folder)
     for path in earlier:
         path.write_text("made-up damage, which fails any scan")
-    deliver(start, batch(3 * DAY), schema)
+    deliver(start, batch(3 * DAY) + batch(-3 * DAY), schema)
     assert earlier and set(earlier) < set(data_files(lake.folder))
 
 
