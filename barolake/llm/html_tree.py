@@ -62,6 +62,7 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list = field(default_factory=list)
+    depth: int = 0
 
 
 def parse(html: str) -> tuple[Element, list[str]]:
@@ -122,7 +123,9 @@ class _OpenElements:
         if tag in VOID or (source.endswith("/") and self._is_foreign(tag)):
             stack[-1].children.append(element)
             return None
-        del stack[MAX_DEPTH:]
+        while stack[-1].depth >= MAX_DEPTH:
+            stack.pop()
+        element.depth = stack[-1].depth + 1
         stack[-1].children.append(element)
         stack.append(element)
         return element

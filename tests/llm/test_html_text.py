@@ -62,6 +62,10 @@ def test_extreme_nesting_and_length(piece):
     assert render("<table>" + piece * 5000 + "&#" + "9" * 5000).count("x") == 5000
 
 
+def test_misnested_formatting_cannot_deepen_the_tree_without_end():
+    assert render(("<b>" + "<i>" * 50 + "<div>x</b>") * 200).count("x") == 200
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "<p>a"), (3, "b"), (3, "b"), (4, "<p>word " * 50_000)]
     pages = with_clashing_columns(spark.createDataFrame(rows, "page_id bigint, html string"))
