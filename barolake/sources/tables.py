@@ -285,6 +285,23 @@ class Table:
             writer = writer.format(self.lake.format).partitionBy(self.layout.name, "batch_id")
             self._overwrite(writer, "dynamic")
 
+    def append_batch_unless_empty(self, rows: DataFrame, batch_id: int) -> int:
+        """``append_batch`` if there are any rows, which are computed once. Returns their number.
+
+        They are written aside, and as a rule that folder is then moved into the table as it is.
+        """
+        with temporary_folder(self._staging, "batch") as staging:
+            staged, target = staging / "rows", self.folder / f"batch_id={batch_id}"
+            rows.select(*self.schema.names).write.save(staged.uri, self._file_format)
+            written = self.lake.spark.read.load(staged.uri, self._file_format, self.schema)
+            count = written.count()
+            if count and (self.is_transactional or self.layout or target.exists()):
+                self.append_batch(written, batch_id)
+            elif count:
+                self.folder.create()
+                staged.move_to(target)
+        return count
+
     def compact_batches(self) -> None:
         """Merge the folders that ``append_batch`` left in a table without a layout.
 

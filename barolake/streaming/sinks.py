@@ -9,16 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barolake.sources.folders import Folder
-from barolake.sources.scratch import cached
 from barolake.sources.tables import Table
 from barolake.sources.topics import FolderTopic, Topic
 
 Trigger = Mapping[str, str | bool]
 BatchHandler = Callable[[DataFrame, int], None]
 
-# A small batch is written as a few files, however many partitions it was computed in.
-MIN_ROWS_PER_FILE = 50_000
-
 SMALL_STATE_PARTITIONS = 4
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTING_LOCK = threading.Lock()
@@ -100,9 +96,7 @@ def for_each_batch(
 
 def append_if_any(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch once. An empty one writes nothing, so a table begins with its first row."""
-    with cached(rows):
-        if count := rows.count():
-            table.append_batch(_in_few_files(rows, count), batch_id)
+    count = table.append_batch_unless_empty(rows, batch_id)
     _log.info("batch %d added %d rows to %s", batch_id, count, table.name)
 
 
@@ -142,10 +136,6 @@ def require_matching_checkpoint(output: Table | Folder, checkpoint: Folder) -> N
         )
 
 
-def _in_few_files(rows: DataFrame, count: int) -> DataFrame:
-    return rows.coalesce(max(1, count // MIN_ROWS_PER_FILE))
-
-
 def _writer(rows: DataFrame, checkpoint: Folder, trigger: Trigger) -> DataStreamWriter:
     require_stream(rows)
     return rows.writeStream.option("checkpointLocation", checkpoint.uri).trigger(**trigger)
