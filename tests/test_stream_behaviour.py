@@ -9,7 +9,7 @@ from barolake.streaming import alerts, anomalies, chips, forecasts, incidents, l
 from barolake.streaming.sinks import AVAILABLE_NOW, DEFAULT_TRIGGER, SMALL_STATE_PARTITIONS, every
 from barolake.streaming.supervision import finish, supervised, wait_until_idle
 from tests.builders import Feed, at, frame, message, reading, stored
-from tests.compare import assert_same_rows, data_files, tuples
+from tests.compare import assert_same_rows, data_files, physical_plan, tuples
 
 DAY = 24 * 60
 
@@ -57,6 +57,16 @@ def test_lookback_catches_that_jump_even_across_an_empty_batch(lake, deliver):
     assert tuples(found) == [(at(1), 19.0, "Ash", True)]
 
 
+def test_history_of_silent_chips_is_set_apart_without_a_shuffle(spark):
+    columns = "timestamp_seconds(id) AS event_timestamp", "string(id % 3) AS chip_id"
+    batch = spark.range(2_000_000).selectExpr(*columns)
+    history = frame(spark, [reading(chip="1"), reading(chip="silent")])
+    with anomalies._divided(batch, history, history_rows=1000) as division:
+        assert "BroadcastHashJoin" in physical_plan(division.silent)
+        assert tuples(division.silent.select("chip_id")) == [("silent",)]
+        assert not division.all_short
+
+
 def test_an_alert_is_raised_once_in_the_batch_that_reaches_it(lake, deliver):
     table, counts = alerts.sustained_alerts_table(lake), []
     for minutes in ((0, 10), (29,), (30, 40), (100,)):
