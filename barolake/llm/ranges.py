@@ -25,8 +25,9 @@ class Ranges:
         """Ranges of about ``range_weight`` each, or larger ones if that makes over ``MAX_RANGES``.
 
         A key's hash decides whether it is sampled, with a chance in proportion to its weight.
+        Null keys are not sampled, and belong to the first range.
         """
-        keyed = rows.select(key.alias("key"), weight.cast("bigint").alias("weight"))
+        keyed = rows.select(key.alias("key"), weight.cast("bigint").alias("weight")).dropna()
         total = keyed.agg(F.sum("weight")).first()[0] or 1
         n_ranges = min(math.ceil(total / range_weight), MAX_RANGES)
         stride = total / n_ranges / OVERSAMPLING
