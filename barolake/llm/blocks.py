@@ -3,7 +3,8 @@
 Most shingles of a corpus occur once, and a row for each would be several times the size of the
 text. So the text is dealt into blocks, and each block sends its distinct hashes, four bytes each,
 to counting buckets. Only hashes that occur more than once come back. A hash in every document
-reaches its bucket once per block, and copies of a document go to different blocks.
+reaches its bucket once per block, and copies of a document go to different blocks by their ids.
+Rows that agree in everything share a block, so they must be folded first (see ``repeats``).
 """
 
 from collections.abc import Callable

@@ -53,11 +53,6 @@ def without_keys(docs: DataFrame, keys: DataFrame, once: bool = False) -> DataFr
     return keyed.join(keys.select(F.col("key").alias(key)), key, "left_anti").drop(key, rank)
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The UTF-8 size of all texts."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from barolake.llm import arrays
 from barolake.llm.blocks import HASH_BITS, Counts, with_corpus_counts
-from barolake.llm.corpus import KEY_TYPE, row_key, text_bytes, whole_text, without_keys
+from barolake.llm.corpus import KEY_TYPE, without_keys
 from barolake.llm.linking import PARITY_WORDS, Jaccard, all_links, linked_components
+from barolake.llm.repeats import Texts
 from barolake.operators.joins import join_skewed
 from barolake.sources.scratch import materialize, passing_steps, shuffles_released
 
@@ -45,7 +46,8 @@ def similarity_classes(
     The component is the least id that can be reached through links, and null only if no member
     has an id. The number of ``fragments`` spreads the work and does not change the result.
     """
-    return _classes(docs, Jaccard(threshold), width, fragments).select(
+    jaccard, texts = Jaccard(threshold), Texts.of(docs)
+    return texts.unfolded(_classes(texts, jaccard, width, fragments)).select(
         "key.doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id")
     )
 
@@ -54,7 +56,8 @@ def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, fragments: int = 8
 ) -> DataFrame:
     """One row of each class, with all its columns: that with the least id, and only once."""
-    classes = _classes(docs, Jaccard(threshold), width, fragments)
+    jaccard, texts = Jaccard(threshold), Texts.of(docs)
+    classes = _classes(texts, jaccard, width, fragments)
     return without_keys(docs, classes.where(F.col("key") != F.col("first")), once=True)
 
 
@@ -68,8 +71,8 @@ def similar_pairs(
     another. The second result has ``doc_id`` and ``representative`` for every row. Near copies
     have quadratically many links, so ``similarity_classes`` suits deduplication better.
     """
-    jaccard = Jaccard(threshold)
-    sets = materialize(_ordered_sets(docs, jaccard, width))
+    jaccard, texts = Jaccard(threshold), Texts.of(docs)
+    sets = materialize(_ordered_sets(texts, jaccard, width))
     segments = materialize(_segments(sets, fragments))
     nodes = materialize(_nodes(sets, segments))
     prefixes, overlaps = _prefixes(segments, jaccard), partial(_overlaps, segments)
@@ -82,14 +85,14 @@ def similar_pairs(
     ids = F.array_sort(F.array("id_a", "id_b"))
     union = F.col("size_a") + F.col("size_b") - F.col("overlap")
     pairs = links.select(ids[0], ids[1], F.col("overlap") / union).toDF("doc_a", "doc_b", "jaccard")
-    members = _with_first(sets, nodes).select("key.doc_id", "first.doc_id")
+    members = texts.unfolded(_with_first(sets, nodes)).select("key.doc_id", "first.doc_id")
     return pairs, members.toDF("doc_id", "representative")
 
 
-def _classes(docs: DataFrame, jaccard: Jaccard, width: int, fragments: int) -> DataFrame:
-    spark = docs.sparkSession
+def _classes(texts: Texts, jaccard: Jaccard, width: int, fragments: int) -> DataFrame:
+    spark = texts.rows.sparkSession
     with shuffles_released(spark), passing_steps(spark) as step:
-        sets = step(_ordered_sets(docs, jaccard, width))
+        sets = step(_ordered_sets(texts, jaccard, width))
         segments = step(_segments(sets, fragments))
         prefixes, overlaps = _prefixes(segments, jaccard), partial(_overlaps, segments)
         labels = linked_components(_heads(segments), prefixes, jaccard, overlaps)
@@ -180,7 +183,7 @@ def _segments(sets: DataFrame, fragments: int) -> DataFrame:
     )
 
 
-def _ordered_sets(docs: DataFrame, jaccard: Jaccard, width: int) -> DataFrame:
+def _ordered_sets(texts: Texts, jaccard: Jaccard, width: int) -> DataFrame:
     """Each document's shared shingles as sorted tokens: a frequency class, then the hash.
 
     ``twins`` is a digest of the size and the tokens. It is null, and the tokens are left out, if
@@ -212,10 +215,9 @@ def _ordered_sets(docs: DataFrame, jaccard: Jaccard, width: int) -> DataFrame:
             }
         )
 
-    rows = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("text"))
     return with_corpus_counts(
-        rows,
-        text_bytes(docs),
+        texts.folded,
+        texts.n_bytes,
         BYTES_PER_WORD,
         lambda block: _shingle_sets(block["text"], width)[0],
         order,

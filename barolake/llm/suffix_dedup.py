@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from barolake.llm import arrays
 from barolake.llm.blocks import HASH_BITS, Counts, with_corpus_counts
-from barolake.llm.corpus import KEY_TYPE, row_key, text_bytes, whole_text
+from barolake.llm.corpus import KEY_TYPE
+from barolake.llm.repeats import Texts
 from barolake.llm.string_merge import common_prefixes, scan_sorted
 from barolake.sources.scratch import materialize, passing_steps, shuffles_released
 
@@ -54,12 +55,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, range_rows: int = 50_000)
     """
     if length < 2:
         raise ValueError("a repeat must be at least two bytes long")
-    spark, windows = docs.sparkSession, _Windows(length, range_rows)
-    texts = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("text"))
+    spark, windows, texts = docs.sparkSession, _Windows(length, range_rows), Texts.of(docs)
     with shuffles_released(spark), passing_steps(spark) as step:
         candidates = with_corpus_counts(
-            _pieces(texts, length),
-            text_bytes(docs),
+            _pieces(texts.folded, length),
+            texts.n_bytes,
             (windows.reach + 1) // 2,
             windows.stem_hashes,
             windows.candidates,
@@ -72,7 +72,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, range_rows: int = 50_000)
         repeats = repeats.union(candidates.where(~is_suffix).select("key", "start", "end"))
         span = F.struct("start", "end")
         spans = materialize(repeats.groupBy("key").agg(F.collect_set(span).alias("spans")))
-    return texts.join(spans, "key", "left").mapInArrow(_cut_out, _RESULT)
+    return texts.rows.join(spans, "key", "left").mapInArrow(_cut_out, _RESULT)
 
 
 def _pieces(texts: DataFrame, length: int) -> DataFrame:
