@@ -27,19 +27,23 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barolake.llm import arrays
 from barolake.llm.corpus import shuffle_partitions, whole_text
 from barolake.llm.ranges import Ranges
+from barolake.llm.repeats import fold_repeats
 from barolake.operators.joins import join_skewed
 from barolake.sources.folders import Folder
+from barolake.sources.scratch import Step, passing_steps, shuffles_released
 
 RESPONSE, REVISIT = "response", "revisit"
 MANIFEST = "manifest"
 SORTED_URL_CHARACTERS = 200
+# About what a record takes besides its payload.
+_HEADER_BYTES = 500
 
 # The fixed parts of the format.
 _VERSION = b"WARC/1.1\r\n"
@@ -94,26 +98,11 @@ def write_warc(
         raise FileExistsError(f"{folder} already holds an archive")
     target.create()
 
-    payload = whole_text("html").cast("binary")
-    page = F.struct(
-        F.col("page_id").cast("bigint").alias("page_id"),
-        F.col("url").cast("binary").alias("url"),
-        F.sha2(payload, 256).alias("sha256"),
-    )
-    records = pages.select(page.alias("page"), payload.alias("payload"))
-    ranges = Ranges.of(records, _sort_key(), F.octet_length("payload") + 500, layout.shard_bytes)
-
-    # A small note sorts in just before each page that is a revisit, so payloads move only once.
-    ordered = (
-        records.unionByName(_revisits(records, min_revisit_bytes), allowMissingColumns=True)
-        .withColumn("position", _sort_key())
-        .withColumn("shard", ranges.number(F.col("position")))
-        .repartitionById(len(ranges.cuts) + 1, "shard")
-        .sortWithinPartitions("position", "page", F.col("original").isNull())
-    )
     writer = _ShardWriter(target.qualified(), layout)
     unfinished = target / f"_{MANIFEST}-{uuid.uuid4().hex}"
-    ordered.mapInArrow(writer.write, from_arrow_schema(_FILES)).write.parquet(unfinished.uri)
+    with shuffles_released(spark), passing_steps(spark) as step:
+        ordered = _in_shards(pages, layout.shard_bytes, min_revisit_bytes, step)
+        ordered.mapInArrow(writer.write, from_arrow_schema(_FILES)).write.parquet(unfinished.uri)
     unfinished.move_to(target / MANIFEST)
     return read_manifest(spark, folder)
 
@@ -136,7 +125,7 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
             held, size = [], 0
             for record in _read_file(uri, entry["file"], entry["n_records"]):
                 held.append(record)
-                size += 500 + (record["stored_bytes"] or 0)
+                size += _HEADER_BYTES + (record["stored_bytes"] or 0)
                 if size > 2**22:
                     yield pa.RecordBatch.from_pylist(held, schema)
                     held, size = [], 0
@@ -157,16 +146,43 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(revisits, allowMissingColumns=True)
 
 
-def _sort_key():
+def _in_shards(pages: DataFrame, shard_bytes: int, min_revisit_bytes: int, step: Step) -> DataFrame:
+    """The distinct records in order, with one partition for each shard.
+
+    Shard bounds, repeated rows and revisits are all found in an index without the payloads.
+    """
+    payload = whole_text("html").cast("binary")
+    page = F.struct(
+        F.col("page_id").cast("bigint").alias("page_id"),
+        F.col("url").cast("binary").alias("url"),
+        F.sha2(payload, 256).alias("sha256"),
+    )
+    records = pages.select(page.alias("page"), payload.alias("payload"))
+    index = step(records.groupBy("page", F.octet_length("payload").alias("size")).count())
+    ranges = Ranges.of(index, _sort_key(), F.col("size") + _HEADER_BYTES, shard_bytes)
+    if not (repeated := index.where(F.col("count") > 1).select("page")).isEmpty():
+        records = fold_repeats(records, step(repeated))
+
+    # A small note sorts in just before each page that is a revisit, so payloads move only once.
+    return (
+        records.unionByName(_revisits(index, min_revisit_bytes), allowMissingColumns=True)
+        .withColumn("position", _sort_key())
+        .withColumn("shard", ranges.number(F.col("position")))
+        .repartitionById(len(ranges.cuts) + 1, "shard")
+        .sortWithinPartitions("position", "page", F.col("original").isNull())
+    )
+
+
+def _sort_key() -> Column:
     """The start of the URL, and then the id, so that the pages of one URL can span shards."""
     url = F.make_valid_utf8(F.col("page.url").cast("string"))
     start = F.coalesce(F.left(url, F.lit(SORTED_URL_CHARACTERS)), F.lit(""))
     return F.concat_ws(" ", start, F.lpad(F.hex("page.page_id"), 16, "0"))
 
 
-def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
+def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
     """Each ``page`` whose payload is stored with an ``original`` one."""
-    pages = records.where(F.octet_length("payload") >= min_bytes).select("page", "page.sha256")
+    pages = index.where(F.col("size") >= min_bytes).select("page", "page.sha256")
     originals = pages.groupBy("sha256").agg(F.max("page"), F.count("*"))
     originals = originals.toDF("sha256", "original", "n")
     found = join_skewed(pages, originals.where(F.col("n") > 1), ["sha256"])

@@ -10,8 +10,10 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from barolake.llm import warc
 from barolake.llm.warc import Layout, read_warc, resolve_revisits, write_warc
 from barolake.sources.folders import Folder
+from barolake.sources.scratch import materialize
 from tests.compare import assert_same_rows, dicts
 from tests.llm.texts import prose, with_clashing_columns
 
@@ -111,3 +113,13 @@ def test_odd_rows(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     assert write_warc(spark.createDataFrame([], PAGES), str(tmp_path)).collect() == []
     assert listing(spark, tmp_path).collect() == []
+
+
+def test_repeats_of_a_row_reach_no_shard_and_change_no_byte(spark, rows, tmp_path):
+    flooded = spark.createDataFrame(rows + rows[:2] * 200, PAGES)
+    write_warc(flooded, str(tmp_path / "flooded"), SMALL)
+    write_warc(spark.createDataFrame(rows, PAGES), str(tmp_path / "plain"), SMALL)
+    assert files(tmp_path / "flooded") == files(tmp_path / "plain")
+
+    dealt = warc._in_shards(flooded, SMALL.shard_bytes, 0, materialize)
+    assert dealt.where(F.col("payload").isNotNull()).count() == len(rows)
