@@ -1,8 +1,9 @@
 """Find benchmark items in a corpus, also with other numbers, names and units filled in.
 
 1. Items and documents become templates: lower-case words, with a typed placeholder for each number,
-   unit and name. A name is a capitalised word that is not a common one. A second template keeps the
-   names as words, which catches copies in another letter case.
+   unit and name. A name is a capitalised word that is not a common one. "Mary Ann" and "two
+   hundred" each fill one slot, and a name goes by its last word. A second template keeps the names
+   as words, which catches copies in another letter case.
 2. Windows of consecutive template tokens are hashed and joined. A bit filter of at most 32 MB on
    the items' windows keeps nearly all of the corpus's windows out of that join.
 3. Windows that match at the same distance form an alignment. It is consistent if a name or number
@@ -16,6 +17,7 @@ under the least id. Null and repeated ids are allowed, and each input row gives
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ WORD, NUMBER, UNIT, NAME = range(4)
 _COMMON, _NUMBERS, _UNITS = map(WordSet, (COMMON_WORDS, NUMBER_WORDS, UNIT_WORDS))
 _WINDOWS = (
     f"key {KEY_TYPE}, n_tokens bigint, start bigint, width bigint, window bigint, "
-    "slots array<struct<kind: tinyint, value: bigint>>"
+    "first_word bigint, last_word bigint, slots array<struct<kind: tinyint, value: bigint>>"
 )
 
 
@@ -104,7 +106,7 @@ def drop_contaminated(
 
 def _coverage(hits: DataFrame) -> DataFrame:
     """From matching windows to items. No list here is longer than a few times its item."""
-    tokens = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
+    tokens = F.sequence("first_word", "last_word")
     fillings = F.zip_with(
         "item_slots",
         "slots",
@@ -152,7 +154,7 @@ def _item_windows(items: DataFrame, width: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for template in _templates(batches):
-            own_width = np.minimum(template.words.per_text, width)[template.words.text]
+            own_width = np.minimum(np.bincount(template.text), width)[template.text]
             for size in range(min(SHORTEST_ITEM, width), width + 1):
                 hashes = template.hashes(size)
                 yield template.windows(size, hashes, own_width[: len(hashes)] == size)
@@ -193,12 +195,20 @@ def _passes(hashes: np.ndarray, bits: np.ndarray, shifts: Sequence[int]) -> np.n
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator["_Template"]:
     for batch in batches:
         for first_row, characters in in_chunks(batch["text"]):
-            words, kinds = _typed_words(characters)
-            yield _Template(batch["key"][first_row:], words, kinds, with_names=False)
-            yield _Template(batch["key"][first_row:], words, kinds, with_names=True)
+            typed = _typed_words(characters)
+            yield _Template(batch["key"][first_row:], typed, with_names=False)
+            yield _Template(batch["key"][first_row:], typed, with_names=True)
 
 
-def _typed_words(characters: Characters) -> tuple[Words, np.ndarray]:
+class _TypedWords(NamedTuple):
+    """Words, their kinds, and whether each goes on with the name or number before it."""
+
+    words: Words
+    kinds: np.ndarray
+    continues: np.ndarray
+
+
+def _typed_words(characters: Characters) -> _TypedWords:
     """The words, with a point or comma between digits as part of a number, and their kinds."""
     inside, units = characters.kinds >= DIGIT, characters.units
     marks = np.flatnonzero((units == ord(".")) | (units == ord(",")))
@@ -210,17 +220,29 @@ def _typed_words(characters: Characters) -> tuple[Words, np.ndarray]:
     capitalised = np.flatnonzero((first == UPPER) & (last == LOWER))
     kinds[capitalised[~_COMMON.has(words.hashes[capitalised])]] = NAME
     kinds[_UNITS.has(words.hashes)] = UNIT
-    kinds[(first == DIGIT) | _NUMBERS.has(words.hashes)] = NUMBER
-    return words, kinds
+    is_numeral = _NUMBERS.has(words.hashes)
+    kinds[(first == DIGIT) | is_numeral] = NUMBER
+
+    is_adjacent = words.starts - np.roll(words.ends, 1) == 1
+    is_alike = ~arrays.changes(kinds) & ~arrays.changes(words.text)
+    return _TypedWords(words, kinds, is_alike & (is_numeral | is_adjacent & (kinds == NAME)))
 
 
 class _Template:
     """The tokens of some texts: a word's hash, or for a slot its kind."""
 
-    def __init__(self, keys: pa.Array, words: Words, kinds: np.ndarray, with_names: bool):
-        self.keys, self.words, self.with_names = keys, words, with_names
-        self.kinds = kinds if with_names else np.where(kinds == NAME, np.int8(WORD), kinds)
-        self.tokens = np.where(self.kinds == WORD, words.hashes, self.kinds.astype(np.uint64))
+    def __init__(self, keys: pa.Array, typed: _TypedWords, with_names: bool):
+        words, kinds, continues = typed
+        kinds = kinds if with_names else np.where(kinds == NAME, np.int8(WORD), kinds)
+        bounds = np.append(np.flatnonzero(~continues | (kinds == WORD)), len(kinds))
+        self.keys, self.n_words, self.with_names = keys, words.per_text, with_names
+        self.first, self.last = bounds[:-1], bounds[1:] - 1
+        self.kinds, self.text = kinds[self.first], words.text[self.first]
+        summed = np.add.reduceat(words.hashes, self.first)
+        self.values = np.where(self.kinds == NAME, words.hashes[self.last], summed)
+        self.tokens = np.where(self.kinds == WORD, self.values, self.kinds.astype(np.uint64))
+        # Both templates count places alike, so that their windows fall into the same alignments.
+        self.places = np.cumsum(~continues)
 
     def hashes(self, width: int) -> np.ndarray:
         """The hash of the window at each token."""
@@ -228,23 +250,26 @@ class _Template:
 
     def windows(self, width: int, hashes: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
         """The chosen windows that lie within one text and are at least a third words."""
-        words, starts = self.words, np.flatnonzero(chosen)
+        starts = np.flatnonzero(chosen)
         members = starts[:, None] + np.arange(width)
-        usable = words.text[starts] == words.text[starts + width - 1]
+        usable = self.text[starts] == self.text[starts + width - 1]
         usable &= 3 * (self.kinds[members] == WORD).sum(axis=1) >= width
         if self.with_names:
             usable &= (self.kinds[members] == NAME).any(axis=1)
         starts, members = starts[usable], members[usable]
 
-        is_slot, text = self.kinds[members] != WORD, words.text[starts]
-        slots = [self.kinds[members[is_slot]], words.hashes[members[is_slot]].view(np.int64)]
+        is_slot, text = self.kinds[members] != WORD, self.text[starts]
+        slots = [self.kinds[members[is_slot]], self.values[members[is_slot]].view(np.int64)]
+        text_start = arrays.bounds_of(self.n_words)[text]
         return pa.record_batch(
             {
                 "key": self.keys.take(text),
-                "n_tokens": words.per_text[text],
-                "start": starts - arrays.bounds_of(words.per_text)[text],
+                "n_tokens": self.n_words[text],
+                "start": self.places[self.first[starts]] - self.places[text_start],
                 "width": np.full(len(starts), width),
                 "window": hashes[starts].view(np.int64),
+                "first_word": self.first[starts] - text_start,
+                "last_word": self.last[starts + width - 1] - text_start,
                 "slots": pa.ListArray.from_arrays(
                     arrays.bounds_of(is_slot.sum(axis=1)).astype(np.int32),
                     pa.StructArray.from_arrays(slots, ["kind", "value"]),

@@ -2,7 +2,7 @@
 
 import random
 
-from barolake.llm.decontamination import drop_contaminated, flag_contamination
+from barolake.llm.decontamination import benchmark_matches, drop_contaminated, flag_contamination
 from tests.compare import assert_same_rows
 from tests.llm.texts import DOCS, documents, prose, with_clashing_columns
 
@@ -30,6 +30,21 @@ def test_other_values_are_caught_if_they_fill_the_slots_consistently(spark):
     assert_same_rows(flags, expected + [(n, False, [], 0.0, False) for n in (4, 5, 6)])
 
 
+def test_a_slot_may_be_filled_with_more_or_fewer_words(spark):
+    mary, karl = "Mary Ann", "Karl-Heinz Roth"
+    wordy = QUESTION.format(mary, karl, "two hundred", "twenty-five", "kg", mary, karl)
+    confused = QUESTION.format(mary, karl, "2 million", "9", "kg", karl, mary)
+    docs = documents(spark, [f"Yesterday {ORIGINAL}", wordy, confused])
+    benchmark = spark.createDataFrame([(1, ORIGINAL), (2, wordy)], ITEMS)
+    matches = benchmark_matches(docs, benchmark)
+    found = matches.select("key.doc_id", "item_id", "matched_share", "reparameterised")
+    expected = [(0, 1, 1.0, False), (0, 2, 1.0, True), (1, 1, 1.0, True), (1, 2, 1.0, False)]
+    assert_same_rows(found, expected)
+
+    lowered = flag_contamination(documents(spark, [wordy.lower()]), benchmark)
+    assert_same_rows(lowered, [(0, True, [2], 1.0, False)])
+
+
 def test_literal_passages_equal_a_search_for_every_window(spark):
     rng = random.Random(9)
     items = [prose(rng, 30).lower().replace(".", "").split() for _ in range(30)]
