@@ -5,14 +5,15 @@ templates, closed dialogs, and what is hidden by the ``hidden`` attribute or by
 ``visibility``, in a ``style`` attribute or in a style sheet's rules for one tag, class or id.
 
 White space collapses except in ``pre``. Blocks start a new line, and paragraphs, headings, lists
-and tables are set off by an empty one. List items get a bullet or number and a hanging indent.
-Table cells are padded into columns, with regard to spans and alignment.
+and tables are set off by an empty one. List items get a bullet, number or letter and a hanging
+indent. Table cells are padded into columns, with regard to spans, alignment and wide characters.
 
 Pages are used whole, and no markup is an error. A null or empty page gives an empty text. Each row
 is handled alone, so repeated rows stay repeated and no other column is read.
 """
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -135,7 +136,8 @@ class _Renderer:
 
     def children(self, parent: Element, box: _Box, style: _Style) -> None:
         """Render what an element contains."""
-        number = _number(parent, "start", 1) - 1
+        step = -1 if parent.tag == "ol" and "reversed" in parent.attributes else 1
+        number = _number(parent, "start", 1 if step > 0 else self._count_items(parent)) - step
         for child in parent.children:
             if isinstance(child, str):
                 if style.visible and style.preformatted:
@@ -144,10 +146,14 @@ class _Renderer:
                     box.flow(child)
             elif (css := self._css(child)) is not None:
                 if child.tag == "li":
-                    number = _number(child, "value", number + 1)
-                marker = f"{number}. " if parent.tag == "ol" else "* "
+                    number = _number(child, "value", number + step)
+                marker = f"{_label(parent, number)}. " if parent.tag == "ol" else "* "
                 self._element(child, css, box, _inherited(style, child, css), marker)
 
+    def _count_items(self, parent: Element) -> int:
+        elements = (child for child in parent.children if not isinstance(child, str))
+        return sum(child.tag == "li" and self._css(child) is not None for child in elements)
+
     def _element(self, element: Element, css: dict, box: _Box, style: _Style, marker: str) -> None:
         tag, display = element.tag, css.get("display", "")
         breaks = 0 if display.startswith("inline") else _BREAKS.get(tag, display == "block")
@@ -222,7 +228,7 @@ def _aligned(rows: list[list[_Cell]]) -> list[str]:
     starts = [0]
     for column in range(1, max(ending, default=0) + 1):
         cells = [cell for cell in ending.get(column, ()) if cell.lines]
-        ends = [starts[c.column] + max(map(len, c.lines)) + len(COLUMN_GAP) for c in cells]
+        ends = [starts[c.column] + max(map(_width, c.lines)) + len(COLUMN_GAP) for c in cells]
         starts.append(min(max([starts[-1], *ends]), MAX_PADDED_WIDTH))
 
     lines = []
@@ -231,12 +237,33 @@ def _aligned(rows: list[list[_Cell]]) -> list[str]:
         for column, span, texts, alignment in row:
             width = starts[column + span] - starts[column] - len(COLUMN_GAP)
             for number, text in enumerate(texts):
-                padded = _PADDING.get(alignment, str.ljust)(text, width)
-                own[number] = own[number].ljust(starts[column]) + padded + COLUMN_GAP
+                padded = _padded(text, width, alignment)
+                own[number] = _padded(own[number], starts[column]) + padded + COLUMN_GAP
         lines += [line.rstrip() for line in own]
     return lines
 
 
+def _padded(text: str, width: int, alignment: str | None = None) -> str:
+    return _PADDING.get(alignment, str.ljust)(text, width + len(text) - _width(text))
+
+
+def _width(text: str) -> int:
+    """The columns that a text fills: two for an East Asian character, none for an accent."""
+    if text.isascii() or len(text) > MAX_PADDED_WIDTH:
+        return len(text)
+    spacing = (c for c in text if unicodedata.category(c) not in ("Mn", "Me", "Cf"))
+    return sum(2 if unicodedata.east_asian_width(c) in ("W", "F") else 1 for c in spacing)
+
+
+def _label(ordered_list: Element, number: int) -> str:
+    """An item's number, as letters (a, ..., z, aa, ...) if the list's ``type`` asks for them."""
+    first, letters = ordered_list.attributes.get("type"), ""
+    while first in ("a", "A") and number > 0:
+        number, place = divmod(number - 1, 26)
+        letters = chr(ord(first) + place) + letters
+    return letters or str(number)
+
+
 def _wraps(element: Element, wanted) -> bool:
     children = (child for child in element.children if not isinstance(child, str))
     return element.tag != "table" and any(child.tag in wanted for child in children)

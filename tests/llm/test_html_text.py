@@ -30,6 +30,11 @@ PAGES = {
     "<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li hidden>no<li>e</ul>f": (
         "* a\n  9. b\n     c\n  10. d\n* e\n\nf"
     ),
+    "<ol type=A start=26><li>x<li>y</ol><ol type=a><li>z<li value=0>w": (
+        "Z. x\nAA. y\n\na. z\n0. w"
+    ),
+    "<ol reversed><li>x<li hidden>no<li>y": "2. x\n1. y",
+    "<table><td>東京<td>1<tr><td>e\u0301<td>2<tr><td>abc<td>3": "東京  1\ne\u0301     2\nabc   3",
     "<dl><dt>term<dd>meaning<dt>other</dl><blockquote>said": "term\n  meaning\nother\n\n  said",
     "<table><caption>Fruit<tr><th>Name<th>Count<tr><td>Blueberry<td align=right>7</table>": (
         "Fruit\nName       Count\nBlueberry      7"
