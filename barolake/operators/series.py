@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from barolake.functions.columns import ColumnOrName, column, named
 from barolake.operators.joins import join_null_safe
-from barolake.operators.slices import ECHO, FLOODED, ON_CUT, SLICE, echo_cuts, plan_cuts
+from barolake.operators.slices import ECHO, FLOODED, ON_CUT, SLICE, Cuts, echo_cuts, plan_cuts
 
 # Up to this many first rows of a group, Spark applies the limit in every task before it shuffles.
 MAX_EARLY_LIMIT = 1000
@@ -91,7 +91,7 @@ class Series:
         if cuts is None:
             return cls(rows, keys, order)
         if cuts.has_floods:
-            return cls(echo_cuts(_divert_floods(cuts.assign(rows), keys)), keys, order)
+            return cls(echo_cuts(_divert_floods(rows, cuts)), keys, order)
         return cls(cuts.assign_with_echoes(rows), keys, order)
 
     @classmethod
@@ -221,14 +221,16 @@ def _carry(
     return totals.withColumns(earlier)
 
 
-def _divert_floods(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _divert_floods(rows: DataFrame, cuts: Cuts) -> DataFrame:
     """Leave one row of a flood per input partition in its slice and give the rest a side lane.
 
     A row in a lane follows a row that it ties with, so it is its own predecessor. The row that
-    stays is chosen by its content, so a task that is run again chooses the same one.
+    stays is chosen by its content, so a task that is run again chooses the same one. This takes a
+    second scan, which is narrowed to the flooded keys.
     """
-    flood = sliced.where(FLOODED).withColumn(_LANE, F.spark_partition_id())
-    by_content = Window.partitionBy(*keys, SLICE, _LANE).orderBy(F.xxhash64(*sliced.columns))
+    sliced, suspects = cuts.assign(rows), cuts.assign(rows.where(cuts.may_flood))
+    flood = suspects.where(FLOODED).withColumn(_LANE, F.spark_partition_id())
+    by_content = Window.partitionBy(*cuts.keys, SLICE, _LANE).orderBy(F.xxhash64(*sliced.columns))
     first = F.row_number().over(by_content) == 1
     flood = flood.withColumn(ON_CUT, first).withColumn(_LANE, F.when(~F.col(ON_CUT), F.col(_LANE)))
     return sliced.where(~F.col(FLOODED)).unionByName(flood, allowMissingColumns=True)

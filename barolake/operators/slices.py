@@ -13,11 +13,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barolake.functions.columns import as_rows, named
+from barolake.functions.columns import all_of, as_rows, named
 from barolake.operators.joins import join_null_safe
 
 # A series shorter than this is quicker to sort in one task than to cut.
@@ -44,7 +45,8 @@ class Cuts:
 
     ``table`` has one row for each long series, with its cuts in order and the first order value of
     each, its lead. ``most_cuts`` is the most that any series has, and ``most_ties`` the most that
-    share a lead. A cut is flooded if more than a slice's worth of rows tie on it.
+    share a lead. A cut is flooded if more than a slice's worth of rows tie on it, and
+    ``may_flood`` holds for all rows of the series with such a cut.
     """
 
     keys: Sequence[str]
@@ -53,6 +55,7 @@ class Cuts:
     most_cuts: int
     most_ties: int
     has_floods: bool
+    may_flood: Column
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice, and whether it lies on the cut that ends it and in a flood.
@@ -131,6 +134,17 @@ def plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         most_cuts=pc.max(pc.list_value_length(pinned["_cuts"])).as_py(),
         most_ties=pc.max(pinned["_most_ties"]).as_py(),
         has_floods=pc.any(pinned["_has_floods"]).as_py(),
+        may_flood=_may_be_among(pinned.filter(pinned["_has_floods"]).select(list(keys))),
+    )
+
+
+def _may_be_among(keys: pa.Table) -> Column:
+    """A test of the text columns that all these keys pass, in a form that reaches a file scan."""
+    return all_of(
+        F.col(name).isin(values.drop_null().unique().to_pylist())
+        | (F.isnull(name) & F.lit(values.null_count > 0))
+        for name, values in zip(keys.column_names, keys.columns, strict=True)
+        if pa.types.is_string(values.type)
     )
 
 

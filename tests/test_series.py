@@ -71,6 +71,12 @@ def test_running_aggregates_match_a_plain_window(rows):
     assert_same_rows(points.rows, expected)
 
 
+def test_the_second_scan_for_a_flood_asks_only_for_its_key(awkward_spark, tmp_path):
+    frame(awkward_spark, skewed("one row repeated"), ROWS).write.parquet(str(tmp_path / "rows"))
+    series = Series.of_rows(awkward_spark.read.parquet(str(tmp_path / "rows")), KEY, ORDER)
+    assert "EqualTo(key,busy)" in physical_plan(series.with_previous(t="time").rows)
+
+
 def test_short_series_are_not_cut(spark):
     assert plan_cuts(frame(spark, skewed("spread out"), ROWS), KEY, ORDER) is None
 
