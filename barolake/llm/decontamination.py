@@ -5,7 +5,9 @@
    hundred" each fill one slot, and a name goes by its last word. A second template keeps the names
    as words, which catches copies in another letter case.
 2. Windows of consecutive template tokens are hashed and joined. A bit filter of at most 32 MB on
-   the items' windows keeps nearly all of the corpus's windows out of that join.
+   the items' windows keeps nearly all of the corpus's windows out of that join. A window of
+   under a third plain words would fit any list of numbers or names, so it is hashed with the
+   values in its slots, and matches only where those are the same.
 3. Windows that match at the same distance form an alignment. It is consistent if a name or number
    that the item repeats has one value throughout in the document, and different names stay
    different. An inconsistent alignment only resembles the item, so only its literal windows count.
@@ -245,15 +247,17 @@ class _Template:
         self.places = np.cumsum(~continues)
 
     def hashes(self, width: int) -> np.ndarray:
-        """The hash of the window at each token."""
-        return arrays.window_hashes(self.tokens, width)
+        """The hash of the window at each token, by its values if it is under a third words."""
+        words_before = arrays.bounds_of(self.kinds == WORD)
+        is_literal = 3 * (words_before[width:] - words_before[:-width]) < width
+        literal = arrays.window_hashes(self.values, width)
+        return np.where(is_literal, literal, arrays.window_hashes(self.tokens, width))
 
     def windows(self, width: int, hashes: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
-        """The chosen windows that lie within one text and are at least a third words."""
+        """The chosen windows that lie within one text."""
         starts = np.flatnonzero(chosen)
         members = starts[:, None] + np.arange(width)
         usable = self.text[starts] == self.text[starts + width - 1]
-        usable &= 3 * (self.kinds[members] == WORD).sum(axis=1) >= width
         if self.with_names:
             usable &= (self.kinds[members] == NAME).any(axis=1)
         starts, members = starts[usable], members[usable]

@@ -66,6 +66,24 @@ def test_literal_passages_equal_a_search_for_every_window(spark):
     assert_same_rows(flags.select("doc_id", "item_ids"), list(enumerate(expected)))
 
 
+def test_items_of_mostly_numbers_are_caught_by_their_values(spark):
+    rng = random.Random(10)
+    items = [
+        "Find the mean of 12, 15, 18, 22, 27, 31, 35, 40, 44 and 52.",
+        "What is 12 + 7 * 3 - 4 / 2 + 19?",
+        "Add 3 kg, 41 kg, 5.5 kg",
+        "Anna 31, Bert 47, Karl 58, Mia 62, Noah 75",
+    ]
+    unrelated = ["What is 90 + 8 * 6 - 5 / 1 + 77?", " ".join(map(str, range(100)))]
+    passages = [*items, *map(str.upper, items), *unrelated]
+    docs = documents(spark, [f"{prose(rng, 50)} {text}. {prose(rng, 50)}" for text in passages])
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    expected = [(n, True, [n % 4], 1.0, False) for n in range(8)]
+    expected += [(n, False, [], 0.0, False) for n in (8, 9)]
+    assert_same_rows(flag_contamination(docs, benchmark), expected)
+    assert_same_rows(drop_contaminated(docs, benchmark).select("doc_id"), [(8,), (9,)])
+
+
 def test_odd_rows(spark):
     short, numbers = "why do wet stones look darker", " ".join(map(str, range(20)))
     items = [(1, None), (2, ""), (3, "what is it"), (5, ORIGINAL), (4, ORIGINAL), (6, numbers)]
@@ -76,8 +94,8 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS))
 
     flags = flag_contamination(docs, benchmark).select("doc_id", "item_ids")
-    clean = [(doc_id, []) for doc_id in (1, 2, 3, 3, None, 5, 6)]
-    assert_same_rows(flags, [*clean, (3, [4]), (4, [4]), (None, [])])
+    clean = [(doc_id, []) for doc_id in (1, 2, 3, 3, 5, 6)]
+    assert_same_rows(flags, [*clean, (3, [4]), (4, [4]), (None, []), (None, [6])])
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id"), [row[:1] for row in clean])
