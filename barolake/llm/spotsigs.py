@@ -7,8 +7,10 @@ the same or in neighbouring partitions, and a Jaccard comparison is skipped wher
 already rule it out. Only built-in Spark functions are used.
 
 Words are runs of letters and digits in lower case, and texts are used whole. In a text without an
-anchor before a content word, a chain starts at every word. A null or wordless text has the empty
-fingerprint, whose likeness is 1 to itself and 0 to any other, and is in a class of its own.
+anchor before a content word, a chain starts at every word. So it does in each anchorless stretch of
+``long_stretch`` words or a third of its text, so that a stray anchor does not stand for a whole list
+or table. A null or wordless text has the empty fingerprint, whose likeness is 1 to itself and 0 to
+any other, and is in a class of its own.
 """
 
 import math
@@ -37,6 +39,7 @@ class SpotSigs:
     chain: int = 2
     distance: int = 1
     threshold: float = 0.8
+    long_stretch: int = 50
 
     def signatures(self, text: Column) -> Column:
         """The sorted, distinct 64-bit signatures. A chain is cut short by the end of the text."""
@@ -46,7 +49,11 @@ class SpotSigs:
         def of_words(words: Column) -> Column:
             spots = let(F.filter(words, lambda word: ~word.isin(skipped)), self._anchored_chains)
             everywhere = F.transform(words, lambda word, at: self._chain(word, words, at + 1))
-            return let(spots, lambda found: F.when(F.size(found) > 0, found).otherwise(everywhere))
+            between = self._anchorless_chains(words)
+            return let(
+                spots,
+                lambda own: F.when(F.size(own) > 0, F.concat(own, between)).otherwise(everywhere),
+            )
 
         return F.sort_array(F.array_distinct(let(words, of_words)))
 
@@ -89,8 +96,7 @@ class SpotSigs:
 
     def _anchored_chains(self, words: Column) -> Column:
         """Among anchors and content words, an anchor has ``at - nth`` content words before it."""
-        places = F.transform(words, lambda word, at: F.when(word.isin(*self.anchors), at))
-        places = F.filter(places, lambda at: at.isNotNull())
+        places = self._anchor_places(words)
         return let(
             F.filter(words, lambda word: ~word.isin(*self.anchors)),
             lambda content: F.transform(
@@ -99,6 +105,28 @@ class SpotSigs:
             ),
         )
 
+    def _anchorless_chains(self, words: Column) -> Column:
+        """A chain at every word of the long stretches between anchors and the ends of the text."""
+
+        def between(before: Column, after: Column) -> Column:
+            length = after - before - 1
+            is_long = (length >= self.long_stretch) | (3 * length >= F.size(words))
+            chains = F.transform(
+                F.slice(words, before + 2, length),
+                lambda word, nth: self._chain(word, words, before + nth + 2),
+            )
+            return F.when(is_long, chains).otherwise(F.array())
+
+        def of_ends(ends: Column) -> Column:
+            return F.transform(ends, lambda end, n: between(F.nvl(F.get(ends, n - 1), start), end))
+
+        start, ends = F.lit(-1), F.concat(self._anchor_places(words), F.array(F.size(words)))
+        return F.flatten(let(ends, of_ends))
+
+    def _anchor_places(self, words: Column) -> Column:
+        places = F.transform(words, lambda word, at: F.when(word.isin(*self.anchors), at))
+        return F.filter(places, lambda at: at.isNotNull())
+
     def _chain(self, anchor: Column, words: Column, first: Column) -> Column:
         links = (F.get(words, first + self.distance * (n + 1) - 1) for n in range(self.chain))
         return F.xxhash64(anchor, *links)

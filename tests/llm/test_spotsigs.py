@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +25,11 @@ def chains(text, spots):
 
     last = max((at for at, word in enumerate(words) if word not in stop_words), default=0)
     anchored = {chain(at, stop_words) for at in range(last) if words[at] in spots.anchors}
-    return anchored or {chain(at, ()) for at in range(len(words))}
+    runs = groupby(range(len(words)), lambda at: words[at] in spots.anchors)
+    stretches = [list(run) for is_anchor, run in runs if not is_anchor]
+    shortest = min(spots.long_stretch, len(words) / 3)
+    starts = [at for stretch in stretches if len(stretch) >= shortest for at in stretch]
+    return anchored | {chain(at, ()) for at in (starts if anchored else range(len(words)))}
 
 
 def jaccard(one, other):
@@ -73,5 +77,21 @@ def test_classes_equal_those_of_all_pairs(spark, texts):
     assert_same_rows(classes, list(expected))
 
 
+def test_a_stray_anchor_does_not_replace_the_chains_of_a_long_stretch(spark):
+    def listed(stem, count):
+        return " | ".join(f"{stem}{n}" for n in range(count))
+
+    footer, article = "\nSee the full list", " ".join(f"the red{n} fox{n}" for n in range(100))
+    texts = [listed("x", 60), listed("x", 60) + footer, listed("y", 60) + footer]
+    texts += [listed("x", 6) + footer, article, *(f"{listed('x', n)} {article}" for n in (49, 50))]
+    found = documents(spark, texts).select("doc_id", SpotSigs().signatures(F.col("text")))
+    bare, footed, other, short, plain, menu, table = (set(s) for _, s in sorted(found.collect()))
+    assert jaccard(bare, footed) > 0.8
+    assert jaccard(footed, other) < 0.1
+    assert len(bare & short) == 4
+    assert menu == plain < table
+    assert len(table - plain) == 50
+
+
 def test_empty_table(spark):
     assert SpotSigs().classes(documents(spark, [])).collect() == []
