@@ -10,8 +10,9 @@ checksum, is renamed into place at the end. Readers go by it and never see what
 
 A null payload is empty. Null ids and URLs are left out of the headers and read back as null, and a
 null id is the smallest. White space and control characters in a URL are percent-encoded. Rows that
-agree in id, URL and payload are written once. Other columns are ignored. The folder must be one
-that executors can reach through ``pyarrow.fs``: a shared mount, HDFS, S3 or GCS.
+agree in id, URL and payload each get a record with an id of its own, and all but the first are
+revisits. Other columns are ignored. The folder must be one that executors can reach through
+``pyarrow.fs``: a shared mount, HDFS, S3 or GCS.
 """
 
 import base64
@@ -98,7 +99,7 @@ def write_warc(
         raise FileExistsError(f"{folder} already holds an archive")
     target.create()
 
-    writer = _ShardWriter(target.qualified(), layout)
+    writer = _ShardWriter(target.qualified(), layout, min_revisit_bytes)
     unfinished = target / f"_{MANIFEST}-{uuid.uuid4().hex}"
     with shuffles_released(spark), passing_steps(spark) as step:
         ordered = _in_shards(pages, layout.shard_bytes, min_revisit_bytes, step)
@@ -147,7 +148,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def _in_shards(pages: DataFrame, shard_bytes: int, min_revisit_bytes: int, step: Step) -> DataFrame:
-    """The distinct records in order, with one partition for each shard.
+    """The distinct pages and their notes in order, with one partition for each shard.
 
     Shard bounds, repeated rows and revisits are all found in an index without the payloads.
     """
@@ -159,17 +160,20 @@ def _in_shards(pages: DataFrame, shard_bytes: int, min_revisit_bytes: int, step:
     )
     records = pages.select(page.alias("page"), payload.alias("payload"))
     index = step(records.groupBy("page", F.octet_length("payload").alias("size")).count())
-    ranges = Ranges.of(index, _sort_key(), F.col("size") + _HEADER_BYTES, shard_bytes)
-    if not (repeated := index.where(F.col("count") > 1).select("page")).isEmpty():
-        records = fold_repeats(records, step(repeated))
+    size, count = F.col("size"), F.col("count")
+    stored = F.when(size < min_revisit_bytes, size * count).otherwise(size)
+    ranges = Ranges.of(index, _sort_key(), stored + _HEADER_BYTES * count, shard_bytes)
+    if not (repeated := index.where(count > 1).select("page", "count")).isEmpty():
+        records = fold_repeats(records, step(repeated.select("page")))
 
-    # A small note sorts in just before each page that is a revisit, so payloads move only once.
+    # Small notes sort in just before each revisit and repeated page, so payloads move only once.
     return (
         records.unionByName(_revisits(index, min_revisit_bytes), allowMissingColumns=True)
+        .unionByName(repeated, allowMissingColumns=True)
         .withColumn("position", _sort_key())
         .withColumn("shard", ranges.number(F.col("position")))
         .repartitionById(len(ranges.cuts) + 1, "shard")
-        .sortWithinPartitions("position", "page", F.col("original").isNull())
+        .sortWithinPartitions("position", "page", F.col("payload").isNotNull())
     )
 
 
@@ -193,6 +197,7 @@ def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
 class _ShardWriter:
     folder: str
     layout: Layout
+    min_revisit_bytes: int
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write sorted rows as they come, and give a manifest entry for each file."""
@@ -204,12 +209,16 @@ class _ShardWriter:
                 yield pa.RecordBatch.from_pylist([entry], _FILES)
 
     def _members(self, rows: Iterable[dict]) -> Iterator[bytes]:
-        for page, copies in groupby(rows, itemgetter("page")):
-            original = None
-            for row in copies:
-                original = original or row["original"]
-            record = _record(page, row["payload"], original, self.layout.date)
-            yield zlib.compress(record, self.layout.compression_level, wbits=31)
+        for page, own in groupby(rows, itemgetter("page")):
+            original, count = None, 1
+            for row in own:
+                original, count = original or row["original"], row["count"] or count
+            payload, digest = row["payload"], _digest(row["payload"])
+            for copy in range(count):
+                record = _record(page, copy, payload, digest, original, self.layout.date)
+                yield zlib.compress(record, self.layout.compression_level, wbits=31)
+                if len(payload) >= self.min_revisit_bytes:
+                    original = original or page
 
     def _commit(self, name: str, members: Iterable[bytes]) -> dict:
         store, folder = _file_system(self.folder)
@@ -239,15 +248,17 @@ def _rolled(members: Iterable[bytes], file_bytes: int) -> Iterator[tuple[int, by
         yield serial, member
 
 
-def _record(page: dict, payload: bytes, original: dict | None, date: str) -> bytes:
+def _record(
+    page: dict, copy: int, payload: bytes, digest: str, original: dict | None, date: str
+) -> bytes:
     block = _HTTP_HEADERS % len(payload) + _END_OF_HEADERS + (b"" if original else payload)
     headers = {
         "WARC-Type": REVISIT if original else RESPONSE,
-        "WARC-Record-ID": _record_id(page),
+        "WARC-Record-ID": _record_id(page, copy),
         "WARC-Date": date,
         "WARC-Target-URI": _target(page),
         "WARC-Page-ID": page["page_id"],
-        "WARC-Payload-Digest": _digest(payload),
+        "WARC-Payload-Digest": digest,
         "WARC-Block-Digest": _digest(block),
     }
     if original:
@@ -295,8 +306,8 @@ def _verified(headers: dict[str, str], block: bytes) -> dict:
     }
 
 
-def _record_id(page: dict) -> str:
-    name = f"{page['page_id']} {page['url']!r} {page['sha256']}"
+def _record_id(page: dict, copy: int = 0) -> str:
+    name = f"{page['page_id']} {page['url']!r} {page['sha256']}" + (f" {copy}" if copy else "")
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 

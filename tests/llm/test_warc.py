@@ -107,6 +107,7 @@ def test_odd_rows(spark, tmp_path):
     write_warc(pages, str(folder), SMALL, min_revisit_bytes=1)
     expected = [(1, None, "", 0, None), (2, "", "", 0, None), (None, "u", None, 15, 3)]
     expected += [(3, "a%20b%0D%0AX:%20y", tricky, 15, None), (-4, "u", "other", 5, None)]
+    expected += [(-4, "u", None, 4_000_000, -4)]
     assert_same_rows(listing(spark, folder), [*expected, (-4, "u", long, 4_000_000, None)])
 
 
@@ -115,11 +116,25 @@ def test_empty_table(spark, tmp_path):
     assert listing(spark, tmp_path).collect() == []
 
 
-def test_repeats_of_a_row_reach_no_shard_and_change_no_byte(spark, rows, tmp_path):
+def test_repeats_of_a_row_each_get_a_record_but_their_payload_moves_once(spark, rows, tmp_path):
     flooded = spark.createDataFrame(rows + rows[:2] * 200, PAGES)
     write_warc(flooded, str(tmp_path / "flooded"), SMALL)
-    write_warc(spark.createDataFrame(rows, PAGES), str(tmp_path / "plain"), SMALL)
-    assert files(tmp_path / "flooded") == files(tmp_path / "plain")
+    write_warc(flooded.repartition(5), str(tmp_path / "shuffled"), SMALL)
+    assert files(tmp_path / "flooded") == files(tmp_path / "shuffled")
+    assert max(map(len, files(tmp_path / "flooded").values())) <= SMALL.file_bytes
+
+    records = materialize(resolve_revisits(read_warc(spark, str(tmp_path / "flooded"))))
+    expected = [(n, 147 if n % 3 == 0 and n < 147 else None) for n, _, _ in rows]
+    expected += [(0, 147), (1, 1)] * 200
+    assert_same_rows(records.select("page_id", "original_page_id"), expected)
+    assert records.select("record_id").distinct().count() == len(expected)
 
     dealt = warc._in_shards(flooded, SMALL.shard_bytes, 0, materialize)
     assert dealt.where(F.col("payload").isNotNull()).count() == len(rows)
+
+
+def test_repeats_of_a_small_payload_are_stored_every_time(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "ab"), (None, None, "abc")] * 3, PAGES)
+    write_warc(pages, str(tmp_path), min_revisit_bytes=3)
+    expected = [(1, "u", "ab", 2, None)] * 3 + [(None, None, None, 3, None)] * 2
+    assert_same_rows(listing(spark, tmp_path), [*expected, (None, None, "abc", 3, None)])
