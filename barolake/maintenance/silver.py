@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from barolake.functions.clock import event_date, event_hour, instant
 from barolake.functions.measures import celsius, finite, is_identified
 from barolake.operators.decode import RECORD_KEY, decode, validate
-from barolake.operators.joins import join_skewed
 from barolake.operators.readings import READING_KEY
 from barolake.operators.totals import added_up, means_of, totals_of, totals_schema
 from barolake.schemas import DOUBLE, INT, LONG, SILVER, STRING, TIMESTAMP, schema
@@ -59,8 +58,8 @@ def upsert_readings(silver: Table, bronze: DataFrame) -> DataFrame:
         .select("row.*")
     )
     key, keys = list(READING_KEY), winners.select(*READING_KEY)
-    stored = silver.read_touched(keys).select(*key)
-    replaced = join_skewed(stored, keys, key, "left_semi").distinct()
+    silver.finish_rewrite()
+    replaced = silver.join_by_partition(keys, key, "left_semi").select(*key).distinct()
     actions = materialize(keys.join(replaced.withColumn("action", F.lit("updated")), key, "left"))
     silver.upsert(winners, key, regroup=False)
     return actions.fillna({"action": "inserted"})

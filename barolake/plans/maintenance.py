@@ -76,7 +76,8 @@ def silver_upsert(spark: SparkSession, data_dir: str, base: str | None = None) -
     silver = Lake.at(spark, base).silver.partitioned(by_date())
     SENSOR_READINGS.copy_to(silver, data_dir)
     changes = upsert_readings(silver, BRONZE_MESSAGES.read(spark, data_dir))
-    merged = join_skewed(silver.read(), changes, READING_KEY, "left").fillna({"action": "kept"})
+    merged = silver.join_by_partition(changes, READING_KEY, "left", silver.partitions())
+    merged = merged.fillna({"action": "kept"})
     return flatten_temperature(merged.select(*silver.schema.names, "action"))
 
 

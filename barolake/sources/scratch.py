@@ -5,6 +5,7 @@ and only by the run that made them.
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -15,6 +16,13 @@ from barolake.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+MAX_OPEN_FILES = 64
+
+# For each changed setting of a session: its earlier value, and how many blocks still need the new.
+_changed: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_changing = threading.Lock()
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -98,12 +106,37 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
 
     By default they wait for a garbage collection, so the disk holds those of all steps at once.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        yield
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task of a partitioned write keeps a file open for each partition.
+
+    By default it first sorts all its rows, unpacked, which takes many times the room of their
+    files. Now it sorts only what is left once it has ``MAX_OPEN_FILES`` open.
+    """
+    with _setting(spark, _OPEN_FILES_SETTING, str(MAX_OPEN_FILES)):
+        yield
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Blocks of several threads may overlap, so the last one to end restores the setting."""
+    with _changing:
+        before, blocks = _changed.get((spark, name)) or (spark.conf.get(name), 0)
+        spark.conf.set(name, value)
+        _changed[spark, name] = before, blocks + 1
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        with _changing:
+            before, blocks = _changed.pop((spark, name))
+            if blocks > 1:
+                _changed[spark, name] = before, blocks - 1
+            else:
+                spark.conf.set(name, before)
 
 
 def _written(rows: DataFrame, folder: Folder) -> DataFrame:

@@ -8,8 +8,10 @@ to repeat.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import accumulate
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -21,7 +23,7 @@ from barolake import schemas
 from barolake.functions.clock import period_number, utc_date
 from barolake.operators.joins import join_null_safe
 from barolake.sources.folders import Folder
-from barolake.sources.scratch import materialize, session_folder, temporary_folder
+from barolake.sources.scratch import materialize, session_folder, temporary_folder, unsorted_writes
 
 PARQUET = "parquet"
 ORC = "orc"
@@ -38,6 +40,9 @@ ANOMALIES_NAME = "sensor_readings_anomalies"
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# So many keys may be sent to every executor, to spare the stored rows a shuffle.
+MAX_BROADCAST_KEYS = 500_000
+
 # Marks in a staging folder: that its rows replace all others, are complete, and have been used.
 _WHOLE, _READY, _PUBLISHED = "_WHOLE", "_READY", "_PUBLISHED"
 
@@ -231,10 +236,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which ``rows`` would lie; at most one name for each folder to be."""
-        if self.layout is None:
-            raise ValueError(f"table {self.name} needs a layout to be changed in place")
-        name = F.coalesce(self.layout.value().cast("string"), F.lit(NULL_PARTITION))
-        return {row[0] for row in rows.select(name).distinct().collect()}
+        return {row[0] for row in rows.select(self._partition_name).distinct().collect()}
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The current rows of these partitions. No other folder is listed or opened."""
@@ -255,6 +257,31 @@ class Table:
         self.finish_rewrite()
         return self.read_partitions(self.partitions_of(rows) if self.folder.exists() else ())
 
+    def join_by_partition(
+        self,
+        lookup: DataFrame,
+        keys: Sequence[str],
+        how: str,
+        partitions: Collection[str] | None = None,
+    ) -> DataFrame:
+        """Join the rows of ``partitions``, or else of those that ``lookup`` touches, to ``lookup``.
+
+        The partition must follow from the keys, and null matches null. The partitions with the
+        fewest rows of ``lookup`` get theirs by broadcast, and only the others are shuffled. So a
+        large delivery with a few late rows moves none of the history that those fall into.
+        """
+        counts = dict(lookup.groupBy(self._partition_name).count().collect())
+        names = sorted(counts if partitions is None else partitions, key=lambda n: counts.get(n, 0))
+        totals = accumulate(counts.get(name, 0) for name in names)
+        few = sum(total <= MAX_BROADCAST_KEYS for total in totals)
+        light, heavy = names[:few], names[few:]
+        sent = F.broadcast(lookup.where(self._partition_name.isin(light)))
+        joined = join_null_safe(self.read_partitions(light), sent, keys, how)
+        if not heavy:
+            return joined
+        rest = lookup.where(self._partition_name.isin(heavy))
+        return joined.union(join_null_safe(self.read_partitions(heavy), rest, keys, how))
+
     def read_stream(self, **options: str) -> DataFrame:
         """The existing rows and then each append; ``options`` can bound a micro-batch's size."""
         reader = self.lake.spark.readStream.format(self.lake.format).options(**options)
@@ -337,7 +364,8 @@ class Table:
         Rows are regrouped by partition so as not to leave many small files. That shuffle can be
         spared where they lie together already, as readings in arrival order do by date.
         """
-        self._overwrite(self._writer(rows, regroup), "static")
+        with self._writing(rows, regroup):
+            self._overwrite(self._writer(rows, regroup), "static")
 
     def swap(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:
         """``replace`` for a table that is being read: readers find the old rows or the new ones.
@@ -376,21 +404,23 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
         """Make ``rows`` the content of the partitions they lie in, and leave the others alone."""
-        self._overwrite(self._writer(rows, regroup), "dynamic")
+        with self._writing(rows, regroup):
+            self._overwrite(self._writer(rows, regroup), "dynamic")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], regroup: bool = True) -> None:
         """Put ``rows`` in the place of all stored rows with their keys.
 
         The partition must follow from the keys. ``rows`` is read more than once. Without
-        ``regroup``, a change that is small enough to broadcast shuffles none of the stored rows.
+        ``regroup``, stored rows are shuffled only in partitions with too many changes to broadcast.
         """
-        self.rewrite(self._without(self.read_touched(rows), rows, keys, rows), (), regroup)
+        self.finish_rewrite()
+        self.rewrite(self._without(rows, keys, rows), (), regroup)
 
     def substitute(self, stale: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:
         """Drop all rows with the keys in ``stale`` and add ``rows``, in whatever partitions."""
         self.finish_rewrite()
         touched = self.partitions_of(stale.select(*keys).union(rows.select(*keys)))
-        self.rewrite(self._without(self.read_partitions(touched), stale, keys, rows), touched)
+        self.rewrite(self._without(stale, keys, rows, touched), touched)
 
     def rewrite(
         self,
@@ -407,7 +437,8 @@ class Table:
         """
         self._check_not_a_file_sink()
         with temporary_folder(self._staging, "rewrite") as staged:
-            self._writer(rows, regroup).format(self._file_format).mode("append").save(staged.uri)
+            with self._writing(rows, regroup):
+                self._writer(rows, regroup).save(staged.uri, self._file_format, "append")
             if partitions is None:
                 (staged / _WHOLE).create()
             for value in partitions or ():
@@ -440,6 +471,12 @@ class Table:
     def _file_format(self) -> str:
         return PARQUET if self.is_transactional else self.lake.format
 
+    @property
+    def _partition_name(self) -> Column:
+        if self.layout is None:
+            raise ValueError(f"table {self.name} needs a layout to be changed in place")
+        return F.coalesce(self.layout.value().cast("string"), F.lit(NULL_PARTITION))
+
     @property
     def _stored_schema(self) -> T.StructType:
         if self.layout is None or self.layout.name in self.schema.names:
@@ -490,11 +527,18 @@ class Table:
         return reader if self.is_transactional else reader.schema(self._stored_schema)
 
     def _without(
-        self, stored: DataFrame, stale: DataFrame, keys: Sequence[str], added: DataFrame
+        self,
+        stale: DataFrame,
+        keys: Sequence[str],
+        added: DataFrame,
+        partitions: Collection[str] | None = None,
     ) -> DataFrame:
-        kept = join_null_safe(stored, stale.select(*keys), keys, "left_anti")
+        kept = self.join_by_partition(stale, keys, "left_anti", partitions)
         return kept.unionByName(added.select(*self.schema.names))
 
+    def _writing(self, rows: DataFrame, regroup: bool) -> AbstractContextManager[None]:
+        return unsorted_writes(rows.sparkSession) if self.layout and not regroup else nullcontext()
+
     def _writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
         rows = self.conform(rows)
         if self.layout is None:

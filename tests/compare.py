@@ -1,6 +1,8 @@
 """Compare results as multisets of rows, with a tolerance for the order of floating-point sums."""
 
 import math
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -78,6 +80,24 @@ def _arrow(table):
     return table if isinstance(table, pa.Table) else table.toArrow()
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that holds the metrics of the stages run within the block, once it has ended."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    for stage in map(tracker.getStageInfo, {number for job in jobs for number in job.stageIds}):
+        if stage and stage.numCompletedTasks:
+            stages.append(engine.statusStore().lastStageAttempt(stage.stageId))
+
+
 def _agree(actual, expected):
     if pa.types.is_floating(actual.type):
         same = np.isclose(actual.to_numpy(), expected.to_numpy(), TOLERANCE, 0, equal_nan=True)

@@ -1,5 +1,7 @@
 """Jobs that change stored tables do so completely, and can be run again after any stop."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -9,7 +11,8 @@ from barolake.operators.averages import window_averages
 from barolake.operators.decode import AddedField, decode
 from barolake.operators.detector import detect_anomalies, only_anomalies
 from barolake.plans.catalog import JOBS
-from barolake.plans.maintenance import bronze_catchup_merge, gold_incremental_upsert
+from barolake.plans.maintenance import bronze_catchup_merge, gold_incremental_upsert, silver_upsert
+from barolake.sources import tables
 from barolake.sources.snapshot import BRONZE_MESSAGES, SENSOR_READINGS
 from barolake.sources.tables import Table, by_date, by_offset
 from barolake.streaming.layers import extend_silver
@@ -28,7 +31,7 @@ from tests.builders import (
     stored,
     write_snapshot,
 )
-from tests.compare import assert_same_rows, data_files, tuples
+from tests.compare import assert_same_rows, data_files, stages_run, tuples
 
 DAY = 24 * 60
 
@@ -94,6 +97,28 @@ def test_upsert_takes_the_last_message_rejects_the_keyless_and_can_be_repeated(s
     assert tuples(silver.reject_table(lake).read().select("kafka_offset")) == [(3,)]
 
 
+def test_late_readings_of_a_large_delivery_shuffle_no_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 5, raising=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = [reading(n % 500, chip=f"c{n // 500}") for n in range(2000)] + [reading(None)] * 2
+    kept += [reading(DAY, chip=None)]
+    actions = {0: "updated", 1: "inserted", DAY: "updated"}
+    actions |= {DAY + minute: "inserted" for minute in range(1, 10)}
+    folder = write_snapshot(
+        tmp_path,
+        sensor_readings=[*kept, reading(0), reading(0), reading(DAY), reading(DAY)],
+        bronze_messages=[stored(n, message(when, 25.0)) for n, when in enumerate(actions)],
+    )
+    with stages_run(session) as stages:
+        merged = silver_upsert(session, folder)
+        found = tuples(merged.select("chip_id", "event_timestamp", "temp_c", "action"))
+    expected = [(row["chip_id"], row["event_timestamp"], 20.0, "kept") for row in kept]
+    expected += [("a", at(when), 25.0, action) for when, action in actions.items()]
+    assert Counter(found) == Counter(expected)
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < len(kept) / 10
+
+
 def test_a_delivery_is_added_to_gold_once_and_only_where_it_lies(spark, lake):
     gold = derived.incremental_gold(lake)
     derived.add_to_gold(gold, frame(spark, [reading(0, 20.0), reading(DAY, 20.0)]), "first")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barolake import schemas
 from barolake.operators.readings import READING_KEY
+from barolake.sources import scratch
 from barolake.sources.folders import Folder
 from barolake.sources.replay import cut_at, staged
 from barolake.sources.scratch import materialize, passing_steps, shared_folder, temporary_folder
@@ -18,7 +19,7 @@ from barolake.sources.topics import KAFKA_COLUMNS, KafkaTopic
 from barolake.streaming.sinks import AVAILABLE_NOW, append_stream
 from barolake.streaming.supervision import finish
 from tests.builders import Feed, at, frame, reading, record
-from tests.compare import assert_same_rows, data_files, dicts
+from tests.compare import assert_same_rows, data_files, dicts, stages_run
 
 DAY = 24 * 60
 
@@ -58,6 +59,26 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, lake):
     assert untouched and data_files(table.folder / "event_date=2025-03-30") == untouched
 
 
+def test_rows_that_need_no_regrouping_are_stored_and_rewritten_without_a_sort(spark, lake):
+    table = lake.silver.partitioned(by_date())
+    rows = frame(spark, [reading(n % 3 * DAY) for n in range(12)])
+    with stages_run(spark) as stages:
+        table.replace(rows, regroup=False)
+        table.rewrite(table.read(), (), regroup=False)
+    assert {stage.peakExecutionMemory() for stage in stages} == {0}
+    assert_same_rows(table.read(), rows)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_the_last_of_two_overlapping_writes_restores_the_session(spark):
+    first, second = scratch.unsorted_writes(spark), scratch.unsorted_writes(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "64"
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_substitute_can_empty_a_partition(spark, lake):
     table = lake.silver.partitioned(by_date())
     table.replace(frame(spark, [reading(0), reading(DAY)]))
