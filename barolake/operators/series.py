@@ -7,7 +7,8 @@ The results equal those of a window partitioned by the key alone. The work is do
 * A running aggregate starts each slice from a small broadcast table of the earlier slices' totals.
 * Rows that tie in their millions cannot be cut apart, so they are thinned out where they are read.
 
-When no series is long, the plan is just the plain window.
+When no series is long, the plan is just the plain window. Either way the shuffle has as many tasks
+as the rows need, so a task's memory does not grow with the input.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from barolake.functions.columns import ColumnOrName, column, named
 from barolake.operators.joins import join_null_safe
-from barolake.operators.slices import ECHO, FLOODED, ON_CUT, SLICE, Cuts, echo_cuts, plan_cuts
+from barolake.operators.slices import ECHO, ON_CUT, SLICE, Cuts, deal, echo_cuts, plan_cuts
 
 # Up to this many first rows of a group, Spark applies the limit in every task before it shuffles.
 MAX_EARLY_LIMIT = 1000
@@ -87,40 +88,43 @@ class Series:
         A flood of ties is spread out only for ``with_previous``. For running aggregates over rows
         that may tie in their millions, use one of the other two forms.
         """
-        cuts = None if all_short else plan_cuts(rows, keys, order)
-        if cuts is None:
+        if all_short:
             return cls(rows, keys, order)
-        if cuts.has_floods:
-            return cls(echo_cuts(_divert_floods(rows, cuts)), keys, order)
-        return cls(cuts.assign_with_echoes(rows), keys, order)
+        count = rows.count()
+        cuts = plan_cuts(rows, keys, order, count)
+        if cuts is not None and cuts.has_floods:
+            return cls(echo_cuts(_divert_floods(rows, cuts)), keys, order)._dealt(count)
+        return cls(_sliced(rows, cuts), keys, order)._dealt(count)
 
     @classmethod
     def of_counted_rows(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Series of the key and order columns, in which a row stands for ``copies`` equal ones.
 
-        Repeats are folded only if there is a flood of them. Otherwise it would not pay.
+        Repeats are folded only where there is a flood of them. Otherwise it would not pay.
         """
-        cuts = plan_cuts(rows, keys, order)
-        if cuts is not None and cuts.has_floods:
-            counted = rows.groupBy(*keys, *order).agg(F.count("*").alias("copies"))
-        else:
-            counted = rows.select(*keys, *order, F.lit(1).cast("long").alias("copies"))
-        return cls(counted if cuts is None else cuts.assign_with_echoes(counted), keys, order)
+        count = rows.count()
+        cuts = plan_cuts(rows, keys, order, count)
+        counted = fold_floods(rows.select(*keys, *order), cuts)
+        return cls(_sliced(counted, cuts), keys, order)._dealt(count)
 
     @classmethod
     def of_points(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: Column
     ) -> Series:
         """Series of distinct points: rows that tie in ``order`` become one row of aggregates."""
-        cuts = plan_cuts(rows, keys, order)
+        count = rows.count()
+        cuts = plan_cuts(rows, keys, order, count)
         if cuts is not None and cuts.has_floods:
-            points = rows.groupBy(*keys, *order).agg(*named(aggregates))
-            return cls(cuts.assign_with_echoes(points), keys, order)
+            others, floods = cuts.split_floods(rows)
+            others, floods = (
+                part.groupBy(*keys, *order, SLICE, ON_CUT).agg(*named(aggregates))
+                for part in (deal(others, [*keys, *order], count), floods)
+            )
+            return cls(echo_cuts(others.union(floods)), keys, order)._dealt(count)
 
         # Without floods there is little to combine early, so the windows' shuffle serves for both.
-        series = cls(rows if cuts is None else cuts.assign_with_echoes(rows), keys, order)
-        parts = series._parts()
-        grouped = series.frame.repartition(*parts).groupBy(*parts, *order, *series._present(ECHO))
+        series = cls(_sliced(rows, cuts), keys, order)._dealt(count)
+        grouped = series.frame.groupBy(*series._parts(), *order, *series._present(ECHO))
         return replace(series, frame=grouped.agg(*named(aggregates)))
 
     @property
@@ -176,6 +180,9 @@ class Series:
         joined = join_null_safe(local, carry, [*groups, SLICE], "left")
         return replace(self, frame=joined.withColumns(totals).drop(*carried))
 
+    def _dealt(self, count: int) -> Series:
+        return replace(self, frame=deal(self.frame, [*self._parts(), *self._present(_LANE)], count))
+
     def _present(self, name: str) -> list[str]:
         return [name] if name in self.frame.columns else []
 
@@ -207,6 +214,19 @@ def last_slices(
     return join_null_safe(sliced, too_early, [*keys, SLICE], "left_anti").select(*rows.columns)
 
 
+def fold_floods(rows: DataFrame, cuts: Cuts | None) -> DataFrame:
+    """Add ``copies``, the number of equal rows that each stands for. It is 1 outside floods."""
+    single = F.lit(1).cast("long").alias("copies")
+    if cuts is None or not cuts.has_floods:
+        return rows.select("*", single)
+    others, floods = cuts.split_floods(rows)
+    return others.select(*rows.columns, single).union(floods.groupBy(*rows.columns).count())
+
+
+def _sliced(rows: DataFrame, cuts: Cuts | None) -> DataFrame:
+    return rows if cuts is None else cuts.assign_with_echoes(rows)
+
+
 def _carry(
     sliced: DataFrame, groups: Sequence[str], direction: Column, aggregates: dict[str, Running]
 ) -> DataFrame:
@@ -225,12 +245,11 @@ def _divert_floods(rows: DataFrame, cuts: Cuts) -> DataFrame:
     """Leave one row of a flood per input partition in its slice and give the rest a side lane.
 
     A row in a lane follows a row that it ties with, so it is its own predecessor. The row that
-    stays is chosen by its content, so a task that is run again chooses the same one. This takes a
-    second scan, which is narrowed to the flooded keys.
+    stays is chosen by its content, so a task that is run again chooses the same one.
     """
-    sliced, suspects = cuts.assign(rows), cuts.assign(rows.where(cuts.may_flood))
-    flood = suspects.where(FLOODED).withColumn(_LANE, F.spark_partition_id())
-    by_content = Window.partitionBy(*cuts.keys, SLICE, _LANE).orderBy(F.xxhash64(*sliced.columns))
+    others, flood = cuts.split_floods(rows)
+    flood = flood.withColumn(_LANE, F.spark_partition_id())
+    by_content = Window.partitionBy(*cuts.keys, SLICE, _LANE).orderBy(F.xxhash64(*others.columns))
     first = F.row_number().over(by_content) == 1
     flood = flood.withColumn(ON_CUT, first).withColumn(_LANE, F.when(~F.col(ON_CUT), F.col(_LANE)))
-    return sliced.where(~F.col(FLOODED)).unionByName(flood, allowMissingColumns=True)
+    return others.unionByName(flood, allowMissingColumns=True)

@@ -10,6 +10,7 @@ The sample only decides how the work is divided. Results never depend on it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,10 @@ from barolake.operators.joins import join_null_safe
 MIN_SLICE_ROWS_SETTING = "spark.barolake.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 
+# About so many rows meet in one task of a shuffle, however large the input is.
+TASK_ROWS_SETTING = "spark.barolake.taskRows"
+DEFAULT_TASK_ROWS = 400_000
+
 # Together these bound the sorted sample and the broadcast table of cuts, whatever the input's size.
 MAX_SLICES = 100_000
 SAMPLED_ROWS_PER_SLICE = 32
@@ -69,6 +74,14 @@ class Cuts:
         """``assign`` and ``echo_cuts`` in one step."""
         return echo_cuts(self._search(rows))
 
+    def split_floods(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``assign``, giving the rows outside floods and those in them.
+
+        The latter take a second scan, which is narrowed to the flooded keys.
+        """
+        suspects = rows.where(self.may_flood)
+        return self.assign(rows).where(~F.col(FLOODED)), self.assign(suspects).where(FLOODED)
+
     def _search(self, rows: DataFrame) -> DataFrame:
         """Compare leads first, which nearly always settles it, and whole sort keys only on a tie.
 
@@ -109,14 +122,37 @@ def max_task_rows(spark: SparkSession) -> int:
     return SLICES_PER_PARTITION * min_slice_rows(spark)
 
 
-def plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Choose cuts from a sample of ``rows``. None means that every series fits in a task."""
+def tasks_for(spark: SparkSession, count: int) -> int:
+    """How many tasks it takes to hold ``count`` rows."""
+    return math.ceil(count / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+
+
+def deal(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Shuffle about ``count`` rows by ``keys``, into more tasks the more rows there are.
+
+    Spark's own number of tasks is fixed, and it merges them by compressed size. Readings compress
+    so well that a task would get millions, each of which is then held by several sorts and tables.
+    """
+    spark = rows.sparkSession
+    if (tasks := tasks_for(spark, count)) <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
+def plan_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None
+) -> Cuts | None:
+    """Choose cuts from a sample of ``rows``. None means that every series fits in a task.
+
+    ``count`` is the number of rows, if it is known already.
+    """
     spark = rows.sparkSession
+    count = rows.count() if count is None else count
     min_rows = min_slice_rows(spark)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_for(spark, count))
     wanted_slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
     step = min(SAMPLED_ROWS_PER_SLICE, min_rows)
-    possible_slices = rows.count() / min_rows
+    possible_slices = count / min_rows
     if possible_slices <= SLICES_PER_PARTITION:
         return None
 
