@@ -54,3 +54,7 @@ def test_no_task_of_a_series_holds_much_more_than_its_share(small_tasks, form, f
 
 def test_smoothing_takes_more_tasks_for_more_rows(assert_spread):
     assert_spread(signals.smoothed_temperature)
+
+
+def test_pressure_tendency_takes_more_tasks_for_more_rows(assert_spread):
+    assert_spread(signals.pressure_tendency)
