@@ -58,3 +58,7 @@ def test_smoothing_takes_more_tasks_for_more_rows(assert_spread):
 
 def test_pressure_tendency_takes_more_tasks_for_more_rows(assert_spread):
     assert_spread(signals.pressure_tendency)
+
+
+def test_resampling_takes_more_tasks_for_more_rows(assert_spread):
+    assert_spread(signals.resample_interpolate)
