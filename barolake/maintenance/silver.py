@@ -1,5 +1,6 @@
 """Jobs that load, correct, compact and age the table of readings."""
 
+import math
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -8,11 +9,16 @@ from pyspark.sql import functions as F
 from barolake.functions.clock import event_date, event_hour, instant
 from barolake.functions.measures import celsius, finite, is_identified
 from barolake.operators.decode import RECORD_KEY, decode, validate
-from barolake.operators.readings import READING_KEY
+from barolake.operators.readings import BY_TIME, CHIP, READING_KEY
+from barolake.operators.series import fold_floods
+from barolake.operators.slices import plan_cuts
 from barolake.operators.totals import added_up, means_of, totals_of, totals_schema
 from barolake.schemas import DOUBLE, INT, LONG, SILVER, STRING, TIMESTAMP, schema
 from barolake.sources.scratch import materialize
-from barolake.sources.tables import Lake, Table, by_date
+from barolake.sources.tables import Lake, Layout, Table, by_date
+
+# About so many readings are compacted by one task, into one file for each of their dates.
+FILE_ROWS = 600_000
 
 _SUMMARY_MEANS = ["avg_c", "avg_pressure"]
 
@@ -74,13 +80,13 @@ def compacted_table(lake: Lake) -> Table:
     return lake.table("sensor_readings_compacted", columns, by_date(order=READING_KEY))
 
 
-def compact(readings: DataFrame, lake: Lake) -> DataFrame:
+def compact(readings: DataFrame, lake: Lake, file_rows: int = FILE_ROWS) -> DataFrame:
     """Replace the compacted table with the distinct readings, and report rows and chips per date.
 
     Fails unless the rows read back account for every input row of every date.
     """
     table = compacted_table(lake)
-    table.replace(readings.groupBy(*SILVER.names).agg(F.count("*").alias("copies")))
+    table.replace(_distinct_in_order(readings, table.layout, file_rows), regroup=False)
     stored = table.read().select(event_date(), "chip_id", "copies")
     report = materialize(
         readings.select(event_date())
@@ -144,6 +150,23 @@ def hourly_history(silver: Table) -> DataFrame:
     )
 
 
+def _distinct_in_order(readings: DataFrame, layout: Layout, file_rows: int) -> DataFrame:
+    """One shuffle, by ranges of the layout's order, brings both repeats and a file's rows together.
+
+    A digest divides rows that tie in that order, and floods of repeats are folded beforehand.
+    """
+    count = readings.count()
+    counted = fold_floods(readings.select(*SILVER.names), plan_cuts(readings, CHIP, BY_TIME, count))
+    order = [layout.name, *layout.order]
+    return (
+        counted.withColumns({layout.name: layout.value(), "_digest": F.hash(*SILVER.names)})
+        .repartitionByRange(max(1, math.ceil(count / file_rows)), *order, "_digest")
+        .groupBy(layout.name, "_digest", *SILVER.names)
+        .agg(F.sum("copies").alias("copies"))
+        .sortWithinPartitions(*order)
+    )
+
+
 def _hourly_totals(readings: DataFrame) -> DataFrame:
     temp_c = finite(celsius())
     return readings.groupBy("chip_id", event_hour()).agg(

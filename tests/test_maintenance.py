@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -20,6 +21,7 @@ from barolake.streaming.sinks import AVAILABLE_NOW
 from barolake.streaming.supervision import finish
 from tests import odd_fleet
 from tests.builders import (
+    NAN,
     Feed,
     at,
     bronze_of,
@@ -255,6 +257,27 @@ def test_compaction_leaves_one_file_per_small_date_and_a_rerun_replaces_it(spark
     assert len(data_files(silver.compacted_table(lake).folder)) == 2
 
 
+def test_compaction_shuffles_each_reading_once(spark, lake):
+    rows = frame(spark, [reading(minute) for minute in range(2000)])
+    with stages_run(spark) as stages:
+        silver.compact(rows, lake)
+    assert 2000 <= sum(stage.shuffleWriteRecords() for stage in stages) < 2100
+
+
+def test_compaction_divides_a_stuck_clock_and_folds_a_flood_where_it_is_read(awkward_spark, lake):
+    distinct = [reading(0, pressure=1000.0 + n) for n in range(300)]
+    distinct += [reading(DAY + n % 50, NAN, chip=f"c{n}") for n in range(300)]
+    flood = reading(None, None, chip=None)
+    rows = frame(awkward_spark, [*distinct, *[flood] * 600, *distinct])
+    with stages_run(awkward_spark) as stages:
+        silver.compact(rows, lake, file_rows=200)
+    table = silver.compacted_table(lake)
+    expected = [row | {"copies": 2} for row in distinct] + [flood | {"copies": 600}]
+    assert_same_rows(table.read(), frame(awkward_spark, expected, table.schema))
+    assert max(pq.read_metadata(path).num_rows for path in data_files(table.folder)) <= 200
+    assert max(stage.shuffleReadRecords() for stage in stages if stage.outputRecords()) < 1200
+
+
 @pytest.fixture(params=["append_batch", "rewrite", "_publish"])
 def half_aged(request, spark, lake, monkeypatch):
     """A silver table on which ageing out stopped at one of its steps."""
