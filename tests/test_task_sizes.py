@@ -62,3 +62,7 @@ def test_pressure_tendency_takes_more_tasks_for_more_rows(assert_spread):
 
 def test_resampling_takes_more_tasks_for_more_rows(assert_spread):
     assert_spread(signals.resample_interpolate)
+
+
+def test_classing_jumps_takes_more_tasks_for_more_rows(assert_spread):
+    assert_spread(incidents.spike_or_shift)
