@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barolake.functions.clock import instant
 from barolake.sources.folders import Folder
-from barolake.sources.scratch import shared_folder, temporary_folder
+from barolake.sources.scratch import shared_folder, temporary_folder, unsorted_writes
 
 
 @dataclass(frozen=True)
@@ -41,12 +41,13 @@ class Deliveries:
 def staged(rows: DataFrame, delivery: Column) -> Iterator[Deliveries]:
     """Sort ``rows`` into deliveries by a non-null integer, for the length of a block.
 
-    That takes one parallel write without a shuffle, and a delivery may be any number of files.
+    That takes one parallel write with no shuffle or sort, and a delivery may be many files.
     """
     with temporary_folder(shared_folder(rows.sparkSession), "replay") as folder:
         deliveries = Deliveries(folder / "waiting", folder / "inbox")
         writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-        writer.parquet(deliveries.waiting.uri)
+        with unsorted_writes(rows.sparkSession):
+            writer.parquet(deliveries.waiting.uri)
         deliveries.inbox.create()
         yield deliveries
 

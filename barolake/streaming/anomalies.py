@@ -26,7 +26,7 @@ from barolake.operators.history import (
 )
 from barolake.operators.joins import join_null_safe
 from barolake.operators.readings import CHIP
-from barolake.operators.slices import max_task_rows
+from barolake.operators.slices import deal, max_task_rows
 from barolake.sources.folders import Folder
 from barolake.sources.scratch import cached
 from barolake.sources.tables import Lake
@@ -76,10 +76,11 @@ def start_anomalies_with_lookback(
     history = Carryover(checkpoint, _HISTORY)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        with _divided(batch, history.load(batch_id), history_rows) as (rows, silent, all_short):
+        with _divided(batch, history.load(batch_id), history_rows) as division:
+            rows, shortened, silent, all_short = division
             judged = detect_anomalies(rows, rules, max_gap=lookback, all_short=all_short)
             append_if_any(lake.anomalies, only_anomalies(judged).where(IS_NEW), batch_id)
-            kept = next_history(rows, lookback, history_rows, all_short)
+            kept = next_history(shortened, lookback, history_rows, all_short=True)
             history.save(kept.select(*_HISTORY.names).union(silent), batch_id)
 
     return for_each_batch(readings, lake.anomalies, judge, trigger, checkpoint)
@@ -104,12 +105,13 @@ def start_anomalies_in_arrival_order(
     history = Carryover(checkpoint, _HISTORY)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        with _divided(batch, history.load(batch_id), history_rows) as (rows, silent, all_short):
+        with _divided(batch, history.load(batch_id), history_rows) as division:
+            rows, shortened, silent, all_short = division
             is_current = _since_period_start(batch, period, lookback)
             together = rows.where(F.col(IS_NEW) | is_current)
             judged = detect_anomalies(together, rules, all_short=all_short)
             append_if_any(lake.anomalies, only_anomalies(judged).where(IS_NEW), batch_id)
-            kept = newest_per_chip(rows.where(is_current), history_rows, all_short)
+            kept = newest_per_chip(shortened.where(is_current), history_rows, all_short=True)
             history.save(kept.select(*_HISTORY.names).union(silent.where(is_current)), batch_id)
 
     return for_each_batch(readings, lake.anomalies, judge, trigger, checkpoint)
@@ -121,9 +123,13 @@ def _checkpoint(lake: Lake, location: str | None) -> Folder:
 
 
 class _Division(NamedTuple):
-    """A batch with its own chips' history, all other history, and whether each chip fits a task."""
+    """A batch with its own chips' history, all other history, and whether each chip fits a task.
+
+    ``shortened`` is ``rows`` dealt out by chip, with just the newest of a chip that does not fit.
+    """
 
     rows: DataFrame
+    shortened: DataFrame
     silent: DataFrame
     all_short: bool
 
@@ -132,10 +138,16 @@ class _Division(NamedTuple):
 def _divided(batch: DataFrame, history: DataFrame, history_rows: int) -> Iterator[_Division]:
     """The batch is read once. If its chips measure few, history is divided without a shuffle."""
     with cached(batch), cached(batch.groupBy(*CHIP).count()) as chips:
-        longest = (chips.agg(F.max("count")).first()[0] or 0) + history_rows
+        too_long = F.col("count") + history_rows > max_task_rows(batch.sparkSession)
+        total, busy_chips = chips.agg(F.sum("count"), F.count_if(too_long)).first()
         own, silent = (join_null_safe(history, chips, CHIP, how) for how in ("semi", "anti"))
-        all_short = longest <= max_task_rows(batch.sparkSession)
-        yield _Division(with_history(batch, own), silent, all_short)
+        rows = shortened = with_history(batch, own)
+        if busy_chips:
+            busy = F.broadcast(chips.where(too_long))
+            long, short = (join_null_safe(rows, busy, CHIP, how) for how in ("semi", "anti"))
+            shortened = short.union(newest_per_chip(long, history_rows).select(*rows.columns))
+        shortened = deal(shortened, CHIP, (total or 0) + history.count())
+        yield _Division(rows if busy_chips else shortened, shortened, silent, not busy_chips)
 
 
 def _since_period_start(batch: DataFrame, period: timedelta, lookback: timedelta) -> Column:

@@ -214,3 +214,10 @@ def test_deliveries_arrive_in_order_and_an_empty_one_is_skipped(spark):
     with staged(rows, cut_at([at(10), at(20)]) * F.lit(5)) as deliveries:
         seen = [(n, spark.read.parquet(deliveries.pattern).count()) for n in deliveries]
     assert seen == [(0, 2), (10, 4)]
+
+
+def test_deliveries_are_staged_without_a_sort(spark):
+    rows = frame(spark, [reading(minute % 3) for minute in range(12)])
+    with stages_run(spark) as stages, staged(rows, cut_at([at(1)])) as deliveries:
+        assert list(deliveries) == [0, 1]
+    assert {stage.peakExecutionMemory() for stage in stages} == {0}

@@ -3,6 +3,8 @@
 import pytest
 
 from barolake import schemas
+from barolake.operators.history import next_history
+from barolake.operators.slices import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING
 from barolake.sources.tables import Lake
 from barolake.sources.topics import FolderTopic
 from barolake.streaming import alerts, anomalies, chips, forecasts, incidents, layers, windows
@@ -67,6 +69,22 @@ def test_history_of_silent_chips_is_set_apart_without_a_shuffle(spark):
         assert not division.all_short
 
 
+@pytest.mark.parametrize("busy_rows", [0, 400])
+def test_a_large_batch_is_dealt_into_small_tasks_and_leaves_the_same_history(spark, busy_rows):
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "12")
+    session.conf.set(TASK_ROWS_SETTING, "100")
+    rows = [reading(n // 100, chip=f"c{n % 100}") for n in range(1000)]
+    batch = frame(session, rows + [reading(n, chip=None) for n in range(busy_rows)])
+    history = frame(session, [reading(-1, chip="c1"), reading(-1, chip=None)])
+    with anomalies._divided(batch, history, history_rows=20) as division:
+        assert division.all_short == (not busy_rows)
+        tasks = division.shortened.selectExpr("spark_partition_id() AS task").groupBy("task")
+        assert max(count for _, count in tuples(tasks.count())) < 250
+        kept = next_history(division.shortened, rows=20, all_short=True)
+        assert_same_rows(kept, next_history(division.rows, rows=20))
+
+
 def test_an_alert_is_raised_once_in_the_batch_that_reaches_it(lake, deliver):
     table, counts = alerts.sustained_alerts_table(lake), []
     for minutes in ((0, 10), (29,), (30, 40), (100,)):
