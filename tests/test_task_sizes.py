@@ -66,3 +66,7 @@ def test_resampling_takes_more_tasks_for_more_rows(assert_spread):
 
 def test_classing_jumps_takes_more_tasks_for_more_rows(assert_spread):
     assert_spread(incidents.spike_or_shift)
+
+
+def test_time_weighting_takes_more_tasks_for_more_rows(assert_spread):
+    assert_spread(signals.time_weighted_daily)
