@@ -16,6 +16,7 @@ from barolake.functions.rules import (
 from barolake.operators.detector import judge
 from barolake.operators.readings import BY_TIME, CHIP, CITY, READING_ORDER, identified
 from barolake.operators.series import Series, first_rows, running_sum
+from barolake.operators.slices import deal_for_join
 from barolake.sources.scratch import materialize
 
 
@@ -74,10 +75,14 @@ def spike_or_shift(readings: DataFrame, jump: float = DEFAULT_LIMITS.temp_jump)
         .when(F.abs(F.col("after_c") - prev_temp_c) <= jump, "spike")
         .otherwise("shift")
     )
+    # In a noisy fleet most readings are jumps, and each join takes in all of them on both sides.
+    count = 2 * jumps.count()
+    start, end = ["chip_id", "prev_timestamp"], ["chip_id", "event_timestamp"]
+    with_preceding = deal_for_join(jumps, start, count).join(preceding, start, "left")
     return (
-        jumps.join(preceding, ["chip_id", "prev_timestamp"], "left")
-        .join(following, ["chip_id", "event_timestamp"], "left")
-        .join(ends, ["chip_id", "event_timestamp"], "left")
+        deal_for_join(with_preceding, end, count)
+        .join(following, end, "left")
+        .join(ends, end, "left")
         .select("chip_id", "event_timestamp", "temp_c", "prev_temp_c", kind.alias("kind"))
     )
 

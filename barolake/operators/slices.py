@@ -139,6 +139,17 @@ def deal(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
+def deal_for_join(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Like ``deal``, for one side of a join of ``count`` rows in all. The other side follows it.
+
+    It takes at least the session's number of partitions, or Spark would shuffle the rows anew.
+    """
+    spark = rows.sparkSession
+    if (tasks := tasks_for(spark, count)) <= 1:
+        return rows
+    return rows.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def plan_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None
 ) -> Cuts | None:

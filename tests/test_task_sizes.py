@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barolake.operators import incidents, signals
 from barolake.operators.series import Series
 from barolake.operators.slices import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING
-from tests.builders import frame, reading
+from tests.builders import at, frame, reading
 from tests.compare import assert_same_rows, stages_run, tuples
 
 SIZE, TASK_ROWS = 2400, 200
@@ -68,5 +68,23 @@ def test_classing_jumps_takes_more_tasks_for_more_rows(assert_spread):
     assert_spread(incidents.spike_or_shift)
 
 
+def test_pairing_jumps_takes_more_tasks_for_more_jumps(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(TASK_ROWS_SETTING, str(TASK_ROWS))
+    chips, minutes = [f"c{n}" for n in range(SIZE // 100)], range(100)
+    celsius = [5.0 * (n // 3) + (10 if n % 3 == 1 else 0) for n in minutes]
+    kinds = [("shift", "spike", "recovery")[n % 3] for n in minutes[:-1]] + ["open"]
+    rows = [reading(n, celsius[n], chip=chip) for chip in chips for n in minutes]
+
+    with stages_run(session) as stages:
+        found = tuples(incidents.spike_or_shift(frame(session, rows)))
+    shares = [stage.shuffleReadRecords() / stage.numCompleteTasks() for stage in stages]
+    assert max(shares) < 2 * TASK_ROWS
+    jumps = [(at(n), celsius[n], celsius[n - 1], kinds[n]) for n in minutes[1:]]
+    assert_same_rows(found, [(chip, *jump) for chip in chips for jump in jumps])
+
+
 def test_time_weighting_takes_more_tasks_for_more_rows(assert_spread):
     assert_spread(signals.time_weighted_daily)
